@@ -29,13 +29,13 @@ def rfm_scores(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) ->
 
 def rfm_segments(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
     """The size of each customer segment, largest first."""
-    return rfm.segment_sizes(LiveMarts.at(spark, data_dir)["fact_orders"], as_of)
+    return rfm.segment_sizes(LiveMarts.at(spark, data_dir).deliveries(), as_of)
 
 
 def rfm_by_person(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
     """Store the segment list for marketing, by person so that repeat buyers are recognised."""
     marts = LiveMarts.at(spark, data_dir)
-    persons = rfm.person_segments(marts["fact_orders"], marts["dim_customers"], as_of)
+    persons = rfm.person_segments(marts["fact_orders"], marts.customers(), as_of)
     return Table.scratch(spark, "rfm_by_person").replace(persons).read()
 
 
@@ -46,7 +46,7 @@ def rfm_segment_migration(
     to_date: date = EXPORT_DATE,
 ) -> DataFrame:
     """How customers moved between segments from one date to another."""
-    return rfm.segment_migration(LiveMarts.at(spark, data_dir)["fact_orders"], from_date, to_date)
+    return rfm.segment_migration(LiveMarts.at(spark, data_dir).deliveries(), from_date, to_date)
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
@@ -70,11 +70,11 @@ def rfm_clusters(
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether buyers return, by first month and by whether their first delivery was late."""
     marts = LiveMarts.at(spark, data_dir)
-    return buyers.retention_by_cohort(marts["fact_orders"], marts["dim_customers"])
+    return buyers.retention_by_cohort(marts.deliveries(), marts.customers())
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the buyers per month and state, and estimate all totals from them."""
     marts = LiveMarts.at(spark, data_dir)
-    sketches = buyers.buyer_sketches(marts["fact_orders"], marts["dim_customers"])
+    sketches = buyers.buyer_sketches(marts.deliveries(), marts.customers())
     return buyers.distinct_buyers(Table.scratch(spark, "buyer_sketches").replace(sketches).read())

@@ -24,13 +24,13 @@ def zip_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_delivery_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery time and lateness on a map grid."""
     marts = LiveMarts.at(spark, data_dir)
-    return delivery_grid(marts["fact_orders"], marts["dim_customers"])
+    return delivery_grid(marts.deliveries(), marts["dim_customers"])
 
 
 def delivery_hub_sites(spark: SparkSession, data_dir: str, hubs: int = 12) -> DataFrame:
     """Sites for delivery hubs, close to where the orders go."""
     marts = LiveMarts.at(spark, data_dir)
-    return hub_sites(marts["fact_orders"], marts["dim_customers"], hubs)
+    return hub_sites(marts.deliveries(), marts["dim_customers"], hubs)
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:

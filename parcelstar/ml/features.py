@@ -28,7 +28,7 @@ TRAIN_BUCKETS = 80
 
 def labelled_orders(marts: Marts) -> DataFrame:
     """Delivered orders with known delivery days, state and product. Numbers may be missing."""
-    orders = with_customer(marts["fact_orders"], marts["dim_customers"], "customer_state")
+    orders = with_customer(marts["fact_orders"], marts.customers(), "customer_state")
     return (
         with_product(orders, marts["dim_products"], "weight_g", "category_name")
         .select("order_id", TARGET, "is_late_delivery", *FEATURES)

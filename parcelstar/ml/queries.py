@@ -141,7 +141,7 @@ def predict_open_orders(
     forecast = serving.forecast_open_orders(
         staged(marts.raw, "stg_orders"),
         staged(marts.raw, "stg_order_items"),
-        marts["dim_customers"],
+        marts.customers(),
         marts["dim_products"],
         live_model(spark, data_dir, model_dir),
     )
@@ -151,7 +151,7 @@ def predict_open_orders(
 def prediction_grid(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Store a lookup table of the predictor's answers for all states and categories on offer."""
     marts = LiveMarts.at(spark, data_dir)
-    offered = picklists(marts["dim_customers"], marts["dim_products"])
+    offered = picklists(marts.customers(), marts["dim_products"])
     grid = serving.answer_grid(offered, live_model(spark, data_dir, model_dir))
     return Table.scratch(spark, "prediction_grid").replace(grid).read()
 

@@ -19,27 +19,27 @@ from parcelstar.warehouse.staging import staged, zip_positions
 def late_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late-delivery rate of each customer state, worst first."""
     marts = LiveMarts.at(spark, data_dir)
-    return lateness.late_rate_by_state(marts["fact_orders"], marts["dim_customers"])
+    return lateness.late_rate_by_state(marts.deliveries(), marts.customers())
 
 
 def predictor_picklists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted categories and states on offer in the predictor."""
     marts = LiveMarts.at(spark, data_dir)
-    return picklists(marts["dim_customers"], marts["dim_products"])
+    return picklists(marts.customers(), marts["dim_products"])
 
 
 def rolling_late_rate(spark: SparkSession, data_dir: str, period_days: int = 28) -> DataFrame:
     """Each state's late share, day by day, over a trailing period."""
     marts = LiveMarts.at(spark, data_dir)
     return lateness.trailing_late_rate(
-        marts["fact_orders"], marts["dim_customers"], marts["dim_time"], period_days
+        marts.deliveries(), marts.customers(), marts["dim_time"], period_days
     )
 
 
 def peak_season_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and delivery quality in and out of peak season, by year and weekday."""
     marts = LiveMarts.at(spark, data_dir)
-    return lateness.delivery_by_season(marts["fact_orders"], marts["dim_time"])
+    return lateness.delivery_by_season(marts.deliveries(), marts["dim_time"])
 
 
 def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     """Typical and worst delivery hours per state and year, from sketches."""
     marts = LiveMarts.at(spark, data_dir)
     orders = delivered_orders(marts.raw["raw_orders"])
-    return durations.delivery_percentiles(orders, marts["dim_customers"])
+    return durations.delivery_percentiles(orders, marts.customers())
 
 
 def open_orders_by_day(
@@ -69,7 +69,7 @@ def open_orders_by_day(
     """Each state's daily backlog of orders under way, and how much of it was overdue."""
     marts = LiveMarts.at(spark, data_dir)
     orders = marts.raw["raw_orders"]
-    return backlog.daily_backlog(orders, marts["dim_customers"], first_day, last_day)
+    return backlog.daily_backlog(orders, marts.customers(), first_day, last_day)
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance, cost and speed of each lane between two states."""
     marts = LiveMarts.at(spark, data_dir)
     return sellers.lanes(
-        marts["fact_orders"],
+        marts.deliveries(),
         marts.raw["raw_order_items"],
         marts["dim_customers"],
         staged(marts.raw, "stg_sellers"),
@@ -97,14 +97,14 @@ def seller_state_delay_effects(
     """The days that each seller and each destination adds, with the other accounted for."""
     marts = LiveMarts.at(spark, data_dir)
     lines = marts.raw["raw_order_items"]
-    return delay_effects(marts["fact_orders"], lines, marts["dim_customers"], penalty)
+    return delay_effects(marts.deliveries(), lines, marts.customers(), penalty)
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store orders, revenue and lateness by month, state and category, with all subtotals."""
     marts = LiveMarts.at(spark, data_dir)
     summary = sales.cube(
-        marts["fact_orders"], marts["dim_customers"], marts["dim_products"], marts["dim_time"]
+        marts["fact_orders"], marts.customers(), marts["dim_products"], marts["dim_time"]
     )
     return Table.scratch(spark, "sales_cube").replace(summary).read()
 
@@ -114,7 +114,7 @@ def top_products_by_state(spark: SparkSession, data_dir: str, count: int = 10) -
     marts = LiveMarts.at(spark, data_dir)
     lines = staged(marts.raw, "stg_order_items")
     return sales.top_products(
-        marts["fact_orders"], lines, marts["dim_customers"], marts["dim_products"], count
+        marts.deliveries(), lines, marts.customers(), marts["dim_products"], count
     )
 
 
@@ -122,13 +122,13 @@ def freight_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipping cost per category, set against price, weight and volume."""
     marts = LiveMarts.at(spark, data_dir)
     lines = staged(marts.raw, "stg_order_items")
-    return sales.freight_rates(marts["fact_orders"], lines, marts["dim_products"])
+    return sales.freight_rates(marts.deliveries(), lines, marts["dim_products"])
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How delivered orders were paid, month by month."""
     marts = LiveMarts.at(spark, data_dir)
-    return sales.payments_by_month(marts["fact_orders"], staged(marts.raw, "stg_order_payments"))
+    return sales.payments_by_month(marts.deliveries(), staged(marts.raw, "stg_order_payments"))
 
 
 def approx_heavy_products(

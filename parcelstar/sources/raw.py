@@ -37,6 +37,8 @@ class RawTables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A plain Parquet table as a stream of the files that it has and gains."""
+        if not self._is_plain(name):
+            raise MissingTableError(f"There is no {name}.parquet in {self.root} to stream from")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

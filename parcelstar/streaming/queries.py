@@ -37,7 +37,7 @@ def stream_late_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late rates by state that follow corrections, cancellations and deletions."""
     raw, job = RawTables(spark, data_dir), StreamJob.scratch(spark)
     orders.follow_late_rates(
-        job, raw.stream("order_updates"), raw["raw_orders"], LiveMarts(raw)["dim_customers"]
+        job, raw.stream("order_updates"), raw["raw_orders"], LiveMarts(raw).customers()
     ).awaitTermination()
     return job.table(orders.LATE_BY_STATE).read()
 

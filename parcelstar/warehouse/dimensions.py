@@ -21,12 +21,15 @@ CUSTOMER_ATTRIBUTES = ("customer_unique_id", "customer_city", "customer_state",
 PRODUCT_ATTRIBUTES = ("category_name", *PRODUCT_MEASURES)
 
 
+def customer_attributes(stg_customers: DataFrame) -> DataFrame:
+    """Each `customer_id` with its own `CUSTOMER_ATTRIBUTES`."""
+    names = {"city": "customer_city", "state": "customer_state"}
+    return stg_customers.withColumnsRenamed(names).select("customer_id", *CUSTOMER_ATTRIBUTES)
+
+
 def build_dim_customers(stg_customers: DataFrame, zip_positions: DataFrame) -> DataFrame:
     """One row per customer, placed at the mean position of their zip if that is known."""
-    customers = stg_customers.withColumnsRenamed(
-        {"city": "customer_city", "state": "customer_state"}
-    )
-    return join_summary(customers, zip_positions, "zip_code").select(
+    return join_summary(customer_attributes(stg_customers), zip_positions, "zip_code").select(
         "customer_id", *CUSTOMER_ATTRIBUTES, "lat", "lng"
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import Protocol
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +10,13 @@ from parcelstar.functions.times import month_of
 from parcelstar.session import apply_scale_settings, new_folder
 from parcelstar.sources.raw import RawTables
 from parcelstar.sources.tables import Table
-from parcelstar.warehouse.dimensions import build_dim_customers, build_dim_products, build_dim_time
-from parcelstar.warehouse.orders import build_fact_orders
+from parcelstar.warehouse.dimensions import (
+    build_dim_customers,
+    build_dim_products,
+    build_dim_time,
+    customer_attributes,
+)
+from parcelstar.warehouse.orders import DELIVERY_COLUMNS, build_fact_orders, delivered_orders
 from parcelstar.warehouse.staging import staged, zip_positions
 
 MART_NAMES = ("dim_customers", "dim_products", "dim_time", "fact_orders")
@@ -20,16 +25,26 @@ MART_NAMES = ("dim_customers", "dim_products", "dim_time", "fact_orders")
 FACT_PARTITION = "purchase_month"
 
 
-class Marts(Protocol):
-    """The mart tables by name, as in `marts["fact_orders"]`. Reports and models take either kind."""
+class Marts(ABC):
+    """The star schema. Reports and models take it live or stored alike."""
 
     spark: SparkSession
 
-    def __getitem__(self, name: str) -> DataFrame: ...
+    @abstractmethod
+    def __getitem__(self, name: str) -> DataFrame:
+        """One of the `MART_NAMES`, as in `marts["fact_orders"]`."""
+
+    def deliveries(self) -> DataFrame:
+        """`fact_orders` without what comes from the order lines."""
+        return self["fact_orders"].select(*DELIVERY_COLUMNS)
+
+    def customers(self) -> DataFrame:
+        """`dim_customers` without the position."""
+        return self["dim_customers"].drop("lat", "lng")
 
 
-class LiveMarts:
-    """Marts as plans over the raw tables. Spark leaves out the joins that a query doesn't use."""
+class LiveMarts(Marts):
+    """Marts as plans over the raw tables. Each opens only the tables that it needs."""
 
     def __init__(self, raw: RawTables):
         self.spark = raw.spark
@@ -53,8 +68,14 @@ class LiveMarts:
                 return build_fact_orders(staged(raw, "stg_orders"), staged(raw, "stg_order_items"))
         raise KeyError(name)
 
+    def deliveries(self) -> DataFrame:
+        return delivered_orders(staged(self.raw, "stg_orders")).select(*DELIVERY_COLUMNS)
+
+    def customers(self) -> DataFrame:
+        return customer_attributes(staged(self.raw, "stg_customers"))
+
 
-class Warehouse:
+class Warehouse(Marts):
     """Marts stored as tables under one location."""
 
     def __init__(self, spark: SparkSession, root: str):

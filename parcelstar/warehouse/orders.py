@@ -33,6 +33,10 @@ FACT_COLUMNS = (
     "is_late_delivery",
     "order_status",
 )
+# The fact columns that come from the order itself rather than from its lines.
+DELIVERY_COLUMNS = tuple(
+    name for name in FACT_COLUMNS if name not in ("product_id", "total_price", "total_freight")
+)
 
 
 def with_timeline(orders: DataFrame) -> DataFrame:
