@@ -21,7 +21,9 @@ from parcelstar.warehouse.marts import Warehouse
 from parcelstar.warehouse.staging import stage_customers, stage_products
 
 
-def upsert_customers(warehouse: Warehouse, exports: CsvExports, zip_positions: DataFrame) -> DataFrame:
+def upsert_customers(
+    warehouse: Warehouse, exports: CsvExports, zip_positions: DataFrame
+) -> DataFrame:
     """Merge exported customers into the stored `dim_customers`; the last record of each wins.
 
     Only new and changed customers are written, and bad records go to `rejected_customers`.

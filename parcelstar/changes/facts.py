@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from parcelstar.functions.columns import is_true
 from parcelstar.functions.money import money_sum
 from parcelstar.functions.times import month_of, read_date
+from parcelstar.operators.joins import prefiltered
 from parcelstar.session import cached
 from parcelstar.sources.tables import Batch, Table
 from parcelstar.warehouse.marts import FACT_PARTITION, with_fact_partition
@@ -34,14 +35,16 @@ def fact_revisions(changed_orders: DataFrame, order_items: DataFrame) -> DataFra
     )
 
 
-def fact_changes(stored_fact: DataFrame, changed_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+def fact_changes(
+    stored_fact: DataFrame, changed_orders: DataFrame, order_items: DataFrame
+) -> DataFrame:
     """The 'insert', 'update' and 'delete' rows that bring the fact table up to date.
 
     A deletion shows the old row, the others the new one. Orders that come out the same give none.
     """
     row = F.struct(*FACT_COLUMNS)
     old, new = F.col("old"), F.col("new")
-    before = stored_fact.join(changed_orders.select("order_id"), "order_id", "semi")
+    before = prefiltered(stored_fact, changed_orders, "order_id")
     change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     return (
         fact_revisions(changed_orders, order_items)

@@ -84,7 +84,3 @@ class OrderStore:
         """The orders that exist, with the `last_update_id` that changed each, if any."""
         existing = self.table.read().where(~F.col("is_deleted"))
         return existing.select(*ORDER_COLUMNS, F.col("update_id").alias("last_update_id"))
-
-    def touched_by(self, updates: DataFrame) -> DataFrame:
-        """The stored state, with `is_deleted`, of the orders that `updates` name."""
-        return self.table.read().join(updates.select("order_id").distinct(), "order_id", "semi")

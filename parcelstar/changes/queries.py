@@ -1,4 +1,8 @@
-"""The incremental jobs. Each stores its starting table from `data_dir`, then applies the changes."""
+"""The incremental jobs, each applying the feed or the landing files in `data_dir`.
+
+They work on the tables stored in `warehouse_dir`, and first build from the raw tables any that is
+missing. Without a `warehouse_dir` they start afresh in the session's shared folder.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +16,6 @@ from parcelstar.changes.facts import merge_into_fact, rebuild_months
 from parcelstar.changes.orders import OrderStore, deciding_updates, status_periods, updated_orders
 from parcelstar.sources.csv_exports import LandingTable
 from parcelstar.sources.raw import RawTables
-from parcelstar.sources.tables import Table
 from parcelstar.warehouse.marts import LiveMarts, Warehouse
 from parcelstar.warehouse.staging import staged, zip_positions
 
@@ -20,18 +23,22 @@ from parcelstar.warehouse.staging import staged, zip_positions
 RECENT_MONTHS = (date(2018, 10, 1), date(2018, 11, 1), date(2018, 12, 1))
 
 
-def merge_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_order_updates(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The stored orders after the feed's additions, corrections and deletions."""
-    raw = RawTables(spark, data_dir)
-    store = OrderStore(Table.scratch(spark, "orders")).create_if_missing(raw["raw_orders"])
+    raw, warehouse = RawTables(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    store = OrderStore(warehouse.table("orders")).create_if_missing(raw["raw_orders"])
     return store.merge(raw["order_updates"]).current()
 
 
-def merge_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_fact_orders(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Update the stored fact table for the orders in the feed, and list what changed."""
-    raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
+    raw, warehouse = RawTables(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     return merge_into_fact(
-        warehouse.store("fact_orders", LiveMarts(raw)),
+        warehouse.store_if_missing("fact_orders", LiveMarts(raw)),
         warehouse.table("fact_order_changes"),
         deciding_updates(raw["order_updates"]),
         staged(raw, "stg_order_items"),
@@ -39,38 +46,47 @@ def merge_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_fact_months(
-    spark: SparkSession, data_dir: str, months: Collection[date] = RECENT_MONTHS
+    spark: SparkSession,
+    data_dir: str,
+    months: Collection[date] = RECENT_MONTHS,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Rebuild some months of the stored fact table from corrected orders, and compare all months."""
-    raw = RawTables(spark, data_dir)
+    """Rebuild some months of the stored fact table from corrected orders; compare all months."""
+    raw, warehouse = RawTables(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     return rebuild_months(
-        Warehouse.scratch(spark).store("fact_orders", LiveMarts(raw)),
+        warehouse.store_if_missing("fact_orders", LiveMarts(raw)),
         updated_orders(raw["raw_orders"], raw["order_updates"]),
         staged(raw, "stg_order_items"),
         months,
     )
 
 
-def upsert_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_dim_customers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The stored customer dimension after new exports, with what happened to each row."""
-    raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
-    warehouse.store("dim_customers", LiveMarts(raw))
+    raw, warehouse = RawTables(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    warehouse.store_if_missing("dim_customers", LiveMarts(raw))
     exports = LandingTable(raw["landing_files"])
     return upsert_customers(warehouse, exports, zip_positions(raw["raw_geolocations"]))
 
 
-def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store every version of each product's category and measures, with its time of validity."""
     raw = RawTables(spark, data_dir)
     return record_product_history(
-        Warehouse.scratch(spark),
+        Warehouse.at(spark, warehouse_dir),
         LandingTable(raw["landing_files"]),
         LiveMarts(raw)["dim_products"],
         staged(raw, "stg_category"),
     )
 
 
-def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the periods that each order in the feed spent in each status."""
     periods = status_periods(RawTables(spark, data_dir)["order_updates"])
-    return Table.scratch(spark, "order_status_history").replace(periods).read()
+    return Warehouse.at(spark, warehouse_dir).table("order_status_history").replace(periods).read()

@@ -32,6 +32,13 @@ def rfm_segments(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE)
     return rfm.segment_sizes(LiveMarts.at(spark, data_dir).deliveries(), as_of)
 
 
+def rfm_segment_profiles(
+    spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE
+) -> DataFrame:
+    """What each segment is worth, split by the quartile of money spent."""
+    return rfm.segment_profiles(rfm_scores(spark, data_dir, as_of))
+
+
 def rfm_by_person(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
     """Store the segment list for marketing, by person so that repeat buyers are recognised."""
     marts = LiveMarts.at(spark, data_dir)

@@ -27,8 +27,8 @@ def score_by_limits(measures: DataFrame, limits: DataFrame) -> DataFrame:
     limits_of = dict(limits.select("score", "limits").collect())
 
     def score_column(score: str) -> Column:
-        passed = ((_merit_nulls_last(score) > limit).cast("int") for limit in limits_of[score] or ())
-        return sum(passed, F.lit(1))
+        value = _merit_nulls_last(score)
+        return sum(((value > limit).cast("int") for limit in limits_of[score] or ()), F.lit(1))
 
     return measures.withColumns({score: score_column(score) for score in SCORES})
 

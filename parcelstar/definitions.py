@@ -28,6 +28,11 @@ def _with_dependencies(name: str) -> list[str]:
     return list(dict.fromkeys([*earlier, name]))
 
 
+def definition_names() -> list[str]:
+    """The names of all definitions."""
+    return list(_texts())
+
+
 def sql_definition(name: str) -> str:
     """One self-contained statement that computes `name` from the source tables."""
     steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in _with_dependencies(name))

@@ -23,7 +23,8 @@ def constant(value: object, data_type: str) -> Column:
 def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
     """The value of the first case whose condition is true; a null condition is not."""
     first, *others = cases
-    return reduce(lambda chain, case: chain.when(*case), others, F.when(*first)).otherwise(otherwise)
+    chain = reduce(lambda earlier, case: earlier.when(*case), others, F.when(*first))
+    return chain.otherwise(otherwise)
 
 
 def is_true(condition: Column) -> Column:

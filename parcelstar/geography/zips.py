@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from parcelstar.functions.geo import great_circle_km
 from parcelstar.functions.text import fold_name
+from parcelstar.operators.joins import with_known_size
 from parcelstar.operators.quantiles import exact_quantiles
-from parcelstar.operators.relational import join_summary
 
 AXES = ("lat", "lng")
 
@@ -32,7 +32,7 @@ def centroids_without_strays(points: DataFrame, max_km: float = 50.0) -> DataFra
         )
     )
     return (
-        join_summary(located, medians, "zip_code", "inner")
+        located.join(with_known_size(medians), "zip_code")
         .withColumn("is_stray", great_circle_km("lat", "lng", "median_lat", "median_lng") > max_km)
         .groupBy("zip_code")
         .agg(
@@ -58,7 +58,8 @@ def majority_names(points: DataFrame) -> DataFrame:
         .groupBy("zip_code", "kind", "name")
         .agg(F.sum("count").alias("votes"))
     )
-    is_city, is_state = ((F.col("kind") == kind) & (F.col("name") != "") for kind in ("city", "state"))
+    has_name = F.col("name") != ""
+    is_city, is_state = (has_name & (F.col("kind") == kind) for kind in ("city", "state"))
     standing = F.struct((-F.col("votes")).alias("fewer_votes"), "name")
     return votes.groupBy("zip_code").agg(
         F.min(F.when(is_city, standing))["name"].alias("city"),

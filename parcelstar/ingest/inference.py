@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.functions.columns import first_match
-from parcelstar.ingest.records import PLAIN_NUMBER, WHOLE_NUMBER, with_nulls
+from parcelstar.ingest.records import PLAIN_NUMBER, WHOLE_NUMBER, field_value
 from parcelstar.sources.csv_exports import CsvExports
 from parcelstar.sources.schemas import RAW_SCHEMAS
 
@@ -24,15 +24,16 @@ def infer_column_types(exports: CsvExports) -> DataFrame:
     )
     value = F.col("value")
     kind = (
-        F.when(value.isNull(), "null_values")
+        F.when(field_value(value).isNull(), "null_values")
         .when(value.rlike(WHOLE_NUMBER), "whole_values")
         .when(value.rlike(PLAIN_NUMBER), "decimal_values")
         .otherwise("text_values")
     )
+    # As a filter this would be pushed below the parsing, and repeat it.
+    whole_record = F.when(F.col("surplus_fields") == 0, F.col("fields"))
     counts = (
-        with_nulls(exports.records(RAW_SCHEMAS))
-        .where(F.col("field_count") == F.size(column_names))
-        .select("table_name", F.posexplode("fields").alias("index", "value"))
+        exports.records(RAW_SCHEMAS)
+        .select("table_name", F.posexplode(whole_record).alias("index", "value"))
         .withColumn("kind", kind)
         .groupBy("table_name", "index")
         .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in VALUE_KINDS))

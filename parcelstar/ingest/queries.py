@@ -1,4 +1,7 @@
-"""The CSV loads, each run on the table `landing_files` in `data_dir`."""
+"""The CSV loads, each run on the table `landing_files` in `data_dir`.
+
+Tables are written to `raw_dir`, or without one to the session's shared folder.
+"""
 
 from __future__ import annotations
 
@@ -13,21 +16,27 @@ from parcelstar.sources.raw import RawTables
 from parcelstar.sources.tables import Table
 
 
-def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_csv_files(spark: SparkSession, data_dir: str, raw_dir: str | None = None) -> DataFrame:
     """Load the exports of all nine source tables and count what was loaded and rejected."""
-    exports, raw_root = _exports(spark, data_dir), new_folder(spark, "raw")
+    exports, raw_root = _exports(spark, data_dir), raw_dir or new_folder(spark, "raw")
     load_raw_tables(exports, raw_root)
     return load_report(exports, raw_root)
 
 
-def ingest_orders_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_orders_typed(
+    spark: SparkSession,
+    data_dir: str,
+    max_unreadable_share: float | None = None,
+    raw_dir: str | None = None,
+) -> DataFrame:
     """Load the order exports with real timestamps, counting each row's unreadable times."""
-    return load_typed_orders(_exports(spark, data_dir), new_folder(spark, "orders")).read()
+    raw_root = raw_dir or new_folder(spark, "raw")
+    return load_typed_orders(_exports(spark, data_dir), raw_root, max_unreadable_share).read()
 
 
-def ingest_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_review_text(spark: SparkSession, data_dir: str, raw_dir: str | None = None) -> DataFrame:
     """Load the review exports, whose free text keeps its quotes, commas and line breaks."""
-    raw_root = new_folder(spark, "raw")
+    raw_root = raw_dir or new_folder(spark, "raw")
     load_raw_tables(_exports(spark, data_dir), raw_root, ("raw_order_reviews",))
     return Table(spark, f"{raw_root}/raw_order_reviews").read()
 

@@ -106,4 +106,5 @@ def _largest_running_gap(gaps: DataFrame) -> DataFrame:
     )
     before = F.sum("gap").over(Window.partitionBy("feature").orderBy("range")) - F.col("gap")
     reach = F.greatest(F.abs(before + F.col("high")), F.abs(before + F.col("low")))
-    return ranges.withColumn("reach", reach).groupBy("feature").agg(F.max("reach").alias("distance"))
+    reaches = ranges.select("feature", reach.alias("reach"))
+    return reaches.groupBy("feature").agg(F.max("reach").alias("distance"))

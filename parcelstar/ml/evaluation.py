@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelstar.ml.estimators import BOOSTING, FOREST, LINEAR, fit_candidates
+from parcelstar.ml.estimators import (
+    BOOSTING,
+    FOREST,
+    LINEAR,
+    STANDARD_TREES,
+    TreeSetting,
+    fit_candidates,
+)
 from parcelstar.ml.features import BUCKETS, TARGET, TrainingData, bucket, is_train
 from parcelstar.ml.models import Model
 from parcelstar.ml.training import (
@@ -15,30 +24,40 @@ from parcelstar.ml.training import (
     measure_errors,
     with_predictions,
 )
-from parcelstar.operators.relational import join_summary, small_frame
+from parcelstar.operators.joins import with_known_size
+from parcelstar.operators.relational import aggregate_to_rows, small_frame
 from parcelstar.session import map_concurrently, materialize
-from parcelstar.warehouse.orders import with_timeline
 
 HOLDOUT_COLUMNS = {LINEAR: "linear_days", FOREST: "forest_days", BOOSTING: "boosting_days"}
 BASELINES = ("train_mean", "state_mean", "shop_estimate")
 
 
-def predict_holdout(data: TrainingData) -> DataFrame:
+def predict_holdout(data: TrainingData, trees: Sequence[TreeSetting] = STANDARD_TREES) -> DataFrame:
     """Each test order with its true delivery days and what every candidate predicts for it."""
     count_sides(data.rows, train=is_train())
-    pipelines = {HOLDOUT_COLUMNS[name]: fit for name, fit in fit_candidates(data.train).items()}
+    fitted = fit_candidates(data.train, trees)
+    pipelines = {HOLDOUT_COLUMNS[name]: pipeline for name, pipeline in fitted.items()}
     return with_predictions(data.test, pipelines).select("order_id", TARGET, *pipelines)
 
 
-def judge_baselines(model_rows: DataFrame, orders: DataFrame) -> DataFrame:
+def judge_baselines(model_rows: DataFrame) -> DataFrame:
     """Test errors of the predictors that a model has to beat.
 
     These are the mean of all train rows, the mean of those in the same state (or of all, for a
-    state without any), and the shop's own estimate where it is readable.
+    state without any), and the shop's own estimate where it is readable. `model_rows` carry
+    `date_id` and `estimated_at`.
     """
-    model_rows = materialize(model_rows.select("order_id", "customer_state", TARGET))
-    train_days = F.when(is_train(), F.col(TARGET))
-    totals = model_rows.groupBy("customer_state").agg(
+    promised_days = F.datediff(F.to_date("estimated_at"), "date_id")
+    rows = materialize(
+        model_rows.select(
+            "customer_state",
+            TARGET,
+            is_train().alias("is_train"),
+            promised_days.alias("shop_estimate"),
+        )
+    )
+    train_days = F.when(F.col("is_train"), F.col(TARGET))
+    totals = rows.groupBy("customer_state").agg(
         F.sum(train_days).alias("days"), F.count(train_days).alias("orders")
     )
     all_states = Window.partitionBy()
@@ -48,16 +67,14 @@ def judge_baselines(model_rows: DataFrame, orders: DataFrame) -> DataFrame:
         train_mean.alias("train_mean"),
         F.coalesce(F.try_divide("days", "orders"), train_mean).alias("state_mean"),
     )
-    promised_days = F.datediff(F.to_date("estimated_at"), "date_id").cast("double")
-    estimates = with_timeline(orders).select("order_id", promised_days.alias("shop_estimate"))
-    test = join_summary(
-        model_rows.join(estimates, "order_id").where(~is_train()), means, "customer_state"
-    )
-    verdicts = (
-        F.struct(F.lit(name).alias("predictor"), F.count(name).alias("test_rows"), *error_columns(name))
-        for name in BASELINES
+    test = rows.where(~F.col("is_train")).join(with_known_size(means), "customer_state")
+    return aggregate_to_rows(test, map(_baseline_verdict, BASELINES))
+
+
+def _baseline_verdict(name: str) -> Column:
+    return F.struct(
+        F.lit(name).alias("predictor"), F.count(name).alias("test_rows"), *error_columns(name)
     )
-    return test.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
 
 
 def errors_by_state(model: Model, test: DataFrame) -> DataFrame:
@@ -74,7 +91,9 @@ def errors_by_state(model: Model, test: DataFrame) -> DataFrame:
     )
 
 
-def cross_validate(data: TrainingData, folds: int = 5) -> DataFrame:
+def cross_validate(
+    data: TrainingData, folds: int = 5, trees: Sequence[TreeSetting] = STANDARD_TREES
+) -> DataFrame:
     """Each candidate's errors on each non-empty fold, when fitted on the other folds.
 
     Folds are runs of neighbouring buckets, so with five the last one is the usual test set.
@@ -86,7 +105,7 @@ def cross_validate(data: TrainingData, folds: int = 5) -> DataFrame:
         raise EmptySplitError(f"Cross-validation needs rows in two folds; the folds have {sizes}")
 
     def judge(fold: int) -> list[tuple]:
-        pipelines = fit_candidates(rows.where(F.col("fold") != fold))
+        pipelines = fit_candidates(rows.where(F.col("fold") != fold), trees)
         errors = measure_errors(rows.where(F.col("fold") == fold), pipelines)
         train_rows = sum(sizes.values()) - sizes[fold]
         return [(name, fold, train_rows, sizes[fold], *errors[name]) for name in errors]

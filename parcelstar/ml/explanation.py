@@ -18,7 +18,7 @@ from parcelstar.functions.columns import constant
 from parcelstar.ml.features import MODEL_INPUTS
 from parcelstar.ml.models import Model, with_prediction
 from parcelstar.ml.serving import ACCEPTED, screen_requests
-from parcelstar.operators.relational import join_summary
+from parcelstar.operators.joins import with_known_size
 
 # Each model input with the column that holds its contribution.
 CONTRIBUTIONS = dict(
@@ -62,7 +62,7 @@ def explain_requests(requests: DataFrame, model: Model, typical: list[Row]) -> D
         .groupBy("question")
         .agg(*(F.sum(F.col("days") * F.col(f"mix.{name}")).alias(name) for name in _OUTPUTS))
     )
-    return join_summary(accepted, explained, "question", "inner").drop("question")
+    return accepted.join(with_known_size(explained), "question").drop("question")
 
 
 def overall_contributions(explained: DataFrame) -> DataFrame:

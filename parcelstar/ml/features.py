@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelstar.functions.columns import has_all
+from parcelstar.operators.joins import with_known_size
 from parcelstar.session import materialize
-from parcelstar.sources.tables import Table
+from parcelstar.sources.tables import store_tables
 from parcelstar.warehouse.marts import Marts
 from parcelstar.warehouse.orders import with_timeline
 from parcelstar.warehouse.star import with_customer, with_product
@@ -41,8 +42,13 @@ def complete_orders(marts: Marts) -> DataFrame:
     return labelled_orders(marts).where(has_all(NUMBER_FEATURES))
 
 
+def with_order_times(rows: DataFrame, orders: DataFrame, *times: str) -> DataFrame:
+    """Add columns from the orders' timelines, which the fact table doesn't keep."""
+    return rows.join(with_timeline(orders).select("order_id", *times), "order_id")
+
+
 def fit_label_codes(rows: DataFrame) -> DataFrame:
-    """Each `feature` and `label` in `rows` with its `code`: its place, from 0, in code point order."""
+    """Each `feature` and `label` with its `code`: its place, from 0, in code point order."""
     labels = rows.unpivot([], list(LABEL_FEATURES), "feature", "label").distinct()
     in_order = Window.partitionBy("feature").orderBy("label")
     return labels.withColumn("code", F.row_number().over(in_order) - 1)
@@ -82,9 +88,13 @@ class TrainingData:
 
     @classmethod
     def from_marts(cls, marts: Marts) -> TrainingData:
-        rows = materialize(complete_orders(marts))
-        # Once stored, the codes have a known size, and Spark broadcasts them if that is small.
-        codes = Table.scratch(marts.spark, "label_codes").replace(fit_label_codes(rows)).read()
+        return cls.from_rows(complete_orders(marts))
+
+    @classmethod
+    def from_rows(cls, rows: DataFrame) -> TrainingData:
+        """From `complete_orders` that may carry further columns."""
+        rows = materialize(rows)
+        codes = with_known_size(fit_label_codes(rows))
         return cls(with_codes(rows, codes), codes)
 
     @property
@@ -95,7 +105,7 @@ class TrainingData:
     def test(self) -> DataFrame:
         return self.rows.where(~is_train())
 
-    def with_times(self, orders: DataFrame, *times: str) -> TrainingData:
-        """Add columns from the orders' timelines, which the fact table doesn't keep."""
-        timelines = with_timeline(orders).select("order_id", *times)
-        return replace(self, rows=materialize(self.rows.join(timelines, "order_id")))
+    def store(self, root: str) -> TrainingData:
+        """Write the tables `training_features` and `label_codes`, and return them as read back."""
+        tables = store_tables(root, {"training_features": self.rows, "label_codes": self.codes})
+        return TrainingData(tables["training_features"].read(), tables["label_codes"].read())

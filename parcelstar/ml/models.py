@@ -63,9 +63,9 @@ class ModelStore:
         self._promotions = Journal(spark, f"{self.root}/_promotions")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> ModelStore:
-        """An empty store in the session's shared folder."""
-        return cls(spark, new_folder(spark, "models"))
+    def at(cls, spark: SparkSession, root: str | None) -> ModelStore:
+        """The store at `root`, or without one an empty store in the session's shared folder."""
+        return cls(spark, root or new_folder(spark, "models"))
 
     def save(self, model: Model) -> str:
         """Keep a model as a new version, which is returned, without making it live."""

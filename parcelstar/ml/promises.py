@@ -6,17 +6,19 @@ Everything from coded rows to the final figure is a stage of the saved pipeline.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from math import sqrt
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.ml.features import LABEL_FEATURES, TARGET, TrainingData, is_train
 from parcelstar.ml.models import Model
 from parcelstar.ml.training import count_sides
+from parcelstar.session import materialize
 
 _LOG_FREIGHT = "ln(1 + greatest(total_freight, 0))"
 _LOG_WEIGHT = "ln(1 + greatest(weight_g, 0))"
@@ -50,9 +52,10 @@ def fit_late_risk(data: TrainingData) -> Model:
     regression = GeneralizedLinearRegression(
         family="binomial", labelCol="label", regParam=PRIOR_ORDERS / train_rows, tol=1e-3
     )
-    stages = _feature_stages(_PARCEL_TERMS | _ESTIMATE_TERMS, _SEASON_TERMS)
-    train = data.train.withColumn("label", F.col("is_late_delivery").cast("double"))
-    return Model("LateRisk", Pipeline(stages=[*stages, regression]).fit(train), data.codes)
+    preparation = _fit_preparation(data.train, _PARCEL_TERMS | _ESTIMATE_TERMS, _SEASON_TERMS)
+    examples = _examples(preparation, data.train, F.col("is_late_delivery").cast("double"))
+    pipeline = PipelineModel([*preparation.stages, regression.fit(examples)])
+    return Model("LateRisk", pipeline, data.codes)
 
 
 def fit_promise(data: TrainingData, kept_share: float = 0.9) -> Model:
@@ -70,31 +73,40 @@ def fit_promise(data: TrainingData, kept_share: float = 0.9) -> Model:
         regParam=PRIOR_ORDERS / train_rows,
         standardization=False,
     )
-    train = data.train.withColumn("label", F.log1p(F.greatest(TARGET, F.lit(0))))
-    fitted = Pipeline(stages=[*_feature_stages(_PARCEL_TERMS), regression]).fit(train)
+    preparation = _fit_preparation(data.train, _PARCEL_TERMS, {})
+    examples = _examples(preparation, data.train, F.log1p(F.greatest(TARGET, F.lit(0))))
+    fitted = regression.fit(examples)
 
     residual = F.percentile_approx(F.col("label") - F.col("log_days"), kept_share)
-    margin = fitted.transform(train).agg(residual).collect()[0][0]
+    margin = fitted.transform(examples).agg(residual).first()[0]
     # A fit is closer to its own rows than to new ones, by a known factor for least squares.
-    terms = min(fitted.stages[-1].numFeatures, train_rows // 2)
+    terms = min(fitted.numFeatures, train_rows // 2)
     margin *= sqrt((train_rows + terms) / (train_rows - terms))
 
     promise = _computed({"prediction": f"int(floor(expm1(log_days + ({margin!r}D)) + 1e-9))"})
-    pipeline = PipelineModel([*fitted.stages, promise])
+    pipeline = PipelineModel([*preparation.stages, fitted, promise])
     return Model("DeliveryPromise", pipeline, data.codes, {"kept_share": kept_share})
 
 
-def _feature_stages(numbers: Mapping[str, str], labels: Mapping[str, str] | None = None) -> Sequence:
+def _fit_preparation(
+    train: DataFrame, numbers: Mapping[str, str], labels: Mapping[str, str]
+) -> PipelineModel:
     """Stages that compute the given SQL terms and join them with indicators of all labels."""
-    coded = [*LABEL_FEATURES.values(), *(labels or {})]
+    coded = [*LABEL_FEATURES.values(), *labels]
     indicators = [f"{name}_indicators" for name in coded]
-    return [
-        _computed({**numbers, **(labels or {})}),
+    stages = [
+        _computed({**numbers, **labels}),
         OneHotEncoder(inputCols=coded, outputCols=indicators, handleInvalid="keep"),
         VectorAssembler(
             inputCols=[*numbers, *indicators], outputCol="features", handleInvalid="keep"
         ),
     ]
+    return Pipeline(stages=stages).fit(train)
+
+
+def _examples(preparation: PipelineModel, train: DataFrame, label: Column) -> DataFrame:
+    """`features` and `label`, built once for the several passes that a fit makes."""
+    return materialize(preparation.transform(train).select("features", label.alias("label")))
 
 
 def _computed(terms: Mapping[str, str]) -> SQLTransformer:

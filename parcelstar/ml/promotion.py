@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.ml.estimators import BOOSTING, Cells, boosting
+from parcelstar.ml.estimators import STANDARD_BOOSTING, Cells, TreeSetting
 from parcelstar.ml.features import TrainingData
 from parcelstar.ml.models import Model, ModelStore
 from parcelstar.ml.training import EmptySplitError, count_sides, error_columns, measure_errors
@@ -42,16 +42,21 @@ def challenge_live_model(store: ModelStore, challenger: Model, test: DataFrame)
     if contest.test_rows == 0:
         raise EmptySplitError("There are no test rows that both models can score")
 
-    version = store.save(replace(challenger, notes=challenger.notes | {"rmse": contest.challenger_rmse}))
+    notes = challenger.notes | {"rmse": contest.challenger_rmse}
+    version = store.save(replace(challenger, notes=notes))
     if contest.challenger_won:
         store.promote(version)
     return contest
 
 
 def replay_retraining(
-    data: TrainingData, store: ModelStore, first_trained: date, retrained: date
+    data: TrainingData,
+    store: ModelStore,
+    first_trained: date,
+    retrained: date,
+    setting: TreeSetting = STANDARD_BOOSTING,
 ) -> DataFrame:
-    """Publish boosted trees as of `first_trained`, then challenge them with a fit as of `retrained`.
+    """Publish a model as of `first_trained`, then challenge it with a fit as of `retrained`.
 
     `data` carries `purchased_at` and `delivered_at`. Each candidate learns from the deliveries
     before its date, and both are judged on the orders bought from `retrained` on.
@@ -65,9 +70,9 @@ def replay_retraining(
     test = data.rows.where(is_test)
 
     def fit(candidate: str) -> Model:
-        pipeline = Cells.of(data.rows.where(known_to[candidate])).fit(boosting())
+        pipeline = Cells.of(data.rows.where(known_to[candidate])).fit(setting)
         errors = measure_errors(test, {candidate: pipeline})[candidate]
-        return Model(BOOSTING, pipeline, data.codes, errors._asdict())
+        return Model(setting.model, pipeline, data.codes, errors._asdict())
 
     incumbent, challenger = map_concurrently(store.spark, fit, known_to)
     store.publish(incumbent)

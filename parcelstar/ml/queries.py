@@ -17,6 +17,7 @@ from parcelstar.ml.models import Model, ModelStore
 from parcelstar.ml.promotion import replay_retraining
 from parcelstar.ml.training import linear_coefficients, train_and_publish
 from parcelstar.ml.tuning import tune_and_publish
+from parcelstar.operators.joins import with_known_size
 from parcelstar.reports.picklists import picklists
 from parcelstar.session import new_folder
 from parcelstar.sources.raw import RawTables
@@ -27,7 +28,7 @@ from parcelstar.warehouse.staging import staged
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the delivery model's rows, and with them its label codes."""
-    return Table.scratch(spark, "training_features").replace(_data(spark, data_dir).rows).read()
+    return _data(spark, data_dir).store(new_folder(spark, "features")).rows
 
 
 def labelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +60,12 @@ def train_delivery_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Fit the three candidates, compare them on held-out orders and publish the best."""
-    return train_and_publish(_data(spark, data_dir), _store(spark, model_dir))
+    return train_and_publish(_data(spark, data_dir), ModelStore.at(spark, model_dir))
 
 
 def tune_tree_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Search the tree models' depth, size and learning rate, and publish the best model."""
-    return tune_and_publish(_data(spark, data_dir), _store(spark, model_dir))
+    return tune_and_publish(_data(spark, data_dir), ModelStore.at(spark, model_dir))
 
 
 def linear_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +80,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of plain means and of the shop's own estimate."""
-    orders = staged(RawTables(spark, data_dir), "stg_orders")
-    return evaluation.judge_baselines(_model_rows(spark, data_dir), orders)
+    return evaluation.judge_baselines(_model_rows(spark, data_dir, "date_id", "estimated_at"))
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
@@ -101,10 +101,11 @@ def promote_retrained_model(
     data_dir: str,
     first_trained: date = date(2018, 1, 1),
     retrained: date = date(2018, 10, 1),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Publish a model of older deliveries, and let a retrained one replace it if it is better."""
     data = _data(spark, data_dir, "purchased_at", "delivered_at")
-    return replay_retraining(data, ModelStore.scratch(spark), first_trained, retrained)
+    return replay_retraining(data, ModelStore.at(spark, model_dir), first_trained, retrained)
 
 
 def model_error_by_state(
@@ -117,7 +118,7 @@ def model_error_by_state(
 
 def validate_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in defaults, and store apart the requests that can and can't be scored."""
-    codes = Table.scratch(spark, "label_codes").replace(label_codes(spark, data_dir)).read()
+    codes = with_known_size(label_codes(spark, data_dir))
     screened = serving.screen_requests(_requests(spark, data_dir), codes)
     stored = serving.store_by_verdict(screened, new_folder(spark, "requests"))
     return stored.select("request_id", "weight_g", "total_freight", "status")
@@ -178,7 +179,7 @@ def late_risk_model(spark: SparkSession, data_dir: str, model_dir: str | None =
     """Publish a model of the risk of lateness, and give each held-out order its probability."""
     data = _data(spark, data_dir, *promises.RISK_TIMES)
     model = promises.fit_late_risk(data)
-    _store(spark, model_dir).publish(model)
+    ModelStore.at(spark, model_dir).publish(model)
     scored = model.predict(data.test, "late_probability")
     return scored.select("order_id", "is_late_delivery", "late_probability")
 
@@ -189,7 +190,7 @@ def delivery_promise_model(
     """Publish a model of the days to promise, and give each held-out order its promise."""
     data = _data(spark, data_dir)
     model = promises.fit_promise(data, kept_share)
-    _store(spark, model_dir).publish(model)
+    ModelStore.at(spark, model_dir).publish(model)
     return model.predict(data.test, "promised_days").select("order_id", TARGET, "promised_days")
 
 
@@ -197,24 +198,20 @@ def live_model(
     spark: SparkSession, data_dir: str, model_dir: str | None, data: TrainingData | None = None
 ) -> Model:
     """Load the live model of `model_dir`, or else one that is trained and saved for this run."""
-    store = _store(spark, model_dir)
+    store = ModelStore.at(spark, model_dir)
     if model_dir is None:
         train_and_publish(data or _data(spark, data_dir), store)
     return store.load()
 
 
-def _store(spark: SparkSession, model_dir: str | None) -> ModelStore:
-    return ModelStore.scratch(spark) if model_dir is None else ModelStore(spark, model_dir)
-
-
-def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.complete_orders(LiveMarts.at(spark, data_dir))
+def _model_rows(spark: SparkSession, data_dir: str, *times: str) -> DataFrame:
+    marts = LiveMarts.at(spark, data_dir)
+    rows = features.complete_orders(marts)
+    return features.with_order_times(rows, marts.raw["raw_orders"], *times) if times else rows
 
 
 def _data(spark: SparkSession, data_dir: str, *times: str) -> TrainingData:
-    marts = LiveMarts.at(spark, data_dir)
-    data = TrainingData.from_marts(marts)
-    return data.with_times(staged(marts.raw, "stg_orders"), *times) if times else data
+    return TrainingData.from_rows(_model_rows(spark, data_dir, *times))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from parcelstar.functions.columns import first_match, is_true
 from parcelstar.ml.features import with_codes
 from parcelstar.ml.models import Model, with_prediction
-from parcelstar.operators.relational import collect_at_most
+from parcelstar.operators.relational import collect_at_most, small_frame
 from parcelstar.session import materialize
 from parcelstar.sources.tables import store_tables
 from parcelstar.warehouse.orders import is_open, with_item_totals, with_timeline
@@ -21,6 +21,10 @@ ACCEPTED = "ok"
 MAX_GRID_STATES = 10_000
 
 
+class RefusedRequestError(ValueError):
+    """The predictor can't score what it was asked."""
+
+
 class NumberInput(NamedTuple):
     """What the predictor accepts for a number, limits included, and assumes without one."""
 
@@ -63,6 +67,25 @@ def answer_requests(requests: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def answer_question(
+    model: Model,
+    customer_state: str,
+    category_name: str,
+    weight_g: float | None = None,
+    total_freight: float | None = None,
+) -> int:
+    """The whole days that a single order is expected to take."""
+    question = small_frame(
+        model.codes.sparkSession,
+        [(customer_state, category_name, weight_g, total_freight)],
+        "customer_state string, category_name string, weight_g double, total_freight double",
+    )
+    answer = answer_requests(question, model).first()
+    if answer.status != ACCEPTED:
+        raise RefusedRequestError(f"The request can't be scored: {answer.status}")
+    return answer.whole_days
+
+
 def store_by_verdict(screened: DataFrame, root: str) -> DataFrame:
     """Store the tables `accepted` and `rejected` under `root`, and return both as read back."""
     screened, is_accepted = materialize(screened), F.col("status") == ACCEPTED

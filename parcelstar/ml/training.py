@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.ml.estimators import fit_candidates, fit_linear
+from parcelstar.ml.estimators import STANDARD_TREES, TreeSetting, fit_candidates, fit_linear
 from parcelstar.ml.features import MODEL_INPUTS, TARGET, TrainingData, is_train
 from parcelstar.ml.models import Model, ModelStore, with_prediction
 from parcelstar.operators.relational import small_frame
@@ -31,7 +31,7 @@ class Errors(NamedTuple):
 
 def error_columns(prediction: str) -> list[Column]:
     """Aggregates: `rmse` and `mae` of a prediction column, over the rows that have one."""
-    miss = F.col(prediction) - F.col(TARGET)
+    miss = F.col(prediction).cast("double") - F.col(TARGET)
     return [F.sqrt(F.avg(miss * miss)).alias("rmse"), F.avg(F.abs(miss)).alias("mae")]
 
 
@@ -59,13 +59,15 @@ def count_sides(rows: DataFrame, **sides: Column) -> dict[str, int]:
     return sizes
 
 
-def train_and_publish(data: TrainingData, store: ModelStore) -> DataFrame:
+def train_and_publish(
+    data: TrainingData, store: ModelStore, trees: Sequence[TreeSetting] = STANDARD_TREES
+) -> DataFrame:
     """Fit all candidates on the train rows and publish the one with the least test error.
 
     Returns a row per candidate. Of equally good ones the first, and simplest, is selected.
     """
     sizes = count_sides(data.rows, train=is_train(), test=~is_train())
-    pipelines = fit_candidates(data.train)
+    pipelines = fit_candidates(data.train, trees)
     errors = measure_errors(data.test, pipelines)
     for name, (rmse, mae) in errors.items():
         log.info("%s misses by %.2f days (rmse) and %.2f days (mae)", name, rmse, mae)

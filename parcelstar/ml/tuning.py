@@ -6,13 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 from math import sqrt
-from typing import NamedTuple
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.ml.estimators import BOOSTING, FOREST, Cells, boosting, forest
+from parcelstar.ml.estimators import BOOSTING, FOREST, Cells, TreeSetting
 from parcelstar.ml.features import TrainingData, bucket, is_train
 from parcelstar.ml.models import Model, ModelStore
 from parcelstar.ml.training import count_sides, measure_errors
@@ -23,20 +22,6 @@ from parcelstar.session import map_concurrently
 FIRST_VALIDATION_BUCKET = 64
 
 
-class Setting(NamedTuple):
-    """One point of the search. Forests have no learning rate."""
-
-    model: str
-    depth: int
-    trees: int
-    learning_rate: float | None = None
-
-    def estimator(self) -> Estimator:
-        if self.model == FOREST:
-            return forest(self.trees, self.depth)
-        return boosting(self.trees, self.depth, self.learning_rate)
-
-
 @dataclass(frozen=True)
 class SearchSpace:
     """The values to try; every combination within a model is judged."""
@@ -47,13 +32,13 @@ class SearchSpace:
     boosting_sizes: Sequence[int] = (25, 50, 75, 100)
     learning_rates: Sequence[float] = (0.1, 0.2)
 
-    def fits(self) -> list[Setting]:
+    def fits(self) -> list[TreeSetting]:
         """The models to fit. Shorter boosting runs are the first stages of the longest one."""
         longest = max(self.boosting_sizes)
         boosted = product(self.boosting_depths, [longest], self.learning_rates)
         forests = product(self.forest_depths, self.forest_sizes)
-        return [Setting(BOOSTING, *values) for values in boosted] + [
-            Setting(FOREST, *values) for values in forests
+        return [TreeSetting(BOOSTING, *values) for values in boosted] + [
+            TreeSetting(FOREST, *values) for values in forests
         ]
 
 
@@ -70,8 +55,8 @@ def tune_and_publish(
     count_sides(data.rows, fitting=is_fitting, validation=is_validation, test=~is_train())
     cells, validation = Cells.of(data.rows.where(is_fitting)), data.rows.where(is_validation)
 
-    def judge(setting: Setting) -> dict[Setting, float]:
-        pipeline = cells.fit(setting.estimator())
+    def judge(setting: TreeSetting) -> dict[TreeSetting, float]:
+        pipeline = cells.fit(setting)
         if setting.model == FOREST:
             return {setting: measure_errors(validation, {FOREST: pipeline})[FOREST].rmse}
         by_stage = _rmse_by_stage(pipeline, validation)
@@ -81,7 +66,7 @@ def tune_and_publish(
     rmse = {setting: error for verdict in verdicts for setting, error in verdict.items()}
     best = min(rmse, key=rmse.get)
 
-    pipeline = Cells.of(data.train).fit(best.estimator())
+    pipeline = Cells.of(data.train).fit(best)
     errors = measure_errors(data.test, {best.model: pipeline})[best.model]
     store.publish(Model(best.model, pipeline, data.codes, best._asdict() | errors._asdict()))
     return small_frame(

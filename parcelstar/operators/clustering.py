@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -42,12 +43,12 @@ def fit_centers(
     vectors = points.select(array_to_vector(F.array(*axes)).alias("features"), weight)
     estimator = KMeans(k=count, weightCol=weight, maxIter=MAX_ITERATIONS, tol=tolerance)
 
-    def fit(start: tuple[str, int]) -> KMeansModel | None:
-        model = estimator.fit(vectors, dict(zip((estimator.initMode, estimator.seed), start)))
+    def fit(mode: str, seed: int) -> KMeansModel | None:
+        model = estimator.fit(vectors, {estimator.initMode: mode, estimator.seed: seed})
         return model if sum(size > 0 for size in model.summary.clusterSizes) == count else None
 
     for mode in ("k-means||", "random"):
-        fitted = map_concurrently(points.sparkSession, fit, [(mode, seed) for seed in range(starts)])
+        fitted = map_concurrently(points.sparkSession, partial(fit, mode), range(starts))
         if complete := [model for model in fitted if model is not None]:
             best = min(complete, key=lambda model: model.summary.trainingCost)
             return sorted(tuple(center.tolist()) for center in best.clusterCenters())
@@ -56,10 +57,10 @@ def fit_centers(
 
 def nearest_center(axes: Sequence[str], centers: Sequence[Center]) -> Column:
     """The number, from 1, of the centre nearest to a row; ties go to the lower number."""
-    distances = F.array(
-        *(
-            F.expr(" + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(axes, center)))
-            for center in centers
-        )
-    ).cast("array<double>")
+    distances = F.array(*(_squared_distance(axes, center) for center in centers))
+    distances = distances.cast("array<double>")
     return F.array_position(distances, F.array_min(distances)).cast("int")
+
+
+def _squared_distance(axes: Sequence[str], center: Center) -> Column:
+    return sum((F.col(axis) - value) ** 2 for axis, value in zip(axes, center))

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelstar.operators.relational import join_summary
+from parcelstar.operators.joins import join_matching_nulls, with_known_size
 
 
 def exact_quantiles(
@@ -17,7 +17,7 @@ def exact_quantiles(
     quantiles: Mapping[str, float],
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """Per group with values: their `count`, their `mean`, and each quantile, interpolated linearly.
+    """Per group with values: their `count`, their `mean` and each quantile, interpolated.
 
     Spark's `percentile` gathers every distinct value of a group in one task's memory. Here a
     sketch first brackets each quantile. Values outside the brackets are then moved onto a
@@ -70,7 +70,7 @@ def _collapse_outside_brackets(
             for low in range(0, len(shares), 2)
         ),
     )
-    return join_summary(values, brackets, group_by, match_nulls=True).select(
+    return join_matching_nulls(values, with_known_size(brackets), group_by).select(
         *group_by, F.coalesce(collapsed, value).alias("_value"), value.alias("_original")
     )
 

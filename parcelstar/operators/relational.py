@@ -1,4 +1,4 @@
-"""Joins, unions and per-key choices that several jobs need."""
+"""Unions, per-key choices and small summaries that several jobs need."""
 
 from __future__ import annotations
 
@@ -17,29 +17,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def join_summary(
-    rows: DataFrame,
-    summary: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    *,
-    match_nulls: bool = False,
-) -> DataFrame:
-    """Join rows, where one key may be hot, to an aggregate with one row per key.
-
-    Spark broadcasts the summary if it measures it as small. If not, it splits the partitions of
-    hot keys, but only when both sides come straight from a shuffle. An aggregate is partitioned by
-    its key already and would be joined in place, so it is rebalanced first.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    summary = summary.hint("rebalance")
-    if not match_nulls:
-        return rows.join(summary, keys, how)
-    aliases = {key: f"_summary_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(summary.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
-
-
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], order_by: Sequence[Column | str]
 ) -> DataFrame:
@@ -52,6 +29,11 @@ def latest_per_key(
     return rows.groupBy(*key).agg(latest).select(*key, "_latest.*")
 
 
+def aggregate_to_rows(rows: DataFrame, summaries: Iterable[Column]) -> DataFrame:
+    """One row for each struct of aggregates, all from a single pass over `rows`."""
+    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
+
 def size_summary(rows: DataFrame) -> DataFrame:
     """A single row: `row_count`, and `null_fields` over all columns."""
     present = sum(map(F.count, rows.columns))

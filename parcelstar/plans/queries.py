@@ -1,4 +1,4 @@
-"""The chained jobs, each run from scratch on the source tables in `data_dir`."""
+"""The chained jobs, each run on the source tables in `data_dir`."""
 
 from __future__ import annotations
 
@@ -12,19 +12,32 @@ from parcelstar.plans.refresh import Deployment
 from parcelstar.session import new_folder
 from parcelstar.sources.csv_exports import LandingTable
 from parcelstar.sources.raw import RawTables
-from parcelstar.warehouse.marts import LiveMarts
+from parcelstar.warehouse.marts import LiveMarts, Warehouse
 
 
-def refresh_dashboard(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
-    """Publish the dashboard's reports and picklists, and return them stacked as read back."""
-    dashboard = Dashboard(spark, new_folder(spark, "dashboard"))
-    return dashboard.refresh(LiveMarts.at(spark, data_dir), as_of).overview()
+def refresh_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = EXPORT_DATE,
+    warehouse_dir: str | None = None,
+    dashboard_dir: str | None = None,
+) -> DataFrame:
+    """Publish the dashboard's reports and picklists, and return them stacked as read back.
+
+    The marts are those stored in `warehouse_dir`, or else worked out from the source tables.
+    """
+    marts = Warehouse(spark, warehouse_dir) if warehouse_dir else LiveMarts.at(spark, data_dir)
+    dashboard = Dashboard(spark, dashboard_dir or new_folder(spark, "dashboard"))
+    return dashboard.refresh(marts, as_of).overview()
 
 
 def full_refresh_from_files(
-    spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE, root: str | None = None
 ) -> DataFrame:
-    """Go from the landing files to raw tables, warehouse, model and dashboard; sum up by state."""
-    deployment = Deployment(spark, new_folder(spark, "deployment"))
+    """Go from the landing files to raw tables, warehouse, model and dashboard; sum up by state.
+
+    Given the `root` of a run that was stopped, it goes on from the first unfinished stage.
+    """
+    deployment = Deployment(spark, root or new_folder(spark, "deployment"))
     deployment.refresh(LandingTable(RawTables(spark, data_dir)["landing_files"]), as_of)
     return deployment.state_summary()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.functions.columns import is_true
 from parcelstar.functions.sketches import distinct_sketch
-from parcelstar.operators.relational import union_all
+from parcelstar.operators.relational import aggregate_to_rows, union_all
 from parcelstar.sources.raw import RawTables
 from parcelstar.sources.schemas import RAW_SCHEMAS
 from parcelstar.sources.tables import Table
@@ -74,6 +74,7 @@ def _profile(table: str, rows: DataFrame) -> DataFrame:
     row_count = F.count("*")
     profiles = (
         F.struct(
+            F.lit(table).alias("table_name"),
             F.lit(column).alias("column_name"),
             row_count.alias("row_count"),
             (row_count - F.count(column)).alias("null_rows"),
@@ -81,6 +82,4 @@ def _profile(table: str, rows: DataFrame) -> DataFrame:
         )
         for column in rows.columns
     )
-    return rows.agg(F.array(*profiles).alias("profiles")).select(
-        F.lit(table).alias("table_name"), F.inline("profiles")
-    )
+    return aggregate_to_rows(rows, profiles)

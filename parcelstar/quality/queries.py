@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelstar.quality.categories import translation_coverage
 from parcelstar.quality.columns import audit_column_rules, profile_columns
 from parcelstar.quality.keys import TablesUnderTest, audit_foreign_keys, audit_primary_keys
 from parcelstar.quality.orders import attrition, reconcile_payments, timeline_faults
@@ -39,6 +40,12 @@ def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(RawTables(spark, data_dir))
 
 
+def category_translation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which native category names lack an English one, and how many products that affects."""
+    raw = RawTables(spark, data_dir)
+    return translation_coverage(staged(raw, "stg_products"), staged(raw, "stg_category"))
+
+
 def order_timeline_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose status and times contradict each other."""
     return timeline_faults(staged(RawTables(spark, data_dir), "stg_orders"))

@@ -32,7 +32,7 @@ def delay_effects(
     dim_customers: DataFrame,
     penalty: float = 10.0,
 ) -> DataFrame:
-    """The days that each seller and each state adds: `kind`, `label`, `observations`, `effect_days`.
+    """The days that each seller and state adds: `kind`, `label`, `observations`, `effect_days`.
 
     `penalty` acts like that many average shipments added to every seller and state, so that a few
     bad deliveries don't condemn a small seller.

@@ -36,6 +36,12 @@ def rolling_late_rate(spark: SparkSession, data_dir: str, period_days: int = 28)
     )
 
 
+def daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar dimension with the delivered orders bought on each day, for time charts."""
+    marts = LiveMarts.at(spark, data_dir)
+    return lateness.delivery_by_day(marts.deliveries(), marts["dim_time"])
+
+
 def peak_season_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and delivery quality in and out of peak season, by year and weekday."""
     marts = LiveMarts.at(spark, data_dir)
@@ -85,7 +91,7 @@ def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.lanes(
         marts.deliveries(),
         marts.raw["raw_order_items"],
-        marts["dim_customers"],
+        staged(marts.raw, "stg_customers"),
         staged(marts.raw, "stg_sellers"),
         zip_positions(marts.raw["raw_geolocations"]),
     )

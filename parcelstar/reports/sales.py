@@ -101,13 +101,14 @@ def freight_rates(
         )
     )
     litres = F.col("length_cm") * F.col("height_cm") * F.col("width_cm") / 1_000
+    per_price = F.try_divide(money_sum("priced_freight"), money_sum("price"))
     return (
         per_product.join(dim_products, "product_id")
         .groupBy("category_name")
         .agg(
             F.sum("lines").alias("line_count"),
             money_sum("freight").alias("freight"),
-            F.try_divide(money_sum("priced_freight"), money_sum("price")).alias("freight_per_price"),
+            per_price.alias("freight_per_price"),
             _freight_per(F.col("weight_g") / 1_000).alias("freight_per_kg"),
             _freight_per(litres).alias("freight_per_litre"),
         )
@@ -121,18 +122,18 @@ def _freight_per(size: Column) -> Column:
 
 
 def payments_by_month(fact_orders: DataFrame, order_payments: DataFrame) -> DataFrame:
-    """Payments of delivered orders per purchase month and type, with the type's share of the month."""
+    """Payments of delivered orders per purchase month and type, with the share of the month."""
     months = fact_orders.select("order_id", month_of("date_id").alias("purchase_month"))
-    # Grouping per order needs no shuffle after the join, and makes the distinct count a plain one.
+    # Totalling per order first shrinks a hot order, and makes the distinct count a plain one.
     per_order = (
-        order_payments.join(months, "order_id")
-        .groupBy("order_id", "purchase_month", "payment_type")
+        order_payments.groupBy("order_id", "payment_type")
         .agg(
             F.count("*").alias("payments"),
             money_sum("payment_value").alias("amount"),
             F.sum("payment_installments").alias("installments"),
             F.count("payment_installments").alias("with_installments"),
         )
+        .join(months, "order_id")
     )
     mix = per_order.groupBy("purchase_month", "payment_type").agg(
         F.sum("payments").alias("payments"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelstar.functions.geo import great_circle_km
 from parcelstar.functions.money import money_sum
 from parcelstar.functions.times import read_time
-from parcelstar.operators.relational import join_summary
+from parcelstar.warehouse.dimensions import build_dim_customers
 from parcelstar.warehouse.star import (
     late_order_count,
     mean_delivery_days,
@@ -21,20 +21,18 @@ def shipments(orders: DataFrame, raw_order_items: DataFrame) -> DataFrame:
     """One row per order and seller with a line in it.
 
     It has the order's columns, the `price` and `freight` of the seller's lines, and
-    `handover_due_at`, the earliest of their deadlines.
+    `handover_due_at`, the earliest of their deadlines. Lines are totalled before the join, so an
+    order with very many of them shrinks before it is shuffled.
     """
-    lines = raw_order_items.where(F.isnotnull("seller_id")).withColumn(
-        "handover_due_at", read_time("shipping_limit_date")
-    )
-    # Joining first lets the grouping reuse the join's partitioning by order.
     return (
-        lines.join(orders, "order_id")
-        .groupBy("seller_id", *orders.columns)
+        raw_order_items.where(F.isnotnull("seller_id"))
+        .groupBy("order_id", "seller_id")
         .agg(
             money_sum("price").alias("price"),
             money_sum("freight_value").alias("freight"),
-            F.min("handover_due_at").alias("handover_due_at"),
+            F.min(read_time("shipping_limit_date")).alias("handover_due_at"),
         )
+        .join(orders, "order_id")
     )
 
 
@@ -66,19 +64,14 @@ def scorecard(
 def lanes(
     fact_orders: DataFrame,
     raw_order_items: DataFrame,
-    dim_customers: DataFrame,
+    stg_customers: DataFrame,
     stg_sellers: DataFrame,
     zip_positions: DataFrame,
 ) -> DataFrame:
-    """Shipments, freight, delivery time and distance from each seller state to each customer state."""
-    orders = with_customer(
-        fact_orders.select("order_id", "customer_id", "is_late_delivery", "actual_delivery_days"),
-        dim_customers,
-        "customer_state",
-        "lat",
-        "lng",
-    ).drop("customer_id")
-    sellers = join_summary(stg_sellers, zip_positions, "zip_code").select(
+    """Shipments, freight, delivery time and distance per seller state and customer state."""
+    customers = build_dim_customers(stg_customers, zip_positions)
+    orders = with_customer(fact_orders, customers, "customer_state", "lat", "lng")
+    sellers = stg_sellers.join(zip_positions, "zip_code", "left").select(
         "seller_id", *(F.col(name).alias(f"seller_{name}") for name in ("state", "lat", "lng"))
     )
     km = great_circle_km("seller_lat", "seller_lng", "lat", "lng")

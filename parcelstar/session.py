@@ -25,6 +25,8 @@ STARTUP_SETTINGS = {
 SCALE_SETTINGS = {
     # Split the partition of a hot join key even if the next step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # Streams remember every order they have seen, which must not depend on heap size.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -8,14 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelstar.session import apply_scale_settings, map_concurrently
 from parcelstar.sources.files import Folder
-from parcelstar.sources.schemas import SCHEMAS
+from parcelstar.sources.schemas import SCHEMAS, SchemaMismatchError
 from parcelstar.sources.tables import MissingTableError, Table
 
 
-class SchemaMismatchError(ValueError):
-    """A source table lacks a declared column, or has it with another type."""
-
-
 class RawTables:
     """Source tables by name, as in `raw["raw_orders"]`.
 

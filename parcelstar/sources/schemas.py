@@ -22,6 +22,10 @@ BOOLEAN = BooleanType()
 INSTANT = TimestampType()
 
 
+class SchemaMismatchError(ValueError):
+    """A source lacks a declared column, or has it with another type."""
+
+
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelstar.functions.columns import is_true
-from parcelstar.operators.relational import join_summary, latest_per_key, union_all
+from parcelstar.operators.joins import join_matching_nulls
+from parcelstar.operators.relational import latest_per_key, union_all
 from parcelstar.session import map_concurrently, new_folder
 from parcelstar.sources.files import Folder, Journal
 
@@ -60,9 +61,13 @@ class _Commit:
     def has(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.source, -1) >= batch.number
 
+    @property
+    def row_type(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
     @property
     def columns(self) -> list[str]:
-        return StructType.fromJson(self.schema).names
+        return self.row_type.names
 
 
 class Table:
@@ -93,7 +98,7 @@ class Table:
         for (key, partitions), writes in groupby(commit.writes, lambda w: (w.key, w.partitions)):
             if key:
                 changes = self._scan_changes(commit, list(writes))
-                rows = join_summary(rows, changes.select(*key), key, "anti", match_nulls=True)
+                rows = join_matching_nulls(rows, changes.select(*key), key, "anti")
                 added = changes.where(~F.col("_removed"))
             elif partitions:
                 rows = rows.where(~_in_partitions(commit, partitions))
@@ -222,14 +227,14 @@ class Table:
         return folder
 
     def _scan(self, commit: _Commit, writes: list[_Write]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(commit.schema))
+        reader = self.spark.read.schema(commit.row_type)
         locations = [self._location(write.folder) for write in writes]
         if commit.partition_by:
             return union_all(map(reader.parquet, locations))
         return reader.parquet(*locations)
 
     def _scan_changes(self, commit: _Commit, writes: list[_Write]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema).add("_removed", "boolean").add("_version", "long")
+        schema = commit.row_type.add("_removed", "boolean").add("_version", "long")
         locations = [self._location(write.folder) for write in writes]
         changes = self.spark.read.schema(schema).parquet(*locations)
         if len(writes) == 1:

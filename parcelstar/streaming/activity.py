@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parcelstar.changes.orders import update_status
 from parcelstar.functions.times import utc_hour, utc_hours_between
-from parcelstar.operators.relational import join_summary
+from parcelstar.operators.joins import prefiltered, with_known_size
 from parcelstar.session import cached
 from parcelstar.sources.tables import Batch
 from parcelstar.streaming.job import StreamJob, first_arrivals
@@ -71,27 +71,36 @@ def follow_transit_times(
         ~F.col("is_deleted") & F.col("order_status").isin("shipped", "delivered")
     ).select("order_id", "order_status", "updated_at")
     log = job.table("milestones").create_if_missing(job.no_rows(milestones))
-    pairs = job.table(TRANSIT_TIMES).create_if_missing(transit_times(log.read(), longest_transit))
+    pairs = job.table(TRANSIT_TIMES).create_if_missing(
+        _with_delivery(_first_shipments(log.read()), log.read(), longest_transit)
+    )
 
     def write(rows: DataFrame, batch: Batch) -> None:
         log.append(rows, batch=batch)
-        history = join_summary(log.read(), rows.select("order_id").distinct(), "order_id", "semi")
-        pairs.upsert(transit_times(history, longest_transit), ["order_id"], batch=batch)
+        touched = rows.select("order_id").distinct()
+        history = prefiltered(log.read(), touched, "order_id")
+        shipments = with_known_size(_first_shipments(history).join(touched, "order_id"))
+        pairs.upsert(_with_delivery(shipments, history, longest_transit), ["order_id"], batch=batch)
 
     return job.for_new_rows(milestones, write)
 
 
-def transit_times(milestones: DataFrame, longest_transit: timedelta) -> DataFrame:
-    """Per shipped order: its first shipment, and the first delivery within `longest_transit` of it."""
-    shipments = (
+def _first_shipments(milestones: DataFrame) -> DataFrame:
+    return (
         milestones.where(F.col("order_status") == "shipped")
         .groupBy("order_id")
         .agg(F.min("updated_at").alias("shipped_at"))
     )
+
+
+def _with_delivery(
+    shipments: DataFrame, milestones: DataFrame, longest_transit: timedelta
+) -> DataFrame:
+    """Add the first delivery within `longest_transit` of each shipment, and the hours until it."""
     hours = utc_hours_between("shipped_at", "updated_at")
     fits = (F.col("order_status") == "delivered") & hours.between(0, longest_transit / _HOUR)
     return (
-        join_summary(milestones, shipments, "order_id", "inner")
+        milestones.join(shipments, "order_id")
         .groupBy("order_id", "shipped_at")
         .agg(F.min(F.when(fits, F.col("updated_at"))).alias("delivered_at"))
         .withColumn("transit_hours", utc_hours_between("shipped_at", "delivered_at"))

@@ -90,7 +90,7 @@ def follow_zip_centroids(job: StreamJob, points: DataFrame) -> StreamingQuery:
 
 
 def follow_requests(job: StreamJob, requests: DataFrame, model: Model) -> StreamingQuery:
-    """Append one answer or refusal per request to the job's table `ANSWERS`, however often it comes."""
+    """Append one answer or refusal per request, however often it comes, to the table `ANSWERS`."""
     answers = job.table(ANSWERS).create_if_missing(answer_requests(job.no_rows(requests), model))
 
     def write(rows: DataFrame, batch: Batch) -> None:

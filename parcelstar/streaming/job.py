@@ -28,9 +28,9 @@ class StreamJob:
     interval: str | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> StreamJob:
-        """A new job in the session's shared folder."""
-        return cls(spark, new_folder(spark, "stream"))
+    def at(cls, spark: SparkSession, root: str | None) -> StreamJob:
+        """The job at `root`, or without one a new job in the session's shared folder."""
+        return cls(spark, root or new_folder(spark, "stream"))
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}")

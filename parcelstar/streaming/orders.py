@@ -14,7 +14,8 @@ from parcelstar.changes.facts import fact_revisions
 from parcelstar.changes.orders import deciding_updates
 from parcelstar.functions.columns import is_true
 from parcelstar.functions.times import utc_date, utc_instant
-from parcelstar.reports.lateness import late_counts, with_late_pct
+from parcelstar.operators.relational import union_all
+from parcelstar.reports.lateness import LATE_COUNTS, late_counts, summed_by_state, with_late_pct
 from parcelstar.session import cached
 from parcelstar.sources.tables import Batch, Table
 from parcelstar.streaming.job import StreamJob
@@ -70,15 +71,8 @@ def follow_late_rates(
 
 
 def _revised_report(report: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-    counts = ("total_orders", "late_orders")
-    taken_back = late_counts(old).withColumns({name: -F.col(name) for name in counts})
-    totals = (
-        report.drop("late_pct")
-        .unionByName(taken_back)
-        .unionByName(late_counts(new))
-        .groupBy("customer_state")
-        .agg(*(F.sum(name).alias(name) for name in counts))
-    )
+    taken_back = late_counts(old).withColumns({name: -F.col(name) for name in LATE_COUNTS})
+    totals = summed_by_state(union_all([report.drop("late_pct"), taken_back, late_counts(new)]))
     return with_late_pct(totals.where(F.col("total_orders") > 0))
 
 

@@ -1,4 +1,8 @@
-"""The streaming jobs, each run over what has arrived in `data_dir` until it has caught up."""
+"""The streaming jobs, each run over what has arrived in `data_dir` until it has caught up.
+
+A job keeps its checkpoint and tables in `job_dir`, and running it there again takes in only what is
+new. Without a `job_dir` it starts afresh in the session's shared folder.
+"""
 
 from __future__ import annotations
 
@@ -15,73 +19,91 @@ from parcelstar.warehouse.marts import LiveMarts, Warehouse
 from parcelstar.warehouse.staging import observed_points, staged
 
 
-def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_files(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None
+) -> DataFrame:
     """Load each landing file once, and count the files and records per table and day."""
-    raw, job = RawTables(spark, data_dir), StreamJob.scratch(spark)
+    raw, job = RawTables(spark, data_dir), StreamJob.at(spark, job_dir)
     arrivals.follow_exports(job, raw.stream("landing_files"), LandingTable).awaitTermination()
     return arrivals.loads_by_day(job)
 
 
-def stream_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact table, kept current from the order feed."""
-    raw, job = RawTables(spark, data_dir), StreamJob.scratch(spark)
-    warehouse = Warehouse.scratch(spark)
-    fact = warehouse.store("fact_orders", LiveMarts(raw))
+def stream_fact_orders(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """The stored fact table, kept current from the order feed. `job_dir` may be a warehouse."""
+    raw, job = RawTables(spark, data_dir), StreamJob.at(spark, job_dir)
+    warehouse = Warehouse(spark, job.root)
+    fact = warehouse.store_if_missing("fact_orders", LiveMarts(raw))
     orders.follow_fact_orders(
         job, raw.stream("order_updates"), fact, staged(raw, "stg_order_items")
     ).awaitTermination()
     return warehouse["fact_orders"]
 
 
-def stream_late_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_by_state(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None
+) -> DataFrame:
     """Late rates by state that follow corrections, cancellations and deletions."""
-    raw, job = RawTables(spark, data_dir), StreamJob.scratch(spark)
+    raw, job = RawTables(spark, data_dir), StreamJob.at(spark, job_dir)
     orders.follow_late_rates(
         job, raw.stream("order_updates"), raw["raw_orders"], LiveMarts(raw).customers()
     ).awaitTermination()
     return job.table(orders.LATE_BY_STATE).read()
 
 
-def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overdue_orders(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None
+) -> DataFrame:
     """The open orders whose promised time has passed by the feed's clock."""
-    raw, job = RawTables(spark, data_dir), StreamJob.scratch(spark)
+    raw, job = RawTables(spark, data_dir), StreamJob.at(spark, job_dir)
     updates = raw.stream("order_updates")
     orders.follow_overdue_orders(job, updates, raw["raw_orders"]).awaitTermination()
     return job.table(orders.OVERDUE_ORDERS).read()
 
 
 def stream_hourly_order_activity(
-    spark: SparkSession, data_dir: str, allowed_delay: timedelta = timedelta(hours=24)
+    spark: SparkSession,
+    data_dir: str,
+    allowed_delay_hours: float = 24.0,
+    job_dir: str | None = None,
 ) -> DataFrame:
     """Order updates per hour and status, with those that came too late counted apart."""
-    updates, job = RawTables(spark, data_dir).stream("order_updates"), StreamJob.scratch(spark)
-    activity.follow_hourly_activity(job, updates, allowed_delay).awaitTermination()
+    raw, job = RawTables(spark, data_dir), StreamJob.at(spark, job_dir)
+    activity.follow_hourly_activity(
+        job, raw.stream("order_updates"), timedelta(hours=allowed_delay_hours)
+    ).awaitTermination()
     return job.table(activity.HOURLY_ACTIVITY).read()
 
 
 def stream_transit_times(
-    spark: SparkSession, data_dir: str, longest_transit: timedelta = timedelta(days=30)
+    spark: SparkSession,
+    data_dir: str,
+    longest_transit_days: float = 30.0,
+    job_dir: str | None = None,
 ) -> DataFrame:
     """Each shipment in the feed with its delivery, if one followed in time."""
-    updates, job = RawTables(spark, data_dir).stream("order_updates"), StreamJob.scratch(spark)
-    activity.follow_transit_times(job, updates, longest_transit).awaitTermination()
+    raw, job = RawTables(spark, data_dir), StreamJob.at(spark, job_dir)
+    activity.follow_transit_times(
+        job, raw.stream("order_updates"), timedelta(days=longest_transit_days)
+    ).awaitTermination()
     return job.table(activity.TRANSIT_TIMES).read()
 
 
-def stream_zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_zip_centroids(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None
+) -> DataFrame:
     """Each zip's mean position, kept current as points arrive."""
-    raw, job = RawTables(spark, data_dir), StreamJob.scratch(spark)
+    raw, job = RawTables(spark, data_dir), StreamJob.at(spark, job_dir)
     points = observed_points(raw.stream("raw_geolocations"))
     arrivals.follow_zip_centroids(job, points).awaitTermination()
     return job.table(arrivals.ZIP_CENTROIDS).read()
 
 
 def stream_predict_requests(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, job_dir: str | None = None
 ) -> DataFrame:
     """One answer per request from the live model, which is trained first without a `model_dir`."""
     requests = RawTables(spark, data_dir).stream("prediction_requests")
-    job, model = StreamJob.scratch(spark), live_model(spark, data_dir, model_dir)
+    job, model = StreamJob.at(spark, job_dir), live_model(spark, data_dir, model_dir)
     arrivals.follow_requests(job, requests, model).awaitTermination()
     answers = job.table(arrivals.ANSWERS).read()
     return answers.select("request_id", "requested_at", "status", "predicted_days")

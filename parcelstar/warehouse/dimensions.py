@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelstar.operators.relational import join_summary
 from parcelstar.warehouse.staging import PRODUCT_MEASURES
 
 # The calendar's first and last day, and the months of the peak season.
@@ -29,8 +28,10 @@ def customer_attributes(stg_customers: DataFrame) -> DataFrame:
 
 def build_dim_customers(stg_customers: DataFrame, zip_positions: DataFrame) -> DataFrame:
     """One row per customer, placed at the mean position of their zip if that is known."""
-    return join_summary(customer_attributes(stg_customers), zip_positions, "zip_code").select(
-        "customer_id", *CUSTOMER_ATTRIBUTES, "lat", "lng"
+    return (
+        customer_attributes(stg_customers)
+        .join(zip_positions, "zip_code", "left")
+        .select("customer_id", *CUSTOMER_ATTRIBUTES, "lat", "lng")
     )
 
 

@@ -84,9 +84,9 @@ class Warehouse(Marts):
         self.root = root.rstrip("/")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the session's shared folder."""
-        return cls(spark, new_folder(spark, "warehouse"))
+    def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
+        """The warehouse at `root`, or without one an empty one in the session's shared folder."""
+        return cls(spark, root or new_folder(spark, "warehouse"))
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.table(name).read()
@@ -102,6 +102,11 @@ class Warehouse(Marts):
             return self.table(name).replace(rows, partition_by=FACT_PARTITION)
         return self.table(name).replace(marts[name])
 
+    def store_if_missing(self, name: str, marts: Marts) -> Table:
+        """The stored mart table, which is started from `marts` if no earlier run has left one."""
+        table = self.table(name)
+        return table if table.exists() else self.store(name, marts)
+
 
 def with_fact_partition(fact_rows: DataFrame) -> DataFrame:
     return fact_rows.withColumn(FACT_PARTITION, month_of("date_id"))

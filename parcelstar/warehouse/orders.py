@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from parcelstar.functions.columns import is_true
 from parcelstar.functions.money import money_sum
-from parcelstar.functions.times import is_unreadable, month_of, read_time
-from parcelstar.sources.schemas import ORDER_TIME_COLUMNS
+from parcelstar.functions.times import month_of, read_time
+from parcelstar.operators.joins import prefiltered
+from parcelstar.operators.relational import aggregate_to_rows
 
 OPEN_STATUSES = ("created", "approved", "shipped")
 ORDER_STATUSES = (*OPEN_STATUSES, "delivered", "canceled")
@@ -87,9 +88,9 @@ def item_totals(order_items: DataFrame) -> DataFrame:
 
 
 def with_item_totals(some_orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Add `item_totals` to a small share of all orders, without totalling the others' lines."""
-    own_lines = order_items.join(some_orders.select("order_id"), "order_id", "semi")
-    return some_orders.join(item_totals(own_lines), "order_id", "left")
+    """Add `item_totals` to some orders. If they are few, only their own lines are totalled."""
+    lines = prefiltered(order_items, some_orders, "order_id")
+    return some_orders.join(item_totals(lines), "order_id", "left")
 
 
 def build_fact_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -98,7 +99,15 @@ def build_fact_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     return delivered_orders(orders).join(totals, "order_id", "left").select(*FACT_COLUMNS)
 
 
-def count_unreadable_times(orders: DataFrame) -> dict[str, int]:
-    """How many values of each time column are present but can't be read."""
-    counts = (F.count_if(is_unreadable(text)).alias(text) for text in ORDER_TIME_COLUMNS)
-    return orders.agg(*counts).collect()[0].asDict()
+def time_readability(orders: DataFrame) -> DataFrame:
+    """Per time `column_name`: how many of its values are readable, missing and unreadable."""
+    verdicts = (
+        F.struct(
+            F.lit(text).alias("column_name"),
+            F.count(time).alias("readable_times"),
+            (F.count("*") - F.count(text)).alias("missing_times"),
+            (F.count(text) - F.count(time)).alias("unreadable_times"),
+        )
+        for time, text in ORDER_TIMES.items()
+    )
+    return aggregate_to_rows(with_timeline(orders), verdicts)

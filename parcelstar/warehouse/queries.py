@@ -1,4 +1,7 @@
-"""The warehouse's models, each run on the source tables in `data_dir`."""
+"""The warehouse's models, each run on the source tables in `data_dir`.
+
+Marts replace their table in `warehouse_dir`, or without one go to the session's shared folder.
+"""
 
 from __future__ import annotations
 
@@ -7,30 +10,34 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelstar.sources.raw import RawTables
 from parcelstar.warehouse.build import describe_models, rebuild_mart, rebuild_warehouse
 from parcelstar.warehouse.marts import Warehouse
-from parcelstar.warehouse.orders import item_totals
+from parcelstar.warehouse.orders import item_totals, time_readability
 from parcelstar.warehouse.staging import staged
 
 
-def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Build the whole star schema and count the rows and nulls of each model."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, warehouse_dir)
     rebuild_warehouse(RawTables(spark, data_dir), warehouse)
     return describe_models(warehouse)
 
 
-def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store every delivered order with its product, totals, delivery days and lateness."""
-    return _stored_mart(spark, data_dir, "fact_orders")
+    return _stored_mart("fact_orders", spark, data_dir, warehouse_dir)
 
 
-def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store every customer with the mean position of their zip."""
-    return _stored_mart(spark, data_dir, "dim_customers")
+    return _stored_mart("dim_customers", spark, data_dir, warehouse_dir)
 
 
-def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store every product with its measures and its category, in English where possible."""
-    return _stored_mart(spark, data_dir, "dim_products")
+    return _stored_mart("dim_products", spark, data_dir, warehouse_dir)
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +80,14 @@ def order_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_totals(staged(RawTables(spark, data_dir), "stg_order_items"))
 
 
-def _stored_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
+def unreadable_order_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of each order time the fact table has to treat as missing."""
+    return time_readability(staged(RawTables(spark, data_dir), "stg_orders"))
+
+
+def _stored_mart(
+    name: str, spark: SparkSession, data_dir: str, warehouse_dir: str | None
+) -> DataFrame:
+    warehouse = Warehouse.at(spark, warehouse_dir)
     rebuild_mart(RawTables(spark, data_dir), warehouse, name)
     return warehouse[name]

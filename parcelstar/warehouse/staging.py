@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelstar.operators.joins import with_known_size
 from parcelstar.sources.raw import RawTables
 from parcelstar.sources.schemas import ORDER_COLUMNS, RAW_SCHEMAS
 
@@ -72,8 +73,8 @@ def observed_points(raw_geolocations: DataFrame) -> DataFrame:
 
 
 def zip_positions(raw_geolocations: DataFrame) -> DataFrame:
-    """The `zip_code`, `lat` and `lng` of `stage_geolocation`, without reading the names."""
-    return (
+    """The `zip_code`, `lat` and `lng` of `stage_geolocation`, computed once for joining to."""
+    return with_known_size(
         observed_points(raw_geolocations)
         .groupBy("zip_code")
         .agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
@@ -16,8 +18,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from parcelstar.definitions import sql_definition
+from parcelstar.ml.estimators import BOOSTING, FOREST, TreeSetting
+from parcelstar.sources.files import Folder
 from parcelstar.sources.schemas import SCHEMAS
 
+# For tests of what happens around a fit, in which its accuracy plays no part.
+FEW_TREES = (TreeSetting(FOREST, 4, 5), TreeSetting(BOOSTING, 2, 4, 0.5))
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before_commit(table: str) -> Iterator[None]:
+    """Kill the job when it has written the files of a table, but not yet made them visible."""
+    create_text = Folder.create_text
+
+    def stop(folder: Folder, name: str, text: str) -> None:
+        if folder.path.split("/")[-2] == table:
+            raise Stopped(table)
+        create_text(folder, name, text)
+
+    with patch.object(Folder, "create_text", stop):
+        yield
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at a scale such as 'sf0.01'."""
@@ -28,6 +69,24 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def order(order_id: str = "o1", **changes: object) -> dict:
+    """An order that was delivered after four days, in time, unless `changes` say otherwise."""
+    return {
+        "order_id": order_id,
+        "customer_id": "c1",
+        "order_status": "delivered",
+        "order_purchase_timestamp": "2018-10-01 09:00:00",
+        "order_delivered_customer_date": "2018-10-05 15:00:00",
+        "order_estimated_delivery_date": "2018-10-10 00:00:00",
+    } | changes
+
+
+def update(update_id: int, time: str, order_id: str = "o1", **changes: object) -> dict:
+    """An update of the feed that turns an order into `order(order_id, **changes)`."""
+    version = {"update_id": update_id, "updated_at": utc(time), "received_at": utc(time)}
+    return version | {"is_deleted": False} | order(order_id, **changes)
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of a source table; columns that a row doesn't name are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
@@ -68,7 +127,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Equal columns, types and rows, in any order of rows. Doubles may differ in the last digits."""
+    """Equal columns, types and rows, in any row order. Doubles may differ in the last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
