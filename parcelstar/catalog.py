@@ -30,7 +30,7 @@ PACKAGES = (
 )
 
 # How to read a parameter of each type from text.
-_READERS: dict[Any, Callable[[str], Any]] = {
+PARAMETER_READERS: dict[Any, Callable[[str], Any]] = {
     int: int,
     float: float,
     float | None: float,
@@ -63,7 +63,7 @@ def read_arguments(query: Query, texts: Mapping[str, str]) -> dict[str, Any]:
     if unknown := sorted(set(texts) - set(types)):
         offered = ", ".join(types) or "none"
         raise ValueError(f"{query.__name__} has no parameter {unknown[0]}; it has {offered}")
-    return {name: _READERS[types[name]](text) for name, text in texts.items()}
+    return {name: PARAMETER_READERS[types[name]](text) for name, text in texts.items()}
 
 
 def _is_query(member: object) -> bool:

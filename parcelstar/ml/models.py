@@ -81,8 +81,7 @@ class ModelStore:
         """Make a saved version the live one."""
         if version not in self.versions():
             raise MissingModelError(f"{self.root} has no complete version {version}")
-        number, _ = self._promotions.latest()
-        self._promotions.write(number + 1, {"version": version})
+        self._promotions.append({"version": version})
 
     def publish(self, model: Model) -> str:
         """Save a model and make it live."""

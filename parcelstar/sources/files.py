@@ -71,5 +71,9 @@ class Journal:
             return 0, {}
         return int(name.removesuffix(".json")), json.loads(self._folder.read_text(name))
 
+    def append(self, entry: dict[str, Any]) -> None:
+        self.write(self.latest()[0] + 1, entry)
+
     def write(self, number: int, entry: dict[str, Any]) -> None:
+        """Write the entry with that number, and fail if another job already has."""
         self._folder.create_text(f"{number:012d}.json", json.dumps(entry))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelstar.session import apply_scale_settings, cached, new_folder
+from parcelstar.sources.files import Folder
 from parcelstar.sources.tables import Batch, Table
 
 BatchWriter = Callable[[DataFrame, Batch], None]
@@ -60,17 +62,18 @@ class StreamJob:
 
     def _start(self, stream: DataFrame, mode: str, write: BatchWriter) -> StreamingQuery:
         apply_scale_settings(self.spark)
-        checkpoint = f"{self.root}/_checkpoint"
+        checkpoint = Folder(self.spark, f"{self.root}/_checkpoint")
 
         def handle(rows: DataFrame, number: int) -> None:
+            stream_id = json.loads(checkpoint.read_text("metadata"))["id"]
             # A stateful stream's own session has adaptive execution off, and with it the handling
             # of skew. A union takes the session of its first frame.
-            write(self.no_rows(rows).union(rows), Batch(checkpoint, number))
+            write(self.no_rows(rows).union(rows), Batch(stream_id, number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", checkpoint)
+            .option("checkpointLocation", checkpoint.path)
             .trigger(**trigger)
             .foreachBatch(handle)
             .start()

@@ -1,17 +1,27 @@
-"""The Spark session and the source tables that all tests share."""
+"""The Spark session, the source tables and the trained model that all tests share."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from parcelstar.ml.features import TrainingData
+from parcelstar.ml.models import ModelStore
+from parcelstar.ml.training import train_and_publish
 from parcelstar.session import build_session
+from parcelstar.warehouse.marts import LiveMarts
 from tests.marketplace import odd_marketplace
 from tests.support import sample_dir, write_tables
 
 
+class Trained(NamedTuple):
+    store: ModelStore
+    report: DataFrame
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
@@ -44,3 +54,21 @@ def odd_dir(odd_tables, tmp_path_factory) -> str:
 def sample() -> str:
     """Sample tables with enough orders for models to learn from."""
     return sample_dir("sf0.01")
+
+
+@pytest.fixture(params=["odd_dir", "sample"])
+def any_dir(request) -> str:
+    """Runs a test on both the odd and the sample tables."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def training_data(spark, sample) -> TrainingData:
+    return TrainingData.from_marts(LiveMarts.at(spark, sample))
+
+
+@pytest.fixture(scope="session")
+def trained(spark, training_data, tmp_path_factory) -> Trained:
+    """One training run with the standard settings."""
+    store = ModelStore(spark, str(tmp_path_factory.mktemp("trained")))
+    return Trained(store, train_and_publish(training_data, store))

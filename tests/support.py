@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pandas as pd
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from parcelstar.definitions import sql_definition
 from parcelstar.ml.estimators import BOOSTING, FOREST, TreeSetting
 from parcelstar.sources.files import Folder
+from parcelstar.sources.raw import RawTables
 from parcelstar.sources.schemas import SCHEMAS
 
 # For tests of what happens around a fit, in which its accuracy plays no part.
@@ -104,6 +106,42 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_exports(folder: Path, landing_files: Iterable[Mapping]) -> str:
+    """Write rows of the landing table as files `<table>/<file_id>.csv`."""
+    for file in landing_files:
+        path = folder / file["table_name"] / f"{file['file_id']}.csv"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["content"].encode())
+    return str(folder)
+
+
+class Feed:
+    """A folder of source tables, of which one gains a file with every `send`."""
+
+    def __init__(self, folder: Path, name: str, tables: Mapping[str, list[dict]] | None = None):
+        self.data_dir = str(folder)
+        self._name = name
+        self._files = folder / f"{name}.parquet"
+        self._files.mkdir(parents=True)
+        for other, rows in (tables or {}).items():
+            if other != name:
+                pq.write_table(arrow_table(other, rows), folder / f"{other}.parquet")
+
+    def send(self, rows: Iterable[Mapping]) -> None:
+        # Spark skips hidden files, so a running stream never sees half of one.
+        draft = self._files / ".draft"
+        pq.write_table(arrow_table(self._name, rows), draft)
+        draft.rename(self._files / f"{uuid4().hex}.parquet")
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return RawTables(spark, self.data_dir).stream(self._name)
+
+
+def source(name: str, data_dir: str) -> pd.DataFrame:
+    """A source table."""
+    return pd.read_parquet(Path(data_dir) / f"{name}.parquet")
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the source tables of a folder."""
     with duckdb.connect() as connection:
@@ -119,6 +157,16 @@ def defined(name: str, data_dir: str) -> pd.DataFrame:
     return run_sql(sql_definition(name), data_dir).to_pandas()
 
 
+def model_rows(data_dir: str) -> pd.DataFrame:
+    """The delivery model's rows as defined in SQL, with their `bucket`, `split` and times."""
+    rows = defined("training_features", data_dir).merge(defined("train_test_split", data_dir))
+    return rows.merge(defined("order_timelines", data_dir))
+
+
+def rmse(misses: pd.Series) -> float:
+    return math.sqrt((misses**2).mean())
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as plain tuples in a fixed order, with times in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
