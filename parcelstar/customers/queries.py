@@ -1,4 +1,7 @@
-"""The customer reports, each run on the source tables in `data_dir`."""
+"""The customer reports, each run on the source tables in `data_dir`.
+
+Tables are written to `output_dir`, or without one to the session's shared folder.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelstar.customers import buyers, rfm
 from parcelstar.customers.clusters import cluster_customers
 from parcelstar.customers.score_limits import estimate_limits, score_by_limits
-from parcelstar.session import materialize, new_folder
+from parcelstar.session import materialize
 from parcelstar.sources.tables import Table, store_tables
-from parcelstar.warehouse.marts import LiveMarts
+from parcelstar.warehouse.marts import open_marts
 
 # The day of the order export, from which recency is counted unless the caller names another.
 EXPORT_DATE = date(2019, 1, 1)
@@ -19,7 +22,7 @@ EXPORT_DATE = date(2019, 1, 1)
 
 def rfm_measures(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
     """Every customer's days since the last purchase, number of orders and money spent."""
-    return rfm.customer_measures(LiveMarts.at(spark, data_dir)["fact_orders"], as_of)
+    return rfm.customer_measures(open_marts(spark, data_dir)["fact_orders"], as_of)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
@@ -29,7 +32,7 @@ def rfm_scores(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) ->
 
 def rfm_segments(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
     """The size of each customer segment, largest first."""
-    return rfm.segment_sizes(LiveMarts.at(spark, data_dir).deliveries(), as_of)
+    return rfm.segment_sizes(open_marts(spark, data_dir).deliveries(), as_of)
 
 
 def rfm_segment_profiles(
@@ -39,11 +42,13 @@ def rfm_segment_profiles(
     return rfm.segment_profiles(rfm_scores(spark, data_dir, as_of))
 
 
-def rfm_by_person(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
+def rfm_by_person(
+    spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE, output_dir: str | None = None
+) -> DataFrame:
     """Store the segment list for marketing, by person so that repeat buyers are recognised."""
-    marts = LiveMarts.at(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     persons = rfm.person_segments(marts["fact_orders"], marts.customers(), as_of)
-    return Table.scratch(spark, "rfm_by_person").replace(persons).read()
+    return Table.at(spark, output_dir, "rfm_by_person").replace(persons).read()
 
 
 def rfm_segment_migration(
@@ -53,35 +58,42 @@ def rfm_segment_migration(
     to_date: date = EXPORT_DATE,
 ) -> DataFrame:
     """How customers moved between segments from one date to another."""
-    return rfm.segment_migration(LiveMarts.at(spark, data_dir).deliveries(), from_date, to_date)
+    return rfm.segment_migration(open_marts(spark, data_dir).deliveries(), from_date, to_date)
 
 
-def approx_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
+def approx_rfm_scores(
+    spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE, output_dir: str | None = None
+) -> DataFrame:
     """Store approximate quartile limits, and score every customer by them."""
     measures = materialize(rfm_measures(spark, data_dir, as_of))
-    limits = Table.scratch(spark, "rfm_limits").replace(estimate_limits(measures))
+    limits = Table.at(spark, output_dir, "rfm_limits").replace(estimate_limits(measures))
     return score_by_limits(measures, limits.read())
 
 
 def rfm_clusters(
-    spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE, clusters: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = EXPORT_DATE,
+    clusters: int = 5,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Put customers into natural groups, and store the groups' means and the scaling."""
     found = cluster_customers(rfm_measures(spark, data_dir, as_of), clusters)
-    store_tables(
-        new_folder(spark, "rfm_clusters"), {"means": found.means, "scaling": found.scaling}
-    )
+    store_tables(output_dir, {"cluster_means": found.means, "cluster_scaling": found.scaling})
     return found.assignments
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether buyers return, by first month and by whether their first delivery was late."""
-    marts = LiveMarts.at(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     return buyers.retention_by_cohort(marts.deliveries(), marts.customers())
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_buyers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store a sketch of the buyers per month and state, and estimate all totals from them."""
-    marts = LiveMarts.at(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     sketches = buyers.buyer_sketches(marts.deliveries(), marts.customers())
-    return buyers.distinct_buyers(Table.scratch(spark, "buyer_sketches").replace(sketches).read())
+    stored = Table.at(spark, output_dir, "buyer_sketches").replace(sketches)
+    return buyers.distinct_buyers(stored.read())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelstar.geography.destinations import delivery_grid, hub_sites
 from parcelstar.geography.zips import centroids_without_strays, majority_names
 from parcelstar.sources.raw import RawTables
-from parcelstar.warehouse.marts import LiveMarts
+from parcelstar.warehouse.marts import open_marts
 from parcelstar.warehouse.staging import observed_points
 
 
@@ -23,13 +23,13 @@ def zip_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_delivery_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery time and lateness on a map grid."""
-    marts = LiveMarts.at(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     return delivery_grid(marts.deliveries(), marts["dim_customers"])
 
 
 def delivery_hub_sites(spark: SparkSession, data_dir: str, hubs: int = 12) -> DataFrame:
     """Sites for delivery hubs, close to where the orders go."""
-    marts = LiveMarts.at(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     return hub_sites(marts.deliveries(), marts["dim_customers"], hubs)
 
 

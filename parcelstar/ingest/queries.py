@@ -41,10 +41,12 @@ def ingest_review_text(spark: SparkSession, data_dir: str, raw_dir: str | None =
     return Table(spark, f"{raw_root}/raw_order_reviews").read()
 
 
-def ingest_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_rejected_records(
+    spark: SparkSession, data_dir: str, raw_dir: str | None = None
+) -> DataFrame:
     """Quarantine the records that a load turns away, and list each with its place and reason."""
     with checked_records(_exports(spark, data_dir)) as records:
-        quarantine = Table.scratch(spark, QUARANTINE).replace(records.rejected())
+        quarantine = Table.at(spark, raw_dir, QUARANTINE).replace(records.rejected())
     return quarantine.read().drop("record_text")
 
 

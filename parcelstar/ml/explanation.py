@@ -19,6 +19,8 @@ from parcelstar.ml.features import MODEL_INPUTS
 from parcelstar.ml.models import Model, with_prediction
 from parcelstar.ml.serving import ACCEPTED, screen_requests
 from parcelstar.operators.joins import with_known_size
+from parcelstar.operators.ranking import with_ntiles
+from parcelstar.operators.relational import latest_per_key
 
 # Each model input with the column that holds its contribution.
 CONTRIBUTIONS = dict(
@@ -26,18 +28,18 @@ CONTRIBUTIONS = dict(
 )
 _OUTPUTS = ("typical_days", *CONTRIBUTIONS.values(), "predicted_days")
 
-# Each typical order is the middle one of this many sampled orders with similar predictions.
-ORDERS_PER_TYPICAL = 64
-
 
 def typical_orders(model: Model, train: DataFrame, count: int = 16) -> list[Row]:
-    """The inputs of `count` coded train rows, spread evenly over the model's predictions."""
-    sample = train.orderBy(F.xxhash64("order_id"), "order_id").limit(count * ORDERS_PER_TYPICAL)
-    predicted = with_prediction(sample, model.pipeline, "days").select("days", *MODEL_INPUTS)
-    ranked = sorted(predicted.collect())
-    if not ranked:
+    """The inputs of `count` orders that stand for all coded `train` rows.
+
+    The rows are ranked by their prediction and cut into equal groups, each giving its middle one.
+    """
+    predicted = with_prediction(train.select("order_id", *MODEL_INPUTS), model.pipeline, "days")
+    halves = with_ntiles(predicted, {"half": F.col("days")}, "order_id", 2 * count)
+    ends = sorted(latest_per_key(halves, ["half"], ["days", "order_id"]).collect())
+    if not ends:
         raise ValueError("There are no orders to compare the requests with")
-    return [ranked[(2 * index + 1) * len(ranked) // (2 * count)] for index in range(count)]
+    return ends[::2]
 
 
 def explain_requests(requests: DataFrame, model: Model, typical: list[Row]) -> DataFrame:

@@ -105,7 +105,7 @@ class TrainingData:
     def test(self) -> DataFrame:
         return self.rows.where(~is_train())
 
-    def store(self, root: str) -> TrainingData:
+    def store(self, root: str | None) -> TrainingData:
         """Write the tables `training_features` and `label_codes`, and return them as read back."""
         tables = store_tables(root, {"training_features": self.rows, "label_codes": self.codes})
         return TrainingData(tables["training_features"].read(), tables["label_codes"].read())

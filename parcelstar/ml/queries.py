@@ -1,6 +1,7 @@
 """Training, judging and serving, each run on the source tables in `data_dir`.
 
 A query that needs a saved model trains one first, unless it is given the `model_dir` of a store.
+Tables are written to `output_dir`, or without one to the session's shared folder.
 """
 
 from __future__ import annotations
@@ -19,21 +20,22 @@ from parcelstar.ml.training import linear_coefficients, train_and_publish
 from parcelstar.ml.tuning import tune_and_publish
 from parcelstar.operators.joins import with_known_size
 from parcelstar.reports.picklists import picklists
-from parcelstar.session import new_folder
 from parcelstar.sources.raw import RawTables
 from parcelstar.sources.tables import Table
-from parcelstar.warehouse.marts import LiveMarts
+from parcelstar.warehouse.marts import open_marts
 from parcelstar.warehouse.staging import staged
 
 
-def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the delivery model's rows, and with them its label codes."""
-    return _data(spark, data_dir).store(new_folder(spark, "features")).rows
+    return _data(spark, data_dir).store(output_dir).rows
 
 
 def labelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders joined to their state and product, before incomplete rows are dropped."""
-    return features.labelled_orders(LiveMarts.at(spark, data_dir))
+    return features.labelled_orders(open_marts(spark, data_dir))
 
 
 def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,49 +118,53 @@ def model_error_by_state(
     return evaluation.errors_by_state(live_model(spark, data_dir, model_dir, data), data.test)
 
 
-def validate_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_prediction_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fill in defaults, and store apart the requests that can and can't be scored."""
     codes = with_known_size(label_codes(spark, data_dir))
     screened = serving.screen_requests(_requests(spark, data_dir), codes)
-    stored = serving.store_by_verdict(screened, new_folder(spark, "requests"))
+    stored = serving.store_by_verdict(screened, output_dir, "accepted_requests")
     return stored.select("request_id", "weight_g", "total_freight", "status")
 
 
 def predict_delivery_days(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Store the live model's estimate for every request, and the reason for any refusal."""
     model = live_model(spark, data_dir, model_dir)
     answers = serving.answer_requests(_requests(spark, data_dir), model)
-    stored = serving.store_by_verdict(answers, new_folder(spark, "predictions"))
+    stored = serving.store_by_verdict(answers, output_dir, "predictions")
     return stored.select("request_id", "status", "predicted_days", "whole_days")
 
 
 def predict_open_orders(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Store the expected delivery day of every open order, flagging likely broken promises."""
-    marts = LiveMarts.at(spark, data_dir)
+    raw, marts = RawTables(spark, data_dir), open_marts(spark, data_dir)
     forecast = serving.forecast_open_orders(
-        staged(marts.raw, "stg_orders"),
-        staged(marts.raw, "stg_order_items"),
+        staged(raw, "stg_orders"),
+        staged(raw, "stg_order_items"),
         marts.customers(),
         marts["dim_products"],
         live_model(spark, data_dir, model_dir),
     )
-    return Table.scratch(spark, "open_order_forecast").replace(forecast).read()
+    return Table.at(spark, output_dir, "open_order_forecast").replace(forecast).read()
 
 
-def prediction_grid(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def prediction_grid(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Store a lookup table of the predictor's answers for all states and categories on offer."""
-    marts = LiveMarts.at(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     offered = picklists(marts.customers(), marts["dim_products"])
     grid = serving.answer_grid(offered, live_model(spark, data_dir, model_dir))
-    return Table.scratch(spark, "prediction_grid").replace(grid).read()
+    return Table.at(spark, output_dir, "prediction_grid").replace(grid).read()
 
 
 def explain_delivery_predictions(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """The days that freight, weight, state and category add to the live model's predictions.
 
@@ -169,7 +175,7 @@ def explain_delivery_predictions(
     model = live_model(spark, data_dir, model_dir, data)
     typical = explanation.typical_orders(model, data.train)
     explained = explanation.explain_requests(_requests(spark, data_dir), model, typical)
-    stored = Table.scratch(spark, "explanations").replace(explained).read()
+    stored = Table.at(spark, output_dir, "explanations").replace(explained).read()
     overall = explanation.overall_contributions(stored).withColumn("scope", F.lit("overall"))
     per_request = stored.select(F.lit("request").alias("scope"), "*")
     return per_request.unionByName(overall, allowMissingColumns=True)
@@ -205,9 +211,9 @@ def live_model(
 
 
 def _model_rows(spark: SparkSession, data_dir: str, *times: str) -> DataFrame:
-    marts = LiveMarts.at(spark, data_dir)
+    raw, marts = RawTables(spark, data_dir), open_marts(spark, data_dir)
     rows = features.complete_orders(marts)
-    return features.with_order_times(rows, marts.raw["raw_orders"], *times) if times else rows
+    return features.with_order_times(rows, raw["raw_orders"], *times) if times else rows
 
 
 def _data(spark: SparkSession, data_dir: str, *times: str) -> TrainingData:

@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 from parcelstar.functions.columns import first_match, is_true
 from parcelstar.ml.features import with_codes
 from parcelstar.ml.models import Model, with_prediction
-from parcelstar.operators.relational import collect_at_most, small_frame
-from parcelstar.session import materialize
+from parcelstar.operators.joins import with_known_size
+from parcelstar.operators.relational import small_frame, union_all
+from parcelstar.session import cached
 from parcelstar.sources.tables import store_tables
 from parcelstar.warehouse.orders import is_open, with_item_totals, with_timeline
 
 ACCEPTED = "ok"
 
-# The grid repeats every category for each state, which only makes sense for a short list.
-MAX_GRID_STATES = 10_000
-
 
 class RefusedRequestError(ValueError):
     """The predictor can't score what it was asked."""
@@ -86,13 +84,12 @@ def answer_question(
     return answer.whole_days
 
 
-def store_by_verdict(screened: DataFrame, root: str) -> DataFrame:
-    """Store the tables `accepted` and `rejected` under `root`, and return both as read back."""
-    screened, is_accepted = materialize(screened), F.col("status") == ACCEPTED
-    tables = store_tables(
-        root, {"accepted": screened.where(is_accepted), "rejected": screened.where(~is_accepted)}
-    )
-    return tables["accepted"].read().unionByName(tables["rejected"].read())
+def store_by_verdict(screened: DataFrame, root: str | None, name: str) -> DataFrame:
+    """Store accepted rows as `name` and the others as `rejected_requests`; read both back."""
+    is_accepted = F.col("status") == ACCEPTED
+    with cached(screened) as rows:
+        frames = {name: rows.where(is_accepted), "rejected_requests": rows.where(~is_accepted)}
+        return union_all(table.read() for table in store_tables(root, frames).values())
 
 
 def whole_days(days: str) -> Column:
@@ -136,16 +133,16 @@ def forecast_open_orders(
 
 def answer_grid(picklists: DataFrame, model: Model) -> DataFrame:
     """The prediction for every state and category on offer, at the default weight and freight."""
-
-    def choices(picklist: str) -> DataFrame:
-        return picklists.where(F.col("picklist") == picklist).select("choice")
-
-    states = [row.choice for row in collect_at_most(choices("state"), MAX_GRID_STATES, "states")]
-    questions = choices("category").select(
-        F.explode(F.lit(states).cast("array<string>")).alias("customer_state"),
+    offered = with_known_size(picklists)
+    states = offered.where(F.col("picklist") == "state").select(
+        "position", F.col("choice").alias("customer_state")
+    )
+    categories = offered.where(F.col("picklist") == "category").select(
+        F.explode(F.sequence(F.lit(1), F.lit(states.count()))).alias("position"),
         F.col("choice").alias("category_name"),
-        *(F.lit(rule.default).alias(name) for name, rule in NUMBER_INPUTS.items()),
     )
+    defaults = {name: F.lit(rule.default) for name, rule in NUMBER_INPUTS.items()}
+    questions = categories.join(states, "position").withColumns(defaults)
     return model.predict(questions).select(
         "customer_state",
         "category_name",

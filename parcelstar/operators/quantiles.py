@@ -32,12 +32,11 @@ def exact_quantiles(
         .groupBy(*group_by, "_value")
         .agg(F.count("*").alias("_copies"), F.sum("_original").alias("_total"))
     )
-    group = Window.partitionBy(*group_by)
+    in_order = Window.partitionBy(*group_by).orderBy("_value")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = counts.withColumns(
-        {
-            "_reached": F.sum("_copies").over(group.orderBy("_value")),
-            "_size": F.sum("_copies").over(group),
-        }
+        {"_reached": F.sum("_copies").over(so_far), "_size": F.sum("_copies").over(whole_group)}
     )
     return ranked.groupBy(*group_by).agg(
         F.sum("_copies").alias("count"),

@@ -47,6 +47,11 @@ class Ranges:
         """The boundary with that number, or null beyond either end."""
         return F.get(self.boundaries, number)
 
+    def holds(self, number: int, key: Column) -> Column:
+        """Whether `key` lies in that range, which is cheaper to tell than its `number_of`."""
+        start, end = self.boundary(F.lit(number - 1)), self.boundary(F.lit(number))
+        return (start.isNull() | (start <= key)) & (end.isNull() | (key < end))
+
     def number_of(self, key: Column) -> Column:
         """The number of the range that holds `key`, found by binary search."""
         strides = [2**bit for bit in reversed(range(self.boundary_count.bit_length()))]

@@ -12,7 +12,7 @@ from parcelstar.plans.refresh import Deployment
 from parcelstar.session import new_folder
 from parcelstar.sources.csv_exports import LandingTable
 from parcelstar.sources.raw import RawTables
-from parcelstar.warehouse.marts import LiveMarts, Warehouse
+from parcelstar.warehouse.marts import Warehouse, open_marts
 
 
 def refresh_dashboard(
@@ -24,9 +24,9 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Publish the dashboard's reports and picklists, and return them stacked as read back.
 
-    The marts are those stored in `warehouse_dir`, or else worked out from the source tables.
+    The marts are those stored in `warehouse_dir`, or else those of `data_dir`.
     """
-    marts = Warehouse(spark, warehouse_dir) if warehouse_dir else LiveMarts.at(spark, data_dir)
+    marts = Warehouse(spark, warehouse_dir) if warehouse_dir else open_marts(spark, data_dir)
     dashboard = Dashboard(spark, dashboard_dir or new_folder(spark, "dashboard"))
     return dashboard.refresh(marts, as_of).overview()
 

@@ -1,4 +1,7 @@
-"""The data tests and audits, each run on the source tables in `data_dir`."""
+"""The data tests and audits, each run on the source tables in `data_dir`.
+
+Tables are written to `output_dir`, or without one to the session's shared folder.
+"""
 
 from __future__ import annotations
 
@@ -11,28 +14,36 @@ from parcelstar.quality.orders import attrition, reconcile_payments, timeline_fa
 from parcelstar.session import materialize
 from parcelstar.sources.raw import RawTables
 from parcelstar.sources.tables import Table
-from parcelstar.warehouse.marts import LiveMarts
+from parcelstar.warehouse.marts import open_marts
 from parcelstar.warehouse.staging import staged
 
 
-def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_primary_keys(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Test that keys are unique and present, and store those that aren't."""
-    return audit_primary_keys(_tables(spark, data_dir), Table.scratch(spark, "offending_keys"))
+    offenders = Table.at(spark, output_dir, "offending_keys")
+    return audit_primary_keys(_tables(spark, data_dir), offenders)
 
 
-def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_foreign_keys(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count the values that point to no row, and store them."""
     tables = _tables(spark, data_dir)
     # Three links start at the fact table, which should be built only once.
     tables["fact_orders"] = materialize(
         tables["fact_orders"].select("customer_id", "product_id", "date_id")
     )
-    return audit_foreign_keys(tables, Table.scratch(spark, "orphan_values"))
+    return audit_foreign_keys(tables, Table.at(spark, output_dir, "orphan_values"))
 
 
-def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_column_rules(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Test important raw columns for nulls and invalid values, and store the failing rows."""
-    return audit_column_rules(RawTables(spark, data_dir), Table.scratch(spark, "failing_rows"))
+    failures = Table.at(spark, output_dir, "failing_rows")
+    return audit_column_rules(RawTables(spark, data_dir), failures)
 
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,5 +77,4 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tables(spark: SparkSession, data_dir: str) -> TablesUnderTest:
-    raw = RawTables(spark, data_dir)
-    return TablesUnderTest(raw, LiveMarts(raw))
+    return TablesUnderTest(RawTables(spark, data_dir), open_marts(spark, data_dir))

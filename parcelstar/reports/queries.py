@@ -1,4 +1,7 @@
-"""The delivery, seller and sales reports, each run on the source tables in `data_dir`."""
+"""The delivery, seller and sales reports, each run on the source tables in `data_dir`.
+
+Tables are written to `output_dir`, or without one to the session's shared folder.
+"""
 
 from __future__ import annotations
 
@@ -11,26 +14,26 @@ from parcelstar.reports.delay_effects import delay_effects
 from parcelstar.reports.picklists import picklists
 from parcelstar.sources.raw import RawTables
 from parcelstar.sources.tables import Table
-from parcelstar.warehouse.marts import LiveMarts
+from parcelstar.warehouse.marts import open_marts
 from parcelstar.warehouse.orders import delivered_orders
 from parcelstar.warehouse.staging import staged, zip_positions
 
 
 def late_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late-delivery rate of each customer state, worst first."""
-    marts = LiveMarts.at(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     return lateness.late_rate_by_state(marts.deliveries(), marts.customers())
 
 
 def predictor_picklists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted categories and states on offer in the predictor."""
-    marts = LiveMarts.at(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     return picklists(marts.customers(), marts["dim_products"])
 
 
 def rolling_late_rate(spark: SparkSession, data_dir: str, period_days: int = 28) -> DataFrame:
     """Each state's late share, day by day, over a trailing period."""
-    marts = LiveMarts.at(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     return lateness.trailing_late_rate(
         marts.deliveries(), marts.customers(), marts["dim_time"], period_days
     )
@@ -38,13 +41,13 @@ def rolling_late_rate(spark: SparkSession, data_dir: str, period_days: int = 28)
 
 def daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension with the delivered orders bought on each day, for time charts."""
-    marts = LiveMarts.at(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     return lateness.delivery_by_day(marts.deliveries(), marts["dim_time"])
 
 
 def peak_season_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and delivery quality in and out of peak season, by year and weekday."""
-    marts = LiveMarts.at(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     return lateness.delivery_by_season(marts.deliveries(), marts["dim_time"])
 
 
@@ -61,8 +64,8 @@ def fulfilment_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and worst delivery hours per state and year, from sketches."""
-    marts = LiveMarts.at(spark, data_dir)
-    orders = delivered_orders(marts.raw["raw_orders"])
+    raw, marts = RawTables(spark, data_dir), open_marts(spark, data_dir)
+    orders = delivered_orders(raw["raw_orders"])
     return durations.delivery_percentiles(orders, marts.customers())
 
 
@@ -73,8 +76,8 @@ def open_orders_by_day(
     last_day: date = date(2018, 12, 31),
 ) -> DataFrame:
     """Each state's daily backlog of orders under way, and how much of it was overdue."""
-    marts = LiveMarts.at(spark, data_dir)
-    orders = marts.raw["raw_orders"]
+    raw, marts = RawTables(spark, data_dir), open_marts(spark, data_dir)
+    orders = raw["raw_orders"]
     return backlog.daily_backlog(orders, marts.customers(), first_day, last_day)
 
 
@@ -87,13 +90,13 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance, cost and speed of each lane between two states."""
-    marts = LiveMarts.at(spark, data_dir)
+    raw, marts = RawTables(spark, data_dir), open_marts(spark, data_dir)
     return sellers.lanes(
         marts.deliveries(),
-        marts.raw["raw_order_items"],
-        staged(marts.raw, "stg_customers"),
-        staged(marts.raw, "stg_sellers"),
-        zip_positions(marts.raw["raw_geolocations"]),
+        raw["raw_order_items"],
+        staged(raw, "stg_customers"),
+        staged(raw, "stg_sellers"),
+        zip_positions(raw["raw_geolocations"]),
     )
 
 
@@ -101,24 +104,24 @@ def seller_state_delay_effects(
     spark: SparkSession, data_dir: str, penalty: float = 10.0
 ) -> DataFrame:
     """The days that each seller and each destination adds, with the other accounted for."""
-    marts = LiveMarts.at(spark, data_dir)
-    lines = marts.raw["raw_order_items"]
+    raw, marts = RawTables(spark, data_dir), open_marts(spark, data_dir)
+    lines = raw["raw_order_items"]
     return delay_effects(marts.deliveries(), lines, marts.customers(), penalty)
 
 
-def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store orders, revenue and lateness by month, state and category, with all subtotals."""
-    marts = LiveMarts.at(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     summary = sales.cube(
         marts["fact_orders"], marts.customers(), marts["dim_products"], marts["dim_time"]
     )
-    return Table.scratch(spark, "sales_cube").replace(summary).read()
+    return Table.at(spark, output_dir, "sales_cube").replace(summary).read()
 
 
 def top_products_by_state(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The best-selling products of each state, by delivered revenue."""
-    marts = LiveMarts.at(spark, data_dir)
-    lines = staged(marts.raw, "stg_order_items")
+    raw, marts = RawTables(spark, data_dir), open_marts(spark, data_dir)
+    lines = staged(raw, "stg_order_items")
     return sales.top_products(
         marts.deliveries(), lines, marts.customers(), marts["dim_products"], count
     )
@@ -126,15 +129,15 @@ def top_products_by_state(spark: SparkSession, data_dir: str, count: int = 10) -
 
 def freight_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipping cost per category, set against price, weight and volume."""
-    marts = LiveMarts.at(spark, data_dir)
-    lines = staged(marts.raw, "stg_order_items")
+    raw, marts = RawTables(spark, data_dir), open_marts(spark, data_dir)
+    lines = staged(raw, "stg_order_items")
     return sales.freight_rates(marts.deliveries(), lines, marts["dim_products"])
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How delivered orders were paid, month by month."""
-    marts = LiveMarts.at(spark, data_dir)
-    return sales.payments_by_month(marts.deliveries(), staged(marts.raw, "stg_order_payments"))
+    raw, marts = RawTables(spark, data_dir), open_marts(spark, data_dir)
+    return sales.payments_by_month(marts.deliveries(), staged(raw, "stg_order_payments"))
 
 
 def approx_heavy_products(

@@ -11,6 +11,9 @@ from parcelstar.sources.files import Folder
 from parcelstar.sources.schemas import SCHEMAS, SchemaMismatchError
 from parcelstar.sources.tables import MissingTableError, Table
 
+# A stream works off a backlog in batches of about this size, so that a stop loses little work.
+BYTES_PER_BATCH = 64 * 2**30
+
 
 class RawTables:
     """Source tables by name, as in `raw["raw_orders"]`.
@@ -31,15 +34,13 @@ class RawTables:
             return self.spark.read.schema(schema).parquet(f"{self.root}/{name}.parquet")
         return self._stored(name).select(*schema.names)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """A plain Parquet table as a stream of the files that it has and gains."""
         if not self._is_plain(name):
             raise MissingTableError(f"There is no {name}.parquet in {self.root} to stream from")
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
         # As a glob pattern the location may be a single file; a plain path has to be a folder.
-        return reader.parquet(f"{self.root}/{{{name}.parquet}}")
+        return reader.schema(SCHEMAS[name]).parquet(f"{self.root}/{{{name}.parquet}}")
 
     def require(self, names: Iterable[str]) -> None:
         """Fail, naming the cause, unless the tables exist with their declared columns.

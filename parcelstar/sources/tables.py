@@ -7,6 +7,7 @@ job can read the table that it is writing.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -23,6 +24,8 @@ from parcelstar.operators.relational import latest_per_key, union_all
 from parcelstar.session import map_concurrently, new_folder
 from parcelstar.sources.files import Folder, Journal
 
+log = logging.getLogger(__name__)
+
 # After this many upserts in a row, the next one merges their folders into its own.
 MAX_PENDING_UPSERTS = 16
 
@@ -79,9 +82,9 @@ class Table:
         self._commits = Journal(spark, f"{self.path}/_commits")
 
     @classmethod
-    def scratch(cls, spark: SparkSession, name: str) -> Table:
-        """A table at a new location in the session's shared folder."""
-        return cls(spark, new_folder(spark, name))
+    def at(cls, spark: SparkSession, root: str | None, name: str) -> Table:
+        """The table `<root>/<name>`, or without a root a new one in the session's shared folder."""
+        return cls(spark, f"{root}/{name}" if root else new_folder(spark, name))
 
     @property
     def version(self) -> int:
@@ -214,6 +217,7 @@ class Table:
         if batch is not None:
             commit.batches[batch.source] = batch.number
         self._commits.write(commit.version, asdict(commit))
+        log.info("Wrote version %d of %s", commit.version, self.path)
 
     def _location(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
@@ -242,10 +246,10 @@ class Table:
         return latest_per_key(changes, writes[0].key, ["_version"])
 
 
-def store_tables(root: str, frames: Mapping[str, DataFrame]) -> dict[str, Table]:
-    """Replace the table `<root>/<name>` for each frame, side by side."""
+def store_tables(root: str | None, frames: Mapping[str, DataFrame]) -> dict[str, Table]:
+    """Replace one table for each frame, side by side, located as by `Table.at`."""
     spark = next(iter(frames.values())).sparkSession
-    tables = {name: Table(spark, f"{root}/{name}") for name in frames}
+    tables = {name: Table.at(spark, root, name) for name in frames}
     map_concurrently(spark, lambda name: tables[name].replace(frames[name]), frames)
     return tables
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parcelstar.changes.orders import update_status
 from parcelstar.functions.times import utc_hour, utc_hours_between
-from parcelstar.operators.joins import prefiltered, with_known_size
+from parcelstar.operators.joins import prefiltered
 from parcelstar.session import cached
 from parcelstar.sources.tables import Batch
 from parcelstar.streaming.job import StreamJob, first_arrivals
@@ -79,8 +79,11 @@ def follow_transit_times(
         log.append(rows, batch=batch)
         touched = rows.select("order_id").distinct()
         history = prefiltered(log.read(), touched, "order_id")
-        shipments = with_known_size(_first_shipments(history).join(touched, "order_id"))
-        pairs.upsert(_with_delivery(shipments, history, longest_transit), ["order_id"], batch=batch)
+        # Rebalanced, the shipments are shuffled for the join, in which a hot order can be split.
+        shipped = _first_shipments(history).join(touched, "order_id").hint("rebalance")
+        with cached(shipped) as shipments:
+            revised = _with_delivery(shipments, history, longest_transit)
+            pairs.upsert(revised, ["order_id"], batch=batch)
 
     return job.for_new_rows(milestones, write)
 

@@ -48,14 +48,10 @@ class LiveMarts(Marts):
 
     def __init__(self, raw: RawTables):
         self.spark = raw.spark
-        self.raw = raw
-
-    @classmethod
-    def at(cls, spark: SparkSession, raw_root: str) -> LiveMarts:
-        return cls(RawTables(spark, raw_root))
+        self._raw = raw
 
     def __getitem__(self, name: str) -> DataFrame:
-        raw = self.raw
+        raw = self._raw
         match name:
             case "dim_customers":
                 positions = zip_positions(raw["raw_geolocations"])
@@ -69,10 +65,10 @@ class LiveMarts(Marts):
         raise KeyError(name)
 
     def deliveries(self) -> DataFrame:
-        return delivered_orders(staged(self.raw, "stg_orders")).select(*DELIVERY_COLUMNS)
+        return delivered_orders(staged(self._raw, "stg_orders")).select(*DELIVERY_COLUMNS)
 
     def customers(self) -> DataFrame:
-        return customer_attributes(staged(self.raw, "stg_customers"))
+        return customer_attributes(staged(self._raw, "stg_customers"))
 
 
 class Warehouse(Marts):
@@ -108,5 +104,13 @@ class Warehouse(Marts):
         return table if table.exists() else self.store(name, marts)
 
 
+def open_marts(spark: SparkSession, data_dir: str) -> Marts:
+    """The marts that were built into the folder of the source tables, or else live ones."""
+    warehouse = Warehouse(spark, data_dir)
+    if all(warehouse.table(name).exists() for name in MART_NAMES):
+        return warehouse
+    return LiveMarts(RawTables(spark, data_dir))
+
+
 def with_fact_partition(fact_rows: DataFrame) -> DataFrame:
     return fact_rows.withColumn(FACT_PARTITION, month_of("date_id"))

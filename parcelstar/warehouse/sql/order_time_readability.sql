@@ -1,14 +1,26 @@
 -- uses: order_timelines
+WITH totals AS (
+    SELECT
+        unnest([
+            'order_purchase_timestamp',
+            'order_approved_at',
+            'order_delivered_carrier_date',
+            'order_delivered_customer_date',
+            'order_estimated_delivery_date'
+        ]) AS column_name,
+        unnest([
+            [count(order_purchase_timestamp), count(purchased_at)],
+            [count(order_approved_at), count(approved_at)],
+            [count(order_delivered_carrier_date), count(handed_over_at)],
+            [count(order_delivered_customer_date), count(delivered_at)],
+            [count(order_estimated_delivery_date), count(estimated_at)]
+        ]) AS present_and_readable,
+        count(*) AS orders
+    FROM order_timelines
+)
 SELECT
     column_name,
-    count(time) AS readable_times,
-    count(*) FILTER (text IS NULL) AS missing_times,
-    count(*) FILTER (text IS NOT NULL AND time IS NULL) AS unreadable_times
-FROM order_timelines, LATERAL (VALUES
-    ('order_purchase_timestamp', order_purchase_timestamp, purchased_at),
-    ('order_approved_at', order_approved_at, approved_at),
-    ('order_delivered_carrier_date', order_delivered_carrier_date, handed_over_at),
-    ('order_delivered_customer_date', order_delivered_customer_date, delivered_at),
-    ('order_estimated_delivery_date', order_estimated_delivery_date, estimated_at)
-) AS times (column_name, text, time)
-GROUP BY column_name
+    present_and_readable[2] AS readable_times,
+    orders - present_and_readable[1] AS missing_times,
+    orders - missing_times - readable_times AS unreadable_times
+FROM totals

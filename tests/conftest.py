@@ -12,7 +12,7 @@ from parcelstar.ml.features import TrainingData
 from parcelstar.ml.models import ModelStore
 from parcelstar.ml.training import train_and_publish
 from parcelstar.session import build_session
-from parcelstar.warehouse.marts import LiveMarts
+from parcelstar.warehouse.marts import open_marts
 from tests.marketplace import odd_marketplace
 from tests.support import sample_dir, write_tables
 
@@ -64,7 +64,7 @@ def any_dir(request) -> str:
 
 @pytest.fixture(scope="session")
 def training_data(spark, sample) -> TrainingData:
-    return TrainingData.from_marts(LiveMarts.at(spark, sample))
+    return TrainingData.from_marts(open_marts(spark, sample))
 
 
 @pytest.fixture(scope="session")

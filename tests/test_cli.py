@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -55,8 +56,9 @@ def test_mistakes_are_explained(run, tmp_path):
 
 def test_every_query_is_listed_and_its_parameters_can_be_given_as_text(run):
     listing, queries = run("list"), named_queries()
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     for name, query in queries.items():
-        assert f"{name}(" in listing
+        assert f"{name}(" in listing and f"`{name}`" in guide
         assert set(parameters(query).values()) <= set(PARAMETER_READERS)
     assert read_arguments(queries["backfill_fact_months"], {"months": "2018-01-01,2018-03-01"}) == {
         "months": [date(2018, 1, 1), date(2018, 3, 1)]

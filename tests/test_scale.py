@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from parcelstar.customers.queries import rfm_scores
 from parcelstar.operators.joins import with_known_size
 from parcelstar.reports.queries import late_by_state
-from parcelstar.warehouse.marts import FACT_PARTITION, LiveMarts, Warehouse
+from parcelstar.warehouse.marts import FACT_PARTITION, Warehouse, open_marts
 from tests.support import settings
 
 # Thresholds at which Spark treats the test's rows as it would treat terabytes.
@@ -38,7 +38,7 @@ def shuffles(plan: str) -> int:
 
 def test_the_fact_table_shuffles_each_side_once_and_filters_in_the_scan(spark, sample, plan_of):
     with settings(spark, AS_IF_LARGE):
-        plan = plan_of(LiveMarts.at(spark, sample)["fact_orders"])
+        plan = plan_of(open_marts(spark, sample)["fact_orders"])
     assert shuffles(plan) == 2
     assert "EqualTo(order_status,delivered)" in plan
     assert "order_approved_at" not in plan and "seller_id" not in plan
@@ -52,7 +52,7 @@ def test_late_rates_read_neither_lines_nor_points_and_force_no_broadcast(spark,
 
 
 def test_customers_are_not_shuffled_while_the_zips_are_small(spark, sample, plan_of):
-    assert shuffles(plan_of(LiveMarts.at(spark, sample)["dim_customers"])) == 0
+    assert shuffles(plan_of(open_marts(spark, sample)["dim_customers"])) == 0
 
 
 def test_quartiles_need_no_sort_of_the_customers(spark, sample, plan_of):
@@ -61,7 +61,7 @@ def test_quartiles_need_no_sort_of_the_customers(spark, sample, plan_of):
 
 
 def test_a_month_of_the_stored_fact_table_is_read_alone(spark, odd_dir, tmp_path, plan_of):
-    fact = Warehouse(spark, str(tmp_path)).store("fact_orders", LiveMarts.at(spark, odd_dir))
+    fact = Warehouse(spark, str(tmp_path)).store("fact_orders", open_marts(spark, odd_dir))
     plan = plan_of(fact.read().where(F.col(FACT_PARTITION) == "2018-10-01"))
     assert re.search(r"PartitionFilters: .*2018-10-01", plan)
 

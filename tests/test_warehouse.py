@@ -12,7 +12,7 @@ from parcelstar.sources.schemas import SchemaMismatchError
 from parcelstar.sources.tables import MissingTableError
 from parcelstar.warehouse import queries
 from parcelstar.warehouse.dimensions import build_dim_time
-from parcelstar.warehouse.marts import LiveMarts
+from parcelstar.warehouse.marts import open_marts
 from parcelstar.warehouse.orders import build_fact_orders
 from parcelstar.warehouse.staging import STAGING_VIEWS
 from tests.support import (
@@ -86,7 +86,7 @@ def test_categories_fall_back_to_the_native_name_and_then_to_unknown(spark, tmp_
             {"product_category_name": "livros"},
         ],
     )
-    products = rows_of(LiveMarts.at(spark, data_dir)["dim_products"])
+    products = rows_of(open_marts(spark, data_dir)["dim_products"])
     assert [product[1] for product in products] == ["games", "JOGOS", "livros", "unknown"]
 
 
