@@ -8,6 +8,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelstar.catalog import named_queries, parameters, read_arguments
@@ -22,6 +23,7 @@ from parcelstar.plans.refresh import Deployment
 from parcelstar.session import build_session
 from parcelstar.sources.csv_exports import FREE_TEXT_TABLES, CsvFiles
 from parcelstar.sources.raw import RawTables
+from parcelstar.sources.tables import Table
 from parcelstar.streaming.arrivals import follow_exports, loads_by_day
 from parcelstar.streaming.job import StreamJob
 from parcelstar.warehouse.build import describe_models, expose_marts, rebuild_warehouse
@@ -36,6 +38,7 @@ LOCATIONS = {
     "warehouse": "folder of the mart tables",
     "models": "folder of the saved models",
     "dashboard": "folder of the published reports",
+    "table": "folder of one stored table",
     "root": "folder for raw tables, warehouse, models and dashboard",
 }
 
@@ -47,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("parcelstar").setLevel(logging.INFO)
     try:
         result = options.command(options)
-    except (FileNotFoundError, LookupError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, LookupError, ValueError) as error:
         print(f"parcelstar: {error}", file=sys.stderr)
         return 1
     if result is not None and options.output:
@@ -117,6 +120,14 @@ def _sql(options: Namespace) -> DataFrame:
     return spark.sql(options.statement)
 
 
+def _compact(options: Namespace) -> None:
+    """Rewrite a stored table as one Parquet folder, and list the folders it no longer needs."""
+    table = Table(_session(options), options.table).compact()
+    for state, folders in [("current", table.folders()), ("obsolete", table.obsolete_folders())]:
+        for folder in folders:
+            print(state, folder)
+
+
 def _query(options: Namespace) -> DataFrame:
     """Run a named query on the source tables."""
     query = named_queries().get(options.name)
@@ -171,6 +182,7 @@ def _parser() -> ArgumentParser:
     publish = add("publish", _publish, "warehouse", "dashboard")
     refresh = add("refresh", _refresh, "exports", "root")
     add("sql", _sql, "raw", "warehouse").add_argument("statement")
+    add("compact", _compact, "table")
     query = add("query", _query)
     query.add_argument("name", help="a name that `parcelstar list` shows")
     query.add_argument("raw", help=LOCATIONS["raw"])

@@ -42,6 +42,9 @@ _SEASON_TERMS = {"month_of_year": "month(purchased_at)"}
 # rare labels tame and fades as the data grows.
 PRIOR_ORDERS = 1.0
 
+# An order far heavier or dearer than any seen would otherwise get an absurd promise.
+LONGEST_PROMISE_DAYS = 3_650
+
 
 def fit_late_risk(data: TrainingData) -> Model:
     """Logistic regression that predicts the probability of a late delivery.
@@ -83,7 +86,9 @@ def fit_promise(data: TrainingData, kept_share: float = 0.9) -> Model:
     terms = min(fitted.numFeatures, train_rows // 2)
     margin *= sqrt((train_rows + terms) / (train_rows - terms))
 
-    promise = _computed({"prediction": f"int(floor(expm1(log_days + ({margin!r}D)) + 1e-9))"})
+    days = f"least(greatest(expm1(log_days + ({margin!r}D)), 0), {LONGEST_PROMISE_DAYS})"
+    # Deliveries take whole days, so a fraction of a day keeps no further promise.
+    promise = _computed({"prediction": f"int(floor({days} + 1e-9))"})
     pipeline = PipelineModel([*preparation.stages, fitted, promise])
     return Model("DeliveryPromise", pipeline, data.codes, {"kept_share": kept_share})
 

@@ -22,16 +22,18 @@ def check_primary_keys(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Test that keys are unique and present, and store those that aren't."""
-    offenders = Table.at(spark, output_dir, "offending_keys")
-    return audit_primary_keys(_tables(spark, data_dir), offenders)
+    tables = TablesUnderTest(RawTables(spark, data_dir), open_marts(spark, data_dir))
+    return audit_primary_keys(tables, Table.at(spark, output_dir, "offending_keys"))
 
 
 def check_foreign_keys(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count the values that point to no row, and store them."""
-    tables = _tables(spark, data_dir)
-    # Three links start at the fact table, which should be built only once.
+    marts = open_marts(spark, data_dir)
+    tables = TablesUnderTest(RawTables(spark, data_dir), marts)
+    # No link needs the customers' positions, and three share the fact table.
+    tables["dim_customers"] = marts.customers()
     tables["fact_orders"] = materialize(
         tables["fact_orders"].select("customer_id", "product_id", "date_id")
     )
@@ -74,7 +76,3 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     views = ("stg_orders", "stg_order_items", "stg_order_payments")
     return reconcile_payments(*(staged(raw, view) for view in views))
-
-
-def _tables(spark: SparkSession, data_dir: str) -> TablesUnderTest:
-    return TablesUnderTest(RawTables(spark, data_dir), open_marts(spark, data_dir))

@@ -33,6 +33,7 @@ def test_from_files_to_dashboard_step_by_step(run, tmp_path, odd_tables):
     assert "1461" in run("build", raw, warehouse)
     assert "Lost" in run("publish", warehouse, tmp_path / "dashboard", "--as-of", "2019-01-01")
     assert "delivered" in run("sql", raw, warehouse, statement)
+    assert run("compact", raw / "raw_orders").startswith(f"current {raw}/raw_orders/data/")
 
 
 def test_one_prediction(run, trained, sample):

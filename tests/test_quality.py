@@ -78,3 +78,9 @@ def test_profiles_count_nulls_exactly_and_distinct_values_closely(spark, any_dir
         values = tables[table][column]
         assert (row_count, null_rows) == (len(values), values.isna().sum())
         assert distinct_values == pytest.approx(values.nunique(), rel=0.03, abs=1)
+
+
+def test_a_column_without_values_has_no_distinct_ones(spark, tmp_path):
+    data_dir = write_tables(tmp_path, raw_sellers=[{"seller_id": ""}])
+    profiles = queries.profile_raw_columns(spark, data_dir).where("NOT distinct_values <=> 0")
+    assert rows_of(profiles) == [("raw_sellers", "seller_id", 1, 0, 1)]

@@ -8,11 +8,13 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from parcelstar.ml import queries
 from parcelstar.ml.explanation import CONTRIBUTIONS, explain_requests, typical_orders
 from parcelstar.ml.features import MODEL_INPUTS, TARGET
 from parcelstar.ml.models import MissingModelError, Model, ModelStore, with_prediction
+from parcelstar.ml.promises import LONGEST_PROMISE_DAYS
 from parcelstar.ml.serving import RefusedRequestError, answer_question, answer_requests
 from parcelstar.operators.relational import small_frame
 from parcelstar.streaming.queries import stream_predict_requests
@@ -156,3 +158,5 @@ def test_promises_are_kept_nine_times_in_ten_and_beat_one_for_all(
 
     saved = ModelStore(spark, str(tmp_path)).load()
     assert_same(saved.predict(training_data.test, "promised_days").select(result.columns), result)
+    absurd = training_data.test.withColumns({"weight_g": F.lit(0.0), "total_freight": F.lit(1e99)})
+    assert saved.predict(absurd, "days").toPandas().days.between(0, LONGEST_PROMISE_DAYS).all()

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from parcelstar.ml import queries
 from parcelstar.ml.estimators import BOOSTING, FOREST, LINEAR, NUMBER_BINS, Cells
 from parcelstar.ml.evaluation import cross_validate, predict_holdout
-from parcelstar.ml.features import MODEL_INPUTS, TARGET, is_train, with_order_times
+from parcelstar.ml.features import MODEL_INPUTS, TARGET, TrainingData, is_train, with_order_times
 from parcelstar.ml.models import MissingModelError, Model, ModelStore
 from parcelstar.ml.promotion import challenge_live_model, replay_retraining
-from parcelstar.ml.training import EmptySplitError, train_and_publish
+from parcelstar.ml.training import EmptySplitError, linear_coefficients, train_and_publish
 from parcelstar.ml.tuning import SearchSpace, tune_and_publish
 from parcelstar.sources.raw import RawTables
 from tests.support import (
@@ -72,6 +72,15 @@ def test_the_linear_model_is_the_least_squares_fit(spark, any_dir):
     assert fitted == pytest.approx(dict(zip(["intercept", *MODEL_INPUTS], expected)))
 
 
+def test_the_linear_model_copes_with_constant_and_collinear_features(training_data):
+    rows = training_data.train.withColumns(
+        {"category_code": F.lit(0), "weight_g": 40 * F.col("total_freight")}
+    )
+    fitted = [row.coefficient for row in linear_coefficients(TrainingData(rows, None)).collect()]
+    train = rows.toPandas()
+    assert rmse(design(train) @ fitted - train[TARGET]) == pytest.approx(linear_rmse(train, train))
+
+
 def test_predictions_depend_on_neither_test_labels_nor_partitioning(training_data):
     spoiled = F.when(is_train(), F.col(TARGET)).otherwise(999)
     other_rows = training_data.rows.withColumn(TARGET, spoiled).repartition(5)
