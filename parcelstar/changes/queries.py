@@ -1,4 +1,4 @@
-"""The incremental jobs, each applying the feed or the landing files in `data_dir`.
+"""The incremental jobs, each applying the feed or the CSV exports in `data_dir`.
 
 They work on the tables stored in `warehouse_dir`, and first build from the raw tables any that is
 missing. Without a `warehouse_dir` they start afresh in the session's shared folder.
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelstar.changes.dimensions import record_product_history, upsert_customers
 from parcelstar.changes.facts import merge_into_fact, rebuild_months
 from parcelstar.changes.orders import OrderStore, deciding_updates, status_periods, updated_orders
-from parcelstar.sources.csv_exports import LandingTable
+from parcelstar.sources.csv_exports import open_exports
 from parcelstar.sources.raw import RawTables
 from parcelstar.warehouse.marts import LiveMarts, Warehouse
 from parcelstar.warehouse.staging import staged, zip_positions
@@ -67,7 +67,7 @@ def upsert_dim_customers(
     """The stored customer dimension after new exports, with what happened to each row."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     warehouse.store_if_missing("dim_customers", LiveMarts(raw))
-    exports = LandingTable(raw["landing_files"])
+    exports = open_exports(spark, data_dir)
     return upsert_customers(warehouse, exports, zip_positions(raw["raw_geolocations"]))
 
 
@@ -78,7 +78,7 @@ def product_history(
     raw = RawTables(spark, data_dir)
     return record_product_history(
         Warehouse.at(spark, warehouse_dir),
-        LandingTable(raw["landing_files"]),
+        open_exports(spark, data_dir),
         LiveMarts(raw)["dim_products"],
         staged(raw, "stg_category"),
     )

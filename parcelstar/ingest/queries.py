@@ -1,4 +1,4 @@
-"""The CSV loads, each run on the table `landing_files` in `data_dir`.
+"""The CSV loads, each run on the table `landing_files` or else the CSV files in `data_dir`.
 
 Tables are written to `raw_dir`, or without one to the session's shared folder.
 """
@@ -11,14 +11,13 @@ from parcelstar.ingest.inference import infer_column_types
 from parcelstar.ingest.load import QUARANTINE, load_raw_tables, load_report, load_typed_orders
 from parcelstar.ingest.records import checked_records
 from parcelstar.session import new_folder
-from parcelstar.sources.csv_exports import LandingTable
-from parcelstar.sources.raw import RawTables
+from parcelstar.sources.csv_exports import open_exports
 from parcelstar.sources.tables import Table
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str, raw_dir: str | None = None) -> DataFrame:
     """Load the exports of all nine source tables and count what was loaded and rejected."""
-    exports, raw_root = _exports(spark, data_dir), raw_dir or new_folder(spark, "raw")
+    exports, raw_root = open_exports(spark, data_dir), raw_dir or new_folder(spark, "raw")
     load_raw_tables(exports, raw_root)
     return load_report(exports, raw_root)
 
@@ -31,13 +30,13 @@ def ingest_orders_typed(
 ) -> DataFrame:
     """Load the order exports with real timestamps, counting each row's unreadable times."""
     raw_root = raw_dir or new_folder(spark, "raw")
-    return load_typed_orders(_exports(spark, data_dir), raw_root, max_unreadable_share).read()
+    return load_typed_orders(open_exports(spark, data_dir), raw_root, max_unreadable_share).read()
 
 
 def ingest_review_text(spark: SparkSession, data_dir: str, raw_dir: str | None = None) -> DataFrame:
     """Load the review exports, whose free text keeps its quotes, commas and line breaks."""
     raw_root = raw_dir or new_folder(spark, "raw")
-    load_raw_tables(_exports(spark, data_dir), raw_root, ("raw_order_reviews",))
+    load_raw_tables(open_exports(spark, data_dir), raw_root, ("raw_order_reviews",))
     return Table(spark, f"{raw_root}/raw_order_reviews").read()
 
 
@@ -45,15 +44,11 @@ def ingest_rejected_records(
     spark: SparkSession, data_dir: str, raw_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the records that a load turns away, and list each with its place and reason."""
-    with checked_records(_exports(spark, data_dir)) as records:
+    with checked_records(open_exports(spark, data_dir)) as records:
         quarantine = Table.at(spark, raw_dir, QUARANTINE).replace(records.rejected())
     return quarantine.read().drop("record_text")
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each exported column would get if it were judged by its values."""
-    return infer_column_types(_exports(spark, data_dir))
-
-
-def _exports(spark: SparkSession, data_dir: str) -> LandingTable:
-    return LandingTable(RawTables(spark, data_dir)["landing_files"])
+    """The type that each exported column would get from its values alone."""
+    return infer_column_types(open_exports(spark, data_dir))

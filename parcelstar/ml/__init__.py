@@ -1 +1 @@
-"""Learning, judging and serving predictions of delivery time."""
+"""Learning, evaluating and serving predictions of delivery time."""

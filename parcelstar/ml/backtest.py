@@ -2,7 +2,7 @@
 
 A least-squares fit depends on its rows only through their count, means and covariances. These are
 aggregated once per month in which orders became known and then accumulated, so all the monthly
-fits together cost one pass over the data, and judging them costs another.
+fits together cost one pass over the data, and testing them costs another.
 """
 
 from __future__ import annotations
@@ -86,8 +86,8 @@ def _monthly_fits(rows: DataFrame, min_train_rows: int) -> Iterator[tuple[int, i
         known = arrivals[month] if known is None else known.merged(arrivals[month])
         if known.count >= min_train_rows:
             terms = known.least_squares()
-            for judged_month in range(month + 1, next_month + 1):
-                yield judged_month, known.count, terms
+            for test_month in range(month + 1, next_month + 1):
+                yield test_month, known.count, terms
 
 
 def _moments_by_month_known(rows: DataFrame) -> dict[int, Moments]:

@@ -1,8 +1,9 @@
-"""Judging the delivery models: order by order, against baselines, by state and across folds."""
+"""Evaluating the delivery models: order by order, against baselines, by state and across folds."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def predict_holdout(data: TrainingData, trees: Sequence[TreeSetting] = STANDARD_
     return with_predictions(data.test, pipelines).select("order_id", TARGET, *pipelines)
 
 
-def judge_baselines(model_rows: DataFrame) -> DataFrame:
+def evaluate_baselines(model_rows: DataFrame) -> DataFrame:
     """Test errors of the predictors that a model has to beat.
 
     These are the mean of all train rows, the mean of those in the same state (or of all, for a
@@ -68,10 +69,10 @@ def judge_baselines(model_rows: DataFrame) -> DataFrame:
         F.coalesce(F.try_divide("days", "orders"), train_mean).alias("state_mean"),
     )
     test = rows.where(~F.col("is_train")).join(with_known_size(means), "customer_state")
-    return aggregate_to_rows(test, map(_baseline_verdict, BASELINES))
+    return aggregate_to_rows(test, map(_baseline_errors, BASELINES))
 
 
-def _baseline_verdict(name: str) -> Column:
+def _baseline_errors(name: str) -> Column:
     return F.struct(
         F.lit(name).alias("predictor"), F.count(name).alias("test_rows"), *error_columns(name)
     )
@@ -104,7 +105,7 @@ def cross_validate(
     if len(sizes) < 2:
         raise EmptySplitError(f"Cross-validation needs rows in two folds; the folds have {sizes}")
 
-    def judge(fold: int) -> list[tuple]:
+    def evaluate(fold: int) -> list[tuple]:
         pipelines = fit_candidates(rows.where(F.col("fold") != fold), trees)
         errors = measure_errors(rows.where(F.col("fold") == fold), pipelines)
         train_rows = sum(sizes.values()) - sizes[fold]
@@ -112,6 +113,6 @@ def cross_validate(
 
     return small_frame(
         spark,
-        [verdict for verdicts in map_concurrently(spark, judge, sizes) for verdict in verdicts],
+        chain.from_iterable(map_concurrently(spark, evaluate, sizes)),
         "model string, fold int, train_rows bigint, test_rows bigint, rmse double, mae double",
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from parcelstar.functions.columns import constant
+from parcelstar.ml.estimators import as_seen_by
 from parcelstar.ml.features import MODEL_INPUTS
 from parcelstar.ml.models import Model, with_prediction
 from parcelstar.ml.serving import ACCEPTED, screen_requests
@@ -45,12 +46,12 @@ def typical_orders(model: Model, train: DataFrame, count: int = 16) -> list[Row]
 def explain_requests(requests: DataFrame, model: Model, typical: list[Row]) -> DataFrame:
     """Per accepted request: `typical_days`, the four `CONTRIBUTIONS` and `predicted_days`.
 
-    Requests with equal inputs are explained once.
+    Requests that the model can't tell apart are explained once, so with a tree model the number
+    of predictions stops growing with the requests.
     """
-    accepted = (
-        screen_requests(requests, model.codes)
-        .where(F.col("status") == ACCEPTED)
-        .select("request_id", F.struct(*MODEL_INPUTS).alias("question"))
+    screened = screen_requests(requests, model.codes).where(F.col("status") == ACCEPTED)
+    accepted = as_seen_by(model.pipeline, screened).select(
+        "request_id", F.struct(*MODEL_INPUTS).alias("question")
     )
     # A question turns into a few hundred predictions, far more work than its size suggests, so
     # the number of tasks is fixed rather than left to shrink with the bytes.

@@ -59,7 +59,7 @@ def replay_retraining(
     """Publish a model as of `first_trained`, then challenge it with a fit as of `retrained`.
 
     `data` carries `purchased_at` and `delivered_at`. Each candidate learns from the deliveries
-    before its date, and both are judged on the orders bought from `retrained` on.
+    before its date, and both are tested on the orders bought from `retrained` on.
     """
     is_test = F.to_date("purchased_at") >= retrained
     known_to = {

@@ -1,4 +1,4 @@
-"""Training, judging and serving, each run on the source tables in `data_dir`.
+"""Training, evaluation and serving, each run on the source tables in `data_dir`.
 
 A query that needs a saved model trains one first, unless it is given the `model_dir` of a store.
 Tables are written to `output_dir`, or without one to the session's shared folder.
@@ -82,7 +82,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of plain means and of the shop's own estimate."""
-    return evaluation.judge_baselines(_model_rows(spark, data_dir, "date_id", "estimated_at"))
+    return evaluation.evaluate_baselines(_model_rows(spark, data_dir, "date_id", "estimated_at"))
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
@@ -124,7 +124,7 @@ def validate_prediction_requests(
     """Fill in defaults, and store apart the requests that can and can't be scored."""
     codes = with_known_size(label_codes(spark, data_dir))
     screened = serving.screen_requests(_requests(spark, data_dir), codes)
-    stored = serving.store_by_verdict(screened, output_dir, "accepted_requests")
+    stored = serving.store_by_status(screened, output_dir, "accepted_requests")
     return stored.select("request_id", "weight_g", "total_freight", "status")
 
 
@@ -134,7 +134,7 @@ def predict_delivery_days(
     """Store the live model's estimate for every request, and the reason for any refusal."""
     model = live_model(spark, data_dir, model_dir)
     answers = serving.answer_requests(_requests(spark, data_dir), model)
-    stored = serving.store_by_verdict(answers, output_dir, "predictions")
+    stored = serving.store_by_status(answers, output_dir, "predictions")
     return stored.select("request_id", "status", "predicted_days", "whole_days")
 
 

@@ -84,7 +84,7 @@ def answer_question(
     return answer.whole_days
 
 
-def store_by_verdict(screened: DataFrame, root: str | None, name: str) -> DataFrame:
+def store_by_status(screened: DataFrame, root: str | None, name: str) -> DataFrame:
     """Store accepted rows as `name` and the others as `rejected_requests`; read both back."""
     is_accepted = F.col("status") == ACCEPTED
     with cached(screened) as rows:

@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 
 class EmptySplitError(ValueError):
-    """There are no rows to fit a model on, or none to judge it on."""
+    """There are no rows to fit a model on, or none to test it on."""
 
 
 class Errors(NamedTuple):

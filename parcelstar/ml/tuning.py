@@ -18,13 +18,13 @@ from parcelstar.ml.training import count_sides, measure_errors
 from parcelstar.operators.relational import small_frame
 from parcelstar.session import map_concurrently
 
-# The train buckets from this one on, a fifth of them, judge the settings.
+# The train buckets from this one on, a fifth of them, compare the settings.
 FIRST_VALIDATION_BUCKET = 64
 
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """The values to try; every combination within a model is judged."""
+    """The values to try; every combination within a model is evaluated."""
 
     forest_depths: Sequence[int] = (6, 8)
     forest_sizes: Sequence[int] = (25, 100)
@@ -45,7 +45,7 @@ class SearchSpace:
 def tune_and_publish(
     data: TrainingData, store: ModelStore, space: SearchSpace = SearchSpace()
 ) -> DataFrame:
-    """Judge every setting within the train rows, refit the best on all of them and publish it.
+    """Try every setting within the train rows, refit the best on all of them and publish it.
 
     Returns a row per setting with its `validation_rmse`. Only the `selected` one meets the test
     rows, so its `test_rmse` and `test_mae` are not flattered by the search.
@@ -55,15 +55,15 @@ def tune_and_publish(
     count_sides(data.rows, fitting=is_fitting, validation=is_validation, test=~is_train())
     cells, validation = Cells.of(data.rows.where(is_fitting)), data.rows.where(is_validation)
 
-    def judge(setting: TreeSetting) -> dict[TreeSetting, float]:
+    def evaluate(setting: TreeSetting) -> dict[TreeSetting, float]:
         pipeline = cells.fit(setting)
         if setting.model == FOREST:
             return {setting: measure_errors(validation, {FOREST: pipeline})[FOREST].rmse}
         by_stage = _rmse_by_stage(pipeline, validation)
         return {setting._replace(trees=size): by_stage[size - 1] for size in space.boosting_sizes}
 
-    verdicts = map_concurrently(store.spark, judge, space.fits(), at_once=6)
-    rmse = {setting: error for verdict in verdicts for setting, error in verdict.items()}
+    results = map_concurrently(store.spark, evaluate, space.fits(), at_once=6)
+    rmse = {setting: error for result in results for setting, error in result.items()}
     best = min(rmse, key=rmse.get)
 
     pipeline = Cells.of(data.train).fit(best)

@@ -10,8 +10,7 @@ from parcelstar.customers.queries import EXPORT_DATE
 from parcelstar.plans.dashboard import Dashboard
 from parcelstar.plans.refresh import Deployment
 from parcelstar.session import new_folder
-from parcelstar.sources.csv_exports import LandingTable
-from parcelstar.sources.raw import RawTables
+from parcelstar.sources.csv_exports import open_exports
 from parcelstar.warehouse.marts import Warehouse, open_marts
 
 
@@ -34,10 +33,10 @@ def refresh_dashboard(
 def full_refresh_from_files(
     spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE, root: str | None = None
 ) -> DataFrame:
-    """Go from the landing files to raw tables, warehouse, model and dashboard; sum up by state.
+    """Go from the CSV exports to raw tables, warehouse, model and dashboard; sum up by state.
 
     Given the `root` of a run that was stopped, it goes on from the first unfinished stage.
     """
     deployment = Deployment(spark, root or new_folder(spark, "deployment"))
-    deployment.refresh(LandingTable(RawTables(spark, data_dir)["landing_files"]), as_of)
+    deployment.refresh(open_exports(spark, data_dir), as_of)
     return deployment.state_summary()

@@ -28,6 +28,9 @@ class RawTables:
         self._folder = Folder(spark, root)
         self.root = self._folder.path
 
+    def __contains__(self, name: str) -> bool:
+        return self._is_plain(name) or Table.at(self.spark, self.root, name).exists()
+
     def __getitem__(self, name: str) -> DataFrame:
         schema = SCHEMAS[name]
         if self._is_plain(name):
@@ -68,7 +71,7 @@ class RawTables:
         return self._folder.has(f"{name}.parquet")
 
     def _stored(self, name: str) -> DataFrame:
-        table = Table(self.spark, f"{self.root}/{name}")
+        table = Table.at(self.spark, self.root, name)
         if not table.exists():
             raise MissingTableError(f"There is no table {name} in {self.root}")
         return table.read()

@@ -101,7 +101,7 @@ def build_fact_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
 
 def time_readability(orders: DataFrame) -> DataFrame:
     """Per time `column_name`: how many of its values are readable, missing and unreadable."""
-    verdicts = (
+    counts = (
         F.struct(
             F.lit(text).alias("column_name"),
             F.count(time).alias("readable_times"),
@@ -110,4 +110,4 @@ def time_readability(orders: DataFrame) -> DataFrame:
         )
         for time, text in ORDER_TIMES.items()
     )
-    return aggregate_to_rows(with_timeline(orders), verdicts)
+    return aggregate_to_rows(with_timeline(orders), counts)

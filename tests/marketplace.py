@@ -15,7 +15,7 @@ from parcelstar.sources.schemas import RAW_SCHEMAS, SCHEMAS
 
 # The last two sort differently by code point than by UTF-16 unit.
 STATES = ("SP", "SP", "SP", "RJ", "RJ", "MG", "sp", " SP", "SP\t", "", None, "Ａ", "\U0001f69a")
-CITIES = ("São Vale", "sao vale", " SÃO VALE ", "Porto, Alto", "ÍLHA", "  ", "", None)
+CITIES = ("São Vale", "sao vale", " SA\u0303O VALE ", "Porto, Alto", "ÍLHA", "  ", "", None)
 CATEGORIES = ("brinquedos", "brinquedos", "jogos", "livros", "LIVROS", " livros", "flores", None)
 TRANSLATIONS = {"brinquedos": "toys", "jogos": "toys", "livros": None, "musica": "music"}
 STATUSES = ("created", "approved", "shipped", "shipped", "canceled", "Delivered", " shipped", None)
@@ -169,7 +169,7 @@ class _Shop:
             fields = [self.csv_field(value) for value in row]
             writer.writerow(self.pick(*[fields] * 30, fields[:-1], [*fields, ""], [*fields] * 3))
             text.write(self.pick(*[""] * 20, line_end))
-        return self.pick("", "﻿") + text.getvalue().removesuffix(self.pick("", line_end))
+        return self.pick("", "\ufeff") + text.getvalue().removesuffix(self.pick("", line_end))
 
     def csv_field(self, value: object) -> str:
         if value is None:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from contextlib import suppress
 from datetime import date, datetime
+from random import Random
 
 import pytest
 from pyspark.sql import Column
@@ -30,6 +32,24 @@ def test_only_exact_and_real_times_are_readable(spark):
     assert set(others) == {None}
 
 
+def test_times_with_random_typos_are_read_as_python_reads_them(spark):
+    random, texts = Random(4), []
+    for _ in range(5_000):
+        letters = list("2016-02-28 19:59:50")
+        for place in random.sample(range(len(letters)), 2):
+            letters[place] = random.choice([*"0123456789" * 3, *" -:.TZ+\n٣", ""])
+        texts.append("".join(letters))
+
+    def strictly_read(text: str) -> datetime | None:
+        with suppress(ValueError):
+            time = datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+            if time.isoformat(" ") == text:
+                return time
+        return None
+
+    assert evaluate(spark, read_time("value"), texts) == list(map(strictly_read, texts))
+
+
 @pytest.mark.parametrize("zone", ["America/Sao_Paulo", "Asia/Kathmandu"])
 def test_times_ignore_the_session_time_zone(spark, zone):
     # In the first zone, clocks skipped this half hour.

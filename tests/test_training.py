@@ -111,7 +111,7 @@ def test_an_empty_side_is_a_clear_error(training_data, store):
         store.load()
 
 
-def test_each_fold_is_judged_by_a_fit_on_the_others(training_data, sample):
+def test_each_fold_is_tested_with_a_fit_on_the_others(training_data, sample):
     rows = model_rows(sample)
     report = cross_validate(training_data, 5, FEW_TREES).collect()
     assert len({(row.model, row.fold) for row in report}) == len(report) == 15
