@@ -20,6 +20,8 @@ STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share many plan fragments, and streams repeat theirs, so generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 SCALE_SETTINGS = {
@@ -27,6 +29,8 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # Without this a cached result keeps every shuffle partition, and writes a file for each.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streams remember every order they have seen, which must not depend on heap size.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

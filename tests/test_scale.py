@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.customers.queries import rfm_scores
+from parcelstar.ingest.queries import ingest_review_text
 from parcelstar.operators.joins import with_known_size
 from parcelstar.reports.queries import late_by_state
 from parcelstar.warehouse.marts import FACT_PARTITION, Warehouse, open_marts
@@ -66,6 +67,12 @@ def test_a_month_of_the_stored_fact_table_is_read_alone(spark, odd_dir, tmp_path
     assert re.search(r"PartitionFilters: .*2018-10-01", plan)
 
 
+def test_a_small_load_on_a_large_cluster_writes_few_files(spark, odd_dir, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        ingest_review_text(spark, odd_dir, str(tmp_path))
+    assert len(list((tmp_path / "raw_order_reviews").rglob("*.parquet"))) == 1
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     rows = spark.range(0, 90_000, numPartitions=16).selectExpr(
         "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload"
