@@ -15,9 +15,7 @@ from parcelstar.customers.score_limits import estimate_limits, score_by_limits
 from parcelstar.session import materialize
 from parcelstar.sources.tables import Table, store_tables
 from parcelstar.warehouse.marts import open_marts
-
-# The day of the order export, from which recency is counted unless the caller names another.
-EXPORT_DATE = date(2019, 1, 1)
+from parcelstar.warehouse.orders import EXPORT_DATE
 
 
 def rfm_measures(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:

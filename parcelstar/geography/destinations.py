@@ -45,9 +45,9 @@ def hub_sites(fact_orders: DataFrame, dim_customers: DataFrame, hubs: int = 12)
     more than zips. `orders` counts those for which a site is the nearest.
     """
     places = materialize(
-        with_customer(fact_orders, dim_customers, *AXES)
+        with_customer(fact_orders.groupBy("customer_id").count(), dim_customers, *AXES)
         .groupBy(*AXES)
-        .agg(order_count())
+        .agg(F.sum("count").alias("orders"))
         .dropna()
     )
     centers = fit_centers(places, AXES, "orders", hubs, tolerance=1e-6)

@@ -8,6 +8,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelstar.changes.orders import deciding_updates
 from parcelstar.ml.estimators import (
     BOOSTING,
     FOREST,
@@ -28,6 +29,8 @@ from parcelstar.ml.training import (
 from parcelstar.operators.joins import with_known_size
 from parcelstar.operators.relational import aggregate_to_rows, small_frame
 from parcelstar.session import map_concurrently, materialize
+from parcelstar.warehouse.orders import delivered_orders
+from parcelstar.warehouse.star import late_order_count, order_count
 
 HOLDOUT_COLUMNS = {LINEAR: "linear_days", FOREST: "forest_days", BOOSTING: "boosting_days"}
 BASELINES = ("train_mean", "state_mean", "shop_estimate")
@@ -83,15 +86,32 @@ def errors_by_state(model: Model, test: DataFrame) -> DataFrame:
     return (
         model.predict(test)
         .groupBy("customer_state")
-        .agg(
-            F.count("*").alias("test_rows"),
-            F.avg(TARGET).alias("mean_actual"),
-            F.avg("predicted_days").alias("mean_predicted"),
-            *error_columns("predicted_days"),
-        )
+        .agg(F.count("*").alias("test_rows"), *_bias_and_errors())
     )
 
 
+def forecast_outcomes(forecast: DataFrame, updates: DataFrame) -> DataFrame:
+    """How the scored open orders that the feed has since delivered fared, by their `at_risk` flag.
+
+    Orders that were still open are slower than most, so expect larger errors than on test rows.
+    """
+    outcomes = delivered_orders(deciding_updates(updates).where(~F.col("is_deleted")))
+    return (
+        forecast.where("scored")
+        .join(outcomes.where(F.isnotnull(TARGET)), "order_id")
+        .groupBy("at_risk")
+        .agg(order_count(), late_order_count(), *_bias_and_errors())
+    )
+
+
+def _bias_and_errors() -> list[Column]:
+    return [
+        F.avg(TARGET).alias("mean_actual"),
+        F.avg("predicted_days").alias("mean_predicted"),
+        *error_columns("predicted_days"),
+    ]
+
+
 def cross_validate(
     data: TrainingData, folds: int = 5, trees: Sequence[TreeSetting] = STANDARD_TREES
 ) -> DataFrame:

@@ -153,6 +153,14 @@ def predict_open_orders(
     return Table.at(spark, output_dir, "open_order_forecast").replace(forecast).read()
 
 
+def open_order_forecast_errors(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """The forecasts for open orders, checked against the deliveries that the feed brought later."""
+    updates = RawTables(spark, data_dir)["order_updates"]
+    return evaluation.forecast_outcomes(predict_open_orders(spark, data_dir, model_dir), updates)
+
+
 def prediction_grid(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:

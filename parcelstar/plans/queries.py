@@ -6,12 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelstar.customers.queries import EXPORT_DATE
 from parcelstar.plans.dashboard import Dashboard
 from parcelstar.plans.refresh import Deployment
 from parcelstar.session import new_folder
 from parcelstar.sources.csv_exports import open_exports
 from parcelstar.warehouse.marts import Warehouse, open_marts
+from parcelstar.warehouse.orders import EXPORT_DATE
 
 
 def refresh_dashboard(

@@ -9,13 +9,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelstar.reports import backlog, durations, lateness, sales, sellers
+from parcelstar.reports import backlog, durations, lateness, monitoring, sales, sellers
 from parcelstar.reports.delay_effects import delay_effects
 from parcelstar.reports.picklists import picklists
 from parcelstar.sources.raw import RawTables
 from parcelstar.sources.tables import Table
 from parcelstar.warehouse.marts import open_marts
-from parcelstar.warehouse.orders import delivered_orders
+from parcelstar.warehouse.orders import EXPORT_DATE, delivered_orders
 from parcelstar.warehouse.staging import staged, zip_positions
 
 
@@ -39,6 +39,22 @@ def rolling_late_rate(spark: SparkSession, data_dir: str, period_days: int = 28)
     )
 
 
+def late_rate_alerts(
+    spark: SparkSession, data_dir: str, baseline_weeks: int = 8, min_z_score: float = 3.0
+) -> DataFrame:
+    """Each state's weekly late share, flagged where it rises by more than chance explains."""
+    marts = open_marts(spark, data_dir)
+    return monitoring.weekly_late_alerts(
+        marts.deliveries(), marts.customers(), baseline_weeks, min_z_score
+    )
+
+
+def delivery_time_curve(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
+    """The share of each state's orders that arrive within so many days, open orders included."""
+    orders = RawTables(spark, data_dir)["raw_orders"]
+    return monitoring.delivered_share_by_day(orders, open_marts(spark, data_dir).customers(), as_of)
+
+
 def daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension with the delivered orders bought on each day, for time charts."""
     marts = open_marts(spark, data_dir)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from parcelstar.functions.times import month_of, read_time
 from parcelstar.operators.joins import prefiltered
 from parcelstar.operators.relational import aggregate_to_rows
 
+# The day of the order export, as of which queries report unless the caller names another.
+EXPORT_DATE = date(2019, 1, 1)
+
 OPEN_STATUSES = ("created", "approved", "shipped")
 ORDER_STATUSES = (*OPEN_STATUSES, "delivered", "canceled")
 

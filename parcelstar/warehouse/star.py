@@ -1,4 +1,9 @@
-"""Joins and measures of the star schema that many reports share."""
+"""Joins and measures of the star schema that many reports share.
+
+Both dimensions grow with the data, so the joins carry no broadcast hint. Spark broadcasts a side
+that it measures as small, and otherwise splits the partition of a hot customer or product, as
+`session.SCALE_SETTINGS` tells it to. Reports that can aggregate by the key first do so.
+"""
 
 from __future__ import annotations
 

@@ -14,6 +14,7 @@ from parcelstar.operators.relational import small_frame
 from parcelstar.reports import queries
 from parcelstar.reports.backlog import daily_backlog
 from parcelstar.reports.lateness import late_rate_by_state
+from parcelstar.reports.monitoring import delivered_share_by_day, weekly_late_alerts
 from parcelstar.reports.sales import heavy_products
 from tests.support import defined, frame, order, rows_of, sample_dir, source
 
@@ -52,6 +53,31 @@ def test_an_order_is_under_way_until_the_day_before_its_delivery(spark):
     ]
 
 
+def test_open_orders_lower_the_delivered_share_for_as_long_as_they_have_waited(spark):
+    orders = [
+        order("after four days"),
+        order("after nine days", order_delivered_customer_date="2018-10-10 12:00:00"),
+        order("open", order_status="shipped"),
+        order("young", order_status="created", order_purchase_timestamp="2018-10-15 09:00:00"),
+    ]
+    curve = delivered_share_by_day(
+        frame(spark, "raw_orders", orders), customers(spark, c1="SP"), date(2018, 10, 20)
+    )
+    assert rows_of(curve) == [("SP", 4, 1, 4, 0.25), ("SP", 9, 1, 2, 0.625)]
+
+
+def test_the_same_rise_in_lateness_is_an_alert_only_with_enough_orders(spark):
+    week_before, week = date(2018, 10, 1), date(2018, 10, 8)
+    outcomes = [(week_before, False), (week_before, False), (week, False), (week, True)]
+    fact = small_frame(
+        spark,
+        [(customer, *outcome) for customer in ["few", *["many"] * 20] for outcome in outcomes],
+        "customer_id string, date_id date, is_late_delivery boolean",
+    )
+    alerts = weekly_late_alerts(fact, customers(spark, few="AC", many="SP")).where("is_alert")
+    assert rows_of(alerts.select("customer_state", "purchase_week")) == [("SP", week)]
+
+
 def test_delivery_percentiles_stay_within_their_rank_error(spark, odd_dir):
     for data_dir in (odd_dir, sample_dir("sf0.1")):
         orders = (

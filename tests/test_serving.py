@@ -25,6 +25,7 @@ from tests.support import (
     defined,
     frame,
     model_rows,
+    rmse,
     sample_dir,
     source,
     stopping_before_commit,
@@ -91,6 +92,18 @@ def test_open_orders_are_at_risk_from_the_promised_day_on(spark, trained, sample
     assert agreement_with_state_means(scored, sample) >= 0.6
 
 
+def test_forecasts_are_checked_against_later_deliveries(spark, trained, sample):
+    forecast = queries.predict_open_orders(spark, sample, trained.store.root).toPandas()
+    outcomes = forecast.dropna().merge(defined("merged_fact_orders", sample)).dropna(subset=TARGET)
+    report = queries.open_order_forecast_errors(spark, sample, trained.store.root).collect()
+
+    assert sum(row.orders for row in report) == len(outcomes) > 0
+    for row in report:
+        own = outcomes[outcomes.at_risk == row.at_risk]
+        assert row.late_orders == own.is_late_delivery.sum()
+        assert row.rmse == pytest.approx(rmse(own.predicted_days - own[TARGET]))
+
+
 def test_the_stream_answers_each_request_once_like_the_batch(spark, trained, sample, tmp_path):
     requests = spark.read.parquet(f"{sample}/prediction_requests.parquet").toArrow().to_pylist()
     feed, model_dir = Feed(tmp_path / "data", "prediction_requests"), trained.store.root
