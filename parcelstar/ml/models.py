@@ -67,6 +67,10 @@ class ModelStore:
         """The store at `root`, or without one an empty store in the session's shared folder."""
         return cls(spark, root or new_folder(spark, "models"))
 
+    def section(self, name: str) -> ModelStore:
+        """A store within this one for models of something else, with a live version of its own."""
+        return ModelStore(self.spark, f"{self.root}/{name}")
+
     def save(self, model: Model) -> str:
         """Keep a model as a new version, which is returned, without making it live."""
         version = f"{datetime.now(UTC):%Y%m%d-%H%M%S-%f}-{uuid.uuid4().hex[:8]}"
@@ -93,6 +97,9 @@ class ModelStore:
         """The completely saved versions, oldest first."""
         return [name.removesuffix(".json") for name in self._versions.names("*.json")]
 
+    def has_live_model(self) -> bool:
+        return self._promotions.latest()[0] > 0
+
     def live_version(self) -> str:
         _, promotion = self._promotions.latest()
         if not promotion:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,77 +11,68 @@ from pyspark.sql import functions as F
 from parcelstar.ml.estimators import STANDARD_BOOSTING, Cells, TreeSetting
 from parcelstar.ml.features import TrainingData
 from parcelstar.ml.models import Model, ModelStore
-from parcelstar.ml.training import EmptySplitError, count_sides, error_columns, measure_errors
+from parcelstar.ml.training import EmptySplitError, count_sides, measure_errors, rmse_of
 from parcelstar.operators.relational import small_frame
 from parcelstar.session import map_concurrently
 
 
-class Contest(NamedTuple):
-    """How the live model and its challenger did on the same orders."""
-
-    test_rows: int
-    incumbent_rmse: float
-    challenger_rmse: float
-
-    @property
-    def challenger_won(self) -> bool:
-        return self.challenger_rmse < self.incumbent_rmse
-
-
-def challenge_live_model(store: ModelStore, challenger: Model, test: DataFrame) -> Contest:
+def challenge_live_model(store: ModelStore, challenger: Model, test: DataFrame) -> DataFrame:
     """Save `challenger` as a version, and make it live if it beats the live model on `test`.
 
-    Each model uses its own label codes, and only orders that both can score are counted.
+    Each model uses its own label codes, and only orders that both can score are counted. Returns a
+    row for the 'incumbent' and one for the 'challenger'.
     """
-    scored = challenger.predict(store.load().predict(test, "incumbent"), "challenger")
-    figures = scored.dropna(subset=["incumbent", "challenger"]).agg(
-        F.count("*"), error_columns("incumbent")[0], error_columns("challenger")[0]
-    )
-    contest = Contest(*figures.collect()[0])
-    if contest.test_rows == 0:
+    models = {"incumbent": store.load(), "challenger": challenger}
+    for candidate, model in models.items():
+        test = model.predict(test, candidate)
+    errors = test.dropna(subset=list(models)).agg(F.count("*"), *map(rmse_of, models))
+    test_rows, *figures = errors.first()
+    if test_rows == 0:
         raise EmptySplitError("There are no test rows that both models can score")
 
-    notes = challenger.notes | {"rmse": contest.challenger_rmse}
-    version = store.save(replace(challenger, notes=notes))
-    if contest.challenger_won:
+    rmse = dict(zip(models, figures))
+    winner = "challenger" if rmse["challenger"] < rmse["incumbent"] else "incumbent"
+    version = store.save(replace(challenger, notes=challenger.notes | {"rmse": rmse["challenger"]}))
+    if winner == "challenger":
         store.promote(version)
-    return contest
+    return small_frame(
+        store.spark,
+        [
+            (name, model.notes.get("train_rows"), test_rows, rmse[name], name == winner)
+            for name, model in models.items()
+        ],
+        "candidate string, train_rows bigint, test_rows bigint, rmse double, is_live boolean",
+    )
 
 
-def replay_retraining(
+def retrain_and_challenge(
     data: TrainingData,
     store: ModelStore,
     first_trained: date,
     retrained: date,
     setting: TreeSetting = STANDARD_BOOSTING,
 ) -> DataFrame:
-    """Publish a model as of `first_trained`, then challenge it with a fit as of `retrained`.
+    """Challenge the live model with a fit on the deliveries before `retrained`.
 
-    `data` carries `purchased_at` and `delivered_at`. Each candidate learns from the deliveries
-    before its date, and both are tested on the orders bought from `retrained` on.
+    Both are tested on the orders bought from that day on. If no model is live yet, a fit on the
+    deliveries before `first_trained` is published first. `data` carries `purchased_at` and
+    `delivered_at`.
     """
+    cutoffs = {"challenger": retrained}
+    if not store.has_live_model():
+        cutoffs["incumbent"] = first_trained
     is_test = F.to_date("purchased_at") >= retrained
-    known_to = {
-        "incumbent": ~is_test & (F.to_date("delivered_at") < first_trained),
-        "challenger": ~is_test & (F.to_date("delivered_at") < retrained),
-    }
+    known_to = {name: ~is_test & (F.to_date("delivered_at") < day) for name, day in cutoffs.items()}
     sizes = count_sides(data.rows, test=is_test, **known_to)
     test = data.rows.where(is_test)
 
     def fit(candidate: str) -> Model:
         pipeline = Cells.of(data.rows.where(known_to[candidate])).fit(setting)
-        errors = measure_errors(test, {candidate: pipeline})[candidate]
-        return Model(setting.model, pipeline, data.codes, errors._asdict())
-
-    incumbent, challenger = map_concurrently(store.spark, fit, known_to)
-    store.publish(incumbent)
-    contest = challenge_live_model(store, challenger, test)
-    outcomes = {
-        "incumbent": (contest.incumbent_rmse, not contest.challenger_won),
-        "challenger": (contest.challenger_rmse, contest.challenger_won),
-    }
-    return small_frame(
-        store.spark,
-        [(name, sizes[name], contest.test_rows, *outcome) for name, outcome in outcomes.items()],
-        "candidate string, train_rows bigint, test_rows bigint, rmse double, is_live boolean",
-    )
+        rmse = measure_errors(test, {candidate: pipeline})[candidate].rmse
+        notes = {"train_rows": sizes[candidate], "rmse": rmse}
+        return Model(setting.model, pipeline, data.codes, notes)
+
+    fitted = dict(zip(known_to, map_concurrently(store.spark, fit, known_to)))
+    if "incumbent" in fitted:
+        store.publish(fitted["incumbent"])
+    return challenge_live_model(store, fitted["challenger"], test)

@@ -15,7 +15,7 @@ from parcelstar.ml import drift, evaluation, explanation, features, promises, se
 from parcelstar.ml.backtest import replay_monthly_fits
 from parcelstar.ml.features import TARGET, TrainingData
 from parcelstar.ml.models import Model, ModelStore
-from parcelstar.ml.promotion import replay_retraining
+from parcelstar.ml.promotion import retrain_and_challenge
 from parcelstar.ml.training import linear_coefficients, train_and_publish
 from parcelstar.ml.tuning import tune_and_publish
 from parcelstar.operators.joins import with_known_size
@@ -105,9 +105,9 @@ def promote_retrained_model(
     retrained: date = date(2018, 10, 1),
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Publish a model of older deliveries, and let a retrained one replace it if it is better."""
+    """Retrain on newer deliveries, and replace the live model only if the new one does better."""
     data = _data(spark, data_dir, "purchased_at", "delivered_at")
-    return replay_retraining(data, ModelStore.at(spark, model_dir), first_trained, retrained)
+    return retrain_and_challenge(data, ModelStore.at(spark, model_dir), first_trained, retrained)
 
 
 def model_error_by_state(
@@ -193,7 +193,7 @@ def late_risk_model(spark: SparkSession, data_dir: str, model_dir: str | None =
     """Publish a model of the risk of lateness, and give each held-out order its probability."""
     data = _data(spark, data_dir, *promises.RISK_TIMES)
     model = promises.fit_late_risk(data)
-    ModelStore.at(spark, model_dir).publish(model)
+    ModelStore.at(spark, model_dir).section("late_risk").publish(model)
     scored = model.predict(data.test, "late_probability")
     return scored.select("order_id", "is_late_delivery", "late_probability")
 
@@ -204,7 +204,7 @@ def delivery_promise_model(
     """Publish a model of the days to promise, and give each held-out order its promise."""
     data = _data(spark, data_dir)
     model = promises.fit_promise(data, kept_share)
-    ModelStore.at(spark, model_dir).publish(model)
+    ModelStore.at(spark, model_dir).section("delivery_promise").publish(model)
     return model.predict(data.test, "promised_days").select("order_id", TARGET, "promised_days")
 
 

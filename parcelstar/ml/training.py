@@ -29,10 +29,15 @@ class Errors(NamedTuple):
     mae: float
 
 
+def rmse_of(prediction: str) -> Column:
+    """Aggregate: the root mean squared error of a prediction, over the rows that have one."""
+    return F.sqrt(F.avg((F.col(prediction) - F.col(TARGET)) ** 2))
+
+
 def error_columns(prediction: str) -> list[Column]:
-    """Aggregates: `rmse` and `mae` of a prediction column, over the rows that have one."""
-    miss = F.col(prediction).cast("double") - F.col(TARGET)
-    return [F.sqrt(F.avg(miss * miss)).alias("rmse"), F.avg(F.abs(miss)).alias("mae")]
+    """Aggregates: `rmse` and `mae` of a prediction, over the rows that have one."""
+    mae = F.avg(F.abs(F.col(prediction) - F.col(TARGET)))
+    return [rmse_of(prediction).alias("rmse"), mae.alias("mae")]
 
 
 def with_predictions(rows: DataFrame, pipelines: Mapping[str, PipelineModel]) -> DataFrame:
@@ -73,7 +78,8 @@ def train_and_publish(
         log.info("%s misses by %.2f days (rmse) and %.2f days (mae)", name, rmse, mae)
 
     best = min(errors, key=lambda name: errors[name].rmse)
-    version = store.publish(Model(best, pipelines[best], data.codes, errors[best]._asdict()))
+    notes = {"train_rows": sizes["train"], **errors[best]._asdict()}
+    version = store.publish(Model(best, pipelines[best], data.codes, notes))
     log.info("Published %s as version %s", best, version)
     return small_frame(
         store.spark,

@@ -169,7 +169,9 @@ def test_promises_are_kept_nine_times_in_ten_and_beat_one_for_all(
     assert 0.85 <= (test[TARGET] <= test.promised_days).mean() <= 0.95
     assert loss(test.promised_days) <= 0.85 * loss(one_for_all)
 
-    saved = ModelStore(spark, str(tmp_path)).load()
+    store = ModelStore(spark, str(tmp_path))
+    saved = store.section("delivery_promise").load()
+    assert not store.has_live_model()
     assert_same(saved.predict(training_data.test, "promised_days").select(result.columns), result)
     absurd = training_data.test.withColumns({"weight_g": F.lit(0.0), "total_freight": F.lit(1e99)})
     assert saved.predict(absurd, "days").toPandas().days.between(0, LONGEST_PROMISE_DAYS).all()

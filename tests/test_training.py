@@ -15,7 +15,7 @@ from parcelstar.ml.estimators import BOOSTING, FOREST, LINEAR, NUMBER_BINS, Cell
 from parcelstar.ml.evaluation import cross_validate, predict_holdout
 from parcelstar.ml.features import MODEL_INPUTS, TARGET, TrainingData, is_train, with_order_times
 from parcelstar.ml.models import MissingModelError, Model, ModelStore
-from parcelstar.ml.promotion import challenge_live_model, replay_retraining
+from parcelstar.ml.promotion import challenge_live_model, retrain_and_challenge
 from parcelstar.ml.training import EmptySplitError, linear_coefficients, train_and_publish
 from parcelstar.ml.tuning import SearchSpace, tune_and_publish
 from parcelstar.sources.raw import RawTables
@@ -151,9 +151,8 @@ def test_retraining_keeps_both_versions_and_the_better_one_live(
 ):
     orders = RawTables(spark, sample)["raw_orders"]
     timed = with_order_times(training_data.rows, orders, "purchased_at", "delivered_at")
-    incumbent, challenger = replay_retraining(
-        replace(training_data, rows=timed), store, date(2017, 6, 1), date(2018, 9, 1), FEW_TREES[1]
-    ).collect()
+    data, dates = replace(training_data, rows=timed), (date(2017, 6, 1), date(2018, 9, 1))
+    incumbent, challenger = retrain_and_challenge(data, store, *dates, FEW_TREES[1]).collect()
 
     earlier = model_rows(sample).query("purchased_at < '2018-09-01'")
     assert incumbent.train_rows == (earlier.delivered_at < "2017-06-01").sum()
@@ -161,18 +160,25 @@ def test_retraining_keeps_both_versions_and_the_better_one_live(
     assert challenger.is_live == (challenger.rmse < incumbent.rmse) != incumbent.is_live
     assert store.versions().index(store.live_version()) == int(challenger.is_live)
 
+    live_version = store.live_version()
+    defender, _ = retrain_and_challenge(data, store, *dates, FEW_TREES[1]).collect()
+    assert defender.rmse == pytest.approx(min(incumbent.rmse, challenger.rmse))
+    assert store.live_version() == live_version
+
 
 def test_only_a_strictly_better_and_completely_saved_model_goes_live(trained, training_data, store):
     pipeline = Cells.of(training_data.train).fit(FEW_TREES[1]._replace(trees=1))
     weak, strong = Model("weak", pipeline, training_data.codes), trained.store.load()
     first_version = store.publish(weak)
 
-    assert not challenge_live_model(store, weak, training_data.test).challenger_won
+    challenge_live_model(store, weak, training_data.test)
+    assert store.live_version() == first_version
     with stopping_before_commit("models"), pytest.raises(Stopped):
         challenge_live_model(store, strong, training_data.test)
     assert store.live_version() == first_version
 
-    assert challenge_live_model(store, strong, training_data.test).challenger_won
+    outcome = challenge_live_model(store, strong, training_data.test)
+    assert outcome.where("is_live").first().candidate == "challenger"
     assert store.load().name == strong.name
     store.promote(first_version)
     assert store.load().name == "weak"
