@@ -72,3 +72,9 @@ def trained(spark, training_data, tmp_path_factory) -> Trained:
     """One training run with the standard settings."""
     store = ModelStore(spark, str(tmp_path_factory.mktemp("trained")))
     return Trained(store, train_and_publish(training_data, store))
+
+
+@pytest.fixture
+def lost_caches(spark, monkeypatch) -> None:
+    """Makes every use of cached rows recompute them, as after the loss of their executors."""
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)

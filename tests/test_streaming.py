@@ -81,6 +81,19 @@ def test_a_stop_in_mid_batch_loses_and_doubles_nothing(spark, tmp_path, odd_tabl
     assert_as_defined(catch_up(), definition, odd_dir)
 
 
+@pytest.mark.usefixtures("lost_caches")
+@pytest.mark.parametrize(
+    "name", ["stream_late_by_state", "stream_overdue_orders", "stream_hourly_order_activity"]
+)
+def test_a_batch_may_be_recomputed_between_its_writes(spark, tmp_path, odd_tables, odd_dir, name):
+    table, _, definition = STREAMS[name]
+    feed = Feed(tmp_path / "data", table, odd_tables)
+    for start in (0, 1):
+        feed.send(odd_tables[table][start::2])
+        result = getattr(queries, name)(spark, feed.data_dir, job_dir=str(tmp_path / "job"))
+    assert_as_defined(result, definition, odd_dir)
+
+
 def test_an_order_becomes_overdue_by_the_clock_and_is_cleared_by_delivery(
     spark, running_job, updates
 ):
