@@ -145,6 +145,19 @@ def test_contributions_are_the_mean_over_all_orders_of_switching(
         assert explained[contribution] == pytest.approx((days(after) - days(before)).mean())
 
 
+def test_every_accepted_request_is_explained_in_full(spark, trained, sample):
+    report = queries.explain_delivery_predictions(spark, sample, trained.store.root)
+    explained = report.where("scope = 'request'").toPandas().set_index("request_id")
+    answers = queries.predict_delivery_days(spark, sample, trained.store.root).dropna().collect()
+    contributions = explained[list(CONTRIBUTIONS.values())]
+
+    totals = explained.typical_days + contributions.sum(axis=1)
+    expected = {answer.request_id: answer.predicted_days for answer in answers}
+    assert totals.to_dict() == pytest.approx(expected)
+    overall = report.where("scope = 'overall'").select(*contributions.columns).first()
+    assert overall.asDict() == pytest.approx(contributions.abs().mean().to_dict())
+
+
 def test_late_orders_get_the_higher_risk(spark):
     scored = queries.late_risk_model(spark, sample_dir("sf0.1")).toPandas()
     late, risk = scored.is_late_delivery, scored.late_probability

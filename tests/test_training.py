@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.ml import queries
 from parcelstar.ml.estimators import BOOSTING, FOREST, LINEAR, NUMBER_BINS, Cells
-from parcelstar.ml.evaluation import cross_validate, predict_holdout
+from parcelstar.ml.evaluation import HOLDOUT_COLUMNS, cross_validate, predict_holdout
 from parcelstar.ml.features import MODEL_INPUTS, TARGET, TrainingData, is_train, with_order_times
 from parcelstar.ml.models import MissingModelError, Model, ModelStore
 from parcelstar.ml.promotion import challenge_live_model, retrain_and_challenge
@@ -81,6 +81,15 @@ def test_the_linear_model_copes_with_constant_and_collinear_features(training_da
     assert rmse(design(train) @ fitted - train[TARGET]) == pytest.approx(linear_rmse(train, train))
 
 
+def test_holdout_predictions_repeat_the_errors_of_the_training_run(spark, trained, sample):
+    predicted = queries.holdout_predictions(spark, sample).toPandas()
+    test_orders = model_rows(sample).query("split == 'test'").order_id
+    assert sorted(predicted.order_id) == sorted(test_orders)
+    for row in trained.report.collect():
+        misses = predicted[HOLDOUT_COLUMNS[row.model]] - predicted[TARGET]
+        assert rmse(misses) == pytest.approx(row.rmse)
+
+
 def test_predictions_depend_on_neither_test_labels_nor_partitioning(training_data):
     spoiled = F.when(is_train(), F.col(TARGET)).otherwise(999)
     other_rows = training_data.rows.withColumn(TARGET, spoiled).repartition(5)
