@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.session import new_folder
+from parcelstar.session import scratch_table
 
 # A list of keys is broadcast only up to this size, counting a fixed overhead for each key.
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -24,10 +24,7 @@ def with_known_size(summary: DataFrame) -> DataFrame:
     not, both sides come fresh from a shuffle, which lets Spark split the partitions of hot keys.
     Joining the bare aggregate would shuffle the other side either way and leave a hot key whole.
     """
-    spark = summary.sparkSession
-    folder = new_folder(spark, "summary")
-    summary.write.parquet(folder)
-    return spark.read.schema(summary.schema).parquet(folder)
+    return scratch_table(summary, "summary")
 
 
 def join_matching_nulls(

@@ -100,6 +100,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once into a new Parquet folder in the shared folder, and read them from there.
+
+    They outlive any executor, and Spark plans joins to them by their real size. The folder is made
+    here, for this use alone, and is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    rows.write.parquet(folder, compression="zstd")
+    made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
