@@ -103,17 +103,32 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a new Parquet folder in the shared folder, and read them from there.
 
-    They outlive any executor, and Spark plans joins to them by their real size. The folder is made
-    here, for this use alone, and is removed when the application ends.
+    They outlive any executor, so the shuffle files that led to them are released at once, and Spark
+    plans joins to them by their real size. The folder is made here, for this use alone, and is
+    removed when the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.parquet(folder, compression="zstd")
+    with _unless_set(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(folder, compression="zstd")
     made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
     made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def _unless_set(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a setting at `value` during a block, unless it already has one."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
