@@ -1,4 +1,4 @@
-"""The tables of a corpus under one root location."""
+"""The tables of a corpus under one root location, and the tokenizers that go with it."""
 
 from __future__ import annotations
 
@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelstar.session import apply_scale_settings
 
+# The standard tokenizer files, by their names in the folder `$TOKENIZER_DIR`.
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`<data_dir>/<name>.parquet`, a file or a folder at any location that Spark can read.

@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelstar.llm.corpus import read_table
+from parcelstar.functions.columns import is_true
+from parcelstar.llm.corpus import BYTE_TOKENIZER, PIECE_MODEL, read_table
+from parcelstar.llm.decontamination import find_contamination
+from parcelstar.llm.language import identify_languages, train_language_model
+from parcelstar.llm.licenses import scan_licenses
+from parcelstar.llm.quality import judge_quality, learn_quality_rules, text_counts
 from parcelstar.llm.repeats import find_repeats
+from parcelstar.llm.sentence_pieces import encode_documents
+from parcelstar.llm.sharding import assign_shards
 from parcelstar.llm.simhash import near_duplicate_groups
 from parcelstar.llm.token_counts import TokenCountCache
 from parcelstar.llm.token_files import TokenFiles, ids_crc32
 from parcelstar.llm.tokenizer import TokenizerFile
-from parcelstar.session import new_folder
-
-BYTE_TOKENIZER = "byte_bpe_50k.json"
+from parcelstar.llm.workers import utf8
+from parcelstar.session import new_folder, scratch_table
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +28,49 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, what they allow, and the sentences that say so."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, and a hash of the rest."""
+    repeats = find_repeats(read_table(spark, data_dir, "documents"))
+    return repeats.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether fixed rules and those learned from `labels` keep it."""
+    counts = scratch_table(text_counts(read_table(spark, data_dir, "documents")), "text-counts")
+    judged = judge_quality(counts, learn_quality_rules(counts, read_table(spark, data_dir, "labels")))
+    shown = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *shown, "base_failed", "kept", "rule")
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """Each document's place in shards of equal bytes, cut by language, source and length.
+
+    `law` says what is balanced. Adding a shard would move the cuts, so there is no `grown_shard`.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    checksum = F.crc32(utf8("text")).alias("text_crc32")
+    return assign_shards(docs, ["lang", "source", "n_chars"], checksum, shards=shards).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def token_id_files(
     spark: SparkSession,
     data_dir: str,
@@ -37,6 +86,39 @@ def token_id_files(
     return files.index(ids_crc32("ids").alias("ids_crc32"))
 
 
+def sentence_piece_ids(spark: SparkSession, data_dir: str, model: str = PIECE_MODEL) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text again."""
+    docs = read_table(spark, data_dir, "documents")
+    return encode_documents(docs, TokenizerFile.load(spark, model))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds items of `benchmark`, and the one that it covers best."""
+    tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    best = F.get("leaks", 0)
+    return find_contamination(*tables).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").alias("n_items"),
+        best["item_id"].alias("item_id"),
+        F.coalesce(best["coverage"], F.lit(0.0)).alias("coverage"),
+        F.zeroifnull(F.array_size(best["tiles"])).alias("n_tiles"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language, by a model that never saw the quarter that is `held_out`."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = is_true(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+    return identify_languages(docs, train_language_model(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        "score",
+        F.size("spans").alias("n_spans"),
+    )
+
+
 def token_counts(
     spark: SparkSession,
     data_dir: str,
@@ -52,15 +134,3 @@ def token_counts(
     docs = read_table(spark, data_dir, "documents")
     counts = cache.count(docs, TokenizerFile.load(spark, tokenizer))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
-
-
-def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and a hash of the rest."""
-    repeats = find_repeats(read_table(spark, data_dir, "documents"))
-    return repeats.select(
-        "doc_id",
-        "n_bytes",
-        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
-    )
