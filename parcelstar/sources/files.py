@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -36,17 +38,30 @@ class Folder:
         finally:
             stream.close()
 
+    def uri_of(self, name: str) -> str:
+        return self._files.makeQualified(self._child(name)).toString()
+
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all; it must not exist yet."""
         draft, target = self._child(f"draft-{uuid.uuid4().hex}"), self._child(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def move_to(self, path: str) -> None:
+        """Give this folder another, unused place on the same file system."""
+        target = self._to_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._to_path(self.path), target):
+            raise OSError(f"Could not move {self.path} to {path}")
+
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
@@ -54,6 +69,17 @@ class Folder:
         return self._files.globStatus(self._child(pattern)) or []
 
 
+@contextmanager
+def working_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a new folder in `parent` for a block, and then remove it with what is left in it."""
+    made = Folder(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+    made._files.mkdirs(made._to_path(made.path))
+    try:
+        yield made.path
+    finally:
+        made._files.delete(made._to_path(made.path), True)
+
+
 class Journal:
     """Numbered JSON entries in a folder, of which the last one counts.
 
@@ -63,17 +89,31 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._last_seen = 0
 
     def latest(self) -> tuple[int, dict[str, Any]]:
-        """The last entry and its number; an unused journal gives 0 and an empty entry."""
-        name = self._folder.last_name("*.json")
-        if name is None:
-            return 0, {}
-        return int(name.removesuffix(".json")), json.loads(self._folder.read_text(name))
+        """The last entry and its number; an unused journal gives 0 and an empty entry.
+
+        The folder is listed only until an entry is known. From then on just the next number is
+        looked for, so a long journal does not slow down a stream.
+        """
+        if not self._last_seen:
+            self._last_seen = int((self._folder.last_name("*.json") or "0").removesuffix(".json"))
+            if not self._last_seen:
+                return 0, {}
+        number = self._last_seen
+        while self._folder.has(_entry_name(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number, json.loads(self._folder.read_text(_entry_name(number)))
 
     def append(self, entry: dict[str, Any]) -> None:
         self.write(self.latest()[0] + 1, entry)
 
     def write(self, number: int, entry: dict[str, Any]) -> None:
         """Write the entry with that number, and fail if another job already has."""
-        self._folder.create_text(f"{number:012d}.json", json.dumps(entry))
+        self._folder.create_text(_entry_name(number), json.dumps(entry))
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:012d}.json"
