@@ -2,7 +2,8 @@
 
 Tokens are words and numbers regardless of case and punctuation, and a seed is a run of `min_match`
 tokens. Spark joins the seeds of documents to those of items. Only pairs whose shared seeds could
-cover enough of the item are tiled, and the tiles' coverage of the item decides.
+cover enough of the item are tiled, and the tiles' coverage of the item decides. The corpus is read
+once, and a document that has no seed of any item is never shuffled.
 """
 
 from __future__ import annotations
@@ -57,11 +58,17 @@ def find_contamination(
     greater id. A clean, empty or null text has none, as has every text if the benchmark is empty.
     Repeated items count once; repeated documents are each reported.
     """
-    leaks = _leaks(docs, benchmark, tiling)
+    index = _BenchmarkIndex(benchmark, tiling)
+    seeded = docs.select(document_key().alias("owner"), "text", index.seeds_in("text").alias("seeds"))
+    is_suspect = F.size("seeds") > 0
+    seeded = scratch_table(seeded.withColumn("text", F.when(is_suspect, F.col("text"))), "seeded")
+    suspects = seeded.where(is_suspect)
+
     listed = F.sort_array(F.collect_set(F.struct("coverage", "item_id", "tiles")), asc=False)
-    by_document = scratch_table(leaks.groupBy("owner").agg(listed.alias("leaks")), "leaks")
-    rows = docs.select(document_key().alias("owner")).join(by_document, "owner", "left")
-    none = F.array().cast(by_document.schema["leaks"].dataType)
+    leaks = scratch_table(index.leaks(suspects).groupBy("owner").agg(listed.alias("leaks")), "leaks")
+    judged = suspects.select("owner").join(leaks, "owner", "left")
+    rows = judged.unionByName(seeded.where(~is_suspect).select("owner"), allowMissingColumns=True)
+    none = F.array().cast(leaks.schema["leaks"].dataType)
     return rows.select("owner.doc_id", F.coalesce("leaks", none).alias("leaks"))
 
 
@@ -69,29 +76,54 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()
 ) -> DataFrame:
     """The rows in which `find_contamination` finds no leak."""
-    key = unused_name(docs, "owner")
-    leaking = _leaks(docs, benchmark, tiling).select(F.col("owner").alias(key)).distinct()
-    keyed = docs.withColumn(key, document_key())
-    return keyed.join(scratch_table(leaking, "leaking"), key, "anti").drop(key)
-
-
-def _leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:
-    """Per document and item that it leaks: `owner`, `item_id`, `coverage` and `tiles`."""
-    texts = docs.select(document_key().alias("owner"), "text")
-    items = _items(benchmark, tiling)
-    pairs = scratch_table(_candidate_pairs(texts, items, tiling), "pairs")
-    pairs = look_up(pairs, items.drop("seeds"), "item", ["owner"], "inner")
-    tiles = map_texts(
-        lambda *both: _tile_pairs(*both, tiling.min_match), TILES_TYPE, "item_text", "text"
-    )
-    covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
-    coverage = (covered / F.col("n_tokens")).alias("coverage")
-    return (
-        texts.join(scratch_table(pairs, "candidates"), "owner")
-        .withColumn("tiles", tiles)
-        .where(covered >= tiling.needed(F.col("n_tokens")))
-        .select("owner", "item.item_id", coverage, "tiles")
-    )
+    index = _BenchmarkIndex(benchmark, tiling)
+    key, seeds = unused_name(docs, "owner"), unused_name(docs, "seeds")
+    seeded = docs.withColumns({key: document_key(), seeds: index.seeds_in("text")})
+    seeded = scratch_table(seeded, "seeded")
+    suspects = seeded.where(F.size(seeds) > 0)
+    leaks = index.leaks(suspects.select(key, "text", seeds).toDF("owner", "text", "seeds"))
+    leaking = scratch_table(leaks.select(F.col("owner").alias(key)).distinct(), "leaking")
+    cleared = suspects.join(leaking, key, "anti")
+    return seeded.where(F.size(seeds) == 0).unionByName(cleared).drop(key, seeds)
+
+
+class _BenchmarkIndex:
+    """The distinct items of a benchmark, the seeds to look for, and a filter of those seeds."""
+
+    def __init__(self, benchmark: DataFrame, tiling: Tiling):
+        self._tiling = tiling
+        self._items = _items(benchmark, tiling)
+        self._probes = _probes(self._items, tiling)
+
+    def seeds_in(self, text: str) -> Column:
+        """The distinct seeds of a text that an item may have too."""
+        known = self._probes.sparkSession.sparkContext.broadcast(_SeedFilter.of(self._probes))
+        size = self._tiling.min_match
+        passed = map_texts(lambda texts: _seeds(texts, size, known.value), "array<long>", text)
+        return F.array_distinct(passed)
+
+    def leaks(self, suspects: DataFrame) -> DataFrame:
+        """From (`owner`, `text`, `seeds`) to (`owner`, `item_id`, `coverage`, `tiles`) per leak."""
+        found = suspects.select("owner", F.explode("seeds").alias("seed"))
+        pairs = (
+            look_up(found, self._probes, "seed", ["owner"], "inner")
+            .groupBy("owner", "item", "needed")
+            .agg(F.sum("reach").alias("reach"))
+            .where(F.col("reach") >= F.col("needed"))
+            .select("owner", "item")
+        )
+        pairs = scratch_table(pairs, "pairs")
+        pairs = look_up(pairs, self._items.drop("seeds"), "item", ["owner"], "inner")
+        size = self._tiling.min_match
+        tiles = map_texts(lambda *both: _tile_pairs(*both, size), TILES_TYPE, "item_text", "text")
+        covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
+        coverage = (covered / F.col("n_tokens")).alias("coverage")
+        return (
+            suspects.join(pairs, "owner")
+            .withColumn("tiles", tiles)
+            .where(covered >= self._tiling.needed(F.col("n_tokens")))
+            .select("owner", "item.item_id", coverage, "tiles")
+        )
 
 
 def _items(benchmark: DataFrame, tiling: Tiling) -> DataFrame:
@@ -103,8 +135,8 @@ def _items(benchmark: DataFrame, tiling: Tiling) -> DataFrame:
     return scratch_table(items.withColumn("n_tokens", n_tokens), "items")
 
 
-def _candidate_pairs(texts: DataFrame, items: DataFrame, tiling: Tiling) -> DataFrame:
-    """Every pair (`owner`, `item`) that might be a leak.
+def _probes(items: DataFrame, tiling: Tiling) -> DataFrame:
+    """Per `seed` of an `item`: its `reach`, of which a leak shares at least what is `needed`.
 
     Each token of a tile lies in a shared seed, which bounds the coverage. The seeds of templates
     would pair a great many documents and items. They stay out of the join and are taken as shared
@@ -124,19 +156,7 @@ def _candidate_pairs(texts: DataFrame, items: DataFrame, tiling: Tiling) -> Data
         .groupBy("seed", "item", (F.col("needed") - F.col("granted")).alias("needed"))
         .agg((F.count("*") * tiling.min_match).alias("reach"))
     )
-    probes = scratch_table(probes, "probes")
-
-    known = texts.sparkSession.sparkContext.broadcast(_SeedFilter.of(probes))
-    passed = map_texts(lambda some: _seeds(some, tiling.min_match, known.value), "array<long>", "text")
-    found = texts.select("owner", F.array_distinct(passed).alias("seeds"))
-    found = scratch_table(found.select("owner", F.explode("seeds").alias("seed")), "seeds")
-    return (
-        look_up(found, probes, "seed", ["owner"], "inner")
-        .groupBy("owner", "item", "needed")
-        .agg(F.sum("reach").alias("reach"))
-        .where(F.col("reach") >= F.col("needed"))
-        .select("owner", "item")
-    )
+    return scratch_table(probes, "probes")
 
 
 def _tokens_in_seeds(start: Column, tiling: Tiling) -> Column:
