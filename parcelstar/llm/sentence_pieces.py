@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelstar.executors import ship_library
 from parcelstar.llm.tokenizer import TokenizerFile, WordByWord, id_lists
 from parcelstar.llm.viterbi import StreamingViterbi
-from parcelstar.llm.workers import map_texts, ship_library
+from parcelstar.llm.workers import map_texts
 
 SPACE_MARK = "▁"
 

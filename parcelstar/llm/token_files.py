@@ -22,7 +22,10 @@ from parcelstar.llm.workers import map_texts
 
 @dataclass(frozen=True)
 class Layout:
-    """How the files are cut up and how the ids are encoded, by `dictionary` or by `delta`."""
+    """How the files are cut up and how the ids are encoded, by `dictionary` or by `delta`.
+
+    Parquet turns to delta in a row group whose first page is too short for a dictionary to pay.
+    """
 
     encoding: str = "dictionary"
     file_rows: int = 500_000

@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from parcelstar.executors import ship_library
 from parcelstar.functions.columns import as_column
-from parcelstar.session import new_folder
 
 # Working arrays take some tens of bytes per byte of text, so this sets the memory of a worker.
 SLICE_BYTES = 2 * 2**20
@@ -68,24 +63,3 @@ def map_partitions(
             yield pa.record_batch(list(values), schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
-
-
-@cache
-def ship_library(context: SparkContext) -> None:
-    """Let the executors import this library, by way of an archive in the shared folder."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return  # It runs from an archive that was submitted with the job.
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    location = f"{new_folder(SparkSession.active(), package.name)}.zip"
-    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
-    files = path.getFileSystem(context._jsc.hadoopConfiguration())
-    stream = files.create(path, False)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(files.makeQualified(path).toString())
