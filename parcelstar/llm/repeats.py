@@ -2,19 +2,19 @@
 
 No machine holds a suffix array of a whole corpus, and none is needed. The texts are cut into pieces
 such that equal windows lie in pieces with the same seed (see `windows`). Spark drops the pieces
-whose seed occurs once, merges equal ones, and groups the rest into buckets by seed. Each task then
-builds suffix arrays over its buckets, a megabyte or so at a time.
+whose seed occurs once and groups the rest into buckets by seed. Each task then builds suffix arrays
+over the distinct pieces of its buckets, a megabyte or so at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,7 +72,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFr
 def _with_spans(docs: DataFrame, name: str, search: _Search) -> DataFrame:
     found = search.spans(_candidate_pieces(docs, search.length), search.offsets_per_anchor)
     key = unused_name(docs, "owner")
-    spans = scratch_table(_merged(found), "spans").toDF(key, name)
+    # The spans grow with the corpus, and compress so well that Spark would underrate them.
+    spans = scratch_table(_merged(found), "spans").toDF(key, name).hint("merge")
     return (
         docs.withColumn(key, document_key())
         .join(spans, key, "left")
@@ -113,7 +114,7 @@ def _candidate_pieces(docs: DataFrame, length: int) -> DataFrame:
     # As the element of an array the text is turned into bytes once, not once for each piece.
     cut = F.flatten(F.transform(F.array(utf8("text")), with_content))
     owners = texts.join(scratch_table(wanted, "candidates"), "owner")
-    return owners.select("owner", F.inline(cut)).withColumn("copies", copies).drop("size")
+    return owners.select("owner", F.inline(cut)).withColumn("copies", copies)
 
 
 @dataclass(frozen=True)
@@ -135,31 +136,35 @@ class _Search:
         """Rows (`owner`, `start`, `end`) that cover the repeated windows of the pieces.
 
         A piece is `content` found at `start` in its `owner`. The anchors of the windows in one
-        `bucket` have at most `band` different offsets. A bucket with too many distinct pieces,
-        such as that of a common line, is split into narrower bands and searched in the same way.
+        `bucket` have at most `band` different offsets. In a bucket that is too large, such as that
+        of a common line, equal pieces are merged, and the rest are split into narrower bands and
+        searched in the same way.
         """
-        pieces = scratch_table(pieces.withColumn("piece", digest(F.col("content"))), "pieces")
-        distinct = pieces.groupBy("bucket", "piece", "anchor", "content").agg(
-            F.sum("copies").alias("copies")
-        )
-        sizes = pieces.select("bucket", "piece", F.octet_length("content").alias("size")).distinct()
+        pieces = scratch_table(pieces.withColumn("size", F.octet_length("content")), "pieces")
         is_crowded = F.sum("size") > F.greatest(F.lit(self.max_bucket_bytes), F.max("size"))
-        loads = sizes.groupBy("bucket").agg(is_crowded.alias("is_crowded"))
+        loads = pieces.groupBy("bucket").agg(is_crowded.alias("is_crowded"))
         crowded = scratch_table(loads.where("is_crowded").select("bucket"), "crowded")
-        # With a band of one, a bucket's key is the hash of a whole window.
-        if band == 1 or crowded.isEmpty():
+        if crowded.count() == 0:
+            return self._search_buckets(pieces)
+
+        crowd = pieces.join(crowded, "bucket", "semi").withColumn("piece", digest(F.col("content")))
+        distinct = crowd.groupBy("bucket", F.col("piece").alias("owner"), "anchor", "content").agg(
+            F.sum("copies").alias("copies"), F.lit(0).alias("start"), F.lit(0).alias("reach")
+        )
+        if band == 1:
+            # Such a bucket's key is the hash of a whole window, so merging has left it one piece.
             found = self._search_buckets(distinct)
         else:
             narrower = -(-band // BANDS_PER_SPLIT)
-            parts = self._split(distinct.join(crowded, "bucket", "semi"), narrower)
-            found = self._search_buckets(distinct.join(crowded, "bucket", "anti"))
-            found = found.union(self.spans(parts, narrower))
-        places = pieces.select("piece", "owner", "start", "reach")
-        return look_up(places, found, "piece", ["owner", "start"], "inner").select(
+            found = self.spans(self._split(distinct, narrower), narrower)
+        places = crowd.select("piece", "owner", "start", "reach")
+        found = found.toDF("piece", "first", "after")
+        in_crowd = look_up(places, found, "piece", ["owner", "start"], "inner").select(
             "owner",
             (F.col("start") + F.col("first")).alias("start"),
             (F.col("start") + F.col("after") + F.col("reach")).alias("end"),
         )
+        return self._search_buckets(pieces.join(crowded, "bucket", "anti")).union(in_crowd)
 
     def _split(self, pieces: DataFrame, band: int) -> DataFrame:
         """Cut pieces by bands of their windows' anchor offsets.
@@ -174,41 +179,56 @@ class _Search:
         highest = F.least(number * band + band - 1, anchor)
         stretch = content.substr(anchor - number * band + 1, F.lit(self.length - band + 1))
         return pieces.withColumn("band", F.explode(numbers)).select(
-            F.col("piece").alias("owner"),
+            "owner",
             F.xxhash64(number, stretch).alias("bucket"),
             (anchor - highest).alias("start"),
             highest.alias("anchor"),
-            F.lit(0).alias("reach"),
+            "reach",
             content.substr(anchor - highest + 1, highest - lowest + self.length).alias("content"),
             "copies",
         )
 
     def _search_buckets(self, pieces: DataFrame) -> DataFrame:
-        # Routing by a hash of its own stops Spark from taking an earlier layout for good enough.
-        together = pieces.repartition(F.xxhash64("bucket")).sortWithinPartitions("bucket")
-        columns = together.select("bucket", "piece", "content", "anchor", "copies")
-        return map_partitions(columns, self._search_task, "piece binary, first int, after int")
+        place = F.struct("owner", "start", "reach").alias("place")
+        rows = pieces.select("bucket", "content", "anchor", "copies", place)
+        columns = f"owner {pieces.schema['owner'].dataType.simpleString()}, start int, end int"
+        together = rows.repartition("bucket").sortWithinPartitions("bucket")
+        return map_partitions(together, self._search_task, columns)
 
     def _search_task(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for rows in _whole_buckets(batches):
-            _, names, contents, anchors, copies = zip(*rows)
-            runs = repeated_runs(contents, np.array(anchors), np.array(copies), self.length)
-            yield [names[index] for index in runs[0]], *runs[1:]
-
-
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """Sorted rows in lists of about `SUFFIX_ARRAY_BYTES`, cut only between buckets."""
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch)))
-    gathered, size = [], 0
-    for _, bucket in groupby(rows, itemgetter(0)):
-        for row in bucket:
-            gathered.append(row)
-            size += len(row[2])
-        if size >= SUFFIX_ARRAY_BYTES:
-            yield gathered
-            gathered, size = [], 0
-    if gathered:
-        yield gathered
+        for pieces in _whole_buckets(batches):
+            contents = pieces["content"].combine_chunks().dictionary_encode()
+            codes = contents.indices.to_numpy()
+            anchors = np.zeros(len(contents.dictionary), np.int64)
+            anchors[codes] = pieces["anchor"]
+            copies = np.bincount(codes, pieces["copies"]).astype(np.int64)
+            runs = repeated_runs(contents.dictionary.to_pylist(), anchors, copies, self.length)
+            yield _at_every_place(*runs, codes, pieces["place"].combine_chunks())
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted pieces in tables of about `SUFFIX_ARRAY_BYTES`, cut only between buckets."""
+    rest = []
+    for batch in batches:
+        pieces = pa.Table.from_batches([*rest, batch])
+        buckets = pieces["bucket"].to_numpy()
+        filled = pc.binary_length(pieces["content"]).to_numpy().cumsum() // SUFFIX_ARRAY_BYTES
+        cuts = np.unique([0, *np.searchsorted(buckets, buckets[np.flatnonzero(np.diff(filled))])])
+        yield from (pieces[start:end] for start, end in pairwise(cuts))
+        rest = pieces[cuts[-1] :].to_batches()
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
+def _at_every_place(
+    pieces: np.ndarray, firsts: np.ndarray, afters: np.ndarray, codes: np.ndarray, places: pa.Array
+) -> tuple:
+    """Turn runs within distinct pieces into spans at the `places` where each piece was found."""
+    bounds = pa.array(np.searchsorted(pieces, np.arange(len(codes) + 1)), pa.int32())
+    runs_by_place = pa.ListArray.from_arrays(bounds, np.arange(len(pieces))).take(codes)
+    owners, starts, reaches = places.take(runs_by_place.value_parent_indices()).flatten()
+    runs = runs_by_place.flatten().to_numpy()
+    return owners, firsts[runs] + starts, afters[runs] + starts + reaches
 
 
 def _merged(spans: DataFrame) -> DataFrame:
