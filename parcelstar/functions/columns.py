@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 from operator import and_
 
@@ -15,6 +15,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backquotes."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def constant(value: object, data_type: str) -> Column:
     """Nested lists and dicts as one literal, which Spark builds once when it plans the query."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
@@ -32,6 +37,12 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def is_among(name: str, values: Collection[object]) -> Column:
+    """Whether a column has one of the values, of which None stands for null."""
+    listed = F.col(name).isin([value for value in values if value is not None])
+    return listed | F.isnull(name) if None in values else listed
+
+
 def has_all(names: Iterable[str]) -> Column:
     """Whether none of the named columns is null."""
     return reduce(and_, map(F.isnotnull, names))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from parcelstar.functions.columns import named
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
@@ -24,7 +26,7 @@ def latest_per_key(
 
     It is an aggregate, so a hot key shrinks to one row per task before the shuffle.
     """
-    others = [name for name in rows.columns if name not in key]
+    others = [named(name) for name in rows.columns if name not in key]
     latest = F.max_by(F.struct(*others), F.struct(*order_by)).alias("_latest")
     return rows.groupBy(*key).agg(latest).select(*key, "_latest.*")
 
@@ -36,7 +38,7 @@ def aggregate_to_rows(rows: DataFrame, summaries: Iterable[Column]) -> DataFrame
 
 def size_summary(rows: DataFrame) -> DataFrame:
     """A single row: `row_count`, and `null_fields` over all columns."""
-    present = sum(map(F.count, rows.columns))
+    present = sum(F.count(named(name)) for name in rows.columns)
     return rows.agg(
         F.count("*").alias("row_count"),
         (F.count("*") * len(rows.columns) - present).alias("null_fields"),

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelstar.functions.columns import named
 from parcelstar.session import apply_scale_settings, map_concurrently
 from parcelstar.sources.files import Folder
 from parcelstar.sources.schemas import SCHEMAS, SchemaMismatchError
@@ -19,7 +21,8 @@ class RawTables:
     """Source tables by name, as in `raw["raw_orders"]`.
 
     A table is either plain Parquet at `<root>/<name>.parquet` (a file or a folder), or what the
-    CSV load stored at `<root>/<name>`. The root is any location that Spark can read.
+    CSV load stored at `<root>/<name>`. The root is any location that Spark can read. Opening a
+    table fails, naming the cause, unless it has every declared column in its declared type.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -27,37 +30,43 @@ class RawTables:
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.path
+        self._plain: dict[str, DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
         return self._is_plain(name) or Table.at(self.spark, self.root, name).exists()
 
     def __getitem__(self, name: str) -> DataFrame:
-        schema = SCHEMAS[name]
-        if self._is_plain(name):
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}.parquet")
-        return self._stored(name).select(*schema.names)
+        return self._checked(name).select(*SCHEMAS[name].names)
+
+    def with_undeclared(self, name: str) -> DataFrame:
+        """The declared columns of a table, followed by any others that its export had."""
+        rows, declared = self._checked(name), SCHEMAS[name].names
+        others = (named(column) for column in rows.columns if column.lower() not in declared)
+        return rows.select(*declared, *others)
 
     def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """A plain Parquet table as a stream of the files that it has and gains."""
         if not self._is_plain(name):
             raise MissingTableError(f"There is no {name}.parquet in {self.root} to stream from")
+        try:
+            self._checked(name)
+        except AnalysisException as error:
+            # A stream may start before its first file has come.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
         reader = self.spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
         # As a glob pattern the location may be a single file; a plain path has to be a folder.
         return reader.schema(SCHEMAS[name]).parquet(f"{self.root}/{{{name}.parquet}}")
 
     def require(self, names: Iterable[str]) -> None:
-        """Fail, naming the cause, unless the tables exist with their declared columns.
-
-        Reading with a declared schema would otherwise turn a missing column into nulls.
-        """
-        map_concurrently(self.spark, self._require, names)
-
-    def _require(self, name: str) -> None:
-        if self._is_plain(name):
-            found = dict(self.spark.read.parquet(f"{self.root}/{name}.parquet").dtypes)
-        else:
-            found = dict(self._stored(name).dtypes)
-        found = {column.lower(): data_type for column, data_type in found.items()}
+        """Open the tables side by side, so that a job fails before it has written anything."""
+        map_concurrently(self.spark, self._checked, names)
+
+    def _checked(self, name: str) -> DataFrame:
+        if name not in self._plain and self._is_plain(name):
+            self._plain[name] = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        rows = self._plain[name] if name in self._plain else self._stored(name)
+        found = {column.lower(): data_type for column, data_type in rows.dtypes}
         for column in SCHEMAS[name]:
             declared = column.dataType.simpleString()
             if column.name not in found:
@@ -66,6 +75,7 @@ class RawTables:
                 raise SchemaMismatchError(
                     f"{name}.{column.name} is {found[column.name]}, but should be {declared}"
                 )
+        return rows
 
     def _is_plain(self, name: str) -> bool:
         return self._folder.has(f"{name}.parquet")
@@ -74,4 +84,4 @@ class RawTables:
         table = Table.at(self.spark, self.root, name)
         if not table.exists():
             raise MissingTableError(f"There is no table {name} in {self.root}")
-        return table.read()
+        return table.read().drop(*{"file_id"} - set(SCHEMAS[name].names))

@@ -137,3 +137,8 @@ FEED_SCHEMAS = {
 }
 
 SCHEMAS = RAW_SCHEMAS | FEED_SCHEMAS
+
+
+def raw_schemas(*tables: str) -> dict[str, StructType]:
+    """The declared columns of just these raw tables."""
+    return {table: RAW_SCHEMAS[table] for table in tables}

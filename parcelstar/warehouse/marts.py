@@ -61,11 +61,11 @@ class LiveMarts(Marts):
             case "dim_time":
                 return build_dim_time(self.spark)
             case "fact_orders":
-                return build_fact_orders(staged(raw, "stg_orders"), staged(raw, "stg_order_items"))
+                return build_fact_orders(raw["raw_orders"], staged(raw, "stg_order_items"))
         raise KeyError(name)
 
     def deliveries(self) -> DataFrame:
-        return delivered_orders(staged(self._raw, "stg_orders")).select(*DELIVERY_COLUMNS)
+        return delivered_orders(self._raw["raw_orders"]).select(*DELIVERY_COLUMNS)
 
     def customers(self) -> DataFrame:
         return customer_attributes(staged(self._raw, "stg_customers"))

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from parcelstar.operators.joins import with_known_size
 from parcelstar.sources.raw import RawTables
-from parcelstar.sources.schemas import ORDER_COLUMNS, RAW_SCHEMAS
+from parcelstar.sources.schemas import RAW_SCHEMAS
 
 PRODUCT_MEASURES = ("weight_g", "length_cm", "height_cm", "width_cm")
 
 
 def stage_orders(raw_orders: DataFrame) -> DataFrame:
-    return raw_orders.select(*ORDER_COLUMNS)
+    return raw_orders.select("*")
 
 
 def stage_order_items(raw_order_items: DataFrame) -> DataFrame:
@@ -107,9 +107,9 @@ STAGING_VIEWS = {
 
 
 def staged(raw: RawTables, view: str) -> DataFrame:
-    """The rows of a staging view."""
+    """The rows of a staging view. That of the orders passes on undeclared columns too."""
     source, shape = STAGING_VIEWS[view]
-    return shape(raw[source])
+    return shape(raw.with_undeclared(source) if view == "stg_orders" else raw[source])
 
 
 def expose_staging_views(raw: RawTables) -> None:

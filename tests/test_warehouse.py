@@ -7,6 +7,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from parcelstar.catalog import named_queries
 from parcelstar.sources.raw import RawTables
 from parcelstar.sources.schemas import SchemaMismatchError
 from parcelstar.sources.tables import MissingTableError
@@ -128,3 +129,13 @@ def test_a_rerun_after_a_stop_completes_the_warehouse(spark, tmp_path, odd_dir):
 def test_building_the_fact_table_reports_unreadable_times(spark, tmp_path, caplog):
     queries.fact_orders(spark, write_tables(tmp_path, raw_orders=[order(order_approved_at="soon")]))
     assert "1 unreadable order times" in caplog.text
+
+
+@pytest.mark.parametrize("name", ["fact_orders", "late_by_state", "stream_transit_times"])
+def test_no_job_takes_a_missing_column_for_nulls(spark, tmp_path, name):
+    write_tables(tmp_path)
+    for table in ("raw_orders", "order_updates"):
+        narrow = arrow_table(table, []).drop(["order_estimated_delivery_date"])
+        pq.write_table(narrow, tmp_path / f"{table}.parquet")
+    with pytest.raises(SchemaMismatchError, match="has no column order_estimated_delivery_date"):
+        named_queries()[name](spark, str(tmp_path))
