@@ -18,11 +18,6 @@ AXES = {
     "log_monetary": "ln(monetary)",
 }
 
-# Centres are fitted on a grid of this many cells per standard deviation, so that the cost of an
-# iteration stops growing with the customers. Data that fills too few cells is used as it is.
-CELLS_PER_DEVIATION = 40
-MIN_CELLS_PER_CLUSTER = 200
-
 
 class Clustering(NamedTuple):
     """Each customer's cluster, and the `means` and `scaling` with which to place new customers."""
@@ -52,7 +47,9 @@ def cluster_customers(measures: DataFrame, clusters: int = 5) -> Clustering:
         }
     )
 
-    centers = fit_centers(_weighted_points(scaled, clusters), list(AXES), "customers", clusters)
+    # Rounding hides the last bits of the scaling, which vary with the order of summation.
+    distinct = scaled.groupBy(*(F.round(axis, 9).alias(axis) for axis in AXES)).count()
+    centers = fit_centers(distinct, list(AXES), "count", clusters)
     assigned = scaled.withColumn("center", nearest_center(list(AXES), centers))
     groups = assigned.groupBy("center").agg(F.count("*").alias("customers"), *map(F.avg, AXES))
     by_size = sorted(groups.collect(), key=lambda group: (-group.customers, group.center))
@@ -68,14 +65,3 @@ def cluster_customers(measures: DataFrame, clusters: int = 5) -> Clustering:
         ),
         small_frame(spark, scaling, "axis string, mean double, deviation double"),
     )
-
-
-def _weighted_points(scaled: DataFrame, clusters: int) -> DataFrame:
-    customers = F.count("*").alias("customers")
-    cell = [F.floor(F.col(axis) * CELLS_PER_DEVIATION).alias(f"{axis}_cell") for axis in AXES]
-    # Rounding hides the last bits of a mean, which vary with the order of summation.
-    middle = [F.round(F.avg(axis), 6).alias(axis) for axis in AXES]
-    cells = materialize(scaled.groupBy(*cell).agg(*middle, customers))
-    if cells.count() >= clusters * MIN_CELLS_PER_CLUSTER:
-        return cells
-    return scaled.groupBy(*AXES).agg(customers)

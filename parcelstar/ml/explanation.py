@@ -1,71 +1,56 @@
-"""How many days each feature adds to a prediction, as exact Shapley values.
+"""How many days each feature adds to a prediction, as exact Shapley values over all train orders.
 
 A feature's contribution is the average change in the prediction when its value is switched from
-that of a typical order to that of the request, over all orders in which the features can be
-switched. This works for any kind of model, and a request's contributions add up to the gap between
-its prediction and that for the typical orders.
+that of a train order to that of the request, over all train orders and all sequences in which the
+features can be switched. A request's contributions add up to the gap between its prediction and
+`typical_days`, the mean prediction for the train orders.
+
+Requests are never paired with orders. A linear model needs only the means of the orders. A leaf of
+a tree is reached if the request's share of the features lies in its box and the order's share does
+too, so it is enough to count for each leaf which features of the orders lie in it.
 """
 
 from __future__ import annotations
 
-from itertools import product
-from math import comb
+import sys
+from collections.abc import Iterator
+from math import comb, inf
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Bucketizer
+from pyspark.ml.regression import LinearRegressionModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.functions.columns import constant
-from parcelstar.ml.estimators import as_seen_by
+from parcelstar.executors import ship_library
 from parcelstar.ml.features import MODEL_INPUTS
-from parcelstar.ml.models import Model, with_prediction
+from parcelstar.ml.leaves import Leaves
+from parcelstar.ml.models import Model
 from parcelstar.ml.serving import ACCEPTED, screen_requests
-from parcelstar.operators.joins import with_known_size
-from parcelstar.operators.ranking import with_ntiles
-from parcelstar.operators.relational import latest_per_key
 
 # Each model input with the column that holds its contribution.
 CONTRIBUTIONS = dict(
     zip(MODEL_INPUTS, ("freight_days", "weight_days", "state_days", "category_days"))
 )
 _OUTPUTS = ("typical_days", *CONTRIBUTIONS.values(), "predicted_days")
+_CELLS = [f"{name}_cell" for name in MODEL_INPUTS]
+# A set of features is a number with their bits.
+_FEATURE_SETS = np.arange(2 ** len(MODEL_INPUTS))
 
 
-def typical_orders(model: Model, train: DataFrame, count: int = 16) -> list[Row]:
-    """The inputs of `count` orders that stand for all coded `train` rows.
-
-    The rows are ranked by their prediction and cut into equal groups, each giving its middle one.
-    """
-    predicted = with_prediction(train.select("order_id", *MODEL_INPUTS), model.pipeline, "days")
-    halves = with_ntiles(predicted, {"half": F.col("days")}, "order_id", 2 * count)
-    ends = sorted(latest_per_key(halves, ["half"], ["days", "order_id"]).collect())
-    if not ends:
-        raise ValueError("There are no orders to compare the requests with")
-    return ends[::2]
-
-
-def explain_requests(requests: DataFrame, model: Model, typical: list[Row]) -> DataFrame:
+def explain_requests(requests: DataFrame, model: Model, train: DataFrame) -> DataFrame:
     """Per accepted request: `typical_days`, the four `CONTRIBUTIONS` and `predicted_days`.
 
-    Requests that the model can't tell apart are explained once, so with a tree model the number
-    of predictions stops growing with the requests.
+    `train` has the coded orders that the requests are compared with.
     """
-    screened = screen_requests(requests, model.codes).where(F.col("status") == ACCEPTED)
-    accepted = as_seen_by(model.pipeline, screened).select(
-        "request_id", F.struct(*MODEL_INPUTS).alias("question")
-    )
-    # A question turns into a few hundred predictions, far more work than its size suggests, so
-    # the number of tasks is fixed rather than left to shrink with the bytes.
-    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    questions = accepted.select("question").distinct().repartition(tasks)
-    mixtures = questions.select("question", F.explode(_mixtures(typical)).alias("mix")).withColumns(
-        {name: F.coalesce(f"mix.{name}", f"question.{name}") for name in MODEL_INPUTS}
-    )
-    explained = (
-        with_prediction(mixtures, model.pipeline, "days")
-        .groupBy("question")
-        .agg(*(F.sum(F.col("days") * F.col(f"mix.{name}")).alias(name) for name in _OUTPUTS))
-    )
-    return accepted.join(with_known_size(explained), "question").drop("question")
+    if train.isEmpty():
+        raise ValueError("There are no orders to compare the requests with")
+    accepted = screen_requests(requests, model.codes).where(F.col("status") == ACCEPTED)
+    is_linear = isinstance(model.pipeline.stages[-1], LinearRegressionModel)
+    explain = _explain_linear if is_linear else _explain_trees
+    return explain(accepted, model.pipeline, train).select("request_id", *_OUTPUTS)
 
 
 def overall_contributions(explained: DataFrame) -> DataFrame:
@@ -78,28 +63,80 @@ def overall_contributions(explained: DataFrame) -> DataFrame:
     )
 
 
-def _mixtures(typical: list[Row]) -> Column:
-    """A constant array with every way to mix a request with a typical order.
-
-    An element has the inputs taken from the typical order, with null for those of the request,
-    and the weight with which its prediction enters each output.
-    """
-    mixtures = []
-    for from_request in product((False, True), repeat=len(MODEL_INPUTS)):
-        weights = _weights(from_request)
-        partners = typical[:1] if all(from_request) else typical
-        for order in partners:
-            inputs = {name: order[name] for name, own in zip(MODEL_INPUTS, from_request) if not own}
-            mixtures.append(inputs | {name: w / len(partners) for name, w in weights.items()})
-    fields = ", ".join(f"{name} double" for name in (*MODEL_INPUTS, *_OUTPUTS))
-    return constant(mixtures, f"array<struct<{fields}>>")
-
-
-def _weights(from_request: tuple[bool, ...]) -> dict[str, float]:
-    """The Shapley weights of the mixture that takes the flagged inputs from the request."""
-    features, taken = len(from_request), sum(from_request)
-    weights = {"typical_days": float(taken == 0), "predicted_days": float(taken == features)}
-    for output, is_taken in zip(CONTRIBUTIONS.values(), from_request):
-        others_taken = taken - is_taken
-        weights[output] = (1 if is_taken else -1) / (features * comb(features - 1, others_taken))
-    return weights
+def _explain_linear(requests: DataFrame, pipeline: PipelineModel, train: DataFrame) -> DataFrame:
+    fitted = pipeline.stages[-1]
+    means, slopes = train.agg(*map(F.avg, MODEL_INPUTS)).first(), fitted.coefficients.toArray()
+    added = {
+        output: float(slope) * (F.col(name) - mean)
+        for (name, output), slope, mean in zip(CONTRIBUTIONS.items(), slopes, means)
+    }
+    typical = F.lit(fitted.intercept + float(slopes @ list(means)))
+    totals = {"typical_days": typical, "predicted_days": sum(added.values(), typical)}
+    return requests.withColumns(added | totals)
+
+
+def _explain_trees(requests: DataFrame, pipeline: PipelineModel, train: DataFrame) -> DataFrame:
+    context, leaves = train.sparkSession.sparkContext, Leaves.of(pipeline.stages[-1])
+    ship_library(context)
+    shares = _match_shares(_with_cells(train, pipeline, leaves), leaves)
+    shared = context.broadcast((leaves, _outputs_by_match(shares) * leaves.days[:, None]))
+
+    def explain(cells: pa.Array) -> pa.Array:
+        own_leaves, by_match = shared.value
+        outputs = np.zeros((len(cells), len(_OUTPUTS)))
+        for some, matches in own_leaves.matches([column.to_numpy() for column in cells.flatten()]):
+            outputs[some] = sum((matches == match) @ by_match[match] for match in _FEATURE_SETS)
+        return pa.StructArray.from_arrays(list(outputs.T), _OUTPUTS)
+
+    explained = F.arrow_udf(explain, ", ".join(f"{name} double" for name in _OUTPUTS))
+    placed = _with_cells(requests, pipeline, leaves)
+    return placed.withColumn("days", explained(F.struct(*_CELLS))).select("request_id", "days.*")
+
+
+def _with_cells(rows: DataFrame, pipeline: PipelineModel, leaves: Leaves) -> DataFrame:
+    *binning, assembler, _ = pipeline.stages
+    # A value on a threshold goes left. The greatest double only keeps the list long enough.
+    ends = [sys.float_info.max, inf]
+    splits = [[-inf, *np.nextafter(cuts, inf).tolist(), *ends] for cuts in leaves.thresholds]
+    cutting = Bucketizer(splitsArray=splits, inputCols=assembler.getInputCols(), outputCols=_CELLS)
+    placed = PipelineModel([*binning, cutting]).transform(rows)
+    return placed.withColumns({name: F.col(name).cast("int") for name in _CELLS})
+
+
+def _match_shares(train: DataFrame, leaves: Leaves) -> np.ndarray:
+    """By set of features and leaf, the share of the orders that lie in its box in just those."""
+    shared = train.sparkSession.sparkContext.broadcast(leaves)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(_FEATURE_SETS), len(shared.value.days)))
+        for batch in batches:
+            *cells, orders = (column.to_numpy() for column in batch.columns)
+            for some, matches in shared.value.matches(cells):
+                weights = orders[some].astype(float)
+                totals += [weights @ (matches == match) for match in _FEATURE_SETS]
+        places = np.flatnonzero(totals)
+        yield pa.record_batch({"place": places, "orders": totals.flat[places]})
+
+    partial = train.groupBy(*_CELLS).count().mapInArrow(count, "place long, orders double")
+    places, orders = partial.groupBy("place").sum("orders").toArrow().columns
+    totals = np.zeros((len(_FEATURE_SETS), len(leaves.days)))
+    totals.flat[places.to_numpy()] = orders.to_numpy()
+    return totals / totals.sum(axis=0)
+
+
+def _outputs_by_match(shares: np.ndarray) -> np.ndarray:
+    """By the features in which a request lies in a box, and leaf: its weight in each output."""
+    by_match = np.zeros((*shares.shape, len(_OUTPUTS)))
+    for from_request in _FEATURE_SETS.tolist():
+        reached = shares[(_FEATURE_SETS | from_request) == _FEATURE_SETS[-1]].sum(axis=0)
+        fitting = (_FEATURE_SETS & from_request) == from_request
+        by_match[fitting] += np.outer(reached, _shapley_weights(from_request))
+    return by_match
+
+
+def _shapley_weights(from_request: int) -> list[float]:
+    """The weight in each output of the prediction that takes these features from the request."""
+    features, taken = len(MODEL_INPUTS), from_request.bit_count()
+    bits = [from_request >> feature & 1 for feature in range(features)]
+    signed = [(2 * bit - 1) / (features * comb(features - 1, taken - bit)) for bit in bits]
+    return [float(taken == 0), *signed, float(taken == features)]

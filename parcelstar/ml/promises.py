@@ -33,7 +33,7 @@ _PARCEL_TERMS = {
 # The times that the risk model needs, all known at purchase.
 RISK_TIMES = ("purchased_at", "estimated_at")
 _ESTIMATE_TERMS = {
-    "log_days_allowed": "ln(1 + least(greatest(datediff(estimated_at, purchased_at), 0), 120))",
+    "log_days_allowed": "ln(1 + greatest(datediff(estimated_at, purchased_at), 0))",
     "has_no_estimate": "double(estimated_at IS NULL)",
 }
 _SEASON_TERMS = {"month_of_year": "month(purchased_at)"}
@@ -42,9 +42,6 @@ _SEASON_TERMS = {"month_of_year": "month(purchased_at)"}
 # rare labels tame and fades as the data grows.
 PRIOR_ORDERS = 1.0
 
-# An order far heavier or dearer than any seen would otherwise get an absurd promise.
-LONGEST_PROMISE_DAYS = 3_650
-
 
 def fit_late_risk(data: TrainingData) -> Model:
     """Logistic regression that predicts the probability of a late delivery.
@@ -65,7 +62,8 @@ def fit_promise(data: TrainingData, kept_share: float = 0.9) -> Model:
     """A model that predicts the whole days within which `kept_share` of such orders arrive.
 
     Delays grow with the expected time, so the logarithm of the days is regressed on the features,
-    and the residual that `kept_share` of the train rows stay under is added as a margin.
+    and the residual that `kept_share` of the train rows stay under is added as a margin. Scoring
+    fails, naming the inputs, for a parcel so absurd that its days would not fit an integer.
     """
     if not 0 < kept_share < 1:
         raise ValueError("kept_share must lie between 0 and 1")
@@ -86,9 +84,11 @@ def fit_promise(data: TrainingData, kept_share: float = 0.9) -> Model:
     terms = min(fitted.numFeatures, train_rows // 2)
     margin *= sqrt((train_rows + terms) / (train_rows - terms))
 
-    days = f"least(greatest(expm1(log_days + ({margin!r}D)), 0), {LONGEST_PROMISE_DAYS})"
+    days = f"greatest(expm1(log_days + ({margin!r}D)), 0)"
+    refusal = "format_string('No promise fits %s g at a freight of %s', weight_g, total_freight)"
     # Deliveries take whole days, so a fraction of a day keeps no further promise.
-    promise = _computed({"prediction": f"int(floor({days} + 1e-9))"})
+    whole = f"if(nanvl({days}, 0) < {2**31 - 1}, int(floor({days} + 1e-9)), raise_error({refusal}))"
+    promise = _computed({"prediction": whole})
     pipeline = PipelineModel([*preparation.stages, fitted, promise])
     return Model("DeliveryPromise", pipeline, data.codes, {"kept_share": kept_share})
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.ml.estimators import STANDARD_BOOSTING, Cells, TreeSetting
+from parcelstar.ml.estimators import STANDARD_BOOSTING, TrainOrders, TreeSetting
 from parcelstar.ml.features import TrainingData
 from parcelstar.ml.models import Model, ModelStore
 from parcelstar.ml.training import EmptySplitError, count_sides, measure_errors, rmse_of
@@ -67,7 +67,7 @@ def retrain_and_challenge(
     test = data.rows.where(is_test)
 
     def fit(candidate: str) -> Model:
-        pipeline = Cells.of(data.rows.where(known_to[candidate])).fit(setting)
+        pipeline = TrainOrders(data.rows.where(known_to[candidate])).fit(setting)
         rmse = measure_errors(test, {candidate: pipeline})[candidate].rmse
         notes = {"train_rows": sizes[candidate], "rmse": rmse}
         return Model(setting.model, pipeline, data.codes, notes)

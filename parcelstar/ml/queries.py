@@ -11,8 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelstar.ml import drift, evaluation, explanation, features, promises, serving
+from parcelstar.ml import demand, drift, evaluation, explanation, features, promises, serving
 from parcelstar.ml.backtest import replay_monthly_fits
+from parcelstar.ml.estimators import STANDARD_BINS, STANDARD_TREES
 from parcelstar.ml.features import TARGET, TrainingData
 from parcelstar.ml.models import Model, ModelStore
 from parcelstar.ml.promotion import retrain_and_challenge
@@ -59,10 +60,14 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_delivery_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, bins: int = STANDARD_BINS
 ) -> DataFrame:
-    """Fit the three candidates, compare them on held-out orders and publish the best."""
-    return train_and_publish(_data(spark, data_dir), ModelStore.at(spark, model_dir))
+    """Fit the three candidates, compare them on held-out orders and publish the best.
+
+    The trees can split each feature between that many `bins` of similar size.
+    """
+    trees = [setting._replace(bins=bins) for setting in STANDARD_TREES]
+    return train_and_publish(_data(spark, data_dir), ModelStore.at(spark, model_dir), trees)
 
 
 def tune_tree_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -144,7 +149,7 @@ def predict_open_orders(
     """Store the expected delivery day of every open order, flagging likely broken promises."""
     raw, marts = RawTables(spark, data_dir), open_marts(spark, data_dir)
     forecast = serving.forecast_open_orders(
-        staged(raw, "stg_orders"),
+        raw["raw_orders"],
         staged(raw, "stg_order_items"),
         marts.customers(),
         marts["dim_products"],
@@ -181,8 +186,9 @@ def explain_delivery_predictions(
     """
     data = _data(spark, data_dir)
     model = live_model(spark, data_dir, model_dir, data)
-    typical = explanation.typical_orders(model, data.train)
-    explained = explanation.explain_requests(_requests(spark, data_dir), model, typical)
+    # The model's own codes count, which may be older than those of the present orders.
+    train = features.with_codes(data.train.select(*features.FEATURES), model.codes).dropna()
+    explained = explanation.explain_requests(_requests(spark, data_dir), model, train)
     stored = Table.at(spark, output_dir, "explanations").replace(explained).read()
     overall = explanation.overall_contributions(stored).withColumn("scope", F.lit("overall"))
     per_request = stored.select(F.lit("request").alias("scope"), "*")
@@ -208,6 +214,19 @@ def delivery_promise_model(
     return model.predict(data.test, "promised_days").select("order_id", TARGET, "promised_days")
 
 
+def forecast_daily_orders(
+    spark: SparkSession,
+    data_dir: str,
+    history_start: date = date(2016, 7, 1),
+    history_end: date = date(2018, 9, 30),
+    horizon_days: int = 92,
+) -> DataFrame:
+    """Each state's expected and actual orders on every day of the quarter after the history."""
+    orders = RawTables(spark, data_dir)["raw_orders"]
+    customers = open_marts(spark, data_dir).customers()
+    return demand.forecast_orders(orders, customers, history_start, history_end, horizon_days)
+
+
 def live_model(
     spark: SparkSession, data_dir: str, model_dir: str | None, data: TrainingData | None = None
 ) -> Model:

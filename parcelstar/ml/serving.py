@@ -17,6 +17,7 @@ from parcelstar.sources.tables import store_tables
 from parcelstar.warehouse.orders import is_open, with_item_totals, with_timeline
 
 ACCEPTED = "ok"
+MAX_GRID_STATES = 10_000
 
 
 class RefusedRequestError(ValueError):
@@ -134,15 +135,14 @@ def forecast_open_orders(
 def answer_grid(picklists: DataFrame, model: Model) -> DataFrame:
     """The prediction for every state and category on offer, at the default weight and freight."""
     offered = with_known_size(picklists)
-    states = offered.where(F.col("picklist") == "state").select(
-        "position", F.col("choice").alias("customer_state")
-    )
-    categories = offered.where(F.col("picklist") == "category").select(
-        F.explode(F.sequence(F.lit(1), F.lit(states.count()))).alias("position"),
-        F.col("choice").alias("category_name"),
+    states, categories = (
+        offered.where(F.col("picklist") == picklist).select(F.col("choice").alias(feature))
+        for picklist, feature in (("state", "customer_state"), ("category", "category_name"))
     )
+    if (count := states.count()) > MAX_GRID_STATES:
+        raise ValueError(f"A grid takes at most {MAX_GRID_STATES:,} states, not {count:,}")
     defaults = {name: F.lit(rule.default) for name, rule in NUMBER_INPUTS.items()}
-    questions = categories.join(states, "position").withColumns(defaults)
+    questions = categories.crossJoin(F.broadcast(states)).withColumns(defaults)
     return model.predict(questions).select(
         "customer_state",
         "category_name",

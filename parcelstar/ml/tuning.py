@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.ml.estimators import BOOSTING, FOREST, Cells, TreeSetting
+from parcelstar.ml.estimators import BOOSTING, FOREST, TrainOrders, TreeSetting
 from parcelstar.ml.features import TrainingData, bucket, is_train
 from parcelstar.ml.models import Model, ModelStore
 from parcelstar.ml.training import count_sides, measure_errors
@@ -53,10 +53,10 @@ def tune_and_publish(
     is_fitting = bucket() < FIRST_VALIDATION_BUCKET
     is_validation = is_train() & ~is_fitting
     count_sides(data.rows, fitting=is_fitting, validation=is_validation, test=~is_train())
-    cells, validation = Cells.of(data.rows.where(is_fitting)), data.rows.where(is_validation)
+    fitting, validation = TrainOrders(data.rows.where(is_fitting)), data.rows.where(is_validation)
 
     def evaluate(setting: TreeSetting) -> dict[TreeSetting, float]:
-        pipeline = cells.fit(setting)
+        pipeline = fitting.fit(setting)
         if setting.model == FOREST:
             return {setting: measure_errors(validation, {FOREST: pipeline})[FOREST].rmse}
         by_stage = _rmse_by_stage(pipeline, validation)
@@ -66,13 +66,13 @@ def tune_and_publish(
     rmse = {setting: error for result in results for setting, error in result.items()}
     best = min(rmse, key=rmse.get)
 
-    pipeline = Cells.of(data.train).fit(best)
+    pipeline = TrainOrders(data.train).fit(best)
     errors = measure_errors(data.test, {best.model: pipeline})[best.model]
     store.publish(Model(best.model, pipeline, data.codes, best._asdict() | errors._asdict()))
     return small_frame(
         store.spark,
         [
-            (*setting, error, setting == best, *(errors if setting == best else (None, None)))
+            (*setting[:4], error, setting == best, *(errors if setting == best else (None, None)))
             for setting, error in rmse.items()
         ],
         "model string, depth int, trees int, learning_rate double, validation_rmse double, "

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.operators.layout import in_fixed_layout
-from parcelstar.session import map_concurrently
+from parcelstar.session import map_concurrently, materialize
 
 Center = tuple[float, ...]
 
@@ -32,7 +32,7 @@ def fit_centers(
     The best of several seeded starts wins. Starts are first spread out, and drawn at random only
     if those all end with an empty cluster, as can happen when a few outliers dwarf the rest.
     """
-    points = in_fixed_layout(points.select(*axes, weight), axes)
+    points = in_fixed_layout(materialize(points.select(*axes, weight)), axes)
     few = points.select(*axes).take(count + 1)
     if len(few) <= count:
         return sorted(map(tuple, few))

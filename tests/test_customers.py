@@ -13,7 +13,7 @@ from parcelstar.customers import queries
 from parcelstar.customers.clusters import cluster_customers
 from parcelstar.customers.rfm import segment, with_scores
 from parcelstar.operators.relational import small_frame
-from tests.support import defined, rows_of, source
+from tests.support import defined, rows_of, sample_dir, source
 
 MEASURES = "customer_id string, recency int, frequency bigint, monetary double"
 
@@ -91,12 +91,14 @@ def test_buyer_estimates_are_close_at_every_level(spark, any_dir):
         assert buyers == pytest.approx(len(set(persons[month, state])), rel=0.03, abs=1)
 
 
-def test_clusters_are_tight_stable_and_numbered_by_size(spark, any_dir):
-    measures = defined("rfm_measures", any_dir).set_index("customer_id").dropna()
+@pytest.mark.parametrize("scale", [None, "sf0.01", "sf0.1"])
+def test_clusters_are_tight_stable_and_numbered_by_size(spark, odd_dir, scale):
+    data_dir = sample_dir(scale) if scale else odd_dir
+    measures = defined("rfm_measures", data_dir).set_index("customer_id").dropna()
     measures = measures[measures.monetary > 0]
     points = measures[["recency"]].join(np.log(measures[["frequency", "monetary"]]))
     points = (points - points.mean()) / points.std(ddof=0)
-    found = queries.rfm_clusters(spark, any_dir).toPandas().set_index("customer_id").cluster_number
+    found = queries.rfm_clusters(spark, data_dir).toPandas().set_index("customer_id").cluster_number
 
     assert sorted(found.index) == sorted(points.index)
     sizes = found.value_counts().sort_index()

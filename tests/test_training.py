@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -11,13 +14,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelstar.ml import queries
-from parcelstar.ml.estimators import BOOSTING, FOREST, LINEAR, NUMBER_BINS, Cells
-from parcelstar.ml.evaluation import HOLDOUT_COLUMNS, cross_validate, predict_holdout
+from parcelstar.ml.estimators import BOOSTING, FOREST, LINEAR, STANDARD_FOREST, TrainOrders
+from parcelstar.ml.evaluation import HOLDOUT_COLUMNS, predict_holdout
 from parcelstar.ml.features import MODEL_INPUTS, TARGET, TrainingData, is_train, with_order_times
 from parcelstar.ml.models import MissingModelError, Model, ModelStore
 from parcelstar.ml.promotion import challenge_live_model, retrain_and_challenge
+from parcelstar.ml.serving import answer_question
 from parcelstar.ml.training import EmptySplitError, linear_coefficients, train_and_publish
-from parcelstar.ml.tuning import SearchSpace, tune_and_publish
 from parcelstar.sources.raw import RawTables
 from tests.support import (
     FEW_TREES,
@@ -101,18 +104,40 @@ def test_predictions_depend_on_neither_test_labels_nor_partitioning(training_dat
 
 def test_the_cells_stop_growing_with_the_orders_and_lose_none(spark):
     orders = spark.range(200_000).selectExpr(
+        "id AS order_id",
         "rand(1) * 500 AS total_freight",
         "rand(2) * 9000 - 5 AS weight_g",
         "int(id % 2) AS state_code",
         "0 AS category_code",
         f"int(id % 10) AS {TARGET}",
     )
-    totals = Cells.of(orders).rows.selectExpr("count(*)", "sum(orders)", f"sum(orders * {TARGET})")
+    _, grouped = TrainOrders(orders).cells(bins=32)
+    totals = grouped.selectExpr("count(*)", "sum(orders)", f"sum(orders * {TARGET})")
     cells, order_count, days = totals.first()
-    assert cells <= 2 * NUMBER_BINS**2
+    assert cells <= 2 * 32**2
     assert (order_count, days) == (200_000, pytest.approx(900_000))
 
 
+def test_the_forest_draws_orders_so_no_tree_misses_a_large_group(spark):
+    orders = spark.range(4_000).selectExpr(
+        "id AS order_id",
+        *(f"int(id % 20) AS {name}" for name in (*MODEL_INPUTS, TARGET)),
+    )
+    pipeline = TrainOrders(orders).fit(STANDARD_FOREST._replace(trees=3))
+    assert pipeline.transform(orders).where(F.col("prediction") != F.col(TARGET)).isEmpty()
+
+
+def test_another_process_can_use_the_saved_model(trained, sample):
+    known = model_rows(sample).iloc[0]
+    command = [sys.executable, "-m", "parcelstar", "--master", "local[2]", "predict"]
+    question = ["--state", known.customer_state, "--category", known.category_name]
+    answer = subprocess.check_output(
+        [*command, trained.store.root, *question], cwd=Path(__file__).parents[1], text=True
+    )
+    days = answer_question(trained.store.load(), known.customer_state, known.category_name)
+    assert answer.endswith(f"{days} days\n")
+
+
 def test_an_empty_side_is_a_clear_error(training_data, store):
     with pytest.raises(EmptySplitError, match="no test rows"):
         train_and_publish(replace(training_data, rows=training_data.train), store)
@@ -120,9 +145,9 @@ def test_an_empty_side_is_a_clear_error(training_data, store):
         store.load()
 
 
-def test_each_fold_is_tested_with_a_fit_on_the_others(training_data, sample):
+def test_each_fold_is_tested_with_a_fit_on_the_others(spark, sample):
     rows = model_rows(sample)
-    report = cross_validate(training_data, 5, FEW_TREES).collect()
+    report = queries.cross_validate_models(spark, sample).collect()
     assert len({(row.model, row.fold) for row in report}) == len(report) == 15
     for model, fold, train_rows, test_rows, fold_rmse, fold_mae in report:
         in_fold = rows.bucket // 20 == fold
@@ -131,6 +156,11 @@ def test_each_fold_is_tested_with_a_fit_on_the_others(training_data, sample):
         if model == LINEAR:
             assert fold_rmse == pytest.approx(linear_rmse(rows[~in_fold], rows[in_fold]))
 
+    folds = [rows.bucket // 20 == fold for fold in range(5)]
+    of_mean = np.mean([rmse(rows[TARGET][fold] - rows[TARGET][~fold].mean()) for fold in folds])
+    for model in (FOREST, BOOSTING):
+        assert np.mean([row.rmse for row in report if row.model == model]) <= 0.85 * of_mean
+
 
 def test_the_backtest_equals_refitting_every_month(spark, any_dir):
     rows, expected = model_rows(any_dir), {}
@@ -144,17 +174,26 @@ def test_the_backtest_equals_refitting_every_month(spark, any_dir):
     assert {row[:3]: row.rmse for row in report} == pytest.approx(expected)
 
 
-def test_tuning_publishes_the_setting_that_validates_best(training_data, store):
-    space = SearchSpace((1, 5), (4,), (3,), (1, 6), (0.3,))
-    report = tune_and_publish(training_data, store, space).toPandas()
+def test_tuning_publishes_the_setting_that_validates_best(spark, sample, store):
+    report = queries.tune_tree_models(spark, sample, store.root).toPandas()
     best = report.loc[report.validation_rmse.idxmin()]
 
-    assert len(report) == 4
+    assert len(report) == 20
     assert list(report.index[report.selected]) == list(report.test_rmse.dropna().index)
-    assert best.selected and best.depth > 1
+    assert best.selected and best.test_rmse <= 0.85 * model_rows(sample)[TARGET].std()
     assert store.load().notes["rmse"] == best.test_rmse
 
 
+def test_both_candidates_of_a_retraining_beat_their_own_mean(spark, sample):
+    rows = model_rows(sample)
+    test, earlier = rows[rows.purchased_at >= "2018-10-01"], rows[rows.purchased_at < "2018-10-01"]
+    report = queries.promote_retrained_model(spark, sample).collect()
+    for row, cutoff in zip(report, ("2018-01-01", "2018-10-01"), strict=True):
+        train = earlier[earlier.delivered_at < cutoff]
+        assert (row.train_rows, row.test_rows) == (len(train), len(test))
+        assert row.rmse <= 0.9 * rmse(test[TARGET] - train[TARGET].mean())
+
+
 def test_retraining_keeps_both_versions_and_the_better_one_live(
     spark, training_data, sample, store
 ):
@@ -176,7 +215,7 @@ def test_retraining_keeps_both_versions_and_the_better_one_live(
 
 
 def test_only_a_strictly_better_and_completely_saved_model_goes_live(trained, training_data, store):
-    pipeline = Cells.of(training_data.train).fit(FEW_TREES[1]._replace(trees=1))
+    pipeline = TrainOrders(training_data.train).fit(FEW_TREES[1]._replace(trees=1))
     weak, strong = Model("weak", pipeline, training_data.codes), trained.store.load()
     first_version = store.publish(weak)
 
