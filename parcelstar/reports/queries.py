@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelstar.reports import backlog, durations, lateness, monitoring, sales, sellers
+from parcelstar.reports import backlog, baskets, durations, lateness, monitoring, sales, sellers
 from parcelstar.reports.delay_effects import delay_effects
 from parcelstar.reports.picklists import picklists
 from parcelstar.sources.raw import RawTables
@@ -161,3 +161,9 @@ def approx_heavy_products(
 ) -> DataFrame:
     """The products that make up a noticeable share of all order lines."""
     return sales.heavy_products(staged(RawTables(spark, data_dir), "stg_order_items"), min_share)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, min_shared: int = 2) -> DataFrame:
+    """For each product, the others in the same delivered orders, with confidence and lift."""
+    lines = staged(RawTables(spark, data_dir), "stg_order_items")
+    return baskets.bought_together(open_marts(spark, data_dir).deliveries(), lines, min_shared)
