@@ -36,6 +36,7 @@ PARAMETER_READERS: dict[Any, Callable[[str], Any]] = {
     float | None: float,
     str | None: str,
     date: date.fromisoformat,
+    Collection[str]: lambda text: text.split(","),
     Collection[date]: lambda text: [date.fromisoformat(day) for day in text.split(",")],
 }
 

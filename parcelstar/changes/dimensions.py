@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelstar.changes.merging import merge_changes
+from parcelstar.functions.times import read_time, utc_instant
+from parcelstar.ingest.checked import checked_records
 from parcelstar.ingest.load import latest_records
-from parcelstar.ingest.records import checked_records
+from parcelstar.operators.joins import prefiltered
 from parcelstar.operators.relational import latest_per_key
 from parcelstar.operators.runs import collapse_runs
-from parcelstar.session import materialize
+from parcelstar.session import scratch_table
 from parcelstar.sources.csv_exports import CsvExports
+from parcelstar.sources.schemas import RAW_SCHEMAS, raw_schemas
 from parcelstar.warehouse.dimensions import (
     CUSTOMER_ATTRIBUTES,
     PRODUCT_ATTRIBUTES,
@@ -26,24 +30,30 @@ def upsert_customers(
 ) -> DataFrame:
     """Merge exported customers into the stored `dim_customers`; the last record of each wins.
 
-    Only new and changed customers are written, and bad records go to `rejected_customers`.
-    Returns the whole dimension with each row's `change_type`: 'insert', 'update' or 'none'.
+    New customers are appended. Corrections lie anywhere among the ids, so if there are any the
+    dimension is copied once, with them in place. Bad records go to `rejected_customers`. Returns
+    the whole dimension with each row's `change_type`: 'insert', 'update' or 'none'.
     """
     dimension = warehouse.table("dim_customers")
     attributes = F.struct(*CUSTOMER_ATTRIBUTES)
     stored = dimension.read().select("customer_id", attributes.alias("stored"))
-    with checked_records(exports, ["raw_customers"]) as records:
+    with checked_records(exports, raw_schemas("raw_customers")) as records:
         warehouse.table("rejected_customers").replace(records.rejected())
-        incoming = stage_customers(latest_records(records, "raw_customers"))
-        changes = materialize(
-            build_dim_customers(incoming, zip_positions)
-            .join(stored, "customer_id", "left")
+        latest = latest_records(records, "raw_customers").select(RAW_SCHEMAS["raw_customers"].names)
+        known = prefiltered(stored, records.loaded("raw_customers"), "customer_id")
+        changes = scratch_table(
+            build_dim_customers(stage_customers(latest), zip_positions)
+            .join(known, "customer_id", "left")
             .where(~attributes.eqNullSafe(F.col("stored")))
             .withColumn("change_type", F.when(F.isnull("stored"), "insert").otherwise("update"))
-            .drop("stored")
+            .drop("stored"),
+            "changes",
         )
-    if not changes.isEmpty():
-        dimension.upsert(changes, ["customer_id"])
+    kinds = changes.agg(F.collect_set("change_type")).first()[0]
+    if "update" in kinds:
+        merge_changes(dimension, changes, "customer_id")
+    elif kinds:
+        dimension.append(changes.drop("change_type"))
     return (
         dimension.read()
         .join(changes.select("customer_id", "change_type"), "customer_id", "left")
@@ -58,17 +68,36 @@ def record_product_history(
 
     A version holds from `valid_from` until just before `valid_to`; null leaves that side open.
     History begins with the dimension rows `first_products`. Every later state is kept in
-    `product_states`, so files may come in any order, and applying one again changes nothing. Bad
-    records go to `rejected_products`.
+    `product_states`, so files may come in any order, and one that is already there is skipped.
+    Versions are worked out anew only for the products in new files. Bad records go to
+    `rejected_products`.
     """
-    with checked_records(exports, ["raw_products"]) as records:
+    with checked_records(exports, raw_schemas("raw_products")) as records:
         warehouse.table("rejected_products").replace(records.rejected())
-        incoming = stage_products(records.loaded("raw_products")).where(F.isnotnull("product_id"))
-        states = warehouse.table("product_states").append(
-            translate_categories(incoming, stg_category)
-        )
-    history = product_versions(first_products, states.read())
-    return warehouse.table("product_history").replace(history).read()
+        sound = records.loaded("raw_products").select(*RAW_SCHEMAS["raw_products"].names, "arrival")
+        incoming = stage_products(sound).where(F.isnotnull("product_id"))
+        incoming = translate_categories(incoming, stg_category)
+        states = warehouse.table("product_states").create_if_missing(incoming.limit(0))
+        file = F.struct("arrival.file_id", "arrival.received_at").alias("file")
+        recorded = states.read().select(file).distinct()
+        new = incoming.select("*", file).join(recorded, "file", "anti").drop("file")
+        new = scratch_table(new, "states")
+
+    untouched = first_products.select(
+        "product_id",
+        F.lit(1).alias("version"),
+        *PRODUCT_ATTRIBUTES,
+        *(F.lit(None).cast("timestamp").alias(side) for side in ("valid_from", "valid_to")),
+    )
+    history = warehouse.table("product_history").create_if_missing(untouched)
+    if not new.isEmpty():
+        first = prefiltered(first_products, new, "product_id")
+        earlier = prefiltered(states.read(), new, "product_id")
+        versions = scratch_table(product_versions(first, earlier.unionByName(new)), "versions")
+        merge_changes(history, versions, "product_id")
+        # Last, so that a run which stops before this still finds its files new.
+        states.append(new)
+    return history.read()
 
 
 def product_versions(first_products: DataFrame, states: DataFrame) -> DataFrame:
@@ -86,3 +115,33 @@ def product_versions(first_products: DataFrame, states: DataFrame) -> DataFrame:
         )
         .drop("events")
     )
+
+
+def versions_at_purchase(
+    orders: DataFrame, order_items: DataFrame, history: DataFrame
+) -> DataFrame:
+    """Each product of each order with its `units` and the version that was valid at the purchase.
+
+    The version is `outdated` if there is a later one. Without a readable purchase time or a valid
+    version its columns are null. A product has at most one version for each delivery of files.
+    """
+    bought = utc_instant(read_time("order_purchase_timestamp")).alias("bought")
+    ordered = (
+        order_items.where(F.isnotnull("product_id"))
+        .groupBy("order_id", F.col("product_id").alias("ordered_id"))
+        .agg(F.count("*").alias("units"))
+        .join(orders.select("order_id", bought), "order_id")
+    )
+    is_valid = (F.coalesce("valid_from", "bought") <= F.col("bought")) & (
+        F.isnull("valid_to") | (F.col("bought") < F.col("valid_to"))
+    )
+    matches = (F.col("ordered_id") == F.col("product_id")) & is_valid
+    return ordered.join(history, matches, "left").select(
+        "order_id",
+        F.col("ordered_id").alias("product_id"),
+        "units",
+        "version",
+        "category_name",
+        "weight_g",
+        F.when(F.isnotnull("version"), F.isnotnull("valid_to")).alias("outdated"),
+    )

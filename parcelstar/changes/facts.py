@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelstar.changes.merging import merge_changes, touched_partitions
+from parcelstar.changes.orders import OrderStore
 from parcelstar.functions.columns import is_true
 from parcelstar.functions.money import money_sum
 from parcelstar.functions.times import month_of, read_date
@@ -24,15 +26,13 @@ from parcelstar.warehouse.orders import (
 )
 
 
-def fact_revisions(changed_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+def fact_revisions(changed_orders: DataFrame) -> DataFrame:
     """The fact row of each changed order, and whether the order still `is_fact`.
 
-    `changed_orders` has one row per order: its latest state and `is_deleted`.
+    `changed_orders` has one row per order: its latest state, `is_deleted` and its `item_totals`.
     """
-    is_fact = is_true(is_delivered() & ~F.col("is_deleted"))
-    return with_item_totals(with_timeline(changed_orders), order_items).select(
-        *FACT_COLUMNS, FACT_PARTITION, is_fact.alias("is_fact")
-    )
+    is_fact = is_true(is_delivered() & ~F.col("is_deleted")).alias("is_fact")
+    return with_timeline(changed_orders).select(*FACT_COLUMNS, FACT_PARTITION, is_fact)
 
 
 def fact_changes(
@@ -41,32 +41,39 @@ def fact_changes(
     """The 'insert', 'update' and 'delete' rows that bring the fact table up to date.
 
     A deletion shows the old row, the others the new one. Orders that come out the same give none.
+    `months` are the purchase months of both rows.
     """
     row = F.struct(*FACT_COLUMNS)
     old, new = F.col("old"), F.col("new")
     before = prefiltered(stored_fact, changed_orders, "order_id")
     change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+    sides = F.array_compact(F.array(old, new))
+    months = F.transform(sides, lambda side: month_of(side["date_id"])).alias("months")
     return (
-        fact_revisions(changed_orders, order_items)
+        fact_revisions(with_item_totals(changed_orders, order_items))
         .select("order_id", F.when(F.col("is_fact"), row).alias("new"))
         .join(before.select("order_id", row.alias("old")), "order_id", "left")
         .where(~old.eqNullSafe(new))
-        .select(change_type.alias("change_type"), F.coalesce(new, old).alias("row"))
-        .select("change_type", "row.*")
+        .select(change_type.alias("change_type"), F.coalesce(new, old).alias("row"), months)
+        .select("change_type", "row.*", "months")
     )
 
 
 def merge_into_fact(
-    fact: Table, change_log: Table, changed_orders: DataFrame, order_items: DataFrame
+    fact: Table, change_log: Table, versions: OrderStore, updates: DataFrame, order_items: DataFrame
 ) -> DataFrame:
-    """Log the `fact_changes` as a numbered `change_set`, apply them, and return them.
+    """Log the `fact_changes` for some updates as a numbered `change_set`, apply and return them.
+
+    `versions` keeps the deciding update of every order that any run has seen, and the fact table
+    follows those. So the feed may come in any pieces, and a late update revives nothing.
 
     The log is written first and the fact table remembers the last set that it took. A run that
-    stopped in between is completed by the next one, and nothing is logged or applied twice.
+    stopped is completed by running it again, and nothing is logged or applied twice.
     """
     if change_log.exists():
         _apply_last_change_set(fact, change_log)
-    with cached(changed_orders) as orders:
+    versions.create_if_missing(updates.limit(0)).merge(updates)
+    with cached(versions.versions_of(updates)) as orders:
         changes = fact_changes(fact.read(), orders, order_items)
         change_log.append(changes.withColumn("change_set", F.lit(change_log.version + 1)))
     return _apply_last_change_set(fact, change_log)
@@ -75,13 +82,16 @@ def merge_into_fact(
 def _apply_last_change_set(fact: Table, change_log: Table) -> DataFrame:
     number = change_log.version
     changes = change_log.read().where(F.col("change_set") == number).drop("change_set")
-    fact.upsert(
-        with_fact_partition(changes),
-        ["order_id"],
-        remove_if=F.col("change_type") == "delete",
-        batch=Batch(change_log.path, number),
-    )
-    return changes
+    with cached(with_fact_partition(changes)) as rows:
+        merge_changes(
+            fact,
+            rows,
+            "order_id",
+            partitions=touched_partitions(rows, "months"),
+            remove_if=F.col("change_type") == "delete",
+            batch=Batch(change_log.path, number),
+        )
+    return changes.drop("months")
 
 
 def rebuild_months(

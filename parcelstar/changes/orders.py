@@ -9,10 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelstar.changes.merging import merge_changes, touched_partitions
+from parcelstar.operators.joins import prefiltered
 from parcelstar.operators.relational import latest_per_key
 from parcelstar.operators.runs import collapse_runs
+from parcelstar.session import cached
 from parcelstar.sources.schemas import ORDER_COLUMNS
 from parcelstar.sources.tables import Table
+from parcelstar.warehouse.marts import FACT_PARTITION
+from parcelstar.warehouse.orders import with_purchase_month
 
 VERSION = ("updated_at", "update_id")
 
@@ -47,7 +52,8 @@ class OrderStore:
     """The stored orders, into which the feed can be merged in any pieces and any order.
 
     Each row remembers the version that it came from, and a deleted order stays as a marked row,
-    so that an older update that arrives later can neither overwrite nor revive anything.
+    so that an older update that arrives later can neither overwrite nor revive anything. The table
+    is partitioned by purchase month, and a merge rewrites only the months that it changes.
     """
 
     def __init__(self, table: Table):
@@ -55,31 +61,32 @@ class OrderStore:
 
     def create_if_missing(self, orders: DataFrame) -> OrderStore:
         """Start from an export, whose rows are older than any update."""
-        self.table.create_if_missing(
-            orders.select(
-                *ORDER_COLUMNS,
-                F.lit(None).cast("timestamp").alias("updated_at"),
-                F.lit(None).cast("bigint").alias("update_id"),
-                F.lit(False).alias("is_deleted"),
-            )
+        rows = orders.select(
+            *ORDER_COLUMNS,
+            F.lit(None).cast("timestamp").alias("updated_at"),
+            F.lit(None).cast("bigint").alias("update_id"),
+            F.lit(False).alias("is_deleted"),
         )
+        self.table.create_if_missing(with_purchase_month(rows), partition_by=FACT_PARTITION)
         return self
 
     def merge(self, updates: DataFrame) -> OrderStore:
         """Apply the updates that are newer than what is stored, all at once or not at all."""
-        applied = (
-            self.table.read()
-            .where(F.isnotnull("update_id"))
-            .select("order_id", F.struct(*VERSION).alias("applied"))
-        )
-        newer = (
-            deciding_updates(updates)
-            .join(applied, "order_id", "left")
-            .where(F.isnull("applied") | (F.struct(*VERSION) > F.col("applied")))
-        )
-        self.table.upsert(newer, ["order_id"])
+        with cached(with_purchase_month(deciding_updates(updates))) as deciding:
+            applied = self.versions_of(deciding).select(
+                "order_id", F.struct(*VERSION).alias("applied"), F.col(FACT_PARTITION).alias("old")
+            )
+            # A row of the export has nulls for its version, which sort first.
+            is_newer = F.isnull("applied") | (F.struct(*VERSION) > F.col("applied"))
+            with cached(deciding.join(applied, "order_id", "left").where(is_newer)) as newer:
+                months = touched_partitions(newer, F.array("old", FACT_PARTITION))
+                merge_changes(self.table, newer, "order_id", partitions=months)
         return self
 
+    def versions_of(self, orders: DataFrame) -> DataFrame:
+        """The stored rows, deleted or not, of the orders that a frame names."""
+        return prefiltered(self.table.read(), orders, "order_id")
+
     def current(self) -> DataFrame:
         """The orders that exist, with the `last_update_id` that changed each, if any."""
         existing = self.table.read().where(~F.col("is_deleted"))

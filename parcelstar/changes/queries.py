@@ -11,9 +11,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelstar.changes.dimensions import record_product_history, upsert_customers
+from parcelstar.changes.dimensions import (
+    record_product_history,
+    upsert_customers,
+    versions_at_purchase,
+)
 from parcelstar.changes.facts import merge_into_fact, rebuild_months
-from parcelstar.changes.orders import OrderStore, deciding_updates, status_periods, updated_orders
+from parcelstar.changes.orders import OrderStore, status_periods, updated_orders
 from parcelstar.sources.csv_exports import open_exports
 from parcelstar.sources.raw import RawTables
 from parcelstar.warehouse.marts import LiveMarts, Warehouse
@@ -40,7 +44,8 @@ def merge_fact_orders(
     return merge_into_fact(
         warehouse.store_if_missing("fact_orders", LiveMarts(raw)),
         warehouse.table("fact_order_changes"),
-        deciding_updates(raw["order_updates"]),
+        OrderStore(warehouse.table("fact_order_versions")),
+        raw["order_updates"],
         staged(raw, "stg_order_items"),
     )
 
@@ -84,6 +89,18 @@ def product_history(
     )
 
 
+def products_as_ordered(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Every ordered product with the category and weight that it had at the time of purchase."""
+    raw = RawTables(spark, data_dir)
+    return versions_at_purchase(
+        updated_orders(raw["raw_orders"], raw["order_updates"]),
+        staged(raw, "stg_order_items"),
+        product_history(spark, data_dir, warehouse_dir),
+    )
+
+
 def order_status_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -19,9 +19,10 @@ from parcelstar.ml.serving import answer_question
 from parcelstar.ml.training import train_and_publish
 from parcelstar.ml.tuning import tune_and_publish
 from parcelstar.plans.dashboard import Dashboard
+from parcelstar.plans.plain_tables import PlainTables
 from parcelstar.plans.refresh import Deployment
 from parcelstar.session import build_session
-from parcelstar.sources.csv_exports import FREE_TEXT_TABLES, CsvFiles
+from parcelstar.sources.csv_exports import CsvFiles
 from parcelstar.sources.raw import RawTables
 from parcelstar.sources.tables import Table
 from parcelstar.streaming.arrivals import follow_exports, loads_by_day
@@ -38,6 +39,7 @@ LOCATIONS = {
     "warehouse": "folder of the mart tables",
     "models": "folder of the saved models",
     "dashboard": "folder of the published reports",
+    "plain": "folder for the <table>.parquet that other tools read",
     "table": "folder of one stored table",
     "root": "folder for raw tables, warehouse, models and dashboard",
 }
@@ -63,8 +65,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _load(options: Namespace) -> DataFrame:
     """Load CSV exports into the raw tables, replacing them."""
     exports = _exports(options)
-    load_raw_tables(exports, options.raw, latest_only=not options.keep_repeats)
-    return load_report(exports, options.raw)
+    counts = load_raw_tables(exports, options.raw, latest_only=not options.keep_repeats)
+    return load_report(exports, counts)
 
 
 def _watch(options: Namespace) -> DataFrame:
@@ -112,6 +114,13 @@ def _refresh(options: Namespace) -> DataFrame:
     return deployment.state_summary()
 
 
+def _export(options: Namespace) -> DataFrame:
+    """Publish the raw tables and the stored marts as plain Parquet for other tools."""
+    spark = _session(options)
+    sources = RawTables(spark, options.raw), Warehouse(spark, options.warehouse)
+    return PlainTables(spark, options.plain).publish(*sources).describe()
+
+
 def _sql(options: Namespace) -> DataFrame:
     """Run Spark SQL over the staging views and the stored marts."""
     spark = _session(options)
@@ -121,7 +130,7 @@ def _sql(options: Namespace) -> DataFrame:
 
 
 def _compact(options: Namespace) -> None:
-    """Rewrite a stored table as one Parquet folder, and list the folders it no longer needs."""
+    """Rewrite a stored table's small files as large ones, and list the folders it has left."""
     table = Table(_session(options), options.table).compact()
     for state, folders in [("current", table.folders()), ("obsolete", table.obsolete_folders())]:
         for folder in folders:
@@ -148,8 +157,7 @@ def _session(options: Namespace) -> SparkSession:
 
 
 def _exports(options: Namespace) -> CsvFiles:
-    multiline = [*FREE_TEXT_TABLES, *options.multiline]
-    return CsvFiles.in_folder(_session(options), options.exports, dict(options.file), multiline)
+    return CsvFiles.in_folder(_session(options), options.exports, dict(options.file))
 
 
 def _parser() -> ArgumentParser:
@@ -181,6 +189,7 @@ def _parser() -> ArgumentParser:
     predict.add_argument("--freight", type=float, help="the order's freight charge")
     publish = add("publish", _publish, "warehouse", "dashboard")
     refresh = add("refresh", _refresh, "exports", "root")
+    add("export", _export, "raw", "warehouse", "plain")
     add("sql", _sql, "raw", "warehouse").add_argument("statement")
     add("compact", _compact, "table")
     query = add("query", _query)
@@ -191,13 +200,6 @@ def _parser() -> ArgumentParser:
 
     for job in (load, refresh):
         _add_pairs(job, "--file", "TABLE=NAME", "a table's file name or pattern in the folder")
-        job.add_argument(
-            "--multiline",
-            action="append",
-            default=[],
-            metavar="TABLE",
-            help="a table besides the reviews whose values may hold line breaks",
-        )
     for job in (publish, refresh):
         job.add_argument("--as-of", type=date.fromisoformat, help="count recency from this day")
     return parser

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.functions.columns import first_match
-from parcelstar.ingest.records import PLAIN_NUMBER, WHOLE_NUMBER, field_value
+from parcelstar.ingest.records import PLAIN_NUMBER, WHOLE_NUMBER, ParsedRecords, field_value
+from parcelstar.operators.relational import small_frame
 from parcelstar.sources.csv_exports import CsvExports
 from parcelstar.sources.schemas import RAW_SCHEMAS
 
@@ -19,9 +19,7 @@ def infer_column_types(exports: CsvExports) -> DataFrame:
     Every record with the right number of fields counts. As in a load without a schema, any text
     makes a column 'string', and whole numbers stay 'bigint' only as long as none is missing.
     """
-    column_names = first_match(
-        (F.col("table_name") == table, F.lit(schema.names)) for table, schema in RAW_SCHEMAS.items()
-    )
+    parsed = ParsedRecords(exports.records(RAW_SCHEMAS), RAW_SCHEMAS)
     value = F.col("value")
     kind = (
         F.when(field_value(value).isNull(), "null_values")
@@ -30,27 +28,23 @@ def infer_column_types(exports: CsvExports) -> DataFrame:
         .otherwise("text_values")
     )
     # As a filter this would be pushed below the parsing, and repeat it.
-    whole_record = F.when(F.col("surplus_fields") == 0, F.col("fields"))
+    values = F.posexplode(F.when(F.col("surplus_fields") == 0, F.col("fields")))
     counts = (
-        exports.records(RAW_SCHEMAS)
-        .select("table_name", F.posexplode(whole_record).alias("index", "value"))
-        .withColumn("kind", kind)
-        .groupBy("table_name", "index")
+        parsed.rows.select("table_name", "header", values.alias("index", "value"))
+        .withColumns({"kind": kind, "column_name": F.get(parsed.field_names(), "index")})
+        .groupBy("table_name", "column_name")
         .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in VALUE_KINDS))
     )
     # Starting from the files keeps the columns of a table whose files have only a header.
-    columns = (
-        exports.files()
-        .select("table_name")
-        .distinct()
-        .select("table_name", F.posexplode(column_names).alias("index", "column_name"))
-    )
+    names = [(table, name) for table, schema in parsed.schemas.items() for name in schema.names]
+    known = small_frame(exports.spark, names, "table_name string, column_name string")
+    columns = known.join(exports.files().select("table_name").distinct(), "table_name")
     only_whole = (F.col("whole_values") > 0) & (F.col("null_values") + F.col("decimal_values") == 0)
     inferred_type = (
         F.when(F.col("text_values") > 0, "string").when(only_whole, "bigint").otherwise("double")
     )
     return (
-        columns.join(counts, ["table_name", "index"], "left")
+        columns.join(counts, ["table_name", "column_name"], "left")
         .fillna(0)
         .select("table_name", "column_name", inferred_type.alias("inferred_type"), *VALUE_KINDS)
     )

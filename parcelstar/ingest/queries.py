@@ -5,21 +5,65 @@ Tables are written to `raw_dir`, or without one to the session's shared folder.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from parcelstar.ingest import load
+from parcelstar.ingest.checked import checked_records
 from parcelstar.ingest.inference import infer_column_types
-from parcelstar.ingest.load import QUARANTINE, load_raw_tables, load_report, load_typed_orders
-from parcelstar.ingest.records import checked_records
+from parcelstar.operators.relational import union_all
 from parcelstar.session import new_folder
 from parcelstar.sources.csv_exports import open_exports
+from parcelstar.sources.schemas import RAW_SCHEMAS, raw_schemas
 from parcelstar.sources.tables import Table
+from parcelstar.warehouse.staging import stage_orders
+
+# What the star schema never reads, as `table.column` or as a whole table.
+UNUSED_BY_MARTS = (
+    "raw_orders.order_approved_at",
+    "raw_orders.order_delivered_carrier_date",
+    "raw_order_items.shipping_limit_date",
+    "raw_order_reviews",
+)
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str, raw_dir: str | None = None) -> DataFrame:
     """Load the exports of all nine source tables and count what was loaded and rejected."""
     exports, raw_root = open_exports(spark, data_dir), raw_dir or new_folder(spark, "raw")
-    load_raw_tables(exports, raw_root)
-    return load_report(exports, raw_root)
+    return load.load_report(exports, load.load_raw_tables(exports, raw_root))
+
+
+def ingest_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a load would take and reject from each file, to check a delivery beforehand."""
+    return load.trial_counts(open_exports(spark, data_dir))
+
+
+def ingest_undeclared_columns(
+    spark: SparkSession,
+    data_dir: str,
+    undeclared: Collection[str] = UNUSED_BY_MARTS,
+    raw_dir: str | None = None,
+) -> DataFrame:
+    """Load the exports with some columns left to their headers, and describe every column.
+
+    The loaded orders, with all their columns, become the view `stg_orders`.
+    """
+    exports, raw_root = open_exports(spark, data_dir), raw_dir or new_folder(spark, "raw")
+    declared = {
+        table: StructType([c for c in schema if not {table, f"{table}.{c.name}"} & {*undeclared}])
+        for table, schema in RAW_SCHEMAS.items()
+    }
+    counts = load.load_raw_tables(exports, raw_root, declared)
+    tables = {name: Table.at(spark, raw_root, name).read() for name in declared}
+    stage_orders(tables["raw_orders"].drop("file_id")).createOrReplaceTempView("stg_orders")
+    report = union_all(
+        load.column_report(name, rows, declared[name])
+        for name, rows in tables.items()
+        if rows.columns != ["file_id"]
+    )
+    return report.where(report.table_name.isin([name for name in tables if counts[name].headers]))
 
 
 def ingest_orders_typed(
@@ -30,13 +74,14 @@ def ingest_orders_typed(
 ) -> DataFrame:
     """Load the order exports with real timestamps, counting each row's unreadable times."""
     raw_root = raw_dir or new_folder(spark, "raw")
-    return load_typed_orders(open_exports(spark, data_dir), raw_root, max_unreadable_share).read()
+    exports = open_exports(spark, data_dir)
+    return load.load_typed_orders(exports, raw_root, max_unreadable_share).read()
 
 
 def ingest_review_text(spark: SparkSession, data_dir: str, raw_dir: str | None = None) -> DataFrame:
     """Load the review exports, whose free text keeps its quotes, commas and line breaks."""
     raw_root = raw_dir or new_folder(spark, "raw")
-    load_raw_tables(open_exports(spark, data_dir), raw_root, ("raw_order_reviews",))
+    load.load_raw_tables(open_exports(spark, data_dir), raw_root, raw_schemas("raw_order_reviews"))
     return Table(spark, f"{raw_root}/raw_order_reviews").read()
 
 
@@ -45,7 +90,7 @@ def ingest_rejected_records(
 ) -> DataFrame:
     """Quarantine the records that a load turns away, and list each with its place and reason."""
     with checked_records(open_exports(spark, data_dir)) as records:
-        quarantine = Table.at(spark, raw_dir, QUARANTINE).replace(records.rejected())
+        quarantine = Table.at(spark, raw_dir, load.QUARANTINE).replace(records.rejected())
     return quarantine.read().drop("record_text")
 
 

@@ -1,5 +1,6 @@
 -- uses: loaded_records, rejected_records, declared_columns
 SELECT
+    file_id,
     table_name,
     received_at,
     (SELECT count(*) FROM loaded_records WHERE file_id = f.file_id) AS rows_loaded,

@@ -37,13 +37,12 @@ def join_matching_nulls(
 
 
 def prefiltered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """At least those `rows` whose text `key` occurs in `wanted`, without a shuffle.
+    """The `rows` whose text `key` occurs in `wanted`.
 
     If the wanted keys are few enough to broadcast, all other rows are dropped as they are read.
-    Otherwise every row stays, so the caller still has to join to `wanted` afterwards.
+    Otherwise both sides are shuffled.
     """
     keys = wanted.select(key)
     size = F.zeroifnull(F.sum(F.octet_length(key) + KEY_OVERHEAD_BYTES))
-    if keys.agg(size).first()[0] > MAX_BROADCAST_BYTES:
-        return rows
-    return rows.join(F.broadcast(keys), key, "semi")
+    is_small = keys.agg(size).first()[0] <= MAX_BROADCAST_BYTES
+    return rows.join(F.broadcast(keys) if is_small else keys, key, "semi")

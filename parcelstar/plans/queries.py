@@ -7,9 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelstar.plans.dashboard import Dashboard
+from parcelstar.plans.plain_tables import PlainTables
 from parcelstar.plans.refresh import Deployment
 from parcelstar.session import new_folder
 from parcelstar.sources.csv_exports import open_exports
+from parcelstar.sources.raw import RawTables
 from parcelstar.warehouse.marts import Warehouse, open_marts
 from parcelstar.warehouse.orders import EXPORT_DATE
 
@@ -40,3 +42,11 @@ def full_refresh_from_files(
     deployment = Deployment(spark, root or new_folder(spark, "deployment"))
     deployment.refresh(open_exports(spark, data_dir), as_of)
     return deployment.state_summary()
+
+
+def publish_plain_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the raw tables and marts as `<table>.parquet` for other tools, and describe them."""
+    tables = PlainTables(spark, output_dir or new_folder(spark, "plain"))
+    return tables.publish(RawTables(spark, data_dir), open_marts(spark, data_dir)).describe()

@@ -31,6 +31,8 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # Without this a cached result keeps every shuffle partition, and writes a file for each.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A table has a folder for each month, and listing a few dozen is not worth a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     # Streams remember every order they have seen, which must not depend on heap size.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

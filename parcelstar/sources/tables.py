@@ -1,33 +1,29 @@
 """Stored Parquet tables that readers see either before or after a write, never in between.
 
 Every write goes to a new folder under `data`, and then an entry in `_commits` names the folders
-that make up the table. Files are never changed or removed, so a stopped job does no harm and a
-job can read the table that it is writing.
+that make up the table. Reading is a plain scan of those. Files are never changed or removed, so a
+stopped job does no harm and a job can read the table that it is writing.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
-from itertools import groupby, takewhile
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from parcelstar.functions.columns import is_true
-from parcelstar.operators.joins import join_matching_nulls
-from parcelstar.operators.relational import latest_per_key, union_all
+from parcelstar.functions.columns import is_among, named
 from parcelstar.session import map_concurrently, new_folder
 from parcelstar.sources.files import Folder, Journal
 
 log = logging.getLogger(__name__)
 
-# After this many upserts in a row, the next one merges their folders into its own.
-MAX_PENDING_UPSERTS = 16
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class MissingTableError(LookupError):
@@ -44,34 +40,24 @@ class Batch(NamedTuple):
     number: int
 
 
-@dataclass
-class _Write:
-    """One folder of a table, and which earlier rows it supersedes."""
+class Written(NamedTuple):
+    """Rows that a job has already written as Parquet. A table takes them by moving the folder."""
 
     folder: str
-    key: list[str] = field(default_factory=list)
-    partitions: list[str] = field(default_factory=list)
+    schema: StructType
 
 
 @dataclass
 class _Commit:
     version: int = 0
-    schema: dict = field(default_factory=dict)
+    schema: dict = field(default_factory=StructType().jsonValue)
     partition_by: str | None = None
-    writes: list[_Write] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
     def has(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.source, -1) >= batch.number
 
-    @property
-    def row_type(self) -> StructType:
-        return StructType.fromJson(self.schema)
-
-    @property
-    def columns(self) -> list[str]:
-        return self.row_type.names
-
 
 class Table:
     """A stored table. The writing methods return the table, so that `.read()` can follow."""
@@ -79,6 +65,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._data = Folder(spark, f"{self.path}/data")
         self._commits = Journal(spark, f"{self.path}/_commits")
 
     @classmethod
@@ -91,159 +78,112 @@ class Table:
         """The number of writes so far."""
         return self._latest().version
 
+    @property
+    def partition_by(self) -> str | None:
+        return self._existing().partition_by
+
     def exists(self) -> bool:
         return self.version > 0
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes don't change the returned frame."""
         commit = self._existing()
-        rows = None
-        for (key, partitions), writes in groupby(commit.writes, lambda w: (w.key, w.partitions)):
-            if key:
-                changes = self._scan_changes(commit, list(writes))
-                rows = join_matching_nulls(rows, changes.select(*key), key, "anti")
-                added = changes.where(~F.col("_removed"))
-            elif partitions:
-                rows = rows.where(~_in_partitions(commit, partitions))
-                added = self._scan(commit, list(writes)[-1:])
-            else:
-                added = self._scan(commit, list(writes))
-            added = added.select(*commit.columns)
-            rows = added if rows is None else rows.unionByName(added)
-        return rows
+        schema = StructType.fromJson(commit.schema)
+        options = {"basePath": self._data.path} if commit.partition_by and commit.folders else {}
+        rows = self.spark.read.schema(schema).options(**options).parquet(*self._locations(commit))
+        return rows.select(*map(named, schema.names))
 
     def create_if_missing(self, rows: DataFrame, *, partition_by: str | None = None) -> Table:
         """Start the table from `rows`, unless an earlier run already has."""
         return self if self.exists() else self.replace(rows, partition_by=partition_by)
 
     def replace(
-        self, rows: DataFrame, *, partition_by: str | None = None, batch: Batch | None = None
+        self,
+        rows: DataFrame | Written,
+        *,
+        partition_by: str | None = None,
+        batch: Batch | None = None,
     ) -> Table:
         """Make `rows` the whole table."""
-        commit = self._latest()
-        if not commit.has(batch):
-            commit.schema, commit.partition_by = rows.schema.jsonValue(), partition_by
-            commit.writes = [_Write(self._write_folder(rows, partition_by))]
-            self._commit(commit, batch)
-        return self
+        last = self._latest()
+        emptied = _Commit(last.version, partition_by=partition_by, batches=last.batches)
+        return self._add(rows, emptied, batch)
 
-    def append(self, rows: DataFrame, *, batch: Batch | None = None) -> Table:
-        """Add rows, creating the table if need be."""
-        commit = self._latest()
-        if not commit.writes:
-            return self.replace(rows, batch=batch)
-        if not commit.has(batch):
-            folder = self._write_folder(rows.select(*commit.columns), commit.partition_by)
-            commit.writes.append(_Write(folder))
-            self._commit(commit, batch)
-        return self
+    def append(self, rows: DataFrame | Written, *, batch: Batch | None = None) -> Table:
+        """Add rows, creating the table if need be. A column that one side lacks is null there."""
+        return self._add(rows, self._latest(), batch)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[object]) -> Table:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[object], *, batch: Batch | None = None
+    ) -> Table:
         """Replace the named partitions with their share of `rows`; other files stay untouched."""
         commit = self._existing()
         if commit.partition_by is None:
             raise ValueError(f"The table at {self.path} is not partitioned")
-        names = sorted({str(partition) for partition in partitions})
-        if names:
-            rows = rows.where(_in_partitions(commit, names)).select(*commit.columns)
-            folder = self._write_folder(rows, commit.partition_by)
-            commit.writes.append(_Write(folder, partitions=names))
-            self._commit(commit, None)
-        return self
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        *,
-        remove_if: Column | None = None,
-        batch: Batch | None = None,
-    ) -> Table:
-        """Insert or replace one row per key, or remove the key where `remove_if` holds.
-
-        Only the given rows are written, whatever the size of the table. `read` lays them over
-        the older rows until `compact` rewrites the table. Null is a key like any other.
-        """
-        commit, key = self._existing(), list(key)
-        if commit.has(batch):
+        if not partitions:
             return self
-        changes = rows.select(
-            *commit.columns,
-            (F.lit(False) if remove_if is None else is_true(remove_if)).alias("_removed"),
-            F.lit(commit.version + 1).cast("long").alias("_version"),
-        )
-        pending = list(takewhile(lambda write: write.key == key, reversed(commit.writes)))
-        if len(pending) >= MAX_PENDING_UPSERTS:
-            changes = changes.unionByName(self._scan_changes(commit, pending))
-            changes = latest_per_key(changes, key, ["_version"])
-            del commit.writes[-len(pending) :]
-        commit.writes.append(_Write(self._write_folder(changes, None), key=key))
-        self._commit(commit, batch)
-        return self
+        names = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        commit.folders = [f for f in commit.folders if unquote(f.rpartition("=")[2]) not in names]
+        share = rows.where(is_among(commit.partition_by, partitions))
+        return self._add(share.select(*StructType.fromJson(commit.schema).names), commit, batch)
 
     def compact(self) -> Table:
-        """Rewrite the table as one plain Parquet folder, which makes reading it cheaper."""
-        commit = self._existing()
-        if len(commit.writes) > 1:
-            rows = self.read() if commit.partition_by else self.read().hint("rebalance")
-            self.replace(rows, partition_by=commit.partition_by)
-        return self
+        """Rewrite a table that many appends have left with small files."""
+        rows = self.read() if self.partition_by else self.read().hint("rebalance")
+        return self.replace(rows, partition_by=self.partition_by)
 
     def folders(self) -> list[str]:
-        """The folders in use. After `replace` or `compact` it is one that any tool can read."""
-        return [self._location(write.folder) for write in self._existing().writes]
+        """The folders in use: one for each append, or for each partition of it."""
+        return self._locations(self._existing())
 
     def obsolete_folders(self) -> list[str]:
-        """Folders of replaced versions and of stopped writes, for a retention job to remove.
+        """Folders of replaced rows and of stopped writes, for a retention job to remove.
 
         A write that is still running shows up here too, so ask only while none is.
         """
-        written = map(self._location, Folder(self.spark, f"{self.path}/data").names("*"))
-        return sorted(set(written) - set(self.folders()))
+        commit = self._existing()
+        written = (part for write in self._data.names("*") for part in self._parts(write, commit))
+        return [f"{self._data.path}/{part}" for part in written if part not in commit.folders]
 
     def _latest(self) -> _Commit:
-        commit = _Commit(**self._commits.latest()[1])
-        commit.writes = [_Write(**write) for write in commit.writes]
-        return commit
+        return _Commit(**self._commits.latest()[1])
 
     def _existing(self) -> _Commit:
         commit = self._latest()
-        if not commit.writes:
+        if not commit.version:
             raise MissingTableError(f"No table has been written at {self.path}")
         return commit
 
-    def _commit(self, commit: _Commit, batch: Batch | None) -> None:
+    def _add(self, rows: DataFrame | Written, commit: _Commit, batch: Batch | None) -> Table:
+        if commit.has(batch):
+            return self
+        # Named like a partition, a write lets Spark find the real ones below it in a single scan.
+        write = f"write=w{uuid.uuid4().hex}"
+        if isinstance(rows, Written):
+            Folder(self.spark, rows.folder).move_to(f"{self._data.path}/{write}")
+        else:
+            # Rebalancing gives a small partition one file and spreads a large one over tasks.
+            spread = rows.hint("rebalance", commit.partition_by) if commit.partition_by else rows
+            spread.write.parquet(f"{self._data.path}/{write}", partitionBy=commit.partition_by)
+
+        known = StructType.fromJson(commit.schema)
+        columns = [*known, *(column for column in rows.schema if column.name not in known.names)]
+        commit.schema = StructType(columns).jsonValue()
+        commit.folders += self._parts(write, commit)
         commit.version += 1
         if batch is not None:
             commit.batches[batch.source] = batch.number
         self._commits.write(commit.version, asdict(commit))
         log.info("Wrote version %d of %s", commit.version, self.path)
+        return self
 
-    def _location(self, folder: str) -> str:
-        return f"{self.path}/data/{folder}"
+    def _parts(self, write: str, commit: _Commit) -> list[str]:
+        if commit.partition_by is None:
+            return [write]
+        return [f"{write}/{name}" for name in self._data.names(f"{write}/*=*")]
 
-    def _write_folder(self, rows: DataFrame, partition_by: str | None) -> str:
-        folder = uuid.uuid4().hex
-        if partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over tasks.
-            rows = rows.hint("rebalance", partition_by)
-        rows.write.parquet(self._location(folder), partitionBy=partition_by)
-        return folder
-
-    def _scan(self, commit: _Commit, writes: list[_Write]) -> DataFrame:
-        reader = self.spark.read.schema(commit.row_type)
-        locations = [self._location(write.folder) for write in writes]
-        if commit.partition_by:
-            return union_all(map(reader.parquet, locations))
-        return reader.parquet(*locations)
-
-    def _scan_changes(self, commit: _Commit, writes: list[_Write]) -> DataFrame:
-        schema = commit.row_type.add("_removed", "boolean").add("_version", "long")
-        locations = [self._location(write.folder) for write in writes]
-        changes = self.spark.read.schema(schema).parquet(*locations)
-        if len(writes) == 1:
-            return changes
-        return latest_per_key(changes, writes[0].key, ["_version"])
+    def _locations(self, commit: _Commit) -> list[str]:
+        return [f"{self._data.path}/{folder}" for folder in commit.folders]
 
 
 def store_tables(root: str | None, frames: Mapping[str, DataFrame]) -> dict[str, Table]:
@@ -252,7 +192,3 @@ def store_tables(root: str | None, frames: Mapping[str, DataFrame]) -> dict[str,
     tables = {name: Table.at(spark, root, name) for name in frames}
     map_concurrently(spark, lambda name: tables[name].replace(frames[name]), frames)
     return tables
-
-
-def _in_partitions(commit: _Commit, names: list[str]) -> Column:
-    return is_true(F.col(commit.partition_by).cast("string").isin(names))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from parcelstar.changes.merging import merge_changes, touched_partitions
 from parcelstar.changes.orders import update_status
-from parcelstar.functions.times import utc_hour, utc_hours_between
-from parcelstar.operators.joins import prefiltered
+from parcelstar.functions.times import month_of, utc_date, utc_hour, utc_hours_between
 from parcelstar.session import cached
 from parcelstar.sources.tables import Batch
 from parcelstar.streaming.job import StreamJob, first_arrivals
@@ -18,6 +18,7 @@ from parcelstar.streaming.job import StreamJob, first_arrivals
 HOURLY_ACTIVITY = "hourly_activity"
 LATE_UPDATES = "late_updates"
 TRANSIT_TIMES = "transit_times"
+SHIPPING_MONTH = "shipping_month"
 
 _HOUR = timedelta(hours=1)
 
@@ -64,47 +65,37 @@ def follow_transit_times(
 ) -> StreamingQuery:
     """Keep each order's first shipment and its delivery in the job's table `TRANSIT_TIMES`.
 
-    An earlier shipment can arrive at any time and change which delivery fits. So all shipments and
-    deliveries are logged, and the pairs of the orders that a batch touches are worked out anew.
+    An earlier shipment can arrive at any time and change which delivery fits. So the state store
+    keeps an order's distinct delivery times beside its first shipment, and no log is read. The
+    table is partitioned by `SHIPPING_MONTH`, and a batch rewrites only the months that it touches.
     """
-    milestones = updates.where(
-        ~F.col("is_deleted") & F.col("order_status").isin("shipped", "delivered")
-    ).select("order_id", "order_status", "updated_at")
-    log = job.table("milestones").create_if_missing(job.no_rows(milestones))
-    pairs = job.table(TRANSIT_TIMES).create_if_missing(
-        _with_delivery(_first_shipments(log.read()), log.read(), longest_transit)
+    shipped_at, delivered_at = (
+        F.when(F.col("order_status") == status, F.col("updated_at"))
+        for status in ("shipped", "delivered")
     )
 
-    def write(rows: DataFrame, batch: Batch) -> None:
-        log.append(rows, batch=batch)
-        touched = rows.select("order_id").distinct()
-        history = prefiltered(log.read(), touched, "order_id")
-        # Rebalanced, the shipments are shuffled for the join, in which a hot order can be split.
-        shipped = _first_shipments(history).join(touched, "order_id").hint("rebalance")
-        with cached(shipped) as shipments:
-            revised = _with_delivery(shipments, history, longest_transit)
-            pairs.upsert(revised, ["order_id"], batch=batch)
-
-    return job.for_new_rows(milestones, write)
-
+    def fits(delivery: Column) -> Column:
+        return utc_hours_between("shipped_at", delivery).between(0, longest_transit / _HOUR)
 
-def _first_shipments(milestones: DataFrame) -> DataFrame:
-    return (
-        milestones.where(F.col("order_status") == "shipped")
+    pairs = (
+        updates.where(~F.col("is_deleted") & F.col("order_status").isin("shipped", "delivered"))
         .groupBy("order_id")
-        .agg(F.min("updated_at").alias("shipped_at"))
+        .agg(
+            F.min(shipped_at).alias("shipped_at"),
+            F.collect_set(delivered_at).alias("deliveries"),
+            F.collect_set(month_of(utc_date(shipped_at))).alias("months"),
+        )
+        .where(F.isnotnull("shipped_at"))
+        .withColumn("delivered_at", F.array_min(F.filter("deliveries", fits)))
+        .withColumn("transit_hours", utc_hours_between("shipped_at", "delivered_at"))
+        .withColumn(SHIPPING_MONTH, month_of(utc_date("shipped_at")))
+        .drop("deliveries")
     )
+    table = job.table(TRANSIT_TIMES)
+    table.create_if_missing(job.no_rows(pairs).drop("months"), partition_by=SHIPPING_MONTH)
 
+    def write(changed: DataFrame, batch: Batch) -> None:
+        months = touched_partitions(changed, "months")
+        merge_changes(table, changed, "order_id", partitions=months, batch=batch)
 
-def _with_delivery(
-    shipments: DataFrame, milestones: DataFrame, longest_transit: timedelta
-) -> DataFrame:
-    """Add the first delivery within `longest_transit` of each shipment, and the hours until it."""
-    hours = utc_hours_between("shipped_at", "updated_at")
-    fits = (F.col("order_status") == "delivered") & hours.between(0, longest_transit / _HOUR)
-    return (
-        milestones.join(shipments, "order_id")
-        .groupBy("order_id", "shipped_at")
-        .agg(F.min(F.when(fits, F.col("updated_at"))).alias("delivered_at"))
-        .withColumn("transit_hours", utc_hours_between("shipped_at", "delivered_at"))
-    )
+    return job.for_changed_keys(pairs, write)

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from parcelstar.changes.merging import merge_changes
 from parcelstar.functions.times import utc_date
-from parcelstar.ingest.load import QUARANTINE, output_rows
-from parcelstar.ingest.records import checked_records
-from parcelstar.ml.models import Model
+from parcelstar.ingest.checked import checked_records
+from parcelstar.ingest.load import QUARANTINE
+from parcelstar.ml.models import Model, ModelStore
 from parcelstar.ml.serving import answer_requests
 from parcelstar.operators.relational import small_frame, union_all
 from parcelstar.session import map_concurrently
 from parcelstar.sources.csv_exports import CsvExports
+from parcelstar.sources.files import Journal
 from parcelstar.sources.schemas import RAW_SCHEMAS
 from parcelstar.sources.tables import Batch
 from parcelstar.streaming.job import StreamJob, first_arrivals
@@ -34,16 +36,18 @@ def follow_exports(
     files, or `CsvFiles.arrived` for the stream `CsvFiles.arrivals`. A file is listed in
     `LOADED_FILES` once all its records are stored.
     """
+    tables = {name: job.table(name) for name in (*RAW_SCHEMAS, QUARANTINE, LOADED_FILES)}
 
     def write(rows: DataFrame, batch: Batch) -> None:
         exports = open_files(rows)
-        with checked_records(exports) as records:
+        with checked_records(exports, beside=job.root) as records:
+            tables[QUARANTINE].append(records.rejected(), batch=batch)
             map_concurrently(
                 job.spark,
-                lambda name: job.table(name).append(output_rows(records, name), batch=batch),
-                [*RAW_SCHEMAS, QUARANTINE],
+                lambda name: tables[name].append(records.hand_over(name), batch=batch),
+                [n for n in RAW_SCHEMAS if records.counts[n].headers or not tables[n].exists()],
             )
-        job.table(LOADED_FILES).append(exports.files(), batch=batch)
+        tables[LOADED_FILES].append(exports.files(), batch=batch)
 
     return job.for_new_rows(arrivals, write)
 
@@ -84,11 +88,24 @@ def follow_zip_centroids(job: StreamJob, points: DataFrame) -> StreamingQuery:
     table = job.table(ZIP_CENTROIDS).create_if_missing(job.no_rows(centroids))
 
     def write(changed: DataFrame, batch: Batch) -> None:
-        table.upsert(changed, ["zip_code"], batch=batch)
+        merge_changes(table, changed, "zip_code", batch=batch)
 
     return job.for_changed_keys(centroids, write)
 
 
+def pinned_model(job: StreamJob, first_store: Callable[[], ModelStore]) -> Model:
+    """The model that was live in a store at the job's first start, whatever is live there now.
+
+    Equal requests thus get equal answers across restarts. To move on, start a job in a new folder.
+    """
+    pins = Journal(job.spark, f"{job.root}/_model")
+    if not pins.latest()[0]:
+        store = first_store()
+        pins.append({"store": store.root, "version": store.live_version()})
+    _, pin = pins.latest()
+    return ModelStore(job.spark, pin["store"]).load(pin["version"])
+
+
 def follow_requests(job: StreamJob, requests: DataFrame, model: Model) -> StreamingQuery:
     """Append one answer or refusal per request, however often it comes, to the table `ANSWERS`."""
     answers = job.table(ANSWERS).create_if_missing(answer_requests(job.no_rows(requests), model))

@@ -42,6 +42,11 @@ class StreamJob:
         columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in like.schema)
         return self.spark.range(0).select(*columns).limit(0)
 
+    def opening_stream(self, name: str, rows: DataFrame) -> DataFrame:
+        """A stream that brings `rows`, as they are at the job's first start, in its first batch."""
+        table = self.table(name).create_if_missing(rows)
+        return self.spark.readStream.schema(table.read().schema).parquet(*table.folders())
+
     def for_new_rows(self, stream: DataFrame, write: BatchWriter) -> StreamingQuery:
         """Start the stream, calling `write` with the rows of every micro-batch.
 

@@ -2,6 +2,7 @@
 
 Spark's state store keeps the deciding update of every order that the feed has named, and passes
 it on whenever a batch touches the order. No update is too late, and an old one changes nothing.
+Where a job needs more about an order, that is in the state too, so a batch searches no history.
 """
 
 from __future__ import annotations
@@ -11,15 +12,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelstar.changes.facts import fact_revisions
-from parcelstar.changes.orders import deciding_updates
-from parcelstar.functions.columns import is_true
+from parcelstar.changes.merging import merge_changes, touched_partitions
+from parcelstar.changes.orders import VERSION, deciding_updates
+from parcelstar.functions.columns import is_among, is_true
 from parcelstar.functions.times import utc_date, utc_instant
 from parcelstar.operators.relational import union_all
 from parcelstar.reports.lateness import LATE_COUNTS, late_counts, summed_by_state, with_late_pct
 from parcelstar.session import cached
+from parcelstar.sources.schemas import ORDER_COLUMNS
 from parcelstar.sources.tables import Batch, Table
 from parcelstar.streaming.job import StreamJob
-from parcelstar.warehouse.orders import delivered_orders, is_open, with_timeline
+from parcelstar.warehouse.marts import FACT_PARTITION
+from parcelstar.warehouse.orders import (
+    delivered_orders,
+    is_open,
+    item_totals,
+    with_purchase_month,
+    with_timeline,
+)
 from parcelstar.warehouse.star import with_customer
 
 LATE_BY_STATE = "late_by_state"
@@ -29,13 +39,47 @@ OVERDUE_ORDERS = "overdue_orders"
 def follow_fact_orders(
     job: StreamJob, updates: DataFrame, fact: Table, order_items: DataFrame
 ) -> StreamingQuery:
-    """Insert, update and delete in the stored `fact` table as updates arrive."""
+    """Insert, update and delete in the stored `fact` table as updates arrive.
+
+    The lines are totalled once, at the first start. A batch reads and writes only the months of
+    the orders that it changes.
+    """
 
     def write(changed: DataFrame, batch: Batch) -> None:
-        revisions = fact_revisions(changed, order_items)
-        fact.upsert(revisions, ["order_id"], remove_if=~F.col("is_fact"), batch=batch)
+        merge_changes(
+            fact,
+            fact_revisions(changed),
+            "order_id",
+            partitions=touched_partitions(changed, "months"),
+            remove_if=~F.col("is_fact"),
+            batch=batch,
+        )
 
-    return job.for_changed_keys(deciding_updates(updates), write)
+    places = fact.read().select("order_id", FACT_PARTITION)
+    known = places.join(item_totals(order_items), "order_id", "full")
+    return job.for_changed_keys(_changed_orders(job, updates, known), write)
+
+
+def _changed_orders(job: StreamJob, updates: DataFrame, known: DataFrame) -> DataFrame:
+    """The `deciding_updates`, with every purchase month that the order has had as `months`.
+
+    `known` has a row per order with its month at the start. Any further columns are passed on.
+    """
+    latest = F.struct(*VERSION, "is_deleted", *ORDER_COLUMNS[1:]).alias("latest")
+    events = with_purchase_month(updates).select("order_id", FACT_PARTITION, latest)
+    opening = job.opening_stream("orders_at_start", known)
+    further = [name for name in known.columns if name not in ("order_id", FACT_PARTITION)]
+    return (
+        events.unionByName(opening, allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(
+            # Within a struct, a null month is collected too.
+            F.collect_set(F.struct(FACT_PARTITION))[FACT_PARTITION].alias("months"),
+            *(F.max(name).alias(name) for name in ("latest", *further)),
+        )
+        .where(F.isnotnull("latest"))
+        .select("order_id", "latest.*", "months", *further)
+    )
 
 
 def follow_late_rates(
@@ -43,31 +87,37 @@ def follow_late_rates(
 ) -> StreamingQuery:
     """Keep the job's table `LATE_BY_STATE` current, starting from `first_orders`.
 
-    A ledger records how each order is counted at present. A batch takes its orders' old entries
-    out of the report and puts their new ones in, so the report is never recounted.
+    A ledger records how each order is counted at present, by purchase month. A batch takes its
+    orders' old entries out of the report and puts their new ones in, so the report is never
+    recounted and the ledger's other months are not read.
     """
 
     def entries(orders: DataFrame) -> DataFrame:
         counted = with_customer(delivered_orders(orders), dim_customers, "customer_state")
-        return counted.select("order_id", "customer_state", "is_late_delivery")
+        return counted.select("order_id", "customer_state", "is_late_delivery", FACT_PARTITION)
 
-    ledger = job.table("counted_orders").create_if_missing(entries(first_orders))
+    ledger = job.table("counted_orders")
+    ledger.create_if_missing(entries(first_orders), partition_by=FACT_PARTITION)
     report = job.table(LATE_BY_STATE).create_if_missing(with_late_pct(late_counts(ledger.read())))
 
     def write(changed: DataFrame, batch: Batch) -> None:
-        touched = changed.select("order_id")
-        old = ledger.read().join(touched, "order_id", "semi")
+        touched, months = changed.select("order_id"), touched_partitions(changed, "months")
+        in_months = ledger.read().where(is_among(FACT_PARTITION, months))
+        old = in_months.join(touched, "order_id", "semi")
         with cached(entries(changed.where(~F.col("is_deleted")))) as new:
             # The report goes first: it needs the ledger as it was, also when the batch is repeated.
             report.replace(_revised_report(report.read(), old, new), batch=batch)
-            ledger.upsert(
+            merge_changes(
+                ledger,
                 touched.join(new, "order_id", "left"),
-                ["order_id"],
+                "order_id",
+                partitions=months,
                 remove_if=F.isnull("is_late_delivery"),
                 batch=batch,
             )
 
-    return job.for_changed_keys(deciding_updates(updates), write)
+    known = ledger.read().select("order_id", FACT_PARTITION)
+    return job.for_changed_keys(_changed_orders(job, updates, known), write)
 
 
 def _revised_report(report: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -97,7 +147,7 @@ def follow_overdue_orders(
 
     def write(changed: DataFrame, batch: Batch) -> None:
         is_settled = F.col("is_deleted") | ~is_awaited
-        awaited.upsert(promises(changed), ["order_id"], remove_if=is_settled, batch=batch)
+        merge_changes(awaited, promises(changed), "order_id", remove_if=is_settled, batch=batch)
         times = changed.select(F.unix_micros("updated_at").alias("micros"))
         if clock.exists():
             times = times.union(clock.read())

@@ -10,7 +10,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelstar.ml.queries import live_model
+from parcelstar.ml.models import ModelStore
+from parcelstar.ml.queries import train_delivery_model
 from parcelstar.sources.csv_exports import LandingTable
 from parcelstar.sources.raw import RawTables
 from parcelstar.streaming import activity, arrivals, orders
@@ -85,7 +86,7 @@ def stream_transit_times(
     activity.follow_transit_times(
         job, raw.stream("order_updates"), timedelta(days=longest_transit_days)
     ).awaitTermination()
-    return job.table(activity.TRANSIT_TIMES).read()
+    return job.table(activity.TRANSIT_TIMES).read().drop(activity.SHIPPING_MONTH)
 
 
 def stream_zip_centroids(
@@ -101,9 +102,20 @@ def stream_zip_centroids(
 def stream_predict_requests(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, job_dir: str | None = None
 ) -> DataFrame:
-    """One answer per request from the live model, which is trained first without a `model_dir`."""
+    """One answer per request, from the model that was live when the job first started.
+
+    Without a `model_dir` one is trained then, and kept with the job.
+    """
+    job = StreamJob.at(spark, job_dir)
+
+    def first_store() -> ModelStore:
+        store = ModelStore(spark, model_dir or f"{job.root}/models")
+        if model_dir is None:
+            train_delivery_model(spark, data_dir, store.root)
+        return store
+
     requests = RawTables(spark, data_dir).stream("prediction_requests")
-    job, model = StreamJob.at(spark, job_dir), live_model(spark, data_dir, model_dir)
+    model = arrivals.pinned_model(job, first_store)
     arrivals.follow_requests(job, requests, model).awaitTermination()
     answers = job.table(arrivals.ANSWERS).read()
     return answers.select("request_id", "requested_at", "status", "predicted_days")

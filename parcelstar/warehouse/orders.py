@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.functions.columns import is_true
 from parcelstar.functions.money import money_sum
-from parcelstar.functions.times import month_of, read_time
+from parcelstar.functions.times import month_of, read_date, read_time
 from parcelstar.operators.joins import prefiltered
 from parcelstar.operators.relational import aggregate_to_rows
 
@@ -64,6 +64,11 @@ def with_timeline(orders: DataFrame) -> DataFrame:
     )
 
 
+def with_purchase_month(orders: DataFrame) -> DataFrame:
+    """Add just the `purchase_month` of `with_timeline`."""
+    return orders.withColumn("purchase_month", month_of(read_date("order_purchase_timestamp")))
+
+
 def is_delivered() -> Column:
     """Whether an order with its timeline belongs in the fact table."""
     return (F.col("order_status") == "delivered") & F.isnotnull("delivered_at")
@@ -93,7 +98,7 @@ def item_totals(order_items: DataFrame) -> DataFrame:
 
 
 def with_item_totals(some_orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Add `item_totals` to some orders. If they are few, only their own lines are totalled."""
+    """Add `item_totals` to some orders. Only their own lines are totalled."""
     lines = prefiltered(order_items, some_orders, "order_id")
     return some_orders.join(item_totals(lines), "order_id", "left")
 

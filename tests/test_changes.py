@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 
 from parcelstar.changes import queries
@@ -59,10 +61,29 @@ def test_a_fact_merge_that_stops_after_logging_is_completed_once(spark, odd_dir,
 
     assert queries.merge_fact_orders(spark, odd_dir, warehouse.root).isEmpty()
     assert_as_defined(warehouse["fact_orders"], "merged_fact_orders", odd_dir)
-    change_log = warehouse["fact_order_changes"].drop("change_set")
+    change_log = warehouse["fact_order_changes"].drop("change_set", "months")
     assert_as_defined(change_log, "fact_order_changes", odd_dir)
 
 
+def test_the_fact_table_equals_a_rebuild_after_the_feed_came_in_shuffled_pieces(
+    spark, tmp_path, odd_tables, warehouse
+):
+    feed = Random(0).sample(odd_tables["order_updates"], len(odd_tables["order_updates"]))
+    pieces = [feed[0::3], feed[1::3], feed[2::3]]
+    moved = {"order_purchase_timestamp": "2015-05-05 10:00:00"}
+    deletion = update(-1, "2019-01-09", "gone", is_deleted=True)
+    pieces[0] += [deletion, update(-2, "2019-01-03", "moved")]
+    pieces[1] += [update(-3, "2019-01-02", "gone"), update(-4, "2019-01-04", "moved", **moved)]
+
+    def tables_with(name: str, updates: list[dict]) -> str:
+        return write_tables(tmp_path / name, **(odd_tables | {"order_updates": updates}))
+
+    for number, piece in enumerate(pieces):
+        queries.merge_fact_orders(spark, tables_with(f"piece{number}", piece), warehouse.root)
+    whole_dir = tables_with("whole", [row for piece in pieces for row in piece])
+    assert_as_defined(warehouse["fact_orders"], "merged_fact_orders", whole_dir)
+
+
 def test_a_repeated_backfill_gives_the_same_table(spark, odd_dir, warehouse):
     queries.backfill_fact_months(spark, odd_dir, warehouse_dir=warehouse.root)
     after_first = warehouse["fact_orders"]
@@ -90,3 +111,7 @@ def test_product_files_may_come_out_of_order_and_twice(
     queries.product_history(spark, early_dir, warehouse.root)
     history = queries.product_history(spark, odd_dir, warehouse.root)
     assert_as_defined(history, "product_history", odd_dir)
+
+    states = warehouse["product_states"].count()
+    assert_same(queries.product_history(spark, odd_dir, warehouse.root), history)
+    assert warehouse["product_states"].count() == states

@@ -4,13 +4,22 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
+from parcelstar.plans.queries import full_refresh_from_files, publish_plain_tables
 from parcelstar.plans.refresh import Deployment
 from parcelstar.sources.csv_exports import LandingTable
 from parcelstar.sources.raw import RawTables
 from parcelstar.sources.tables import MissingTableError
-from tests.support import FEW_TREES, Stopped, assert_as_defined, stopping_before_commit
+from tests.support import (
+    FEW_TREES,
+    Stopped,
+    assert_as_defined,
+    assert_same,
+    stopping_before_commit,
+    write_tables,
+)
 
 AS_OF = date(2019, 1, 1)
 
@@ -43,3 +52,23 @@ def test_a_half_done_load_of_other_files_voids_the_earlier_progress(spark, tmp_p
     for files, stop in attempts:
         with stopping_before_commit(stop), pytest.raises(Stopped):
             deployment.refresh(LandingTable(files), AS_OF)
+
+
+def test_the_whole_chain_with_its_standard_settings(spark, sample):
+    assert_as_defined(full_refresh_from_files(spark, sample), "state_summary_from_files", sample)
+
+
+def test_a_plain_reader_finds_the_latest_tables_at_the_same_paths(spark, tmp_path, odd_dir):
+    root = tmp_path / "plain"
+    for data_dir in (write_tables(tmp_path / "empty"), odd_dir):
+        report = publish_plain_tables(spark, data_dir, str(root)).collect()
+        assert len(report) == 13
+        for name, path, column_names, row_count, null_fields in report:
+            table = pq.read_table(root / path)
+            assert column_names == ",".join(sorted(table.column_names))
+            assert row_count == table.num_rows
+            assert null_fields == sum(column.null_count for column in table.columns)
+            if name.startswith("raw_"):
+                assert_same(table, pq.read_table(f"{data_dir}/{name}.parquet"))
+            else:
+                assert_as_defined(table, name, data_dir)

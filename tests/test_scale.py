@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import re
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelstar.changes.queries import merge_fact_orders
 from parcelstar.customers.queries import rfm_scores
 from parcelstar.ingest.queries import ingest_review_text
+from parcelstar.ml.features import complete_orders
 from parcelstar.operators.joins import with_known_size
-from parcelstar.reports.queries import late_by_state
+from parcelstar.reports.queries import late_by_state, shipping_lanes
 from parcelstar.warehouse.marts import FACT_PARTITION, Warehouse, open_marts
-from tests.support import settings
+from tests.support import Feed, order, settings, update, write_tables
 
 # Thresholds at which Spark treats the test's rows as it would treat terabytes.
 AS_IF_LARGE = {
@@ -67,6 +70,45 @@ def test_a_month_of_the_stored_fact_table_is_read_alone(spark, odd_dir, tmp_path
     assert re.search(r"PartitionFilters: .*2018-10-01", plan)
 
 
+def test_a_merge_rewrites_only_its_months_and_leaves_a_plain_scan(spark, tmp_path, plan_of):
+    orders = [order(f"o{n}", order_purchase_timestamp=f"2018-0{n}-01 09:00:00") for n in (1, 2, 3)]
+    moved = update(1, "2019-01-01", "o3", order_purchase_timestamp="2018-04-01 09:00:00")
+    data_dir = write_tables(tmp_path / "data", raw_orders=orders, order_updates=[moved])
+    fact = Warehouse(spark, str(tmp_path)).store("fact_orders", open_marts(spark, data_dir))
+    january, february, _ = fact.folders()
+
+    merge_fact_orders(spark, data_dir, str(tmp_path))
+    assert fact.folders()[:-1] == [january, february] and fact.folders()[-1].endswith("2018-04-01")
+    plan = plan_of(fact.read())
+    assert "Join" not in plan and "Union" not in plan and shuffles(plan) == 0
+
+
+def test_the_joins_to_a_hot_customer_product_and_seller_are_split(spark, tmp_path, plan_of):
+    orders = {uuid4().hex: "hot" if number % 3 == 0 else str(number) for number in range(6_000)}
+    keys, line = set(orders.values()), {"order_item_id": 1, "price": 9.0}
+    others = {
+        "raw_order_items": [
+            line | {"order_id": name, "product_id": key, "seller_id": key, "freight_value": n / 100}
+            for n, (name, key) in enumerate(orders.items())
+        ],
+        "raw_customers": [{"customer_id": key, "customer_state": "SP"} for key in keys],
+        "raw_products": [{"product_id": key, "product_weight_g": 5.0} for key in keys],
+        "raw_sellers": [{"seller_id": key, "seller_state": "RJ"} for key in keys],
+        "raw_geolocations": [],
+        "raw_category_translation": [],
+    }
+    files = Feed(tmp_path, "raw_orders", others)
+    for start in range(4):
+        files.send(order(name, customer_id=orders[name]) for name in list(orders)[start::4])
+    data_dir = files.data_dir
+    with settings(spark, AS_IF_LARGE):
+        features = complete_orders(open_marts(spark, data_dir))
+        lanes = shipping_lanes(spark, data_dir)
+        assert (len(features.collect()), len(lanes.collect())) == (6_000, 1)
+        for rows in (features, lanes):
+            assert len(re.findall(r"^\(\d+\) SortMergeJoin\(skew=true", plan_of(rows), re.M)) >= 2
+
+
 def test_a_small_load_on_a_large_cluster_writes_few_files(spark, odd_dir, tmp_path):
     with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
         ingest_review_text(spark, odd_dir, str(tmp_path))

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from itertools import permutations
+from dataclasses import replace
+from itertools import permutations, product
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from parcelstar.ml import queries
-from parcelstar.ml.explanation import CONTRIBUTIONS, explain_requests, typical_orders
+from parcelstar.ml.estimators import fit_candidates, fit_linear
+from parcelstar.ml.explanation import CONTRIBUTIONS, explain_requests
 from parcelstar.ml.features import MODEL_INPUTS, TARGET
 from parcelstar.ml.models import MissingModelError, Model, ModelStore, with_prediction
-from parcelstar.ml.promises import LONGEST_PROMISE_DAYS
+from parcelstar.ml.promises import fit_promise
 from parcelstar.ml.serving import RefusedRequestError, answer_question, answer_requests
-from parcelstar.operators.relational import small_frame
 from parcelstar.streaming.queries import stream_predict_requests
 from parcelstar.warehouse.orders import OPEN_STATUSES
 from tests.support import (
+    FEW_TREES,
     Feed,
     assert_same,
     defined,
@@ -70,6 +72,9 @@ def test_the_grid_holds_the_answers_to_single_questions(
     known = grid[list(usual_labels)].isin(model_rows(sample).to_dict("list")).all(axis=1)
     assert len(grid) == defined("predictor_picklists", sample).picklist.value_counts().prod()
     assert (grid.scored == known).all()
+    by_state = model_rows(sample).query("split == 'train'").groupby("customer_state")[TARGET]
+    means = by_state.mean()[by_state.size() >= 10]
+    assert grid.predicted_days.corr(grid.customer_state.map(means)) >= 0.5
 
     days = grid.set_index(list(usual_labels)).predicted_days[tuple(usual_labels.values())]
     assert answer_question(model, **usual_labels) == round(days)
@@ -104,45 +109,52 @@ def test_forecasts_are_checked_against_later_deliveries(spark, trained, sample):
         assert row.rmse == pytest.approx(rmse(own.predicted_days - own[TARGET]))
 
 
-def test_the_stream_answers_each_request_once_like_the_batch(spark, trained, sample, tmp_path):
+def test_the_stream_answers_each_request_once_and_keeps_its_model_across_restarts(
+    spark, trained, model, training_data, sample, tmp_path
+):
     requests = spark.read.parquet(f"{sample}/prediction_requests.parquet").toArrow().to_pylist()
-    feed, model_dir = Feed(tmp_path / "data", "prediction_requests"), trained.store.root
+    feed, store = Feed(tmp_path / "data", "prediction_requests"), ModelStore.at(spark, None)
 
     def catch_up():
-        return stream_predict_requests(spark, feed.data_dir, model_dir, str(tmp_path))
+        return stream_predict_requests(spark, feed.data_dir, store.root, str(tmp_path))
 
+    store.publish(model)
     feed.send(requests[::2])
     catch_up()
+    store.publish(Model("another", fit_linear(training_data.train), training_data.codes))
     feed.send(requests)
     with stopping_before_commit("answers"), pytest.raises(StreamingQueryException):
         catch_up()
-    batch = queries.predict_delivery_days(spark, sample, model_dir)
+    batch = queries.predict_delivery_days(spark, sample, trained.store.root)
     assert_same(catch_up().drop("requested_at"), batch.drop("whole_days"))
 
 
-def test_contributions_are_the_mean_over_all_orders_of_switching(
-    spark, model, training_data, usual_labels
+def test_contributions_are_the_mean_over_all_train_orders_and_sequences_of_switching(
+    spark, training_data, usual_labels
 ):
     asked = {"request_id": 1, "weight_g": 9_000.0, "total_freight": 70.0} | usual_labels
-    request = frame(spark, "prediction_requests", [asked])
-    answer = answer_requests(request, model).first()
-    typical = typical_orders(model, training_data.train, count=3)
-
-    def days(mixtures: list[dict]) -> np.ndarray:
-        columns = ", ".join(f"{name} double" for name in MODEL_INPUTS)
-        rows = small_frame(spark, ([mix[n] for n in MODEL_INPUTS] for mix in mixtures), columns)
-        return with_prediction(rows, model.pipeline, "days").toPandas().days.to_numpy()
-
-    explained = explain_requests(request, model, typical).first()
-    assert explained.predicted_days == pytest.approx(answer.predicted_days)
-    for feature, contribution in CONTRIBUTIONS.items():
-        before = [
-            start.asDict() | {name: answer[name] for name in sequence[: sequence.index(feature)]}
-            for start in typical
-            for sequence in permutations(MODEL_INPUTS)
-        ]
-        after = [mixture | {feature: answer[feature]} for mixture in before]
-        assert explained[contribution] == pytest.approx((days(after) - days(before)).mean())
+    request, train = frame(spark, "prediction_requests", [asked]), training_data.train
+    orders = train.select(*MODEL_INPUTS).toPandas().astype(float)
+    choices = product(*([(), (name,)] for name in MODEL_INPUTS))
+    feature_sets = [frozenset().union(*choice) for choice in choices]
+
+    for name, pipeline in fit_candidates(train, FEW_TREES).items():
+        model = Model(name, pipeline, training_data.codes)
+        answer = answer_requests(request, model).first()
+        mixtures = pd.concat(
+            orders.assign(number=number, **{own: float(answer[own]) for own in switched})
+            for number, switched in enumerate(feature_sets)
+        )
+        predicted = with_prediction(spark.createDataFrame(mixtures), pipeline, "days").toPandas()
+        days = dict(zip(feature_sets, predicted.groupby("number").days.mean()))
+
+        explained = explain_requests(request, model, train).first()
+        assert explained.predicted_days == pytest.approx(answer.predicted_days)
+        assert explained.typical_days == pytest.approx(days[frozenset()])
+        for feature, contribution in CONTRIBUTIONS.items():
+            before = [frozenset(s[: s.index(feature)]) for s in permutations(MODEL_INPUTS)]
+            changes = [days[switched | {feature}] - days[switched] for switched in before]
+            assert explained[contribution] == pytest.approx(np.mean(changes), abs=1e-9)
 
 
 def test_every_accepted_request_is_explained_in_full(spark, trained, sample):
@@ -186,5 +198,10 @@ def test_promises_are_kept_nine_times_in_ten_and_beat_one_for_all(
     saved = store.section("delivery_promise").load()
     assert not store.has_live_model()
     assert_same(saved.predict(training_data.test, "promised_days").select(result.columns), result)
-    absurd = training_data.test.withColumns({"weight_g": F.lit(0.0), "total_freight": F.lit(1e99)})
-    assert saved.predict(absurd, "days").toPandas().days.between(0, LONGEST_PROMISE_DAYS).all()
+
+
+def test_an_absurd_parcel_gets_no_promise(spark, training_data):
+    slow = F.floor(F.exp(F.log1p(F.abs("total_freight")) ** 2 / 4))
+    model = fit_promise(replace(training_data, rows=training_data.rows.withColumn(TARGET, slow)))
+    with pytest.raises(SparkRuntimeException, match="No promise fits"):
+        model.predict(training_data.test.withColumn("total_freight", F.lit(1e99))).collect()

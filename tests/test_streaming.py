@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,7 +20,8 @@ from parcelstar.streaming.activity import (
 )
 from parcelstar.streaming.arrivals import follow_exports, loads_by_day
 from parcelstar.streaming.job import StreamJob
-from parcelstar.streaming.orders import OVERDUE_ORDERS, follow_overdue_orders
+from parcelstar.streaming.orders import OVERDUE_ORDERS, follow_fact_orders, follow_overdue_orders
+from parcelstar.warehouse.marts import LiveMarts, Warehouse
 from tests.support import (
     Feed,
     assert_as_defined,
@@ -32,6 +34,7 @@ from tests.support import (
     update,
     utc,
     write_exports,
+    write_tables,
 )
 
 # Each stream with its source, the last table that a batch writes, and its definition.
@@ -94,6 +97,32 @@ def test_a_batch_may_be_recomputed_between_its_writes(spark, tmp_path, odd_table
     assert_as_defined(result, definition, odd_dir)
 
 
+def test_twenty_batches_read_neither_the_lines_nor_earlier_months(
+    spark, tmp_path, running_job, updates
+):
+    def make_unreadable(folder: Path) -> dict[Path, bytes]:
+        """Spoil the files on purpose, so that any batch which read them would fail."""
+        contents = {file: file.read_bytes() for file in folder.rglob("*.parquet")}
+        for file, content in contents.items():
+            file.write_bytes(bytes(len(content)))
+        return contents
+
+    lines = [{"order_id": f"o{n}", "order_item_id": 1, "price": float(n)} for n in range(20)]
+    raw = RawTables(spark, write_tables(tmp_path / "raw", raw_order_items=lines))
+    fact = Warehouse(spark, running_job.root).store("fact_orders", LiveMarts(raw))
+    stream = follow_fact_orders(running_job, updates.stream(spark), fact, raw["raw_order_items"])
+
+    spoiled = make_unreadable(tmp_path / "raw")
+    for n in range(20):
+        bought = f"{1990 + n}-01-01 09:00:00"
+        updates.send([update(n, "2019-01-01", f"o{n}", order_purchase_timestamp=bought)])
+        stream.processAllAvailable()
+        spoiled = make_unreadable(Path(fact.path)) | spoiled
+    for file, content in spoiled.items():
+        file.write_bytes(content)
+    assert rows_of(fact.read().select("total_price")) == [(float(n),) for n in range(20)]
+
+
 def test_an_order_becomes_overdue_by_the_clock_and_is_cleared_by_delivery(
     spark, running_job, updates
 ):

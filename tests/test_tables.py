@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from parcelstar.changes.merging import merge_changes
 from parcelstar.operators.relational import small_frame
-from parcelstar.sources import tables
 from parcelstar.sources.files import Journal
 from parcelstar.sources.tables import Batch, MissingTableError, Table
 from tests.support import Stopped, rows_of, stopping_before_commit
@@ -50,17 +50,21 @@ def test_a_repeated_batch_is_taken_once_per_source(table, stock):
     assert rows_of(table.read()) == [("x", 0), ("x", 1), ("y", 0)]
 
 
-def test_upserts_insert_replace_and_remove(table, stock, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+def test_an_append_may_bring_new_columns_and_compacting_keeps_all_rows(table, stock):
+    table.append(stock(("a", 1))).append(stock(("b", 2)).withColumn("a.note", F.lit("new")))
+    (folder,) = table.compact().folders()
+    assert rows_of(table.spark.read.parquet(folder)) == [("a", 1, None), ("b", 2, "new")]
+
+
+def test_merges_insert_replace_and_remove(table, stock):
     expected = {"a": 1, "b": 2, "kept": 3, None: 4}
     table.replace(stock(*expected.items()))
     for changes in [{"a": 5, "c": 6}, {"b": 0, None: 7}, {"c": 0}, {"b": 8, "never": 0}]:
-        table.upsert(stock(*changes.items()), ["item"], remove_if=F.col("units") == 0)
+        merge_changes(table, stock(*changes.items()), "item", remove_if=F.col("units") == 0)
         expected = {item: units for item, units in (expected | changes).items() if units}
         assert rows_of(table.read()) == rows_of(stock(*expected.items()))
-    assert len(table.folders()) <= 3
 
-    (folder,) = table.compact().folders()
+    (folder,) = table.folders()
     assert rows_of(table.spark.read.parquet(folder)) == rows_of(stock(*expected.items()))
 
 
@@ -70,6 +74,9 @@ def test_replacing_partitions_leaves_the_other_files_alone(table, stock):
     table.replace_partitions(stock(("a", 10), ("c", 30)), ["a", "b"])
     assert rows_of(table.read()) == [(None, 4), ("a", 10), ("c", 3)]
     assert all(file.stat().st_mtime_ns == written for file, written in files.items())
+    assert len(table.obsolete_folders()) == 2
+
+    assert rows_of(table.replace_partitions(stock(), ["a", "c", None]).read()) == []
 
 
 def test_a_second_writer_of_the_same_entry_fails(spark, tmp_path):
@@ -78,3 +85,6 @@ def test_a_second_writer_of_the_same_entry_fails(spark, tmp_path):
     with pytest.raises(FileExistsError):
         journal.write(1, {"writer": "second"})
     assert journal.latest() == (1, {"writer": "first"})
+
+    Journal(spark, str(tmp_path)).append({"writer": "later"})
+    assert journal.latest() == (2, {"writer": "later"})
