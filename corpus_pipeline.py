@@ -33,7 +33,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, and drop documents that this empties."""
+    """Cut out every passage of 400 bytes that occurs twice, and drop the documents it empties."""
     return remove_repeats(docs)
 
 
