@@ -59,14 +59,15 @@ def find_contamination(
     Repeated items count once; repeated documents are each reported.
     """
     index = _BenchmarkIndex(benchmark, tiling)
-    seeded = docs.select(document_key().alias("owner"), "text", index.seeds_in("text").alias("seeds"))
+    seeds = index.seeds_in("text").alias("seeds")
+    seeded = docs.select(document_key().alias("owner"), "text", seeds)
     is_suspect = F.size("seeds") > 0
     seeded = scratch_table(seeded.withColumn("text", F.when(is_suspect, F.col("text"))), "seeded")
     suspects = seeded.where(is_suspect)
 
     listed = F.sort_array(F.collect_set(F.struct("coverage", "item_id", "tiles")), asc=False)
-    leaks = scratch_table(index.leaks(suspects).groupBy("owner").agg(listed.alias("leaks")), "leaks")
-    judged = suspects.select("owner").join(leaks, "owner", "left")
+    leaks = index.leaks(suspects).groupBy("owner").agg(listed.alias("leaks"))
+    judged = suspects.select("owner").join(scratch_table(leaks, "leaks"), "owner", "left")
     rows = judged.unionByName(seeded.where(~is_suspect).select("owner"), allowMissingColumns=True)
     none = F.array().cast(leaks.schema["leaks"].dataType)
     return rows.select("owner.doc_id", F.coalesce("leaks", none).alias("leaks"))

@@ -120,7 +120,7 @@ def _close_nodes(nodes: DataFrame, numbers: int, max_distance: int) -> DataFrame
         above = _with_both_sides(close_parents, parents, "children")
     child = F.col("child")
     partners = F.filter("others", lambda other: _may_link(child, other, max_distance))
-    children = above.select("tree", F.explode("left").alias("child"), F.col("right").alias("others"))
+    children = above.select("tree", F.explode("left"), "right").toDF("tree", "child", "others")
     return children.select(
         "tree", child["number"].alias("left"), F.explode(partners["number"]).alias("right")
     )
@@ -189,9 +189,8 @@ def _descend(
         ones, others = ones[wanted], others[wanted]
         differences = left_patterns[ones] ^ right_patterns[others]
         differences &= left_masks[ones] & right_masks[others]
-        close = np.logical_and.reduce(
-            [np.bitwise_count((differences & m).view(np.uint64)) <= n for n, m in enumerate(leading)]
-        )
+        counts = np.bitwise_count((differences & leading[:, None]).view(np.uint64))
+        close = (counts <= np.arange(len(leading), dtype=np.uint8)[:, None]).all(axis=0)
         ones, others = ones[close], others[close]
         if level == 0:
             yield ones, others

@@ -60,14 +60,15 @@ class KdTree:
         tree, leaves_below = cls(), {0: leaves}
         while any(count > 1 for count in leaves_below.values()):
             placed = tree.place(points)
+            nodes = placed.groupBy("node").agg(F.sum("size"), widths).collect()
             searches = [
                 _Search(node, extents.index(max(extents)), weight * (count // 2) / count)
-                for node, weight, extents in placed.groupBy("node").agg(F.sum("size"), widths).collect()
+                for node, weight, extents in nodes
                 if (count := leaves_below.get(node, 1)) > 1
             ]
             splits = [
-                Split(search.node, search.axis, median, search.node + leaves_below[search.node] // 2)
-                for search, median in _weighted_medians(placed, searches)
+                Split(node, axis, median, node + leaves_below[node] // 2)
+                for node, axis, median in _weighted_medians(placed, searches)
             ]
             tree.levels.append(sorted(splits))
             lower = {split.node: split.upper - split.node for split in splits}
@@ -90,18 +91,17 @@ def _position() -> Column:
     return F.shiftleft(F.get("coordinates", "axis"), TIE_BITS) + F.col("tie")
 
 
-def _weighted_medians(placed: DataFrame, searches: list[_Search]) -> list[tuple[_Search, int]]:
-    """Narrow each range to the bin of its histogram that holds the median, down to one position."""
+def _weighted_medians(placed: DataFrame, searches: list[_Search]) -> list[tuple[int, int, int]]:
+    """Node, axis and median. Each pass narrows a range to one bin of its histogram."""
     found = []
     while searches:
         narrowed = []
         for node, axis, wanted, low, high, weight in _median_bins(placed, searches).collect():
-            search = _Search(node, axis, wanted, low, high)
             if low < high:
-                narrowed.append(search)
+                narrowed.append(_Search(node, axis, wanted, low, high))
             else:
                 # The point on the median goes to the side that more of it belongs to.
-                found.append((search, low if wanted >= weight / 2 else low - 1))
+                found.append((node, axis, low if wanted >= weight / 2 else low - 1))
         searches = narrowed
     return found
 

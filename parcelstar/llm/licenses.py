@@ -93,7 +93,8 @@ def _identified(sentence: Column, sentences: Mapping[str, str]) -> Column:
 
     def identifier(name: str, pattern: str) -> Column:
         pattern = rf"\b(?:{pattern})\b"
-        version = F.regexp_extract(sentence, pattern, 1) if re.compile(pattern).groups else F.lit("")
+        has_version = re.compile(pattern).groups > 0
+        version = F.regexp_extract(sentence, pattern, 1) if has_version else F.lit("")
         versioned = F.concat_ws(":", F.lit(name), F.when(version != "", version))
         return F.when(sentence.rlike(pattern), F.concat(F.lit("<"), versioned, F.lit(">")))
 
@@ -110,7 +111,8 @@ def _findings(sequence: Column, rules: Sequence[LicenseRule]) -> Column:
         pattern = between.join(f"<{name}>".format(r"(\d\.\d)") for name in rule.sentences.split())
         if rule in known.LAST_RESORTS:
             pattern = rf"^(?!.*\[).*{pattern}"
-        sequence = F.regexp_replace(sequence, pattern, f"[{rule.license} {rule.usage}]".format("$1"))
+        finding = f"[{rule.license} {rule.usage}]".format("$1")
+        sequence = F.regexp_replace(sequence, pattern, finding)
     return sequence
 
 

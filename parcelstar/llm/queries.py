@@ -48,9 +48,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether fixed rules and those learned from `labels` keep it."""
     counts = scratch_table(text_counts(read_table(spark, data_dir, "documents")), "text-counts")
-    judged = judge_quality(counts, learn_quality_rules(counts, read_table(spark, data_dir, "labels")))
+    rules = learn_quality_rules(counts, read_table(spark, data_dir, "labels"))
     shown = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *shown, "base_failed", "kept", "rule")
+    return judge_quality(counts, rules).select("doc_id", *shown, "base_failed", "kept", "rule")
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:

@@ -104,8 +104,9 @@ def _points(rows: DataFrame, lows: list[float], highs: list[float], max_group: f
     )
     stays_whole = F.col("group_size") <= max_group
     values = F.when(stays_whole, F.col("group_values")).otherwise(F.col("values"))
+    steps = 2**COORDINATE_BITS - 2
     coordinates = [
-        F.zeroifnull(1 + F.floor((values[axis] - low) / (high - low or 1) * (2**COORDINATE_BITS - 2)))
+        F.zeroifnull(1 + F.floor((values[axis] - low) / (high - low or 1) * steps))
         for axis, (low, high) in enumerate(zip(lows, highs))
     ]
     own_tie = F.shiftleft(F.xxhash64("doc_id", "group"), COPY_BITS).bitwiseOR(

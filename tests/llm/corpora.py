@@ -62,7 +62,7 @@ def odd_rows() -> tuple[Doc, ...]:
         Doc(24, "12 345 ... 6 ™ Ⅳ"),
         Doc(25, "One"),
         Doc(26, "TWO  Wörds\n"),
-        Doc(27, "a\0b 👍🏽 漢字かな é   x  y\x85 z <|endoftext|> <s> it's\n \n  ﬁ "),
+        Doc(27, "a\0b 👍🏽 漢字かな e\u0301 \u00a0 x\u2003 y\x85 z <|endoftext|> <s> it's\n \n  ﬁ "),
         Doc(28, plain[6].text, "aa", "books"),
         Doc(29, plain[15].text + " extra"),
         Doc(30, prose("very long", 40_000)),

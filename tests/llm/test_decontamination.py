@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -55,7 +56,7 @@ def test_the_join_of_seeds_loses_no_leak_even_among_templates(spark):
     items = [template * (n % 2) + words(random.randrange(1, 12)) for n in range(30)]
     texts = [words(20) + template * (n % 3 == 0) + words(25) for n in range(50)]
     expected = set()
-    for (doc_id, text), (item_id, item) in ((d, i) for d in enumerate(texts) for i in enumerate(items)):
+    for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
         covered = sum(length for _, _, length in plain_tiles(item, text, 3))
         if 10 * covered >= 6 * len(item):
             expected.add((doc_id, item_id, covered / len(item)))
@@ -74,7 +75,8 @@ def test_the_sample_corpus(spark, sample):
     items = [plain(text) for text in source("benchmark", sample).text]
     texts = {row.doc_id: plain(row.text) for row in sample_rows(sample)}
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in texts.items()]
-    assert bag(queries.benchmark_leaks(spark, sample).select("doc_id", "contaminated")) == bag(expected)
+    report = queries.benchmark_leaks(spark, sample)
+    assert bag(report.select("doc_id", "contaminated")) == bag(expected)
 
 
 def test_reordered_and_restyled_items_are_caught_among_odd_rows(spark):
@@ -89,7 +91,7 @@ def test_reordered_and_restyled_items_are_caught_among_odd_rows(spark):
     }
     clean = [*odd_rows(), Doc(110, " ".join(words[:19])), Doc(111, f"{parts[0]} " * 9)]
     docs = documents(spark, [*clean, *leaking, *leaking])
-    items = [(1, item), (1, item), (2, None), (3, ""), (4, "tick tock"), (None, prose("unseen", 30))]
+    items = [(1, item), (1, item), (2, None), (3, ""), (4, "tick tock"), (None, prose("new", 30))]
     benchmark = small_frame(spark, items, ITEMS)
 
     report = find_contamination(docs, benchmark).collect()

@@ -25,7 +25,8 @@ def write_corpus(docs: DataFrame, folder: Path) -> str:
 
 def test_each_stage_takes_effect_and_a_second_run_only_reads_the_result(spark, tmp_path):
     passage, own = prose("passage", 80), [prose(f"own {n}", 150) for n in range(3)]
-    planted = [Doc(40 + n, f"{own[n]}{n}{passage}") for n in range(2)] + [Doc(42, f"{own[2]} {ITEM}")]
+    planted = [Doc(40 + n, f"{own[n]}{n}{passage}") for n in range(2)]
+    planted.append(Doc(42, f"{own[2]} {ITEM}"))
     docs = documents(spark, [*odd_rows(), *planted])
     data_dir, output_dir = write_corpus(docs, tmp_path), str(tmp_path / "stages")
     encoded = corpus_pipeline.run(spark, data_dir, output_dir).collect()

@@ -51,7 +51,8 @@ def test_the_counts_of_the_sample_corpus(spark, sample):
 
 
 def test_rules_learned_from_a_few_labels_fit_the_others(spark, sample):
-    counts, labels = text_counts(read_table(spark, sample, "documents")), read_table(spark, sample, "labels")
+    counts = text_counts(read_table(spark, sample, "documents"))
+    labels = read_table(spark, sample, "labels")
     rules = learn_quality_rules(counts, labels.where("doc_id % 2 = 0"), max_rows=150)
     held_out = judge_quality(counts, rules).join(labels.where("doc_id % 2 = 1"), "doc_id")
     judged = held_out.where(~F.col("base_failed")).toPandas()
@@ -92,7 +93,8 @@ def test_odd_rows_and_labels(spark):
 
     docs = documents(spark, rows)
     rules = learn_quality_rules(text_counts(docs), small_frame(spark, labels, LABELS))
-    assert bag(judge_quality(text_counts(docs), rules).select(SHOWN)) == bag(map(plain_counts, rows))
+    judged = judge_quality(text_counts(docs), rules)
+    assert bag(judged.select(SHOWN)) == bag(map(plain_counts, rows))
     good = [row for row in odd_rows() if not plain_counts(row)[-1]]
     assert bag(surviving(keep_good_documents(docs, rules), docs)) == bag(good)
 

@@ -32,7 +32,8 @@ def plain_repeats(rows: list[Doc], length: int) -> list[tuple]:
 
 
 def found(report) -> Counter:
-    return bag((n, size, tuple(map(tuple, spans)), bytes(kept)) for n, size, spans, kept in report.collect())
+    rows = report.collect()
+    return bag((n, size, tuple(map(tuple, spans)), bytes(kept)) for n, size, spans, kept in rows)
 
 
 def test_suffix_arrays_of_all_short_and_some_long_sequences():
@@ -60,9 +61,9 @@ def test_the_sample_corpus(spark, sample):
 
 def test_odd_rows_and_repeats_of_just_the_length(spark):
     def around(doc_id: int, middle: str) -> Doc:
-        return Doc(doc_id, f"{prose(doc_id, 30)}{doc_id % 10}{middle}{doc_id % 10}{prose(-doc_id, 30)}")
+        return Doc(doc_id, str(doc_id % 10).join([prose(doc_id, 30), middle, prose(-doc_id, 30)]))
 
-    enough, too_short, halved = (prose(seed, 200)[:size] for seed, size in zip("xyz", (400, 399, 400)))
+    enough, too_short, halved = prose("x", 200)[:400], prose("y", 200)[:399], prose("z", 200)[:400]
     rows = [
         *odd_rows(),
         *(around(100 + n, middle) for n, middle in enumerate([enough] * 2 + [too_short] * 2)),

@@ -19,7 +19,7 @@ from parcelstar.llm.viterbi import StreamingViterbi
 from parcelstar.operators.relational import small_frame
 from tests.llm.corpora import bag, odd_rows, sample_rows, tokenizer_path
 
-FRAGMENTS = [*"   \n\r\t=-.aeinst01▁é漢👍\0　", "the", "ing", "tion", "<s>", " " * 9, "=" * 7]
+FRAGMENTS = [*"   \n\r\t=-.aeinst01▁é漢👍\0\u3000", "the", "ing", "tion", "<s>", " " * 9, "=" * 7]
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +66,8 @@ def test_ids_are_committed_within_a_piece_of_an_endless_text():
     scores, read = {"a": -2.0, "b": -2.0, "c": -2.0, "abc": -1.0}, []
     search = StreamingViterbi({p: n for n, p in enumerate(scores)}, scores, [], merges=False)
     endless = (read.append(letter) or letter for letter in cycle("abc"))
-    assert np.frombuffer(b"".join(islice(search.encode(endless), 50)), np.int32).tolist() == [3] * 50
+    first_ids = np.frombuffer(b"".join(islice(search.encode(endless), 50)), np.int32)
+    assert first_ids.tolist() == [3] * 50
     assert len(read) == 150
 
 
@@ -99,7 +100,7 @@ def test_decoding_odd_ids(spark, model, library):
     lists = [None, [], [1, word, None, word, 2], [word, 0], [word, 10**6], [word, 3 + 0xFF]]
     table = small_frame(spark, zip(lists), "ids array<int>")
     texts = [text for (text,) in table.select(decoded_text("ids", model)).collect()]
-    assert texts == [None, "", "word word", "word ⁇ ", "word ⁇ ", "word�"]
+    assert texts == [None, "", "word word", "word ⁇ ", "word ⁇ ", "word\ufffd"]
 
 
 def test_a_lossy_model_is_refused():

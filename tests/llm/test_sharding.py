@@ -39,8 +39,9 @@ def assert_gapless(report: pd.DataFrame) -> None:
 
 def test_every_split_is_the_weighted_median_of_the_widest_axis(spark):
     random = Random(0)
+    below = random.randrange
     points = [
-        (random.randint(1, 99), [random.choice([7, 7, random.randrange(3_000)]), random.randrange(4_000)], tie)
+        (1 + below(99), [random.choice([7, 7, below(3_000)]), below(4_000)], tie)
         for tie in random.sample(range(2**40), 3_000)
     ]
     table = small_frame(spark, points, "size long, coordinates array<long>, tie long")
@@ -51,7 +52,7 @@ def test_every_split_is_the_weighted_median_of_the_widest_axis(spark):
 def test_the_sample_corpus(spark, sample):
     report = queries.document_shards(spark, sample).toPandas()
     texts = {row.doc_id: row.text.encode() for row in sample_rows(sample)}
-    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "bytes") for doc_id, text in texts.items()]
+    expected = [(n, len(text) + 1, zlib.crc32(text), "bytes") for n, text in texts.items()]
     assert bag(report.iloc[:, :4].to_numpy()) == bag(expected)
     assert_gapless(report)
 
@@ -64,7 +65,8 @@ def test_the_sample_corpus(spark, sample):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_third_of_the_rows_may_be_copies_and_another_third_one_repeated_row(spark):
-    rows = [Doc(n, prose(n if n % 2 else "copy", 20)) for n in range(800)] + [Doc(None, "x" * 150)] * 400
+    rows = [Doc(n, prose(n if n % 2 else "copy", 20)) for n in range(800)]
+    rows += [Doc(None, "x" * 150)] * 400
     odd_number = F.expr("CASE doc_id WHEN 1 THEN double('NaN') WHEN 3 THEN double('inf') END")
     docs = documents(spark, rows).withColumn("odd", odd_number)
     report = assign_shards(docs, ["source", "odd", "n_chars"], shards=4).toPandas()

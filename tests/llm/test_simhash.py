@@ -37,8 +37,8 @@ def least_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> d
 
 
 def plain_groups(codes: set[int], distance: int) -> dict[int, int]:
-    pairs = combinations(codes, 2)
-    return least_reachable(codes, (p for p in pairs if ((p[0] ^ p[1]) % 2**64).bit_count() <= distance))
+    close = ((a, b) for a, b in combinations(codes, 2) if ((a ^ b) % 2**64).bit_count() <= distance)
+    return least_reachable(codes, close)
 
 
 def plain_report(rows: list[Doc]) -> list[tuple]:
@@ -56,7 +56,8 @@ def test_the_sample_corpus(spark, sample):
 
 
 def test_odd_rows(odd_docs):
-    found = [(n, code % 2**64, first) for n, code, first in near_duplicate_groups(odd_docs).collect()]
+    report = near_duplicate_groups(odd_docs).collect()
+    found = [(doc_id, code % 2**64, first) for doc_id, code, first in report]
     assert bag(found) == bag(plain_report(odd_rows()))
     assert {(22, 0, 20), (23, 0, 20)} <= set(found)
 

@@ -20,7 +20,7 @@ from parcelstar.llm.token_files import Layout, TokenFiles
 from parcelstar.llm.tokenizer import TokenizerFile
 from tests.llm.corpora import Doc, bag, documents, odd_rows, sample_rows, tokenizer_path
 
-FRAGMENTS = [*"   \n\t\r\x1c\x85\xa0   　aB7.'é漢👍", "'s", "<|endoftext|>", " the"]
+FRAGMENTS = [*"   \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000aaBB7.,!@[\n'é漢👍", "'s", "<|endoftext|>", " the"]
 
 
 def library_ids(texts: list[str | None], name: str = BYTE_TOKENIZER) -> list[list[int]]:
@@ -45,9 +45,9 @@ def byte_tokenizer(spark) -> TokenizerFile:
 def test_remembering_words_changes_no_id(spark, monkeypatch, name):
     monkeypatch.setattr(tokenizer, "REMEMBERED_WORDS", 500)
     random, file = Random(0), TokenizerFile.load(spark, tokenizer_path(name))
-    for size in (0, 1, 1_000, 1_000):
-        texts = ["", *("".join(random.choices(FRAGMENTS, k=random.randrange(12))) for _ in range(size))]
-        assert file.encode([text.encode() for text in texts]).to_pylist() == library_ids(texts, name)
+    for size in (0, 1, 4_000, 4_000):
+        texts = ["".join(random.choices(FRAGMENTS, k=number % 12)) for number in range(size + 1)]
+        assert file.encode(list(map(str.encode, texts))).to_pylist() == library_ids(texts, name)
 
 
 def test_the_sample_corpus(spark, sample, tmp_path):
@@ -128,4 +128,5 @@ def test_texts_with_one_normal_form_share_an_entry(spark, byte_tokenizer, tmp_pa
 def test_no_rows(spark, no_docs, byte_tokenizer, tmp_path):
     files = TokenFiles(spark, str(tmp_path / "ids")).write(no_docs, byte_tokenizer, 0)
     assert files.index().collect() == []
-    assert TokenCountCache(spark, str(tmp_path / "c")).count(no_docs, byte_tokenizer).collect() == []
+    cache = TokenCountCache(spark, str(tmp_path / "counts"))
+    assert cache.count(no_docs, byte_tokenizer).collect() == []
