@@ -10,6 +10,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelstar.executors import ship_library
-from parcelstar.llm.tokenizer import TokenizerFile, WordByWord, id_lists
+from parcelstar.llm.tokenizer import TokenizerFile, WordByWord
 from parcelstar.llm.viterbi import StreamingViterbi
 from parcelstar.llm.workers import map_texts
 
@@ -92,8 +93,12 @@ class PieceCodec:
                 surfaces.append(" ⁇ ".encode() if kind == _UNKNOWN else b"")
         self._surfaces = pa.array([*surfaces, " ⁇ ".encode()], pa.large_binary())
         self._search = StreamingViterbi(ids, scores, byte_ids, trainer.get(_MODEL_TYPE) == _BPE)
-        spans_words = any(" " in piece.lstrip(" ") for piece in ids)
-        self._encode = self._encode_whole if spans_words else WordByWord(self._encode_each)
+        self._encode = WordByWord(self._word_starts, self._encode_words)
+        # Every cut has a boundary between two characters that no piece has side by side.
+        self._stay_apart = np.ones((256, 256), bool)
+        self._stay_apart[:, 0x80:0xC0] = False
+        for pair in {pair for piece in ids for pair in pairwise(piece.encode())}:
+            self._stay_apart[pair] = False
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
         """The ids of each UTF-8 text."""
@@ -104,16 +109,16 @@ class PieceCodec:
         """The UTF-8 text of each list of ids."""
         for ids in lists:
             numbers = ids.values.drop_null().to_numpy() if ids.is_valid else np.zeros(0, int)
-            beyond = len(self._surfaces) - 1
-            parts = self._surfaces.take(np.where((numbers < 0) | (numbers > beyond), beyond, numbers))
+            # Taken as unsigned, negative ids too lie beyond the model's, on the last surface.
+            parts = self._surfaces.take(numbers.astype(np.uint32).clip(max=len(self._surfaces) - 1))
             text = bytes(parts.buffers()[2] or b"")[: parts.total_values_length]
             yield text.removeprefix(self._prefix)
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        return [b"".join(self._search.encode(text)) for text in texts]
+    def _word_starts(self, content: np.ndarray) -> np.ndarray:
+        return self._stay_apart.take(np.roll(content, 1).astype(np.uint16) << 8 | content)
 
-    def _encode_whole(self, texts: Sequence[bytes]) -> pa.ListArray:
-        return id_lists(self._encode_each([text.decode(errors="replace") for text in texts]))
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        return [b"".join(self._search.encode(word.decode())) for word in words]
 
 
 @lru_cache(maxsize=1)

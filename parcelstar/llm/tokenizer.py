@@ -8,7 +8,7 @@ import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED_WORD = 40
 WORDS_PER_CALL = 512
 
+_PUNCTUATION = ".,;:!?"
+
 
 @dataclass(frozen=True)
 class TokenizerFile:
@@ -56,22 +58,33 @@ class TokenizerFile:
 
 
 class WordByWord:
-    """An encoder of texts, for tokenizers whose tokens never run from a word into the next space.
+    """An encoder that cuts texts into words, most of which are repeats that it can look up.
 
-    `encode_words` gives the ids, as 32-bit integers in bytes, of words with their leading spaces.
-    Most words of a corpus are repeats, which are looked up instead.
+    `word_starts` marks, in an array of bytes, places where a cut changes no id. `encode_words`
+    gives the ids of new words, as 32-bit integers in bytes.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
-        self._encode_words = encode_words
+    def __init__(
+        self,
+        word_starts: Callable[[np.ndarray], np.ndarray],
+        encode_words: Callable[[list[bytes]], list[bytes]],
+    ):
+        self._word_starts, self._encode_words = word_starts, encode_words
         self._known: dict[bytes, bytes] = {}
 
     def __call__(self, texts: Sequence[bytes]) -> pa.ListArray:
-        words, first_words = _cut_before_spaces(texts)
+        texts = [text.decode(errors="replace").encode() for text in texts]
+        joined, text_bounds = b"".join(texts), _bounds(texts)
+        is_bound = np.append(self._word_starts(np.frombuffer(joined, np.uint8)), True)
+        is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(joined)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
         words = words.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = id_lists(self._ids_of(distinct)).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+        ids = _id_lists(self._ids_of(distinct)).take(words.indices)
+        first_ids = ids.offsets.take(np.searchsorted(bounds, text_bounds))
+        return pa.ListArray.from_arrays(first_ids, ids.values)
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
         if len(self._known) > REMEMBERED_WORDS:
@@ -81,7 +94,7 @@ class WordByWord:
         missing = [index for index, ids in enumerate(found) if ids is None]
         for start in range(0, len(missing), WORDS_PER_CALL):
             indexes = missing[start : start + WORDS_PER_CALL]
-            encoded = self._encode_words([words[i].decode(errors="replace") for i in indexes])
+            encoded = self._encode_words([words[index] for index in indexes])
             for index, ids in zip(indexes, encoded, strict=True):
                 found[index] = ids
                 if len(words[index]) <= LONGEST_REMEMBERED_WORD:
@@ -89,7 +102,7 @@ class WordByWord:
         return found
 
 
-def id_lists(packed: Sequence[bytes]) -> pa.ListArray:
+def _id_lists(packed: Sequence[bytes]) -> pa.ListArray:
     """An Arrow list for each run of 32-bit ids."""
     ids = np.frombuffer(b"".join(packed), np.int32)
     return pa.ListArray.from_arrays(pa.array(_bounds(packed) // 4, pa.int32()), ids)
@@ -99,22 +112,22 @@ def _bounds(parts: Sequence[bytes]) -> np.ndarray:
     return np.concatenate([[0], np.fromiter(map(len, parts), np.int64, len(parts)).cumsum()])
 
 
-def _cut_before_spaces(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, and the index at which each text's begin, and then their number.
+def _byte_level_starts(content: np.ndarray) -> np.ndarray:
+    """Places at which the byte-level pattern splits, whatever comes before and after.
 
-    A word starts at a space that follows something which is surely not white space. In UTF-8 all
-    white space beyond ASCII has two bytes starting with C2, or three starting with E1 to E3.
+    They are: before a space that follows no white space, between a letter and punctuation, and
+    after a lone line feed. White space beyond ASCII has two bytes from C2, or three from E1 to E3.
     """
-    joined = b"".join(texts)
-    padded = np.frombuffer(b"\0\0\0" + joined + b"\0", np.uint8)
-    is_start = (padded[3:] == 0x20) & (padded[2:-1] > 0x20) & (padded[1:-2] != 0xC2)
-    is_start &= (padded[:-3] < 0xE1) | (padded[:-3] > 0xE3)
-    text_bounds = _bounds(texts)
-    is_start[text_bounds] = True
-    starts = np.flatnonzero(is_start)
-    buffers = [None, pa.py_buffer(starts), pa.py_buffer(joined)]
-    words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
-    return words, np.searchsorted(starts, text_bounds)
+    padded = np.concatenate([np.zeros(3, np.uint8), content])
+    third_last, second_last, last = padded[:-3], padded[1:-2], padded[2:-1]
+    is_solid = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+    is_letter = (padded | 0x20) - np.uint8(ord("a")) < 26
+    is_punctuation = np.logical_or.reduce([content == mark for mark in _PUNCTUATION.encode()])
+    return (
+        is_solid & (content == 0x20)
+        | is_letter[2:-1] & is_punctuation
+        | (second_last > 0x20) & (second_last < 0x80) & (last == 0x0A) & is_letter[3:]
+    )
 
 
 @lru_cache(maxsize=1)
@@ -125,16 +138,26 @@ def _library_encoder(file: TokenizerFile) -> Encoder:
     tokenizer = tokenizers.Tokenizer.from_buffer(file.content.value)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if not _splits_before_spaces(json.loads(file.content.value)):
+    if not _is_plain_byte_level(json.loads(file.content.value)):
         return _text_by_text(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def encode_words(words: list[str]) -> list[bytes]:
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32).tobytes()
-        bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def encode_words(words: list[bytes]) -> list[bytes]:
+        # One long text costs less than many short ones, so words that stay apart are joined.
+        runs = groupby(map(bytes.decode, words), lambda w: w[0] == " " and not w[-1].isspace())
+        parts = [part for joins, run in runs for part in (["".join(run)] if joins else run)]
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        ids = np.array(tokenizer.encode_batch_fast([parts], **options)[0].ids, np.int32)
+        bounds = 4 * np.searchsorted(token_bytes[ids].cumsum(), _bounds(words), side="right")
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
 
-    return WordByWord(encode_words)
+    return WordByWord(_byte_level_starts, encode_words)
 
 
 def _text_by_text(encode: Callable[[str], list[int]]) -> Encoder:
@@ -145,13 +168,19 @@ def _text_by_text(encode: Callable[[str], list[int]]) -> Encoder:
     return encode_all
 
 
-def _splits_before_spaces(settings: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, for which word by word is exact."""
-    splitter = settings.get("pre_tokenizer") or {}
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether `_byte_level_starts` holds, and each character of a token is one byte of the text."""
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    added = settings.get("added_tokens", [])
+    added_text = "".join(token["content"] for token in added)
     return (
         settings.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
-        and not any(" " in t["content"] or t["rstrip"] for t in settings.get("added_tokens", []))
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in tokenizers.pre_tokenizers.ByteLevel.alphabet())
+        and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
+        and added_text.isascii()
+        and set(added_text).isdisjoint(f" \n{_PUNCTUATION}")
     )
