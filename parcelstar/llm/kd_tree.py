@@ -3,7 +3,7 @@
 A point has a `size`, integer `coordinates`, and a `tie` that orders points with one coordinate, so
 that a value which holds most of the weight is cut like any other. A node is named by the first
 leaf below it. All nodes of a level are split in the same few passes, which only add up histograms:
-the points are never shuffled, and the driver sees one row for each node.
+the points are never shuffled, and just one row for each node is fetched.
 """
 
 from __future__ import annotations

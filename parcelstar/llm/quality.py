@@ -71,7 +71,7 @@ def learn_quality_rules(
         *(value.alias(name) for name, value in _statistics(own).items()),
     )
     examples = scratch_table(examples, "examples")
-    # Thinned first, so that the tasks together send the driver little more than the sample.
+    # Thinned first, so that the tasks together send back little more than the sample.
     thinned = examples.where(F.col("draw") * examples.count() < 1.1 * max_rows)
     sample = thinned.orderBy("draw").limit(max_rows).drop("draw").toArrow().to_pandas()
     return learn_rules(sample.drop(columns="is_bad"), sample["is_bad"])

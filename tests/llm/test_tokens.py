@@ -20,7 +20,8 @@ from parcelstar.llm.token_files import Layout, TokenFiles
 from parcelstar.llm.tokenizer import TokenizerFile
 from tests.llm.corpora import Doc, bag, documents, odd_rows, sample_rows, tokenizer_path
 
-FRAGMENTS = [*"   \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000aaBB7.,!@[\n'é漢👍", "'s", "<|endoftext|>", " the"]
+SPACES = "   \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000"
+FRAGMENTS = [*SPACES, *"aaBB7.,!@[\n'é漢👍", "'s", "<|endoftext|>", " the"]
 
 
 def library_ids(texts: list[str | None], name: str = BYTE_TOKENIZER) -> list[list[int]]:
