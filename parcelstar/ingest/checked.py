@@ -42,22 +42,22 @@ class _Scan:
         self.schemas, rows = parsed.schemas, parsed.checked()
         self.row_type = rows.schema
 
-        # The columns of other tables are null, so one sum over all columns serves every table.
-        names = {name for schema in self.schemas.values() for name in schema.names}
-        filled = sum((named(name).isNotNull().cast("int") for name in sorted(names)), F.lit(0))
         is_sound, tallies = F.isnull("load_fault"), []
         for table in declared:
             is_own = F.col("load_table") == table
-            sides = (F.count_if(is_own & is_sound), F.count_if(is_own & ~is_sound))
-            nulls = F.sum(F.when(is_own & is_sound, len(self.schemas[table]) - filled))
-            tallies.append(F.array(*sides, F.coalesce(nulls, F.lit(0))).alias(table))
+            filled = F.when(is_own & is_sound, F.col("load_filled"))
+            tally = F.array(F.count_if(is_own), F.count(filled), F.sum(filled))
+            tallies.append(tally.alias(table))
 
         observed = Observation()
         outcome = F.when(is_sound, F.col("load_table")).otherwise(_REJECTED)
         rows = rows.observe(observed, *tallies).withColumn("load_outcome", outcome)
         rows.write.parquet(path, partitionBy="load_outcome")
-        headers = Counter(header.table for header in set(records.headers))
-        self.counts = {t: LoadCounts(headers[t], *counts) for t, counts in observed.get.items()}
+
+        headers, self.counts = Counter(header.table for header in set(records.headers)), {}
+        for table, (total, loaded, filled) in observed.get.items():
+            nulls = loaded * len(self.schemas[table]) - (filled or 0)
+            self.counts[table] = LoadCounts(headers[table], loaded, total - loaded, nulls)
 
     def folders(self, outcome: str) -> list[str]:
         return [f"{self._folder.path}/{n}" for n in self._folder.names(f"load_outcome={outcome}")]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.ingest.records import PLAIN_NUMBER, WHOLE_NUMBER, ParsedRecords, field_value
+from parcelstar.ingest.records import PLAIN_NUMBER, WHOLE_NUMBER, ParsedRecords
 from parcelstar.operators.relational import small_frame
 from parcelstar.sources.csv_exports import CsvExports
 from parcelstar.sources.schemas import RAW_SCHEMAS
@@ -22,7 +22,7 @@ def infer_column_types(exports: CsvExports) -> DataFrame:
     parsed = ParsedRecords(exports.records(RAW_SCHEMAS), RAW_SCHEMAS)
     value = F.col("value")
     kind = (
-        F.when(field_value(value).isNull(), "null_values")
+        F.when(value.isNull(), "null_values")
         .when(value.rlike(WHOLE_NUMBER), "whole_values")
         .when(value.rlike(PLAIN_NUMBER), "decimal_values")
         .otherwise("text_values")
