@@ -55,9 +55,11 @@ def drop_near_duplicates(
     groups = _with_groups(docs, shingle_words, max_distance).groupBy("group")
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     kept = scratch_table(groups.agg(F.min(preference)["key"].alias(key)).select(key), "kept")
-    # Spark applies this limit on both sides of the shuffle, which the join then uses too.
+    # Spark applies the limit on copies on both sides of a shuffle. The join can use that shuffle
+    # too, but only if the keys agree even in which of their fields may be null.
+    keyed = docs.withColumn(key, document_key().cast(kept.schema[key].dataType))
     copies = F.row_number().over(Window.partitionBy(key).orderBy("doc_id"))
-    once = docs.withColumn(key, document_key()).withColumn(copy, copies).where(F.col(copy) == 1)
+    once = keyed.withColumn(copy, copies).where(F.col(copy) == 1)
     return once.join(kept, key, "semi").drop(key, copy)
 
 

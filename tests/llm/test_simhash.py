@@ -62,8 +62,13 @@ def test_odd_rows(odd_docs):
     assert {(22, 0, 20), (23, 0, 20)} <= set(found)
 
 
-def test_exactly_one_row_of_each_group_stays(odd_docs):
-    kept = surviving(drop_near_duplicates(odd_docs), odd_docs)
+@pytest.mark.usefixtures("as_if_large")
+def test_exactly_one_row_of_each_group_stays_and_texts_are_shuffled_once(odd_docs, capsys):
+    result = drop_near_duplicates(odd_docs)
+    result.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", capsys.readouterr().out)) == 1
+
+    kept = surviving(result, odd_docs)
     report = plain_report(odd_rows())
     groups = plain_groups({code for _, code, _ in report}, 3)
     firsts = {(groups[code], first) for _, code, first in report}
