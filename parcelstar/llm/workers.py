@@ -33,7 +33,7 @@ def map_texts(
     It is called on about `SLICE_BYTES` at a time, or on one longer text. Spark is told that the
     column is not deterministic only so that it never copies the costly call into a filter.
     """
-    ship_library(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 
@@ -41,7 +41,7 @@ def map_texts(
         for batch in batches:
             columns = batch.flatten()
             sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in columns)
-            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1))
+            cuts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // SLICE_BYTES, prepend=-1))
             for start, end in pairwise([*cuts, len(sizes)]):
                 values = compute(*(column[start:end].to_pylist() for column in columns))
                 is_arrow = isinstance(values, pa.Array)
@@ -54,7 +54,7 @@ def map_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], columns: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields the values of `columns`, one sequence for each."""
-    ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     schema = DataType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
@@ -63,3 +63,11 @@ def map_partitions(
             yield pa.record_batch(list(values), schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and keep batches small unless the session's owner has sized them."""
+    ship_library(spark.sparkContext)
+    batch_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(batch_bytes, None) is None:
+        spark.conf.set(batch_bytes, 2 * SLICE_BYTES)
