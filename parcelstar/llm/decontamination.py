@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelstar.llm.bloom import HashFilter
 from parcelstar.llm.keys import document_key, look_up, unused_name, with_group_totals
 from parcelstar.llm.tiling import RunningHashes, Tile, greedy_tiles
 from parcelstar.llm.words import Words, scrambled
@@ -27,9 +28,6 @@ TILES_TYPE = "array<struct<item_start: int, doc_start: int, length: int>>"
 
 # A seed with more occurrences in the benchmark than this is part of a template.
 TEMPLATE_COUNT = 8
-# The filter has a 64-bit word for each seed, up to 32 MB. Beyond that it just lets more through.
-MAX_FILTER_WORDS = 2**22
-FILTER_PROBES = 4
 
 
 @dataclass(frozen=True)
@@ -98,7 +96,7 @@ class _BenchmarkIndex:
 
     def seeds_in(self, text: str) -> Column:
         """The distinct seeds of a text that an item may have too."""
-        known = self._probes.sparkSession.sparkContext.broadcast(_SeedFilter.of(self._probes))
+        known = self._probes.sparkSession.sparkContext.broadcast(HashFilter(self._probes, "seed"))
         size = self._tiling.min_match
         passed = map_texts(lambda texts: _seeds(texts, size, known.value), "array<long>", text)
         return F.array_distinct(passed)
@@ -166,45 +164,13 @@ def _tokens_in_seeds(start: Column, tiling: Tiling) -> Column:
     return F.size(F.array_distinct(F.flatten(runs)))
 
 
-@dataclass(frozen=True)
-class _SeedFilter:
-    """A blocked Bloom filter, which keeps nearly all seeds that no item has out of the join.
-
-    A seed's high bits choose a word, and its low bits choose a few of that word's bits.
-    """
-
-    words: np.ndarray
-
-    @classmethod
-    def of(cls, seeds: DataFrame) -> _SeedFilter:
-        size = min(4 << seeds.count().bit_length(), MAX_FILTER_WORDS)
-        bits = F.lit(0)
-        for probe in range(FILTER_PROBES):
-            place = F.shiftright("seed", 6 * probe).bitwiseAND(63).cast("int")
-            bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-        index = F.shiftright("seed", 32).bitwiseAND(size - 1).alias("index")
-        used = seeds.groupBy(index).agg(F.bit_or(bits).alias("bits")).toArrow()
-        words = np.zeros(size, np.int64)
-        words[used["index"].to_numpy()] = used["bits"].to_numpy()
-        return cls(words)
-
-    def passing(self, seeds: np.ndarray) -> np.ndarray:
-        """The positions of the seeds that may be in the filter."""
-        words = self.words[seeds >> 32 & len(self.words) - 1]
-        positions = np.flatnonzero(words)
-        for probe in range(FILTER_PROBES):
-            places = seeds[positions] >> 6 * probe & 63
-            positions = positions[words[positions] >> places & 1 == 1]
-        return positions
-
-
 def _tokens(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashed tokens of all texts, and the bounds of each text among them."""
     words = Words.of(texts, with_numbers=True)
     return words.hashes()[words.codes], words.text_bounds
 
 
-def _seeds(texts: Sequence[bytes], size: int, known: _SeedFilter | None = None) -> pa.ListArray:
+def _seeds(texts: Sequence[bytes], size: int, known: HashFilter | None = None) -> pa.ListArray:
     """The hashes of each text's seeds in order: all, or those that pass a filter."""
     tokens, bounds = _tokens(texts)
     seeds = scrambled(RunningHashes(tokens).windows(size)).view(np.int64)

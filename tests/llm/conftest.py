@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
+from parcelstar.llm import bloom
 from tests.llm.corpora import documents, odd_rows
 from tests.support import settings
 
@@ -26,6 +27,14 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture(params=["roomy", "overfull"])
+def any_filter_size(request, monkeypatch):
+    """Runs a test also with Bloom filters that pass many wrong keys, as they do at large scale."""
+    if request.param == "overfull":
+        monkeypatch.setattr(bloom, "MAX_TABLE_WORDS", 2)
+        monkeypatch.setattr(bloom, "PROBES", 1)
+
+
 @pytest.fixture(scope="session")
 def odd_docs(spark) -> DataFrame:
     return documents(spark, odd_rows())

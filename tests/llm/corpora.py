@@ -25,7 +25,7 @@ SYLLABLES = {
 # Names that the operators use for results or while they work.
 CLASHING_COLUMNS = (
     "key _key copy Group owner spans found counts findings content shard slot size row ids"
-    " n_tokens score fingerprint kept _salt"
+    " n_tokens score fingerprint kept _salt index word"
 ).split()
 
 
