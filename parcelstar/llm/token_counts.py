@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelstar.llm.bloom import KeyFilter
 from parcelstar.llm.keys import digest, look_up
 from parcelstar.llm.tokenizer import TokenizerFile
 from parcelstar.llm.workers import map_texts, utf8
@@ -45,19 +46,18 @@ class TokenCountCache:
         The standard normal form is UTF-8 with null as empty, which has no tokens. It folds nothing
         else, because a byte-level tokenizer counts every variant of a text differently. Copies
         and repeated rows are encoded once and all reported. If nothing is missing, the texts are
-        read once, for their digests; if little is, only the missing ones are shuffled.
+        read once, for their digests.
         """
         contents = docs.select("doc_id", utf8(normalise(F.col("text"))).alias("content"))
         contents = contents.withColumn("content_digest", digest(F.col("content")))
         n_bytes = F.octet_length("content").cast("long").alias("n_bytes")
         rows = scratch_table(contents.select("doc_id", n_bytes, "content_digest"), "digests")
 
-        wanted = rows.select("content_digest").distinct()
-        misses = wanted.join(self._counts(tokenizer), "content_digest", "anti")
-        misses = scratch_table(misses, "misses")
-        if not misses.isEmpty():
-            distinct = contents.drop("doc_id").dropDuplicates(["content_digest"])
-            self._append(distinct.join(misses, "content_digest", "semi"), tokenizer)
+        wanted = rows.groupBy("content_digest").agg(F.count("*").alias("copies"))
+        wanted = wanted.join(self._counts(tokenizer), "content_digest", "left")
+        wanted = scratch_table(wanted, "wanted")
+        if not wanted.where(F.isnull("n_tokens")).isEmpty():
+            self._append(_distinct_misses(contents.drop("doc_id"), wanted), tokenizer)
 
         counted = look_up(rows, self._counts(tokenizer), "content_digest", ["doc_id"])
         return counted.select("doc_id", "n_bytes", "n_tokens")
@@ -74,3 +74,17 @@ class TokenCountCache:
             F.lit(tokenizer.version).alias("tokenizer_version"),
         )
         rows.write.parquet(self.path, mode="append", partitionBy="tokenizer_version")
+
+
+def _distinct_misses(contents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row of `contents` for each `wanted` digest that has no `n_tokens` yet.
+
+    A text that is surely new and has no `copies` stays where it was read, and one that is surely
+    counted is dropped there. Only the rest are shuffled, to merge copies and to look them up.
+    """
+    misses = wanted.where(F.isnull("n_tokens"))
+    counted_or_copied = wanted.where(F.isnotnull("n_tokens") | (F.col("copies") > 1))
+    seen = KeyFilter(counted_or_copied, "content_digest")
+    doubtful = KeyFilter(misses, "content_digest").passing(seen.passing(contents))
+    merged = doubtful.dropDuplicates(["content_digest"]).join(misses, "content_digest", "semi")
+    return seen.failing(contents).unionByName(merged)
