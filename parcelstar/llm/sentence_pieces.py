@@ -1,8 +1,8 @@
 """Encoding documents into the ids of a SentencePiece model, and decoding ids into text.
 
 The ids are those of the SentencePiece library, found by the streaming search of `viterbi`. Models
-must be lossless, as those of current language models are: unigram or BPE, with byte fallback, and
-with text and white space left as they are. Others are refused by name of the setting.
+may be unigram or BPE, with or without byte fallback. If one has rules that rewrite characters or
+white space, the library applies them before the search. Unsupported settings are refused by name.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from parcelstar.executors import ship_library
 from parcelstar.llm.tokenizer import TokenizerFile, WordByWord
@@ -36,8 +37,9 @@ _CHARACTER_MAP, _ADD_PREFIX, _TRIM_SPACES = 2, 3, 4
 def encode_documents(docs: DataFrame, model: TokenizerFile) -> DataFrame:
     """Per row: `doc_id`, `ids`, `n_tokens`, and `round_trip`, whether the ids decode to the text.
 
-    A null or empty text has no ids and decodes to an empty one. The trip fails only for bytes that
-    are not UTF-8 and for U+2581, which the format reads as a space. Nothing is shuffled.
+    A null or empty text has no ids and decodes to an empty one. The trip fails for bytes that are
+    not UTF-8, for U+2581, which the format reads as a space, and for whatever the model itself
+    normalises away or has no piece for. Nothing is shuffled.
     """
 
     def encode_and_verify(texts: list[bytes]) -> pa.StructArray:
@@ -74,14 +76,20 @@ class PieceCodec:
         parts = list(_fields(content))
         pieces = [dict(_fields(value)) for number, value in parts if number == _PIECES]
         trainer, normaliser = (
-            dict(_fields(dict(parts).get(number, b""))) for number in (_TRAINER, _NORMALISER)
+            dict(_fields(b"".join(value for number, value in parts if number == wanted)))
+            for wanted in (_TRAINER, _NORMALISER)
         )
-        _require_lossless(pieces, trainer, normaliser)
+        kinds = [piece.get(_KIND, _NORMAL) for piece in pieces]
+        _require_supported(set(kinds), trainer)
+        self._unknown = kinds.index(_UNKNOWN)
+        self._has_byte_fallback = trainer.get(_BYTE_FALLBACK, False)
         self._prefix = b" " if normaliser.get(_ADD_PREFIX, True) else b""
+        rewrites = normaliser.get(_CHARACTER_MAP) or normaliser.get(_TRIM_SPACES, True)
+        self._rules = SentencePieceProcessor(model_proto=content) if rewrites else None
 
-        ids, scores, byte_ids, surfaces = {}, {}, [0] * 256, []
-        for number, piece in enumerate(pieces):
-            text, kind = piece[_TEXT].decode().replace(SPACE_MARK, " "), piece.get(_KIND, _NORMAL)
+        ids, scores, byte_ids, surfaces = {}, {}, [self._unknown] * 256, []
+        for number, (piece, kind) in enumerate(zip(pieces, kinds)):
+            text = piece[_TEXT].decode().replace(SPACE_MARK, " ")
             if kind == _NORMAL:
                 ids[text] = number
                 scores[text] = struct.unpack("<f", piece.get(_SCORE, bytes(4)))[0]
@@ -103,7 +111,8 @@ class PieceCodec:
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
         """The ids of each UTF-8 text."""
         mark = SPACE_MARK.encode()
-        return self._encode([text and self._prefix + text.replace(mark, b" ") for text in texts])
+        ids = self._encode([self._normalised(text).replace(mark, b" ") for text in texts])
+        return ids if self._has_byte_fallback else _without_runs_of(self._unknown, ids)
 
     def decode(self, lists: pa.ListArray) -> Iterator[bytes]:
         """The UTF-8 text of each list of ids."""
@@ -114,6 +123,11 @@ class PieceCodec:
             text = bytes(parts.buffers()[2] or b"")[: parts.total_values_length]
             yield text.removeprefix(self._prefix)
 
+    def _normalised(self, text: bytes) -> bytes:
+        if self._rules is None:
+            return text and self._prefix + text
+        return self._rules.normalize(text.decode(errors="replace")).encode()
+
     def _word_starts(self, content: np.ndarray) -> np.ndarray:
         return self._stay_apart.take(np.roll(content, 1).astype(np.uint16) << 8 | content)
 
@@ -128,14 +142,20 @@ def _codec(model: TokenizerFile) -> PieceCodec:
     return PieceCodec(model.content.value)
 
 
-def _require_lossless(pieces: list[dict], trainer: dict, normaliser: dict) -> None:
-    kinds = {piece.get(_KIND, _NORMAL) for piece in pieces}
+def _without_runs_of(unknown: int, lists: pa.ListArray) -> pa.ListArray:
+    """The lists with each run of that id cut down to one."""
+    ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
+    is_first = np.append((ids != unknown) | (np.roll(ids, 1) != unknown), True)
+    is_first[bounds] = True
+    kept = np.flatnonzero(is_first[:-1])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(kept, bounds), pa.int32()), ids[kept])
+
+
+def _require_supported(kinds: set[int], trainer: dict) -> None:
     faults = {
         "a model_type other than unigram or BPE": trainer.get(_MODEL_TYPE, _UNIGRAM) > _BPE,
-        "no byte_fallback": not trainer.get(_BYTE_FALLBACK),
+        "no unknown piece": _UNKNOWN not in kinds,
         "treat_whitespace_as_suffix": trainer.get(_SPACE_AS_SUFFIX),
-        "a normalization rule": normaliser.get(_CHARACTER_MAP),
-        "remove_extra_whitespaces": normaliser.get(_TRIM_SPACES, True),
         "user-defined or unused pieces": kinds - {_NORMAL, _UNKNOWN, _CONTROL, _BYTE},
     }
     if found := [fault for fault, is_present in faults.items() if is_present]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 from itertools import cycle, islice, product
 from pathlib import Path
@@ -9,7 +10,7 @@ from random import Random
 
 import numpy as np
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from parcelstar.llm import queries
 from parcelstar.llm.corpus import PIECE_MODEL
@@ -45,6 +46,39 @@ def all_cuts(text: str, pieces: dict[str, float]) -> Iterator[list[str]]:
         yield from ([piece, *rest] for rest in all_cuts(text[len(piece) :], pieces))
 
 
+def field(number: int, value: int | float | bytes) -> bytes:
+    """One field of a protocol buffer."""
+
+    def varint(whole: int) -> bytes:
+        return bytes([whole]) if whole < 128 else bytes([whole & 127 | 128]) + varint(whole >> 7)
+
+    if isinstance(value, bytes):
+        return varint(number << 3 | 2) + varint(len(value)) + value
+    if isinstance(value, float):
+        return varint(number << 3 | 5) + struct.pack("<f", value)
+    return varint(number << 3) + varint(value)
+
+
+def made_up_model(model_type: int, byte_fallback: bool = False, rule: str = "identity") -> bytes:
+    """A model file with random pieces. Scores are eighths, so sums are exact and ties are real."""
+    random = Random(0)
+    longer = ["".join(letters) for size in (2, 3, 4) for letters in product("▁afi", repeat=size)]
+    pieces = [("<s>", 3), ("<unk>", 2), *((t, 1) for t in [*"▁afi", *random.sample(longer, 120)])]
+    pieces += [(f"<0x{byte:02X}>", 6) for byte in range(256) if byte_fallback]
+    listed = (
+        field(1, field(1, text.encode()) + field(2, -random.randrange(8, 60) / 8) + field(3, kind))
+        for text, kind in pieces
+    )
+    normaliser = SentencePieceNormalizer(
+        rule_name=rule,
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=rule != "identity",
+    )
+    trainer = field(2, field(3, model_type) + field(35, byte_fallback))
+    return b"".join([*listed, trainer, normaliser.serialized_model_proto()])
+
+
 def test_a_unigram_cut_is_the_best_of_all_cuts():
     random = Random(0)
     longer = ["".join(letters) for size in (2, 3, 4) for letters in product("ab", repeat=size)]
@@ -103,6 +137,22 @@ def test_decoding_odd_ids(spark, model, library):
     assert texts == [None, "", "word word", "word ⁇ ", "word ⁇ ", "word\ufffd"]
 
 
-def test_a_lossy_model_is_refused():
-    with pytest.raises(ValueError, match="no byte_fallback"):
+@pytest.mark.parametrize("model_type", [1, 2], ids=["unigram", "bpe"])
+@pytest.mark.parametrize("byte_fallback", [False, True])
+@pytest.mark.parametrize("rule", ["identity", "nmt_nfkc_cf"])
+def test_every_kind_of_model_agrees_with_the_library(model_type, byte_fallback, rule):
+    content, random = made_up_model(model_type, byte_fallback, rule), Random(0)
+    codec, library = PieceCodec(content), SentencePieceProcessor(model_proto=content)
+    texts = ["".join(random.choices("aaffii  \t\nAﬁｆx漢", k=size % 60)) for size in range(600)]
+    ids = codec.encode([text.encode() for text in texts])
+    assert ids.to_pylist() == library.encode(texts)
+    decoded = [library.decode(own) for own in ids.to_pylist()]
+    assert [text.decode() for text in codec.decode(ids)] == decoded
+    assert codec.encode([b"", b""]).to_pylist() == [[], []]
+
+
+def test_an_unsupported_model_is_refused():
+    with pytest.raises(ValueError, match="no unknown piece"):
         PieceCodec(b"")
+    with pytest.raises(ValueError, match="model_type"):
+        PieceCodec(made_up_model(model_type=3))
