@@ -18,6 +18,7 @@ from parcelstar.session import scratch_table
 
 PROBES = 4
 KEYS_PER_WORD = 4
+KEYS_PER_TASK = 2**20
 # As the table of a broadcast join, this many words take about 50 MB.
 MAX_TABLE_WORDS = 2**20
 # As an array, this many take 32 MB.
@@ -31,9 +32,11 @@ class KeyFilter:
     """
 
     def __init__(self, keys: DataFrame, key: str):
+        count = keys.count()
         self._key = key
-        self._size = min(1 << (keys.count() // KEYS_PER_WORD).bit_length(), MAX_TABLE_WORDS)
-        self._words = scratch_table(_words(keys, F.xxhash64(key), self._size), "filter")
+        self._size = min(1 << (count // KEYS_PER_WORD).bit_length(), MAX_TABLE_WORDS)
+        words = _words(keys, F.xxhash64(key), self._size).coalesce(count // KEYS_PER_TASK + 1)
+        self._words = scratch_table(words, "filter")
 
     def passing(self, rows: DataFrame) -> DataFrame:
         """All rows that have one of the keys, in the column of the same name, and a few others."""
