@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelstar.llm.bloom import KeyFilter
 from parcelstar.llm.keys import digest, document_key, look_up, unused_name
 from parcelstar.llm.windows import cut_pieces, repeated_runs, seed_bytes
 from parcelstar.llm.workers import map_partitions, map_texts, utf8
@@ -72,11 +73,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFr
 def _with_spans(docs: DataFrame, name: str, search: _Search) -> DataFrame:
     found = search.spans(_candidate_pieces(docs, search.length), search.offsets_per_anchor)
     key = unused_name(docs, "owner")
+    spans = scratch_table(_merged(found), "spans").toDF(key, name)
+    keyed, has_spans = docs.withColumn(key, document_key()), KeyFilter(spans, key)
     # The spans grow with the corpus, and compress so well that Spark would underrate them.
-    spans = scratch_table(_merged(found), "spans").toDF(key, name).hint("merge")
     return (
-        docs.withColumn(key, document_key())
-        .join(spans, key, "left")
+        has_spans.passing(keyed)
+        .join(spans.hint("merge"), key, "left")
+        .unionByName(has_spans.failing(keyed), allowMissingColumns=True)
         .withColumn(name, F.coalesce(name, F.array().cast(SPANS_TYPE)))
         .drop(key)
     )
@@ -113,7 +116,8 @@ def _candidate_pieces(docs: DataFrame, length: int) -> DataFrame:
 
     # As the element of an array the text is turned into bytes once, not once for each piece.
     cut = F.flatten(F.transform(F.array(utf8("text")), with_content))
-    owners = texts.join(scratch_table(wanted, "candidates"), "owner")
+    wanted = scratch_table(wanted, "candidates")
+    owners = KeyFilter(wanted, "owner").passing(texts).join(wanted, "owner")
     return owners.select("owner", F.inline(cut)).withColumn("copies", copies)
 
 
