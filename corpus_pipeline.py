@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelstar.llm.corpus import PIECE_MODEL, read_table
 from parcelstar.llm.decontamination import drop_contaminated
 from parcelstar.llm.language import keep_identified, train_language_model
-from parcelstar.llm.repeats import remove_repeats
+from parcelstar.llm.repeats import MIN_PASSAGE_WORDS, remove_repeats
 from parcelstar.llm.sentence_pieces import encode_documents
 from parcelstar.llm.simhash import drop_near_duplicates
 from parcelstar.llm.tokenizer import TokenizerFile
@@ -33,8 +33,8 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, and drop the documents it empties."""
-    return remove_repeats(docs)
+    """Cut out every passage of 400 bytes or 50 words that occurs twice; drop emptied documents."""
+    return remove_repeats(docs, min_words=MIN_PASSAGE_WORDS)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

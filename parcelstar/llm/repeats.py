@@ -4,13 +4,16 @@ No machine holds a suffix array of a whole corpus, and none is needed. The texts
 such that equal windows lie in pieces with the same seed (see `windows`). Spark drops the pieces
 whose seed occurs once and groups the rest into buckets by seed. Each task then builds suffix arrays
 over the distinct pieces of its buckets, a megabyte or so at a time.
+
+Passages that are measured in words go through the same search: a text then takes part in a second
+`form`, with a code of fixed width for each word, in which so many words are again a fixed window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,23 +21,33 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelstar.functions.columns import constant
 from parcelstar.llm.bloom import KeyFilter
 from parcelstar.llm.keys import digest, document_key, look_up, unused_name
 from parcelstar.llm.windows import cut_pieces, repeated_runs, seed_bytes
+from parcelstar.llm.word_codes import CODE_BYTES, byte_spans, word_codes
 from parcelstar.llm.workers import map_partitions, map_texts, utf8
 from parcelstar.session import scratch_table
 
 MIN_REPEAT_BYTES = 400
+MIN_PASSAGE_WORDS = 50
 MAX_BUCKET_BYTES = 256 * 2**10
 SUFFIX_ARRAY_BYTES = 2**20
 BANDS_PER_SPLIT = 8
 
-PIECES_TYPE = "array<struct<bucket: long, start: int, size: int, anchor: int, reach: int>>"
+AS_BYTES, AS_WORDS = 0, 1
+
+PIECES_TYPE = (
+    "array<struct<bucket: long, start: int, size: int, anchor: int, reach: int, form: int>>"
+)
 SPANS_TYPE = "array<struct<start: int, end: int>>"
 
 
 def find_repeats(
-    docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, max_bucket_bytes: int = MAX_BUCKET_BYTES
+    docs: DataFrame,
+    min_bytes: int = MIN_REPEAT_BYTES,
+    max_bucket_bytes: int = MAX_BUCKET_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Per row: `doc_id`, `n_bytes`, the repeated `spans`, and `kept`, the bytes outside them.
 
@@ -42,53 +55,67 @@ def find_repeats(
     anywhere else, in any row or in the same one. Every occurrence counts, the first too, so
     repeated rows repeat each other whatever their ids. Spans are maximal, ascend, and exclude
     their `end`. A null or short text has none. `max_bucket_bytes` only spreads the work.
+
+    With `min_words`, a further column `passages` has the spans, counted in words, that are covered
+    by repeated runs of so many words, however few bytes these have. It has no effect on the others.
+    See `word_codes` for what words are and when they count as equal.
     """
-    rows = docs.select("doc_id", "text")
-    spanned = _with_spans(rows, "spans", _Search(min_bytes, max_bucket_bytes))
+    search = _Search(min_bytes, min_words, max_bucket_bytes)
+    spanned = _with_spans(docs.select("doc_id", "text"), "spans", "passages", search)
     return spanned.select(
         "doc_id",
         F.octet_length(utf8("text")).cast("long").alias("n_bytes"),
         "spans",
-        _bytes_outside(utf8("text"), F.col("spans")).alias("kept"),
+        _bytes_outside(utf8("text"), F.col("spans"), _no_spans()).alias("kept"),
+        *(["passages"] if min_words else []),
     )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFrame:
-    """The documents without the spans of `find_repeats`, with `n_chars`, if any, kept true.
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, min_words: int | None = None
+) -> DataFrame:
+    """The documents without the spans and passages of `find_repeats`; any `n_chars` is kept true.
 
-    A character that loses some of its bytes goes whole. A row that had spans and is left with only
-    white space is dropped. Rows without spans, such as null or empty texts, are unchanged.
+    A character that loses some of its bytes goes whole. A row that was cut and is left with only
+    white space is dropped. Rows without repeats, such as null or empty texts, are unchanged.
     """
-    spans = unused_name(docs, "spans")
-    spanned = _with_spans(docs, spans, _Search(min_bytes, MAX_BUCKET_BYTES))
-    is_cut = F.size(spans) > 0
-    rest = _bytes_outside(F.when(is_cut, utf8("text")), F.col(spans), whole_characters=True)
+    spans, passages = unused_name(docs, "spans"), unused_name(docs, "passages")
+    spanned = _with_spans(docs, spans, passages, _Search(min_bytes, min_words, MAX_BUCKET_BYTES))
+    is_cut = F.size(spans) + F.size(passages) > 0
+    content = F.when(is_cut, utf8("text"))
+    rest = _bytes_outside(content, F.col(spans), F.col(passages), whole_characters=True)
     cut = spanned.withColumn("text", F.coalesce(rest.cast("string"), "text"))
     if "n_chars" in docs.columns:
         counted = F.length("text").cast(docs.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(is_cut, counted).otherwise(F.col("n_chars")))
-    return cut.where(~is_cut | F.col("text").rlike(r"\S")).drop(spans)
+    return cut.where(~is_cut | F.col("text").rlike(r"\S")).drop(spans, passages)
+
 
+def _no_spans() -> Column:
+    return F.array().cast(SPANS_TYPE)
 
-def _with_spans(docs: DataFrame, name: str, search: _Search) -> DataFrame:
-    found = search.spans(_candidate_pieces(docs, search.length), search.offsets_per_anchor)
+
+def _with_spans(docs: DataFrame, in_bytes: str, in_words: str, search: _Search) -> DataFrame:
+    found = search.spans(_candidate_pieces(docs, search), search.offsets_per_anchor)
+    if search.min_words:
+        found = _in_whole_words(found, search.min_words)
     key = unused_name(docs, "owner")
-    spans = scratch_table(_merged(found), "spans").toDF(key, name)
+    spans = scratch_table(_merged(found), "spans").toDF(key, in_bytes, in_words)
     keyed, has_spans = docs.withColumn(key, document_key()), KeyFilter(spans, key)
     # The spans grow with the corpus, and compress so well that Spark would underrate them.
     return (
         has_spans.passing(keyed)
         .join(spans.hint("merge"), key, "left")
         .unionByName(has_spans.failing(keyed), allowMissingColumns=True)
-        .withColumn(name, F.coalesce(name, F.array().cast(SPANS_TYPE)))
+        .withColumns({name: F.coalesce(name, _no_spans()) for name in (in_bytes, in_words)})
         .drop(key)
     )
 
 
-def _candidate_pieces(docs: DataFrame, length: int) -> DataFrame:
+def _candidate_pieces(docs: DataFrame, search: _Search) -> DataFrame:
     """The pieces whose seed occurs more than once. No other can hold a repeated window."""
     texts = docs.select(document_key().alias("owner"), "text")
-    listed = map_texts(lambda some: [cut_pieces(one, length) for one in some], PIECES_TYPE, "text")
+    listed = map_texts(lambda some: [search.pieces(one) for one in some], PIECES_TYPE, "text")
     lists = scratch_table(texts.select("owner", listed.alias("pieces")), "seeds")
     copies = F.when(F.col("reach") > 0, 2).otherwise(1)
     pieces = lists.select("owner", F.inline("pieces")).withColumn(
@@ -103,41 +130,62 @@ def _candidate_pieces(docs: DataFrame, length: int) -> DataFrame:
         .where(F.col("copies") > 1)
         .select("bucket", F.explode(salts).alias("salt"))
     )
+    piece = F.struct("bucket", "start", "size", "anchor", "reach", "form")
     wanted = (
         pieces.join(shared, ["bucket", "salt"], "semi")
         .groupBy("owner")
-        .agg(F.collect_set(F.struct("bucket", "start", "size", "anchor", "reach")).alias("pieces"))
+        .agg(F.collect_set(piece).alias("pieces"))
     )
 
-    def with_content(whole: Column) -> Column:
+    def with_content(whole: Column, form: Column) -> Column:
+        own = F.filter("pieces", lambda p: p["form"] == form)
         return F.transform(
-            "pieces", lambda p: p.withField("content", whole.substr(p["start"] + 1, p["size"]))
+            own, lambda p: p.withField("content", whole.substr(p["start"] + 1, p["size"]))
         )
 
-    # As the element of an array the text is turned into bytes once, not once for each piece.
-    cut = F.flatten(F.transform(F.array(utf8("text")), with_content))
     wanted = scratch_table(wanted, "candidates")
-    owners = KeyFilter(wanted, "owner").passing(texts).join(wanted, "owner")
+    owners, forms = KeyFilter(wanted, "owner").passing(texts).join(wanted, "owner"), [utf8("text")]
+    if search.min_words:
+        codes = map_texts(lambda some: [word_codes(one) for one in some], "binary", "text")
+        owners, forms = owners.withColumn("codes", codes), [*forms, F.col("codes")]
+    # As the element of an array the text is turned into bytes once, not once for each piece.
+    cut = F.flatten(F.transform(F.array(*forms), with_content))
     return owners.select("owner", F.inline(cut)).withColumn("copies", copies)
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The search for windows of `length` bytes that occur twice among pieces."""
+    """The search for windows of `min_bytes`, and any of `min_words`, that occur twice."""
 
-    length: int
+    min_bytes: int
+    min_words: int | None
     max_bucket_bytes: int
 
     def __post_init__(self) -> None:
-        if self.length < 1:
+        if self.min_bytes < 1:
             raise ValueError("A repeat has at least one byte")
+        if self.min_words is not None and self.min_words < 1:
+            raise ValueError("A passage has at least one word")
+
+    @property
+    def lengths(self) -> list[int]:
+        """The bytes of a window, by form."""
+        return [self.min_bytes, *([self.min_words * CODE_BYTES] if self.min_words else [])]
 
     @property
     def offsets_per_anchor(self) -> int:
-        return self.length - seed_bytes(self.length) + 1
+        return max(length - seed_bytes(length) + 1 for length in self.lengths)
+
+    def pieces(self, text: bytes) -> list[tuple]:
+        """The `cut_pieces` of each form of a text, followed by that form."""
+        return [
+            (*piece, form)
+            for form, length in enumerate(self.lengths)
+            for piece in cut_pieces(word_codes(text) if form == AS_WORDS else text, length)
+        ]
 
     def spans(self, pieces: DataFrame, band: int) -> DataFrame:
-        """Rows (`owner`, `start`, `end`) that cover the repeated windows of the pieces.
+        """Rows (`owner`, `form`, `start`, `end`) that cover the repeated windows of the pieces.
 
         A piece is `content` found at `start` in its `owner`. The anchors of the windows in one
         `bucket` have at most `band` different offsets. In a bucket that is too large, such as that
@@ -151,8 +199,10 @@ class _Search:
         if crowded.count() == 0:
             return self._search_buckets(pieces)
 
-        crowd = pieces.join(crowded, "bucket", "semi").withColumn("piece", digest(F.col("content")))
-        distinct = crowd.groupBy("bucket", F.col("piece").alias("owner"), "anchor", "content").agg(
+        identity = digest(F.concat(utf8(F.col("form").cast("string")), "content"))
+        crowd = pieces.join(crowded, "bucket", "semi").withColumn("piece", identity)
+        alike = crowd.groupBy("bucket", F.col("piece").alias("owner"), "form", "anchor", "content")
+        distinct = alike.agg(
             F.sum("copies").alias("copies"), F.lit(0).alias("start"), F.lit(0).alias("reach")
         )
         if band == 1:
@@ -162,9 +212,10 @@ class _Search:
             narrower = -(-band // BANDS_PER_SPLIT)
             found = self.spans(self._split(distinct, narrower), narrower)
         places = crowd.select("piece", "owner", "start", "reach")
-        found = found.toDF("piece", "first", "after")
+        found = found.toDF("piece", "form", "first", "after")
         in_crowd = look_up(places, found, "piece", ["owner", "start"], "inner").select(
             "owner",
+            "form",
             (F.col("start") + F.col("first")).alias("start"),
             (F.col("start") + F.col("after") + F.col("reach")).alias("end"),
         )
@@ -177,37 +228,48 @@ class _Search:
         in band and stretch, so these make a finer bucket that still keeps them together.
         """
         anchor, content, number = F.col("anchor"), F.col("content"), F.col("band")
-        least_offset = anchor - F.octet_length(content) + self.length
+        length = F.get(constant(self.lengths, "array<int>"), "form")
+        least_offset = anchor - F.octet_length(content) + length
         numbers = F.sequence((least_offset / band).cast("int"), (anchor / band).cast("int"))
         lowest = F.greatest(number * band, least_offset)
         highest = F.least(number * band + band - 1, anchor)
-        stretch = content.substr(anchor - number * band + 1, F.lit(self.length - band + 1))
+        stretch = content.substr(anchor - number * band + 1, length - band + 1)
         return pieces.withColumn("band", F.explode(numbers)).select(
             "owner",
+            "form",
             F.xxhash64(number, stretch).alias("bucket"),
             (anchor - highest).alias("start"),
             highest.alias("anchor"),
             "reach",
-            content.substr(anchor - highest + 1, highest - lowest + self.length).alias("content"),
+            content.substr(anchor - highest + 1, highest - lowest + length).alias("content"),
             "copies",
         )
 
     def _search_buckets(self, pieces: DataFrame) -> DataFrame:
         place = F.struct("owner", "start", "reach").alias("place")
-        rows = pieces.select("bucket", "content", "anchor", "copies", place)
-        columns = f"owner {pieces.schema['owner'].dataType.simpleString()}, start int, end int"
+        rows = pieces.select("bucket", "form", "content", "anchor", "copies", place)
+        owner_type = pieces.schema["owner"].dataType.simpleString()
+        columns = f"owner {owner_type}, form int, start int, end int"
         together = rows.repartition("bucket").sortWithinPartitions("bucket")
         return map_partitions(together, self._search_task, columns)
 
     def _search_task(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for pieces in _whole_buckets(batches):
-            contents = pieces["content"].combine_chunks().dictionary_encode()
-            codes = contents.indices.to_numpy()
-            anchors = np.zeros(len(contents.dictionary), np.int64)
-            anchors[codes] = pieces["anchor"]
-            copies = np.bincount(codes, pieces["copies"]).astype(np.int64)
-            runs = repeated_runs(contents.dictionary.to_pylist(), anchors, copies, self.length)
-            yield _at_every_place(*runs, codes, pieces["place"].combine_chunks())
+        for buckets in _whole_buckets(batches):
+            for form in buckets["form"].unique().to_pylist():
+                pieces = buckets.filter(pc.equal(buckets["form"], form))
+                owners, starts, ends = _repeated_spans(pieces, self.lengths[form])
+                yield owners, np.full(len(owners), form), starts, ends
+
+
+def _repeated_spans(pieces: pa.Table, length: int) -> tuple:
+    """The owners, starts and ends of the runs of repeated windows in some whole buckets."""
+    contents = pieces["content"].combine_chunks().dictionary_encode()
+    codes = contents.indices.to_numpy()
+    anchors = np.zeros(len(contents.dictionary), np.int64)
+    anchors[codes] = pieces["anchor"]
+    copies = np.bincount(codes, pieces["copies"]).astype(np.int64)
+    runs = repeated_runs(contents.dictionary.to_pylist(), anchors, copies, length)
+    return _at_every_place(*runs, codes, pieces["place"].combine_chunks())
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -235,32 +297,57 @@ def _at_every_place(
     return owners, firsts[runs] + starts, afters[runs] + starts + reaches
 
 
+def _in_whole_words(spans: DataFrame, min_words: int) -> DataFrame:
+    """Count the spans of codes in words, keeping only the windows that start with a whole code.
+
+    This comes before merging, where the chance matches of two half codes would add up to a word.
+    """
+    is_coded = F.col("form") == AS_WORDS
+    unit = F.when(is_coded, CODE_BYTES).otherwise(1)
+    start, end = F.ceil(F.col("start") / unit), F.floor(F.col("end") / unit)
+    counted = spans.withColumns({"start": start.cast("int"), "end": end.cast("int")})
+    return counted.where(~is_coded | (F.col("end") - F.col("start") >= min_words))
+
+
 def _merged(spans: DataFrame) -> DataFrame:
-    """Per owner, the ascending array of the unions of its spans that overlap or touch."""
-    in_order = Window.partitionBy("owner").orderBy("start", "end")
+    """Per owner, for each form, the ascending unions of its spans that overlap or touch."""
+    in_order = Window.partitionBy("owner", "form").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+    def listed(form: int) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("form") == form, F.col("span"))))
+
     return (
         spans.distinct()
+        .repartition("owner")
         .withColumn("follows_gap", F.col("start") > reached)
         .withColumn("gaps", F.count_if("follows_gap").over(in_order))
-        .groupBy("owner", "gaps")
+        .groupBy("owner", "form", "gaps")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
         .groupBy("owner")
-        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
+        .agg(listed(AS_BYTES).alias("spans"), listed(AS_WORDS).alias("passages"))
     )
 
 
-def _bytes_outside(content: Column, spans: Column, whole_characters: bool = False) -> Column:
-    def outside(whole: bytes | None, cuts: list[dict]) -> bytes | None:
+def _bytes_outside(
+    content: Column, spans: Column, passages: Column, whole_characters: bool = False
+) -> Column:
+    def outside(whole: bytes | None, in_bytes: list[dict], in_words: list[dict]) -> bytes | None:
+        cuts = [(cut["start"], cut["end"]) for cut in in_bytes]
+        if in_words:
+            cuts += byte_spans(whole, [(cut["start"], cut["end"]) for cut in in_words])
         if not cuts:
             return whole
-        bounds = [0, *(cut[side] for cut in cuts for side in ("start", "end")), len(whole)]
-        parts = (whole[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
+        starts, ends = zip(*sorted(cuts))
+        gaps = zip(accumulate(ends, max, initial=0), [*starts, len(whole)])
+        parts = (whole[start:end] for start, end in gaps)
         if whole_characters:
             parts = (part.decode(errors="ignore").encode() for part in parts)
         return b"".join(parts)
 
-    def for_batch(contents: pa.Array, cuts: pa.Array) -> pa.Array:
-        return pa.array(map(outside, (c.as_py() for c in contents), cuts.to_pylist()), pa.binary())
+    def for_batch(contents: pa.Array, in_bytes: pa.Array, in_words: pa.Array) -> pa.Array:
+        texts = (content.as_py() for content in contents)
+        kept = map(outside, texts, in_bytes.to_pylist(), in_words.to_pylist())
+        return pa.array(kept, pa.binary())
 
-    return F.arrow_udf(for_batch, "binary").asNondeterministic()(content, spans)
+    return F.arrow_udf(for_batch, "binary").asNondeterministic()(content, spans, passages)

@@ -47,6 +47,21 @@ def test_each_stage_takes_effect_and_a_second_run_only_reads_the_result(spark, t
     assert [table.version for table in tables] == [1] * 5
 
 
+def test_repeated_passages_of_fifty_words_are_cut_however_few_bytes_they_have(spark):
+    enough, too_few = (" ".join(f"{c}{n}" for n in range(k)) for c, k in [("é", 50), ("b", 49)])
+    rewrapped, long_word = enough.replace(" ", "\r\n", 7), prose("word", 100).replace(" ", "-")
+    assert len(rewrapped.encode()) < 400 < len(long_word)
+    untouched = [Doc(4, f"four {too_few} 4"), Doc(5, f"five {too_few} 5"), Doc(6, None)]
+    cut = [
+        Doc(1, f"one {enough} 1{long_word}"),
+        Doc(2, f"two\t{rewrapped}\n2{long_word}"),
+        Doc(3, f"{enough}\n"),
+    ]
+    docs = documents(spark, [*cut, *untouched])
+    kept = surviving(corpus_pipeline.deduplicate_passages(spark, docs, ""), docs)
+    assert bag(kept) == bag([Doc(1, "one  1"), Doc(2, "two\t\n2"), *untouched])
+
+
 def test_no_rows(spark, no_docs, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(no_docs, tmp_path))
     assert (result.columns, result.count()) == (["doc_id", "ids", "n_tokens", "round_trip"], 0)

@@ -31,6 +31,19 @@ def plain_repeats(rows: list[Doc], length: int) -> list[tuple]:
     return report
 
 
+def plain_passages(rows: list[Doc], length: int) -> list[tuple]:
+    texts = [tuple((row.text or "").encode().split()) for row in rows]
+    windows = [[t[n : n + length] for n in range(len(t) - length + 1)] for t in texts]
+    counts, report = Counter(window for own in windows for window in own), []
+    for words, own in zip(texts, windows):
+        covered = np.zeros(len(words), bool)
+        for start in (start for start, window in enumerate(own) if counts[window] > 1):
+            covered[start : start + length] = True
+        spans = np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2)
+        report.append(tuple(map(tuple, spans.tolist())))
+    return report
+
+
 def found(report) -> Counter:
     rows = report.collect()
     return bag((n, size, tuple(map(tuple, spans)), bytes(kept)) for n, size, spans, kept in rows)
@@ -103,5 +116,22 @@ def test_removal_keeps_characters_whole_and_drops_only_what_it_empties(spark):
     assert bag(kept) == bag([Doc(1, "one  end"), Doc(2, "two  END"), *untouched])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_passages_of_words_are_found_beside_the_spans_also_when_buckets_are_split(spark):
+    random = Random(7)
+
+    def noise(words: int) -> str:
+        return "".join(random.choice(["a", "é"]) + random.choice("   \n") for _ in range(words))
+
+    common = noise(13)
+    rows = [Doc(n, noise(random.randrange(20)) + common + noise(12)) for n in range(100, 220)]
+    rows += [row for row in odd_rows() if row.doc_id != 30]
+    report = find_repeats(documents(spark, rows), 36, 200, min_words=15).collect()
+    assert bag(
+        (n, size, tuple(map(tuple, spans)), bytes(kept), tuple(map(tuple, passages)))
+        for n, size, spans, kept, passages in report
+    ) == bag((*row, own) for row, own in zip(plain_repeats(rows, 36), plain_passages(rows, 15)))
+
+
 def test_no_rows(no_docs):
     assert find_repeats(no_docs).collect() == []
