@@ -11,7 +11,7 @@ from parcelstar.llm.decontamination import find_contamination
 from parcelstar.llm.language import identify_languages, train_language_model
 from parcelstar.llm.licenses import scan_licenses
 from parcelstar.llm.quality import judge_quality, learn_quality_rules, text_counts
-from parcelstar.llm.repeats import find_repeats
+from parcelstar.llm.repeats import MIN_PASSAGE_WORDS, find_repeats
 from parcelstar.llm.sentence_pieces import encode_documents
 from parcelstar.llm.sharding import assign_shards
 from parcelstar.llm.simhash import near_duplicate_groups
@@ -34,14 +34,19 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and a hash of the rest."""
-    repeats = find_repeats(read_table(spark, data_dir, "documents"))
+    """How much of each document lies in repeated strings of 400 bytes, and a hash of the rest.
+
+    `n_passage_words` counts its words in repeated runs of 50 words, which may have fewer bytes.
+    """
+    repeats = find_repeats(read_table(spark, data_dir, "documents"), min_words=MIN_PASSAGE_WORDS)
+    words = F.aggregate("passages", F.lit(0), lambda total, own: total + own["end"] - own["start"])
     return repeats.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        words.cast("long").alias("n_passage_words"),
     )
 
 

@@ -70,9 +70,20 @@ def test_the_sample_corpus(spark, sample):
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in plain_repeats(sample_rows(sample), 400)
     ]
+    words = [sum(b - a for a, b in own) for own in plain_passages(sample_rows(sample), 50)]
+    expected = [(*row, n_passage_words) for row, n_passage_words in zip(expected, words)]
     assert bag(queries.repeated_passages(spark, sample)) == bag(expected)
 
 
+def test_a_passage_of_many_short_words_is_counted_though_no_byte_is_removed(spark, tmp_path):
+    passage = " ".join(f"w{n}" for n in range(51))
+    rows = [Doc(1, f"one {passage} 1"), Doc(2, f"two {passage} 2"), Doc(3, prose(3, 80))]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.repeated_passages(spark, str(tmp_path))
+    counts = report.select("doc_id", "n_removed", "n_passage_words")
+    assert bag(counts) == bag([(1, 0, 51), (2, 0, 51), (3, 0, 0)])
+
+
 def test_odd_rows_and_repeats_of_just_the_length(spark):
     def around(doc_id: int, middle: str) -> Doc:
         return Doc(doc_id, str(doc_id % 10).join([prose(doc_id, 30), middle, prose(-doc_id, 30)]))
