@@ -66,7 +66,7 @@ def find_repeats(
         "doc_id",
         F.octet_length(utf8("text")).cast("long").alias("n_bytes"),
         "spans",
-        _bytes_outside(utf8("text"), F.col("spans"), _no_spans()).alias("kept"),
+        _bytes_between(utf8("text"), F.col("spans")).alias("kept"),
         *(["passages"] if min_words else []),
     )
 
@@ -329,6 +329,19 @@ def _merged(spans: DataFrame) -> DataFrame:
     )
 
 
+def _bytes_between(content: Column, spans: Column) -> Column:
+    """The bytes around ascending, separate spans, cut row by row so that no texts are held."""
+
+    def gaps(whole: Column) -> Column:
+        starts = F.array_prepend(spans["end"], 0)
+        ends = F.array_append(spans["start"], F.octet_length(whole))
+        # Spark joins only strings in one pass, and a gap may end inside a character.
+        parts = F.zip_with(starts, ends, lambda at, end: F.hex(whole.substr(at + 1, end - at)))
+        return F.unhex(F.array_join(parts, ""))
+
+    return F.when(F.size(spans) > 0, F.transform(F.array(content), gaps)[0]).otherwise(content)
+
+
 def _bytes_outside(
     content: Column, spans: Column, passages: Column, whole_characters: bool = False
 ) -> Column:

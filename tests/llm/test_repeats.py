@@ -84,6 +84,17 @@ def test_a_passage_of_many_short_words_is_counted_though_no_byte_is_removed(spar
     assert bag(counts) == bag([(1, 0, 51), (2, 0, 51), (3, 0, 0)])
 
 
+def test_the_kept_bytes_are_cut_without_queuing_texts_for_python(spark, capsys):
+    shared, other = prose("shared", 100), prose("other", 100)
+    # Each pair of accented letters has one of its two bytes in common.
+    rows = [Doc(1, f"one é{shared}ä and {other}"), Doc(2, f"{other}, ©{shared}ö"), Doc(3, shared)]
+    rows += [Doc(4, None), Doc(5, ""), Doc(6, prose(6, 100))]
+    report = find_repeats(documents(spark, rows))
+    assert found(report) == bag(plain_repeats(rows, 400))
+    report.explain()
+    assert "EvalPython" not in capsys.readouterr().out
+
+
 def test_odd_rows_and_repeats_of_just_the_length(spark):
     def around(doc_id: int, middle: str) -> Doc:
         return Doc(doc_id, str(doc_id % 10).join([prose(doc_id, 30), middle, prose(-doc_id, 30)]))
