@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.functions.columns import constant
 from parcelstar.llm.bloom import KeyFilter
-from parcelstar.llm.keys import digest, document_key, look_up, unused_name
+from parcelstar.llm.keys import document_key, unused_name
 from parcelstar.llm.windows import cut_pieces, repeated_runs, seed_bytes
 from parcelstar.llm.word_codes import CODE_BYTES, byte_spans, word_codes
 from parcelstar.llm.workers import map_partitions, map_texts, utf8
@@ -188,38 +188,42 @@ class _Search:
         """Rows (`owner`, `form`, `start`, `end`) that cover the repeated windows of the pieces.
 
         A piece is `content` found at `start` in its `owner`. The anchors of the windows in one
-        `bucket` have at most `band` different offsets. In a bucket that is too large, such as that
-        of a common line, equal pieces are merged, and the rest are split into narrower bands and
-        searched in the same way.
+        `bucket` have at most `band` different offsets.
+        """
+        spread = self._spread(pieces, band)
+        place = F.struct("owner", "start", "reach").alias("place")
+        searched = ["form", "content", "anchor", "copies", place]
+        in_buckets = spread.where(~F.col("is_copy")).select("bucket", *searched)
+        together = in_buckets.repartition("bucket").sortWithinPartitions("bucket")
+        # A copy counts its equals and so needs no other piece: it is a bucket of its own, in place.
+        apart = spread.where("is_copy").select(
+            F.monotonically_increasing_id().alias("bucket"), *searched
+        )
+        return self._search_buckets(together).union(self._search_buckets(apart))
+
+    def _spread(self, pieces: DataFrame, band: int) -> DataFrame:
+        """Pieces with the same windows, each at its own place, but without crowded buckets.
+
+        In a bucket that is too large, such as that of a common line, all but one of equal pieces
+        are marked `is_copy`. The rest are split into narrower bands and spread in the same way.
         """
         pieces = scratch_table(pieces.withColumn("size", F.octet_length("content")), "pieces")
         is_crowded = F.sum("size") > F.greatest(F.lit(self.max_bucket_bytes), F.max("size"))
         loads = pieces.groupBy("bucket").agg(is_crowded.alias("is_crowded"))
         crowded = scratch_table(loads.where("is_crowded").select("bucket"), "crowded")
+        pieces = pieces.drop("size").withColumn("is_copy", F.lit(False))
         if crowded.count() == 0:
-            return self._search_buckets(pieces)
+            return pieces
 
-        identity = digest(F.concat(utf8(F.col("form").cast("string")), "content"))
-        crowd = pieces.join(crowded, "bucket", "semi").withColumn("piece", identity)
-        alike = crowd.groupBy("bucket", F.col("piece").alias("owner"), "form", "anchor", "content")
-        distinct = alike.agg(
-            F.sum("copies").alias("copies"), F.lit(0).alias("start"), F.lit(0).alias("reach")
-        )
-        if band == 1:
-            # Such a bucket's key is the hash of a whole window, so merging has left it one piece.
-            found = self._search_buckets(distinct)
-        else:
+        # A bucket passes or fails whole, so one that passes by chance is only split needlessly.
+        may_be_crowded = KeyFilter(crowded, "bucket")
+        crowd = scratch_table(_with_copies_marked(may_be_crowded.passing(pieces)), "crowd")
+        # In the narrowest band a bucket's key is the hash of a whole window, so one piece is left.
+        if band > 1:
             narrower = -(-band // BANDS_PER_SPLIT)
-            found = self.spans(self._split(distinct, narrower), narrower)
-        places = crowd.select("piece", "owner", "start", "reach")
-        found = found.toDF("piece", "form", "first", "after")
-        in_crowd = look_up(places, found, "piece", ["owner", "start"], "inner").select(
-            "owner",
-            "form",
-            (F.col("start") + F.col("first")).alias("start"),
-            (F.col("start") + F.col("after") + F.col("reach")).alias("end"),
-        )
-        return self._search_buckets(pieces.join(crowded, "bucket", "anti")).union(in_crowd)
+            parts = self._split(crowd.where(~F.col("is_copy")), narrower)
+            crowd = crowd.where("is_copy").unionByName(self._spread(parts, narrower))
+        return may_be_crowded.failing(pieces).unionByName(crowd)
 
     def _split(self, pieces: DataFrame, band: int) -> DataFrame:
         """Cut pieces by bands of their windows' anchor offsets.
@@ -238,20 +242,17 @@ class _Search:
             "owner",
             "form",
             F.xxhash64(number, stretch).alias("bucket"),
-            (anchor - highest).alias("start"),
+            (F.col("start") + anchor - highest).alias("start"),
             highest.alias("anchor"),
             "reach",
             content.substr(anchor - highest + 1, highest - lowest + length).alias("content"),
             "copies",
         )
 
-    def _search_buckets(self, pieces: DataFrame) -> DataFrame:
-        place = F.struct("owner", "start", "reach").alias("place")
-        rows = pieces.select("bucket", "form", "content", "anchor", "copies", place)
-        owner_type = pieces.schema["owner"].dataType.simpleString()
+    def _search_buckets(self, sorted_pieces: DataFrame) -> DataFrame:
+        owner_type = sorted_pieces.schema["place"].dataType["owner"].dataType.simpleString()
         columns = f"owner {owner_type}, form int, start int, end int"
-        together = rows.repartition("bucket").sortWithinPartitions("bucket")
-        return map_partitions(together, self._search_task, columns)
+        return map_partitions(sorted_pieces, self._search_task, columns)
 
     def _search_task(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for buckets in _whole_buckets(batches):
@@ -261,6 +262,25 @@ class _Search:
                 yield owners, np.full(len(owners), form), starts, ends
 
 
+def _with_copies_marked(pieces: DataFrame) -> DataFrame:
+    """Set `is_copy` on all but the first of equal pieces, and count their equals in `copies`.
+
+    They meet within a salt first, so no task gets all the places of a frequent piece.
+    """
+
+    def marked(rows: DataFrame, *within: Column) -> DataFrame:
+        alike = Window.partitionBy("bucket", "form", "anchor", "content", *within)
+        in_order = alike.orderBy("owner", "start")
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return rows.withColumns(
+            {"is_copy": F.row_number().over(in_order) > 1, "copies": F.sum("copies").over(whole)}
+        )
+
+    salts = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_salt = marked(pieces, F.pmod(F.xxhash64("owner", "start"), F.lit(salts)))
+    return by_salt.where("is_copy").unionByName(marked(by_salt.where(~F.col("is_copy"))))
+
+
 def _repeated_spans(pieces: pa.Table, length: int) -> tuple:
     """The owners, starts and ends of the runs of repeated windows in some whole buckets."""
     contents = pieces["content"].combine_chunks().dictionary_encode()

@@ -10,7 +10,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from parcelstar.llm import queries
+from parcelstar.llm import queries, repeats
 from parcelstar.llm.repeats import find_repeats, remove_repeats
 from parcelstar.llm.suffix_array import suffix_array
 from parcelstar.llm.windows import cut_pieces
@@ -155,5 +155,23 @@ def test_passages_of_words_are_found_beside_the_spans_also_when_buckets_are_spli
     ) == bag((*row, own) for row, own in zip(plain_repeats(rows, 36), plain_passages(rows, 15)))
 
 
+@pytest.mark.usefixtures("any_filter_size")
+def test_a_large_group_of_copies_gives_about_one_span_for_each_piece(spark, monkeypatch):
+    text = prose("copied", 150)
+    rows = [Doc(n, text) for n in range(1_000)]
+    rows += [Doc(-n, f"{text[: 90 * n]}#{text[90 * n :]}") for n in range(1, 6)]
+    rows += [Doc(2_000 + n, f"{n} {'abc' * 300} {prose(n, 80)}") for n in range(3)]
+    pieces = sum(len(cut_pieces(row.text.encode(), 400)) for row in rows)
+    merged, counts = repeats._merged, []
+
+    def counted(spans):
+        counts.append(spans.count())
+        return merged(spans)
+
+    monkeypatch.setattr(repeats, "_merged", counted)
+    assert found(find_repeats(documents(spark, rows))) == bag(plain_repeats(rows, 400))
+    assert counts[0] < 1.1 * pieces
+
+
 def test_no_rows(no_docs):
     assert find_repeats(no_docs).collect() == []
