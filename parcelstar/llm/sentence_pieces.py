@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -21,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from parcelstar.executors import ship_library
 from parcelstar.llm.tokenizer import TokenizerFile, WordByWord
 from parcelstar.llm.viterbi import StreamingViterbi
-from parcelstar.llm.workers import map_texts
+from parcelstar.llm.workers import kept_while_used, map_texts
 
 SPACE_MARK = "▁"
 
@@ -48,7 +47,8 @@ def encode_documents(docs: DataFrame, model: TokenizerFile) -> DataFrame:
         return pa.StructArray.from_arrays([ids, pa.array(same)], ["ids", "round_trip"])
 
     _codec(model)  # Refuses an unfit model before any task starts.
-    coded = map_texts(encode_and_verify, "struct<ids: array<int>, round_trip: boolean>", "text")
+    coded_type = "struct<ids: array<int>, round_trip: boolean>"
+    coded = map_texts(encode_and_verify, coded_type, "text", uses=model)
     n_tokens = F.size("coded.ids").cast("long").alias("n_tokens")
     rows = docs.select("doc_id", coded.alias("coded"))
     return rows.select("doc_id", "coded.ids", n_tokens, "coded.round_trip")
@@ -135,7 +135,7 @@ class PieceCodec:
         return [b"".join(self._search.encode(word.decode())) for word in words]
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def _codec(model: TokenizerFile) -> PieceCodec:
     if model.is_json:
         raise ValueError("A SentencePiece model is a .model file")

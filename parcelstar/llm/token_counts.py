@@ -67,7 +67,9 @@ class TokenCountCache:
         return own.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
 
     def _append(self, contents: DataFrame, tokenizer: TokenizerFile) -> None:
-        counts = map_texts(lambda texts: tokenizer.encode(texts).value_lengths(), "long", "content")
+        counts = map_texts(
+            lambda texts: tokenizer.encode(texts).value_lengths(), "long", "content", uses=tokenizer
+        )
         rows = contents.select(
             "content_digest",
             counts.alias("n_tokens"),

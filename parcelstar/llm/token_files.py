@@ -79,7 +79,8 @@ class TokenFiles:
         order = ["doc_id", F.xxhash64("text")]
         rows = docs.select("doc_id", "text", *metadata)
         in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        ids = F.array_append(map_texts(tokenizer.encode, "array<int>", "text"), end_id)
+        text_ids = map_texts(tokenizer.encode, "array<int>", "text", uses=tokenizer)
+        ids = F.array_append(text_ids, end_id)
         encoded = in_order.select("doc_id", *metadata, ids.alias("ids"))
         table = encoded.select(
             "doc_id", F.size("ids").cast("long").alias("n_tokens"), *metadata, "ids"

@@ -7,7 +7,6 @@ import json
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
 from itertools import groupby, islice, pairwise
 
 import numpy as np
@@ -17,6 +16,8 @@ import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from parcelstar.llm.workers import kept_while_used
+
 Encoder = Callable[[Sequence[bytes]], pa.ListArray]
 
 # Bounds on what a worker remembers: some 150 bytes for each word.
@@ -130,7 +131,7 @@ def _byte_level_starts(content: np.ndarray) -> np.ndarray:
     )
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def _library_encoder(file: TokenizerFile) -> Encoder:
     if not file.is_json:
         model = sentencepiece.SentencePieceProcessor(model_proto=file.content.value)

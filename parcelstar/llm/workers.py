@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import gc
+from collections.abc import Callable, Hashable, Iterator
+from functools import wraps
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,29 @@ from parcelstar.functions.columns import as_column
 # Working arrays take some tens of bytes per byte of text, so this sets the memory of a worker.
 SLICE_BYTES = 2 * 2**20
 
+Source = TypeVar("Source", bound=Hashable)
+Built = TypeVar("Built")
+
+_kept: dict[Hashable, dict[Callable, object]] = {}
+
+
+def kept_while_used(build: Callable[[Source], Built]) -> Callable[[Source], Built]:
+    """Let a worker keep what `build` makes of a source, until it gets a task without that source.
+
+    Spark reuses its Python workers for the whole application, so what a plain cache holds would add
+    to the memory of every later job.
+    """
+
+    @wraps(build)
+    def get(source: Source) -> Built:
+        _release_all_but(source)
+        built = _kept.setdefault(source, {})
+        if build not in built:
+            built[build] = build(source)
+        return built[build]
+
+    return get
+
 
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; a null text has none."""
@@ -26,18 +52,23 @@ def utf8(text: Column | str) -> Column:
 
 
 def map_texts(
-    compute: Callable[..., pa.Array | list], result_type: str, *texts: Column | str
+    compute: Callable[..., pa.Array | list],
+    result_type: str,
+    *texts: Column | str,
+    uses: Hashable = None,
 ) -> Column:
     """A column of the values of `compute`, which gets one list of UTF-8 texts per given column.
 
     It is called on about `SLICE_BYTES` at a time, or on one longer text. Spark is told that the
-    column is not deterministic only so that it never copies the costly call into a filter.
+    column is not deterministic only so that it never copies the costly call into a filter. `uses`
+    names the source of what `compute` has `kept_while_used`.
     """
     _prepare(SparkSession.active())
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_all_but(uses)
         for batch in batches:
             columns = batch.flatten()
             sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in columns)
@@ -46,6 +77,7 @@ def map_texts(
                 values = compute(*(column[start:end].to_pylist() for column in columns))
                 is_arrow = isinstance(values, pa.Array)
                 yield values.cast(arrow_type) if is_arrow else pa.array(values, arrow_type)
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, data_type).asNondeterministic()(F.struct(*map(utf8, texts)))
 
@@ -59,12 +91,21 @@ def map_partitions(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_all_but(None)
         for values in compute(batches):
             yield pa.record_batch(list(values), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
 
+def _release_all_but(source: Hashable) -> None:
+    if unused := _kept.keys() - {source}:
+        for other in unused:
+            _kept.pop(other, None)
+        gc.collect()  # Caches of an object's methods refer back to it.
+
+
 def _prepare(spark: SparkSession) -> None:
     """Ship the code, and keep batches small unless the session's owner has sized them."""
     ship_library(spark.sparkContext)
