@@ -14,6 +14,7 @@ from parcelstar.ml.estimators import (
     FOREST,
     LINEAR,
     STANDARD_TREES,
+    TrainOrders,
     TreeSetting,
     fit_candidates,
 )
@@ -124,9 +125,11 @@ def cross_validate(
     sizes = dict(sorted(rows.groupBy("fold").count().collect()))
     if len(sizes) < 2:
         raise EmptySplitError(f"Cross-validation needs rows in two folds; the folds have {sizes}")
+    others = [rows.where(F.col("fold") != fold) for fold in sizes]
+    orders = dict(zip(sizes, TrainOrders.together(others)))
 
     def evaluate(fold: int) -> list[tuple]:
-        pipelines = fit_candidates(rows.where(F.col("fold") != fold), trees)
+        pipelines = orders[fold].fit_candidates(trees)
         errors = measure_errors(rows.where(F.col("fold") == fold), pipelines)
         train_rows = sum(sizes.values()) - sizes[fold]
         return [(name, fold, train_rows, sizes[fold], *errors[name]) for name in errors]
