merge_fact_orders: read the order feed once

Symptom: A merge scanned the order feed three times, and read back the version table that it had just written.
Evidence: At ten times the sample tables it read 2,653,390 rows in 49 stages; 398,200 were second and third reads of the feed and 65,989 the versions.
Fix: The version merge now passes each order's prevailing row from its own cache to the step that logs the fact changes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 593 -> 517 s, shuffle 2.01 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.16 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 1756 -> 1277 s, shuffle 15.85 -> 15.08 GB, spill 0.00 -> 0.00 GB, read 20.40 -> 18.96 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 608 -> 504 s, shuffle 1.89 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.92 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -70,12 +70,14 @@ def merge_into_fact(
     The log is written first and the fact table remembers the last set that it took. A run that
     stopped is completed by running it again, and nothing is logged or applied twice.
     """
-    if change_log.exists():
-        _apply_last_change_set(fact, change_log)
-    versions.create_if_missing(updates.limit(0)).merge(updates)
-    with cached(versions.versions_of(updates)) as orders:
+
+    def log_changes(orders: DataFrame) -> None:
         changes = fact_changes(fact.read(), orders, order_items)
         change_log.append(changes.withColumn("change_set", F.lit(change_log.version + 1)))
+
+    if change_log.exists():
+        _apply_last_change_set(fact, change_log)
+    versions.create_if_missing(updates.limit(0)).merge(updates, then=log_changes)
     return _apply_last_change_set(fact, change_log)
 
 

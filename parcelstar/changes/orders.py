@@ -6,6 +6,8 @@ decides, so repeats and the order of arrival don't matter.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,17 +72,24 @@ class OrderStore:
         self.table.create_if_missing(with_purchase_month(rows), partition_by=FACT_PARTITION)
         return self
 
-    def merge(self, updates: DataFrame) -> OrderStore:
-        """Apply the updates that are newer than what is stored, all at once or not at all."""
+    def merge(
+        self, updates: DataFrame, then: Callable[[DataFrame], None] | None = None
+    ) -> OrderStore:
+        """Apply the updates that are newer than what is stored, all at once or not at all.
+
+        `then` is called afterwards with the rows of `versions_of(updates)`. They come from the
+        merge's own cache, so neither the feed nor the table is read again for them.
+        """
         with cached(with_purchase_month(deciding_updates(updates))) as deciding:
-            applied = self.versions_of(deciding).select(
-                "order_id", F.struct(*VERSION).alias("applied"), F.col(FACT_PARTITION).alias("old")
-            )
-            # A row of the export has nulls for its version, which sort first.
-            is_newer = F.isnull("applied") | (F.struct(*VERSION) > F.col("applied"))
-            with cached(deciding.join(applied, "order_id", "left").where(is_newer)) as newer:
+            compared = self._compared(deciding)
+            # The merge itself needs no more of the stored rows than their key columns.
+            needed = _prevailing(compared) if then else compared.where("is_newer").drop("stored")
+            with cached(needed) as rows:
+                newer = rows.where("is_newer")
                 months = touched_partitions(newer, F.array("old", FACT_PARTITION))
                 merge_changes(self.table, newer, "order_id", partitions=months)
+                if then:
+                    then(rows.where(F.isnotnull("order_id")).select(*deciding.columns))
         return self
 
     def versions_of(self, orders: DataFrame) -> DataFrame:
@@ -91,3 +100,25 @@ class OrderStore:
         """The orders that exist, with the `last_update_id` that changed each, if any."""
         existing = self.table.read().where(~F.col("is_deleted"))
         return existing.select(*ORDER_COLUMNS, F.col("update_id").alias("last_update_id"))
+
+    def _compared(self, deciding: DataFrame) -> DataFrame:
+        """Add each order's `stored` row and `old` month, and whether its update `is_newer`."""
+        applied = self.versions_of(deciding).select(
+            "order_id",
+            F.struct(*VERSION).alias("applied"),
+            F.col(FACT_PARTITION).alias("old"),
+            F.struct(*deciding.drop("order_id").columns).alias("stored"),
+        )
+        # A row of the export has nulls for its version, which sort first.
+        is_newer = F.isnull("applied") | (F.struct(*VERSION) > F.col("applied"))
+        joined = deciding.join(applied, "order_id", "left")
+        return joined.withColumn("is_newer", is_newer).drop("applied")
+
+
+def _prevailing(compared: DataFrame) -> DataFrame:
+    """Put the `stored` row in the place of each update that is not newer."""
+    values = {
+        name: F.when(F.col("is_newer"), F.col(name)).otherwise(F.col("stored")[name])
+        for name in compared.select("stored.*").columns
+    }
+    return compared.withColumns(values).drop("stored")

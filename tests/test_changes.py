@@ -5,11 +5,13 @@ from __future__ import annotations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelstar.changes import queries
+from parcelstar.changes.facts import merge_into_fact
 from parcelstar.changes.orders import OrderStore
 from parcelstar.sources.tables import Table
-from parcelstar.warehouse.marts import Warehouse
+from parcelstar.warehouse.marts import Warehouse, open_marts
 from tests.support import (
     Stopped,
     assert_as_defined,
@@ -84,6 +86,43 @@ def test_the_fact_table_equals_a_rebuild_after_the_feed_came_in_shuffled_pieces(
     assert_as_defined(warehouse["fact_orders"], "merged_fact_orders", whole_dir)
 
 
+def test_a_fact_merge_reads_each_update_once(spark, odd_tables, odd_dir, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted() -> bool:
+        reads.add(1)
+        return True
+
+    feed = odd_tables["order_updates"]
+    changes = merge_into_fact(
+        warehouse.store("fact_orders", open_marts(spark, odd_dir)),
+        warehouse.table("changes"),
+        OrderStore(warehouse.table("versions")),
+        frame(spark, "order_updates", feed).where(counted.asNondeterministic()()),
+        frame(spark, "raw_order_items", odd_tables["raw_order_items"]),
+    )
+    assert_as_defined(changes, "fact_order_changes", odd_dir)
+    assert reads.value == len(feed)
+
+
+def test_a_merge_passes_on_the_rows_that_it_leaves_stored(spark, tmp_path):
+    store = OrderStore(Table(spark, str(tmp_path)))
+    store.create_if_missing(frame(spark, "raw_orders", [order("o1"), order("o2"), order("o2")]))
+    first = [update(1, "2019-01-09", "o1", order_status=None), update(2, "2019-01-09", None)]
+    second = [
+        update(3, "2019-01-02", "o1", order_purchase_timestamp="2015-05-05 10:00:00"),
+        update(4, "2019-01-02", "o2", is_deleted=True),
+        *[update(5, "2019-01-02", "o3", order_purchase_timestamp=None)] * 2,
+    ]
+    passed = []
+    for feed in (first, second, []):
+        updates = frame(spark, "order_updates", feed)
+        store.merge(updates, then=lambda orders: passed.append(orders.toArrow()))
+        assert_same(passed[-1], store.versions_of(updates))
+    assert [orders.num_rows for orders in passed] == [1, 4, 0]
+
+
 def test_a_repeated_backfill_gives_the_same_table(spark, odd_dir, warehouse):
     queries.backfill_fact_months(spark, odd_dir, warehouse_dir=warehouse.root)
     after_first = warehouse["fact_orders"]
