seller_scorecard: shuffle the order lines once

Symptom: The scorecard shuffled about twice the size of its input.
Evidence: At ten times the sample tables, 63 of 79 MB were the order lines, moved by order and seller to total them and again by order to join; totalling only cut 511,256 rows to 440,798.
Fix: The totals now share the join's shuffle and sort. A first read of the order ids finds partitions that a hot order would crowd, and those are still totalled before the shuffle. Shipping lanes and delay effects use the same step.
Effect: at 1 GB of input CPU 224 -> 219 s, shuffle 0.82 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.33 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 160 -> 160 MB; at 6 GB of input CPU 544 -> 519 s, shuffle 5.09 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 2.01 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 226 MB; with hot keys, at 1 GB of input CPU 214 -> 251 s, shuffle 0.79 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.33 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 160 -> 160 MB.

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.session import scratch_table
@@ -16,6 +16,10 @@ from parcelstar.session import scratch_table
 MAX_BROADCAST_BYTES = 64 * 2**20
 KEY_OVERHEAD_BYTES = 32
 
+# A shuffle partition is crowded beyond so many times the mean, unless it is small all the same.
+CROWDING_FACTOR = 1.5
+MIN_CROWDED_ROWS = 10_000
+
 
 def with_known_size(summary: DataFrame) -> DataFrame:
     """Write an aggregate to the shared folder, so that Spark can plan a join by its real size.
@@ -46,3 +50,16 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     size = F.zeroifnull(F.sum(F.octet_length(key) + KEY_OVERHEAD_BYTES))
     is_small = keys.agg(size).first()[0] <= MAX_BROADCAST_BYTES
     return rows.join(F.broadcast(keys) if is_small else keys, key, "semi")
+
+
+def in_crowded_partition(rows: DataFrame, key: str) -> Column:
+    """Whether a `key` falls in a partition that a shuffle of `rows` would crowd, as hot keys do.
+
+    This reads the key column, and fetches one count per partition. Null keys are not counted.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partition = F.pmod(F.hash(key), F.lit(partitions))
+    counts = dict(rows.where(F.isnotnull(key)).groupBy(partition).count().collect())
+    limit = max(CROWDING_FACTOR * sum(counts.values()) / partitions, MIN_CROWDED_ROWS)
+    crowded = sorted(number for number, count in counts.items() if count > limit)
+    return partition.isin(crowded) if crowded else F.lit(False)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelstar.functions.geo import great_circle_km
-from parcelstar.functions.money import money_sum
+from parcelstar.functions.money import cents, money_sum
 from parcelstar.functions.times import read_time
+from parcelstar.operators.joins import in_crowded_partition
 from parcelstar.warehouse.dimensions import build_dim_customers
 from parcelstar.warehouse.star import (
     late_order_count,
@@ -21,18 +22,43 @@ def shipments(orders: DataFrame, raw_order_items: DataFrame) -> DataFrame:
     """One row per order and seller with a line in it.
 
     It has the order's columns, the `price` and `freight` of the seller's lines, and
-    `handover_due_at`, the earliest of their deadlines. Lines are totalled before the join, so an
-    order with very many of them shrinks before it is shuffled.
+    `handover_due_at`, the earliest of their deadlines. Most shipments have one line, so totalling
+    shrinks little, and shares the join's shuffle. Only where an order has very many lines do they
+    get a shuffle of their own, before which they shrink.
     """
+    lines = raw_order_items.where(F.isnotnull("seller_id")).withColumn(
+        "due_at", read_time("shipping_limit_date")
+    )
+    is_crowded = in_crowded_partition(raw_order_items, "order_id")
+    ordinary = _totals_after_shuffle(lines.where(~is_crowded)).join(orders, "order_id")
+    crowded = _totals_before_shuffle(lines.where(is_crowded)).join(orders, "order_id")
+    return ordinary.unionByName(crowded)
+
+
+def _totals_before_shuffle(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("order_id", "seller_id").agg(
+        money_sum("price").alias("price"),
+        money_sum("freight_value").alias("freight"),
+        F.min("due_at").alias("handover_due_at"),
+    )
+
+
+def _totals_after_shuffle(lines: DataFrame) -> DataFrame:
+    """The same totals from a window, which shares the join's sort and needs no hash table."""
+    shipment = Window.partitionBy("order_id", "seller_id").orderBy("seller_id")
+    all_lines = shipment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        raw_order_items.where(F.isnotnull("seller_id"))
-        .groupBy("order_id", "seller_id")
-        .agg(
-            money_sum("price").alias("price"),
-            money_sum("freight_value").alias("freight"),
-            F.min(read_time("shipping_limit_date")).alias("handover_due_at"),
+        lines.repartition("order_id")
+        .select(
+            "order_id",
+            "seller_id",
+            (F.sum(cents("price")).over(all_lines) / 100).alias("price"),
+            (F.sum(cents("freight_value")).over(all_lines) / 100).alias("freight"),
+            F.min("due_at").over(all_lines).alias("handover_due_at"),
+            F.row_number().over(shipment).alias("line"),
         )
-        .join(orders, "order_id")
+        .where("line = 1")
+        .drop("line")
     )
 
 
